@@ -97,11 +97,15 @@ def _likelihood(
     residuals[:, 1] = np.einsum("bj,bjt->bt", polynomial, lagged(impulse)).cumsum(axis=1)
     residuals[:, 2:] = lagged(impulse)[:, :order]
     residuals *= np.arange(n) < lengths[:, None, None]
-    gram = residuals @ residuals.mT
+    overlap = residuals[:, 2:] @ residuals.mT
 
+    # Squares of the corrected residuals keep their precision even when a fit is nearly perfect.
     prior = _state_covariance(ar, ma)
-    spread = np.eye(order) + prior @ gram[:, 2:, 2:]
-    squares = gram[:, :2, :2] - gram[:, :2, 2:] @ np.linalg.solve(spread, prior @ gram[:, 2:, :2])
+    spread = np.eye(order) + overlap[:, :, 2:] @ prior
+    weights = np.linalg.solve(spread, overlap[:, :, :2])
+    state = weights.mT @ prior
+    corrected = residuals[:, :2] - state @ residuals[:, 2:]
+    squares = corrected @ corrected.mT + state @ weights
     mu = np.where(with_mean, squares[:, 0, 1] / squares[:, 1, 1], 0)
     sigma2 = (squares[:, 0, 0] - mu * squares[:, 0, 1]) / lengths
     deviance = lengths * (np.log(2 * np.pi * sigma2) + 1) + np.log(np.linalg.det(spread))

@@ -1,0 +1,4 @@
+import os
+
+# Starting Spark forks this process, after which threaded OpenBLAS solvers can deadlock.
+os.environ["OPENBLAS_NUM_THREADS"] = "1"

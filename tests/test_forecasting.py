@@ -217,6 +217,16 @@ def test_price_analysis_summarises_the_study_period(spark, any_data, tmp_path):
         assert list(tmp_path.glob(f"{name}/*/_SUCCESS")) and spark.table(name).count() > 0
 
 
+def test_price_analysis_of_only_short_and_flat_series_succeeds(spark, awkward_data):
+    start, end = date(2019, 1, 1), date(2019, 1, 21)
+    summary = forecasts.price_analysis_run(spark, awkward_data, symbols=["FLAT", "N1"], end=end)
+    assert tuples(summary) == [
+        ("FLAT", 20, start, date(2019, 1, 20), None, None, None),
+        ("N1", 1, start, start, None, None, None),
+    ]
+    assert spark.table("arima_models").isEmpty()
+
+
 def test_selected_arima_is_consistent_and_beats_the_simple_models(spark, any_data):
     orders = records(sql_table(any_data, forecasts_sql.DIFFERENCING_ORDER))
     models = records(forecasts.arima_order_selection(spark, any_data))
