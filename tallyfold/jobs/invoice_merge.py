@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.cleaning import clean_lines
-from tallyfold.operators.invoices import INVOICE_KEY, roll_up_invoices
-from tallyfold.operators.joins import join_lookup
+from tallyfold.operators.invoices import INVOICE_KEY, lines_of, roll_up_invoices
 from tallyfold.sources.stored_table import StoredTable
 from tallyfold.sources.workbooks import typed_lines, unpack_workbooks
 
@@ -30,10 +29,9 @@ def merge_workbooks(old_lines: DataFrame, workbooks: DataFrame, output_dir: str)
     if _last_load(uploads) > _last_load(invoices):
         records = uploads.read()
         pending = records.where(F.col("load_no") > _last_load(invoices))
-        touched = clean_lines(typed_lines(pending)).select(*INVOICE_KEY).distinct()
         new_lines = typed_lines(records).withColumn("uploaded", F.lit(True))
         lines = clean_lines(old_lines.unionByName(new_lines.select(*old_lines.columns)))
-        changed = _roll_up(join_lookup(lines, touched, INVOICE_KEY, "left_semi"))
+        changed = _roll_up(lines_of(lines, clean_lines(typed_lines(pending))))
         invoices.upsert(changed, tag=uploads.tag())
     return invoices.read()
 

@@ -5,16 +5,52 @@ stationary distribution. Its likelihood depends on the data only through a handf
 fit is one aggregate and some column arithmetic, and refitting on every day is one running window.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
 from tallyfold.operators.returns import in_time_order, training_return
 
-# Halving (-1, 1) this often reaches the precision of a double without touching either end.
-_BISECTIONS = 52
+# Sums over the m non-null values, measured from the first so that they stay well conditioned.
+_SUMS = {
+    "m": "count(shifted)",
+    "mean": "avg(shifted)",
+    "squares": "sum(shifted * shifted)",
+    "products": "sum(shifted * previous)",
+    "last_shifted": "max_by(shifted, position)",
+    "last_return": "max_by(value, position)",
+    "irregular": "bool_or(breaks_cycle)",
+}
+
+# The same measured from the mean. ``ends`` is the first value plus the last.
+_CENTRED = {
+    "ends": "last_shifted - 2 * mean",
+    "end_squares": "pow(mean, 2) + pow(last_shifted - mean, 2)",
+    "squares": "squares - m * mean * mean",
+    "products": "products + mean * last_shifted - (m + 1) * mean * mean",
+}
+
+# For a given phi the best centred mu is phi * ends / weight. With it, the sum of squared errors S
+# is a cubic in phi divided by that weight.
+_WEIGHT = "(m - (m - 2) * phi)"
+_CUBIC = {
+    "c0": "m * squares",
+    "c1": "-2 * m * products - (m - 2) * squares",
+    "c2": "m * (squares - end_squares) + 2 * (m - 2) * products - ends * ends",
+    "c3": "ends * ends - (m - 2) * (squares - end_squares)",
+}
+_SQUARED_ERRORS = f"(c0 + phi * (c1 + phi * (c2 + phi * c3))) / {_WEIGHT}"
+
+# Phi minimizes m * ln(S) - ln(1 - phi^2), whose slope has the sign of this expression.
+_SLOPE = f"""
+    m * (c1 + phi * (2 * c2 + phi * 3 * c3))
+    + {_SQUARED_ERRORS} * (m * (m - 2) + 2 * phi * {_WEIGHT} / (1 - phi * phi))
+"""
+
+# Halving (-1, 1) 52 times reaches the precision of a double without touching either end.
+_BEST_PHI = f"""
+    aggregate(sequence(1, 52), 0D, (phi, step) -> phi - signum({_SLOPE}) / shiftleft(1L, step))
+"""
 
 
 def ar1_fit(returns: DataFrame, min_returns: int = defaults.MIN_TRAINING_RETURNS) -> DataFrame:
@@ -23,9 +59,11 @@ def ar1_fit(returns: DataFrame, min_returns: int = defaults.MIN_TRAINING_RETURNS
     They are null with too few returns, and for constant or exactly alternating returns, whose
     likelihood has no maximum. ``sigma2`` allows for the two estimated parameters.
     """
-    terms = _with_terms(returns.withColumn("value", training_return()))
-    sums = _sums(lambda aggregate: aggregate)
-    totals = terms.groupBy("symbol").agg(*(column.alias(name) for name, column in sums.items()))
+    totals = (
+        _with_terms(returns.withColumn("value", training_return()))
+        .groupBy("symbol")
+        .agg(*(F.expr(total).alias(name) for name, total in _SUMS.items()))
+    )
     return _with_estimates(totals, min_returns).select(
         "symbol", F.col("m").alias("n_train"), "phi", "mu", "sigma2", "last_return"
     )
@@ -38,7 +76,7 @@ def walk_forward_backtest(
     earlier = in_time_order().rowsBetween(Window.unboundedPreceding, -1)
     totals = (
         _with_terms(returns.withColumn("value", F.col("log_return")))
-        .withColumns(_sums(lambda aggregate: aggregate.over(earlier)))
+        .withColumns({name: F.expr(total).over(earlier) for name, total in _SUMS.items()})
         .where((F.col("split") == "test") & _has_maximum(min_returns))
     )
     return _with_estimates(totals, min_returns).select(
@@ -57,80 +95,29 @@ def prediction(step: Column) -> Column:
 
 
 def _with_terms(df: DataFrame) -> DataFrame:
-    """Add what ``_sums`` needs. Measuring from the first value keeps the sums well conditioned."""
-    order = in_time_order()
-    first = F.first("value", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    """Add the columns that ``_SUMS`` adds up."""
+    value, order = F.col("value"), in_time_order()
+    first = F.first(value, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
     return df.withColumns(
         {
-            "shifted": F.col("value") - first,
-            "previous": F.lag("value").over(order) - first,
-            "breaks_cycle": F.col("value") != F.lag("value", 2).over(order),
+            "shifted": value - first,
+            "previous": F.lag(value).over(order) - first,
+            "position": F.when(value.isNotNull(), F.col("row_index")),
+            "breaks_cycle": value != F.lag(value, 2).over(order),
         }
     )
 
 
-def _sums(evaluate: Callable[[Column], Column]) -> dict[str, Column]:
-    """The sufficient statistics, as plain aggregates or over a window. Null values are skipped."""
-    shifted = F.col("shifted")
-    position = F.when(shifted.isNotNull(), F.col("row_index"))
-    aggregates = {
-        "m": F.count(shifted),
-        "total": F.sum(shifted),
-        "squares": F.sum(shifted * shifted),
-        "products": F.sum(shifted * F.col("previous")),
-        "last_shifted": F.max_by(shifted, position),
-        "last_return": F.max_by("value", position),
-        "irregular": F.bool_or("breaks_cycle"),
-    }
-    return {name: evaluate(aggregate) for name, aggregate in aggregates.items()}
-
-
 def _has_maximum(min_returns: int) -> Column:
     return (F.col("m") >= min_returns) & F.col("irregular")
 
 
 def _with_estimates(totals: DataFrame, min_returns: int) -> DataFrame:
-    """Add the ``phi`` and ``mu`` that minimize m * ln(S) - ln(1 - phi^2), and ``sigma2``.
-
-    Take the returns as deviations from their mean, and let E be the first plus the last. For a
-    given phi the best mu is phi * E / W, with W = m - (m - 2) * phi, and the sum of squared errors
-    S becomes a cubic in phi divided by W. Phi is found by bisection on the sign of the slope.
-    """
-    m, last = F.col("m").cast("double"), F.col("last_shifted")
-    mean = F.try_divide("total", m)
-    ends = last - 2 * mean
-    squares = F.col("squares") - m * mean**2
-    inner_squares = squares - mean**2 - (last - mean) ** 2
-    products = F.col("products") + mean * last - (m + 1) * mean**2
-    cubic = {
-        "c0": m * squares,
-        "c1": -2 * m * products - (m - 2) * squares,
-        "c2": m * inner_squares + 2 * (m - 2) * products - ends**2,
-        "c3": ends**2 - (m - 2) * inner_squares,
+    for formulas in (_CENTRED, _CUBIC):
+        totals = totals.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    estimates = {
+        "mu": F.expr(f"last_return - last_shifted + mean + phi * ends / {_WEIGHT}"),
+        "sigma2": F.expr(f"try_divide(abs({_SQUARED_ERRORS}), m - 2)"),
     }
-    c0, c1, c2, c3 = map(F.col, cubic)
-
-    def weight(phi: Column) -> Column:
-        return m - (m - 2) * phi
-
-    def squared_errors(phi: Column) -> Column:
-        return (c0 + phi * (c1 + phi * (c2 + phi * c3))) / weight(phi)
-
-    def step_downhill(phi: Column, distance: Column) -> Column:
-        penalty = m * (m - 2) + 2 * phi * weight(phi) / (1 - phi * phi)
-        slope = m * (c1 + phi * (2 * c2 + phi * 3 * c3)) + squared_errors(phi) * penalty
-        return phi - F.signum(slope) * distance
-
-    distances = F.lit([0.5**step for step in range(1, _BISECTIONS + 1)])
-    best_phi = F.aggregate(distances, F.lit(0.0), step_downhill)
-    phi = F.col("phi")
-    return (
-        totals.withColumns(cubic)
-        .withColumn("phi", F.when(_has_maximum(min_returns), best_phi))
-        .withColumns(
-            {
-                "mu": F.col("last_return") - last + mean + phi * ends / weight(phi),
-                "sigma2": F.try_divide(F.abs(squared_errors(phi)), m - 2),
-            }
-        )
-    )
+    phi = F.when(_has_maximum(min_returns), F.expr(_BEST_PHI))
+    return totals.withColumn("phi", phi).withColumns(estimates)

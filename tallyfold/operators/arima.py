@@ -22,7 +22,9 @@ FIRST_ORDERS = ((2, 2, True), (0, 0, True), (1, 0, True), (0, 1, True), (0, 0, F
 _FIT = (
     "ar array<double>, ma array<double>, mu double, sigma2 double, loglik double, on_margin boolean"
 )
-_FITS_PER_TASK = 10_000
+# Models compare by their first field.
+_MODEL = f"struct<aicc double, aic double, bic double, p int, q int, with_mean boolean, {_FIT}>"
+_SYMBOLS_PER_TASK = 2_000
 _VALUES_PER_BATCH = 100_000
 
 
@@ -32,27 +34,42 @@ def select_arima(series: DataFrame, max_p: int = 5, max_q: int = 5) -> DataFrame
     ``mu`` is null where the mean is left out, as it always is after differencing twice. A model
     with several terms is rejected if it runs into a unit root, where terms tend to cancel.
     """
-    first_orders = F.array(
-        *(_order(F.lit(p), F.lit(q), F.lit(mean) & (F.col("d") < 2)) for p, q, mean in FIRST_ORDERS)
-    )
-    orders = _admissible(first_orders, max_p, max_q)
-    states = [checkpoint(series.select("symbol", "d", "values", orders.alias("orders")))]
+    first = (_order(F.lit(p), F.lit(q), (F.col("d") < 2) & mean) for p, q, mean in FIRST_ORDERS)
+    state = series.select(
+        "symbol",
+        "d",
+        "values",
+        F.lit(None).cast(_MODEL).alias("best"),
+        _admissible(F.array(*first), max_p, max_q).alias("orders"),
+    ).withColumn("tried", F.slice("orders", 1, 0))
+
+    fit = F.pandas_udf(_fit_orders, _FIT)("values", "order.p", "order.q", "order.with_mean")
+    progress = [
+        F.first("values").alias("values"),
+        F.min(F.least("best", _acceptable_model())).alias("best"),
+        F.first(F.concat("tried", "orders")).alias("tried"),
+    ]
+    untried = F.array_except(_admissible(_neighbours(F.col("best")), max_p, max_q), "tried")
+    cores = series.sparkSession.sparkContext.defaultParallelism
+
+    settled = []
     while True:
-        n_fits = states[-1].agg(F.sum(F.size("orders"))).first()[0] or 0
-        if not n_fits and len(states) > 1:
+        state = checkpoint(state)
+        settled.append(state.where("size(orders) = 0").select("symbol", "d", "best.*"))
+        searching = state.where("size(orders) > 0")
+        if not (n_symbols := searching.count()):
             break
-        searching = states[-1].where(F.size("orders") > 0)
-        state = searching.join(_best_fits(searching, n_fits), "symbol")
-        if len(states) == 1:
-            best, tried = F.col("fit"), F.col("orders")
-        else:
-            best, tried = F.least("best", "fit"), F.concat("tried", "orders")
-        untried = F.array_except(_admissible(_neighbours(F.col("best")), max_p, max_q), "tried")
-        state = state.withColumns({"best": best, "tried": tried}).withColumn("orders", untried)
-        states.append(checkpoint(state.drop("fit")))
-
-    settled = reduce(DataFrame.unionByName, states[1:]).where(F.size("orders") == 0)
-    return settled.select("symbol", "d", "best.*").select(
+        # Fitting is heavy on processors and light on bytes, so the task count follows the symbols.
+        tasks = max(min(cores, n_symbols), math.ceil(n_symbols / _SYMBOLS_PER_TASK))
+        state = (
+            searching.repartition(tasks, "symbol")
+            .withColumn("order", F.explode("orders"))
+            .withColumn("fit", fit)
+            .groupBy("symbol", "d")
+            .agg(*progress)
+            .withColumn("orders", untried)
+        )
+    return reduce(DataFrame.unionByName, settled).select(
         "symbol", "p", "d", "q", "ar", "ma", "mu", "sigma2", "loglik", "aicc", "aic", "bic"
     )
 
@@ -68,28 +85,26 @@ def _n_parameters(order: Column) -> Column:
 def _neighbours(model: Column) -> Column:
     """Orders with p, q or both changed by one, and the same order with the mean switched."""
     p, q, with_mean = model["p"], model["q"], model["with_mean"]
-    steps = [(dp, dq) for dp in (-1, 0, 1) for dq in (-1, 0, 1) if dp or dq]
-    return F.array(*(_order(p + dp, q + dq, with_mean) for dp, dq in steps), _order(p, q, ~with_mean))
+    moved = (_order(p + i, q + j, with_mean) for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j)
+    return F.array(*moved, _order(p, q, ~with_mean))
 
 
 def _admissible(orders: Column, max_p: int, max_q: int) -> Column:
     """The distinct orders within the limits for which the series is long enough to have an AICc."""
-    return F.filter(
-        F.array_distinct(orders),
-        lambda order: order["p"].between(0, max_p)
-        & order["q"].between(0, max_q)
-        & ~(order["with_mean"] & (F.col("d") == 2))
-        & (F.size("values") > _n_parameters(order) + 1),
-    )
 
+    def is_admissible(order: Column) -> Column:
+        return (
+            order["p"].between(0, max_p)
+            & order["q"].between(0, max_q)
+            & ~(order["with_mean"] & (F.col("d") == 2))
+            & (F.size("values") > _n_parameters(order) + 1)
+        )
 
-def _best_fits(searching: DataFrame, n_fits: int) -> DataFrame:
-    """Each symbol's best acceptable ``fit`` among its ``orders``; null if none is acceptable."""
-    # Fitting is heavy on processors and light on bytes, so the task count follows the fits.
-    cores = searching.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_fits), math.ceil(n_fits / _FITS_PER_TASK), 1)
-    fit = F.pandas_udf(_fit_orders, _FIT)("values", "order.p", "order.q", "order.with_mean")
+    return F.filter(F.array_distinct(orders), is_admissible)
 
+
+def _acceptable_model() -> Column:
+    """A row's ``order`` and ``fit`` with their information criteria; null for a rejected fit."""
     m, k = F.size("values").cast("double"), _n_parameters(F.col("order"))
     deviance = -2 * F.col("fit.loglik")
     model = F.struct(
@@ -100,15 +115,7 @@ def _best_fits(searching: DataFrame, n_fits: int) -> DataFrame:
         "fit.*",
     )
     is_simple = F.col("order.p") + F.col("order.q") < 2
-    acceptable = deviance.isNotNull() & (is_simple | ~F.col("fit.on_margin"))
-    return (
-        searching.select("symbol", "values", F.explode("orders").alias("order"))
-        .repartition(tasks, "symbol", "order")
-        .withColumn("fit", fit)
-        .select("symbol", F.when(acceptable, model).alias("fit"))
-        .groupBy("symbol")
-        .agg(F.min("fit").alias("fit"))
-    )
+    return F.when(deviance.isNotNull() & (is_simple | ~F.col("fit.on_margin")), model)
 
 
 def _fit_orders(values: pd.Series, p: pd.Series, q: pd.Series, mean: pd.Series) -> pd.DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
+from tallyfold.tuning import spread
 
 BAR_KEY = ("symbol", "trade_date")
 PRICE_FIELDS = {
@@ -41,6 +42,11 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     return bars.dropDuplicates(list(BAR_KEY))
 
 
+def as_series(bars: DataFrame) -> DataFrame:
+    """The distinct bars, shared out by symbol for work on whole series."""
+    return spread(distinct_bars(bars), "symbol")
+
+
 def price_history(
     bars: DataFrame,
     start: date = defaults.STUDY_START,
@@ -78,7 +84,7 @@ def typical_prices(bars: DataFrame) -> DataFrame:
 def with_bands(
     prices: DataFrame, n: int = defaults.BAND_BARS, k: float = defaults.BAND_DEVIATIONS
 ) -> DataFrame:
-    """Drop repeats, and add bands of ``k`` population deviations over ``n`` typical prices.
+    """To distinct bars, add bands of ``k`` population deviations over ``n`` typical prices.
 
     Rows without a ``typical_price`` are passed over and get nulls, as do a symbol's first
     ``n - 1`` prices. ``pct_b`` places the price between the bands; it is null if they coincide.
@@ -91,8 +97,7 @@ def with_bands(
     mean = F.when(F.count(price).over(recent) == n, F.avg(price).over(recent))
     mavg, margin = F.col("mavg"), F.col("_margin")
     return (
-        distinct_bars(prices)
-        .withColumns({"mavg": mean, "_margin": k * F.stddev_pop(price).over(recent)})
+        prices.withColumns({"mavg": mean, "_margin": k * F.stddev_pop(price).over(recent)})
         .withColumns(
             {
                 "lower_band": mavg - margin,
@@ -108,7 +113,7 @@ def bollinger_bands(
     bars: DataFrame, n: int = defaults.BAND_BARS, k: float = defaults.BAND_DEVIATIONS
 ) -> DataFrame:
     """The bands of every bar that has a typical price. Calendar gaps are ignored."""
-    return with_bands(typical_prices(bars), n, k)
+    return with_bands(as_series(typical_prices(bars)), n, k)
 
 
 def recent_price_chart(
@@ -118,5 +123,5 @@ def recent_price_chart(
     k: float = defaults.BAND_DEVIATIONS,
 ) -> DataFrame:
     """All bars of each symbol's last months, with bands that also draw on the bars before."""
-    banded = with_bands(bars.withColumn("typical_price", typical_price()), n, k)
+    banded = with_bands(as_series(bars).withColumn("typical_price", typical_price()), n, k)
     return trailing_months(banded, months).drop("adjusted_price", "typical_price", "pct_b")

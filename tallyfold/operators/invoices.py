@@ -30,13 +30,19 @@ def roll_up_invoices(lines: DataFrame, **aggregates: Column) -> DataFrame:
         "invoice_amount": F.sum(line_amount()),
         **aggregates,
     }
+    further = [name for name in aggregates if name not in INVOICE_MEASURES]
     return (
         lines.groupBy(*INVOICE_KEY, *INVOICE_MARKS)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .select(*INVOICE_KEY, *measures, *INVOICE_MARKS)
+        .select(*INVOICE_KEY, *INVOICE_MEASURES, *INVOICE_MARKS, *further)
     )
 
 
+def lines_of(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The lines that belong to ``invoices``, of which only the key columns are computed."""
+    return join_lookup(lines, invoices.select(*INVOICE_KEY).distinct(), INVOICE_KEY, "left_semi")
+
+
 def invoice_key_check(invoices: DataFrame) -> DataFrame:
     """One row that sets the number of invoices against the number of distinct invoice numbers."""
     return invoices.agg(
@@ -44,15 +50,19 @@ def invoice_key_check(invoices: DataFrame) -> DataFrame:
     )
 
 
-def split_invoices(invoices: DataFrame) -> DataFrame:
-    """Invoices that share their number with others; ``n_rows`` is how many have that number."""
-    shared_numbers = (
+def shared_numbers(invoices: DataFrame) -> DataFrame:
+    """The non-null numbers that belong to several invoices; ``n_rows`` is how many."""
+    return (
         invoices.where(F.col("invoice_no").isNotNull())
         .groupBy("invoice_no")
         .agg(F.count("*").alias("n_rows"))
         .where(F.col("n_rows") > 1)
     )
-    return join_lookup(invoices, shared_numbers, ["invoice_no"])
+
+
+def split_invoices(invoices: DataFrame) -> DataFrame:
+    """The invoices with one of the ``shared_numbers``."""
+    return join_lookup(invoices, shared_numbers(invoices), ["invoice_no"])
 
 
 def invoice_type_summary(invoices: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Sets of products that share many baskets. Mining reads its baskets several times."""
+"""Sets of products that share many baskets. Mining reads its baskets more than once."""
 
 import math
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,28 +18,10 @@ from tallyfold.functions.bitmaps import count_baskets, item_bitmaps, shared_bask
 from tallyfold.operators.baskets import support_floor
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.ordering import with_position
-from tallyfold.tuning import setting, shard_count
+from tallyfold.tuning import shard_count
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: float = defaults.MIN_SUPPORT) -> DataFrame:
-    """Every set in at least ``min_support`` of the baskets: sorted ``items``, freq and support.
-
-    FP-Growth is quickest, but it builds one in-memory tree from all baskets that hold an item.
-    Beyond ``spark.tallyfold.treeBaskets`` the same sets are found by ``itemsets_by_level``.
-    """
-    n_baskets = baskets.count()
-    if not 0 < n_baskets <= setting(baskets.sparkSession, "treeBaskets"):
-        return itemsets_by_level(baskets, min_support)
-    # MLlib multiplies in doubles and rounds up; half a basket less lands on the exact floor.
-    floor = max(math.ceil(n_baskets * Decimal(str(min_support))), 1)
-    model = FPGrowth(minSupport=(floor - 0.5) / n_baskets).fit(baskets)
-    support = (F.col("freq") / n_baskets).alias("support")
-    return checkpoint(
-        model.freqItemsets.select(F.sort_array("items").alias("items"), "freq", support)
-    )
-
-
-def itemsets_by_level(
+def frequent_itemsets(
     baskets: DataFrame,
     min_support: float = defaults.MIN_SUPPORT,
     *,
@@ -47,54 +29,57 @@ def itemsets_by_level(
     min_freq: int = 1,
     max_size: int | None = None,
 ) -> DataFrame:
-    """The exact frequent sets of each ``by`` group, found one size at a time.
+    """Every set in at least ``min_support`` of the baskets of its ``by`` group, exactly.
+
+    Returns sorted ``items``, their ``freq`` and their ``support``.
 
-    A group is cut into shards of bounded size, however large it is, and each shard is turned into
-    one bitmap per item. Frequent sets that differ only in their last item are then sent to every
-    shard, which counts their unions; Spark adds up the counts. Only counts leave a task, never
-    the combinations within a basket.
+    Sets are found one size at a time by distributed counting (Agrawal and Shafer, 1996). A group
+    is cut into shards of bounded size, and each shard into one bitmap per item. Every shard then
+    receives the frequent sets of one size and counts the next size, and Spark adds up the counts.
+    Only counts leave a task, never the combinations within a basket. MLlib's FP-Growth would
+    instead gather all baskets that hold a best seller into one task's memory.
     """
     n_baskets = F.col("n_baskets")
     n_shards = shard_count(baskets.sparkSession, n_baskets)
     floor = support_floor(n_baskets, min_support, min_freq)
-    # A group's only shard sees the final counts and need not report the infrequent ones.
-    shard_floor = F.when(n_shards == 1, floor).otherwise(1)
     group = [*by, "n_baskets"]
-    shard = [*group, "shard", "shard_floor"]
+    shard = [*group, "shard"]
 
-    sharded = _with_group_size(baskets, by).withColumns(
-        {"shard": F.pmod(F.xxhash64("invoice_no"), n_shards), "shard_floor": shard_floor}
+    sharded = _with_group_size(baskets, by).withColumn(
+        "shard", F.pmod(F.xxhash64("invoice_no"), n_shards)
     )
     shard_fields = sharded.select(*shard).schema.toDDL()
-    counts_schema = f"{shard_fields}, items array<string>, freq bigint"
     bitmaps = checkpoint(
         sharded.groupBy(*shard).applyInArrow(
             lambda rows: _with_keys(_bitmap_rows(rows), rows, shard),
-            f"{counts_schema}, bits array<bigint>",
+            f"{shard_fields}, item string, freq bigint, bits array<bigint>",
         )
     )
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy(*group, "items").agg(F.sum("freq").alias("freq"))
-        return checkpoint(totals.where(F.col("freq") >= floor))
+    # A group's only shard sees the final counts and need not report the infrequent ones.
+    shard_floor = F.when(n_shards == 1, floor).otherwise(1).alias("floor")
+    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
 
-    levels = [frequent(bitmaps)]
-    while len(levels) != max_size and not levels[-1].isEmpty():
-        siblings = (
-            levels[-1]
-            .groupBy(*group, F.slice("items", 1, len(levels) - 1).alias("stem"))
-            .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings"))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-            .withColumn("shard_floor", shard_floor)
-        )
-        unions = (
-            siblings.groupBy(*shard)
+    def count_next_size(sets: DataFrame) -> DataFrame:
+        return (
+            sets.select(*group, every_shard, shard_floor, "items")
+            .groupBy(*shard)
             .cogroup(bitmaps.groupBy(*shard))
             .applyInArrow(
-                lambda sets, bits: _with_keys(_union_counts(sets, bits), sets, shard), counts_schema
+                lambda sets, bits: _with_keys(_count_unions(sets, bits), sets, shard),
+                f"{shard_fields}, items array<string>, freq bigint",
             )
         )
-        levels.append(frequent(unions))
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy(*group, "items").agg(F.sum("freq").alias("freq"))
+        return checkpoint(totals.where(F.col("freq") >= floor))
+
+    size, levels = 1, [frequent(bitmaps.withColumn("items", F.array("item")))]
+    # A frequent set of size + 1 items has that many frequent subsets of this size.
+    while size != max_size and len(levels[-1].take(size + 1)) > size:
+        levels.append(frequent(count_next_size(levels[-1])))
+        size += 1
     return reduce(DataFrame.unionByName, levels).select(
         *by, "items", "freq", (F.col("freq") / n_baskets).alias("support")
     )
@@ -102,7 +87,9 @@ def itemsets_by_level(
 
 def _with_group_size(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
     sizes = baskets.groupBy(*by).agg(F.count("*").alias("n_baskets"))
-    return join_lookup(baskets, sizes, by) if by else baskets.withColumn("n_baskets", sizes.scalar())
+    if by:
+        return join_lookup(baskets, sizes, by)
+    return baskets.withColumn("n_baskets", sizes.scalar())
 
 
 def _with_keys(result: pa.Table, group: pa.Table, keys: Sequence[str]) -> pa.Table:
@@ -113,30 +100,28 @@ def _with_keys(result: pa.Table, group: pa.Table, keys: Sequence[str]) -> pa.Tab
 
 
 def _bitmap_rows(baskets: pa.Table) -> pa.Table:
-    """One row per item of a shard, as a set of one with its count and bitmap."""
+    """One row per item of a shard, with its number of baskets and its bitmap."""
     names, bitmaps = item_bitmaps(baskets["items"])
-    ones = np.ones(len(names), np.int64)
-    bits = to_lists(bitmaps.view(np.int64).ravel(), ones * bitmaps.shape[1])
-    return pa.table({"items": to_lists(names, ones), "freq": count_baskets(bitmaps), "bits": bits})
-
-
-def _union_counts(siblings: pa.Table, bitmaps: pa.Table) -> pa.Table:
-    """A shard's count of each set made of a stem and two of its endings."""
-    sets, counts = [], []
-    if len(bitmaps):
-        names = (items[0] for items in bitmaps["items"].to_pylist())
-        bits = dict(zip(names, to_matrix(bitmaps["bits"]).view(np.uint64)))
-        for row in siblings.to_pylist():
-            stem, endings = row["stem"], [name for name in row["endings"] if name in bits]
-            if endings and all(name in bits for name in stem):
-                with_stem = reduce(
-                    np.bitwise_and, map(bits.get, stem), np.stack([bits[name] for name in endings])
-                )
-                for i, j, count in shared_baskets(with_stem, row["shard_floor"]).tolist():
-                    sets.append([*stem, endings[i], endings[j]])
-                    counts.append(count)
+    bits = to_lists(bitmaps.view(np.int64))
+    return pa.table({"item": names, "freq": count_baskets(bitmaps), "bits": bits})
+
+
+def _count_unions(sets: pa.Table, bitmaps: pa.Table) -> pa.Table:
+    """A shard's count of each union of two ``sets`` that differ only in their last item."""
+    unions, counts = [], []
+    if len(sets) and len(bitmaps):
+        bits = dict(zip(bitmaps["item"].to_pylist(), to_matrix(bitmaps["bits"]).view(np.uint64)))
+        present = sorted(items for items in sets["items"].to_pylist() if bits.keys() >= set(items))
+        for stem, siblings in groupby(present, lambda items: items[:-1]):
+            endings = [items[-1] for items in siblings]
+            holders = np.stack([bits[name] for name in endings])
+            for name in stem:
+                holders &= bits[name]
+            for i, j, count in shared_baskets(holders, sets["floor"][0].as_py()).tolist():
+                unions.append([*stem, endings[i], endings[j]])
+                counts.append(count)
     schema = pa.schema({"items": pa.list_(pa.string()), "freq": pa.int64()})
-    return pa.table([sets, counts], schema=schema)
+    return pa.table([unions, counts], schema=schema)
 
 
 def approx_frequent_pairs(

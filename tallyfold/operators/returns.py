@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.operators.bars import BAR_KEY, distinct_bars, is_finite
+from tallyfold.operators.bars import BAR_KEY, as_series, is_finite
 
 
 def in_time_order() -> WindowSpec:
@@ -17,7 +17,7 @@ def in_time_order() -> WindowSpec:
 def price_series(bars: DataFrame) -> DataFrame:
     """The finite, positive adjusted prices, one per symbol and day. Gaps are not filled."""
     usable = (F.col("adjusted_price") > 0) & is_finite("adjusted_price")
-    return distinct_bars(bars.where(usable).select(*BAR_KEY, "adjusted_price"))
+    return as_series(bars.where(usable).select(*BAR_KEY, "adjusted_price"))
 
 
 def log_returns(series: DataFrame, scale: float = 100) -> DataFrame:

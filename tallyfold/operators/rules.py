@@ -9,7 +9,7 @@ from tallyfold import defaults
 from tallyfold.checkpoints import checkpoint
 from tallyfold.operators.baskets import mining_baskets
 from tallyfold.operators.components import connected_components
-from tallyfold.operators.itemsets import itemsets_by_level
+from tallyfold.operators.itemsets import frequent_itemsets
 from tallyfold.operators.joins import join_lookup, join_null_safe
 from tallyfold.operators.ordering import with_position
 
@@ -58,7 +58,7 @@ def country_pair_rules(
     """Product-to-product rules within each country; ``min_freq`` guards the small markets."""
     by = ["country"]
     baskets = mining_baskets(lines, products, min_support, by=by, min_freq=min_freq)
-    itemsets = itemsets_by_level(baskets, min_support, by=by, min_freq=min_freq, max_size=2)
+    itemsets = frequent_itemsets(baskets, min_support, by=by, min_freq=min_freq, max_size=2)
     return association_rules(itemsets, min_confidence, by=by).select(
         "country", F.get("antecedent", 0).alias("antecedent"), "consequent", "freq", "confidence"
     )

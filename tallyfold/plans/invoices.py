@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold import defaults
 from tallyfold.checkpoints import new_folder
 from tallyfold.jobs.invoice_merge import merge_workbooks
 from tallyfold.jobs.stages import Stages
 from tallyfold.operators import invoices
+from tallyfold.operators.joins import join_lookup
 from tallyfold.plans import inputs
 from tallyfold.sources.tables import read_table
 
@@ -36,7 +38,11 @@ def invoice_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices whose number is spread over several customers or countries."""
-    return invoices.split_invoices(inputs.invoices(spark, data_dir))
+    # The numbers are found first, so that only their lines go through the full roll-up.
+    lines = inputs.lines(spark, data_dir)
+    numbers = invoices.shared_numbers(invoices.roll_up_invoices(lines))
+    split_lines = join_lookup(lines, numbers, ["invoice_no"])
+    return invoices.roll_up_invoices(split_lines, n_rows=F.max("n_rows"))
 
 
 def invoice_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,10 @@ def invoices_by_amount(
     spark: SparkSession, data_dir: str, amounts: Sequence[str] = defaults.SUSPICIOUS_AMOUNTS
 ) -> DataFrame:
     """Invoices looked up by absolute amount, which puts sales beside their reversals."""
-    return invoices.invoices_by_amount(inputs.invoices(spark, data_dir), amounts)
+    # The invoices are found first, so that only their lines go through the full roll-up.
+    lines = inputs.lines(spark, data_dir)
+    found = invoices.invoices_by_amount(invoices.roll_up_invoices(lines), amounts)
+    return invoices.roll_up_invoices(invoices.lines_of(lines, found))
 
 
 def reversed_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,8 @@
-"""Invoice lines from uploaded spreadsheets. Tasks unpack the files; Spark types the cells.
-
-Everything here works on a batch and on a stream of workbooks alike.
-"""
+"""Invoice lines from uploaded spreadsheets. Tasks unpack the files; Spark types the cells."""
 
 from collections import Counter
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -16,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyfold.sources.xlsx import Cells, first_sheet
+from tallyfold.tuning import spread
 
 # The titles that row 1 must hold once each, in the order of the invoice line schema.
 HEADER = (
@@ -74,7 +72,8 @@ def unpack_workbooks(workbooks: DataFrame, with_lines: bool = True) -> DataFrame
                 table = pa.table(repeated.columns + unpacked.columns, kept.names + _RECORD.names)
                 yield from table.to_batches(_RECORDS_PER_BATCH)
 
-    return workbooks.mapInArrow(unpack, StructType([*kept, *from_arrow_schema(_RECORD)]))
+    schema = StructType([*kept, *from_arrow_schema(_RECORD)])
+    return spread(workbooks, "workbook_id").mapInArrow(unpack, schema)
 
 
 def _records(rows: dict[int, Cells] | None, with_lines: bool) -> list[dict]:
@@ -98,7 +97,8 @@ def _records(rows: dict[int, Cells] | None, with_lines: bool) -> list[dict]:
 def _as_text(value: str | Decimal | None) -> str | None:
     """A cell as text, with whole numbers as plain digits however they were stored."""
     if isinstance(value, Decimal):
-        return str(int(value) if value == value.to_integral_value() else value)
+        whole = value.to_integral_value()
+        return f"{whole or Decimal(0):f}" if whole == value else str(value)
     return value
 
 
@@ -135,6 +135,6 @@ def typed_lines(records: DataFrame) -> DataFrame:
 def _timestamp(days: Column) -> Column:
     """A count of days as wall-clock time to the second; null outside the years 1 to 9999."""
     seconds = F.round(days.try_cast("decimal(30,22)") * 86400).cast("bigint")
-    first, last = ((end - DAY_ZERO) // datetime.resolution for end in (datetime.min, datetime.max))
-    in_range = F.when(seconds.between(first // 10**6, last // 10**6), seconds)
+    first, last = ((end - DAY_ZERO) // timedelta(seconds=1) for end in (datetime.min, datetime.max))
+    in_range = F.when(seconds.between(first, last), seconds)
     return F.timestamp_add("SECOND", in_range, F.lit(str(DAY_ZERO)).cast("timestamp_ntz"))

@@ -1,7 +1,6 @@
 """The cell values on the first tab of an .xlsx file. Spark has no reader for the format."""
 
 import io
-import math
 import posixpath
 import re
 import zipfile
@@ -27,6 +26,7 @@ _DAMAGE = (
     ValueError,
 )
 _LAST_ROW = 1_048_576
+_NUMBER = re.compile(r"\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d{1,3})?\s*", re.ASCII)
 # Control characters, and underscores that would look like this escape, are written as _xHHHH_.
 _ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -39,7 +39,7 @@ def first_sheet(content: bytes) -> dict[int, Cells] | None:
             first_tab = ElementTree.XML(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
             (link,) = (value for name, value in first_tab.items() if name.endswith("}id"))
             shared = [
-                _text(item)
+                _trimmed(_text(item))
                 for part in _linked_parts(archive, workbook, "sharedStrings").values()
                 for item in _elements(archive, part, "si")
             ]
@@ -54,9 +54,9 @@ def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, s
     folder, name = posixpath.split(part)
     links = ElementTree.XML(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     return {
-        link.attrib["Id"]: posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
-        for link in links
-        if link.attrib["Type"].endswith(kind)
+        link["Id"]: posixpath.normpath(posixpath.join(folder, link["Target"])).lstrip("/")
+        for link in (element.attrib for element in links)
+        if link["Type"].endswith(kind)
     }
 
 
@@ -79,16 +79,18 @@ def _text(item: Element) -> str:
     )
 
 
-def _rows(rows: Iterator[Element], shared: list[str]) -> Iterator[tuple[int, Cells]]:
+def _rows(rows: Iterator[Element], shared: list[str | None]) -> Iterator[tuple[int, Cells]]:
     """Rows and cells may omit their address, and then follow the one before."""
     number = 0
     for row in rows:
         number, column, cells = int(row.get("r", number + 1)), 0, {}
         if not 1 <= number <= _LAST_ROW:
             raise ValueError(f"A sheet has no row {number}.")
-        for cell in row.iterfind(row.tag.removesuffix("row") + "c"):
+        namespace = row.tag.removesuffix("row")
+        value_tag = f"{namespace}v"
+        for cell in row.findall(f"{namespace}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            if (value := _value(cell, shared)) != "":
+            if (value := _value(cell, cell.findtext(value_tag), shared)) is not None:
                 cells[column] = value
         if cells:
             yield number, cells
@@ -101,16 +103,20 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _value(cell: Element, shared: list[str]) -> str | Decimal:
-    kind, stored = cell.get("t", "n"), cell.findtext(cell.tag.removesuffix("c") + "v", "")
+def _value(cell: Element, stored: str | None, shared: list[str | None]) -> str | Decimal | None:
+    kind = cell.get("t", "n")
     if kind == "inlineStr":
-        stored = _text(cell)
-    elif not stored.strip(" "):
-        return ""
-    elif kind == "n" and math.isfinite(float(stored)):
+        return _trimmed(_text(cell))
+    if not stored:
+        return None
+    if kind == "s":
+        return shared[int(stored)]
+    if kind == "n" and _NUMBER.fullmatch(stored):
         return Decimal(stored)
-    elif kind == "s":
-        stored = shared[int(stored)]
-    elif kind == "b":
-        stored = "TRUE" if stored == "1" else "FALSE"
-    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), stored).strip(" ")
+    if kind == "b":
+        return "TRUE" if stored == "1" else "FALSE"
+    return _trimmed(stored)
+
+
+def _trimmed(text: str) -> str | None:
+    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text).strip(" ") or None

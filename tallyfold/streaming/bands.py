@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold import defaults
-from tallyfold.operators.bars import BAND_COLUMNS, typical_prices, with_bands
+from tallyfold.operators.bars import BAND_COLUMNS, distinct_bars, typical_prices, with_bands
 from tallyfold.sources.stored_table import StoredTable
 from tallyfold.streaming.files import start_query
 
@@ -34,10 +34,9 @@ def stream_bands(
             affected = table.read().join(prices.select("symbol").distinct(), "symbol", "left_semi")
             prices = affected.select("symbol", F.inline("recent")).unionByName(prices)
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
+        newest = distinct_bars(prices).withColumn("age", age).where(F.col("age") <= n)
         table.upsert(
-            with_bands(prices, n, k)
-            .withColumn("age", age)
-            .where(F.col("age") <= n)
+            with_bands(newest, n, k)
             .groupBy("symbol")
             .agg(
                 F.max(F.struct("trade_date", *BAND_COLUMNS)).alias("latest"),

@@ -3,7 +3,7 @@
 Each can be set on the session as ``spark.tallyfold.<name>``.
 """
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LIMITS = {
@@ -11,8 +11,6 @@ LIMITS = {
     "broadcastBytes": 64 * 1024 * 1024,
     # Rows of one hot key that a task of a shuffled join receives.
     "rowsPerSalt": 2_000_000,
-    # Most baskets that are mined with prefix trees, which have to fit in executor memory.
-    "treeBaskets": 10_000_000,
     # Baskets, or customers, that one NumPy call works on.
     "shardSize": 65_536,
     # Products that a customer is scored against at a time.
@@ -22,6 +20,8 @@ LIMITS = {
 }
 
 _SMALLEST_SHARD = 2048
+_SMALLEST_SHARE_BYTES = 32 * 1024
+_LARGEST_SHARE_BYTES = 32 * 1024 * 1024
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -34,3 +34,15 @@ def shard_count(spark: SparkSession, size: Column) -> Column:
     for_memory = F.ceil(size / setting(spark, "shardSize"))
     cores = F.lit(spark.sparkContext.defaultParallelism)
     return F.greatest(for_memory, F.least(cores, F.ceil(size / _SMALLEST_SHARD)), F.lit(1))
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Share out, by ``key``, a batch input that is small in bytes but slow to work through.
+
+    Spark sizes tasks by bytes and would leave most cores idle. A large input is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size > cores * _LARGEST_SHARE_BYTES:
+        return df
+    return df.repartition(min(cores, size // _SMALLEST_SHARE_BYTES + 2), key)

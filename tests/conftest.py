@@ -81,7 +81,6 @@ def beyond_limits(configure):
         {
             "spark.tallyfold.broadcastBytes": -1,
             "spark.tallyfold.rowsPerSalt": 10,
-            "spark.tallyfold.treeBaskets": 0,
             "spark.tallyfold.shardSize": 16,
             "spark.tallyfold.productsPerBlock": 7,
             "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.operators.components import connected_components
-from tallyfold.operators.itemsets import frequent_itemsets, itemsets_by_level
+from tallyfold.operators.itemsets import frequent_itemsets
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.ordering import top_ranked, with_running_max, with_running_sums
 from tallyfold.plans import countries, forecasts, invoices, prices, products
@@ -79,16 +79,16 @@ def test_components_of_a_long_chain_a_random_graph_and_a_loop(spark):
     assert tuples(found) == sorted((node, min(nodes)) for node, nodes in reach.items())
 
 
-@pytest.mark.parametrize("mine", [frequent_itemsets, itemsets_by_level])
-def test_mining_equals_counting_every_subset_at_an_exact_threshold(spark, configure, mine):
-    configure({"spark.tallyfold.shardSize": 30})
+@pytest.mark.parametrize("shard_size", [3, 1000])
+def test_mining_equals_counting_every_subset_at_an_exact_threshold(spark, configure, shard_size):
+    configure({"spark.tallyfold.shardSize": shard_size})
     rng = random.Random(1)
     contents = [sorted(rng.sample("abcdefgh", rng.randint(0, 6))) for _ in range(93)] + [["z"]] * 7
     counts = Counter(s for items in contents for n in range(1, 7) for s in combinations(items, n))
     baskets = spark.createDataFrame(enumerate(contents), "invoice_no string, items array<string>")
     assert 0.07 * 100 > 7
     expected = sorted((list(items), n, n / 100) for items, n in counts.items() if n >= 7)
-    assert tuples(mine(baskets, 0.07)) == expected
+    assert tuples(frequent_itemsets(baskets, 0.07)) == expected
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_data, configure):
