@@ -1,7 +1,7 @@
 """The whole share study: charts, diagnostics, models and forecasts for every symbol."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ def run_price_analysis(
     """
     settings = settings or PriceSettings()
     stored_bars = check_schema(stored_bars, DAILY_PRICES)
-    stages = Stages(stored_bars.sparkSession, output_dir, settings)
+    stages = Stages(stored_bars.sparkSession, output_dir, asdict(settings))
     bars = stages.build_once(
         "study_bars",
         lambda: price_history(stored_bars, settings.start, settings.end, settings.symbols),

@@ -1,7 +1,7 @@
 """The whole sales analysis: stored base tables, reports, rules and recommendations."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -58,9 +58,8 @@ def run_sales_analysis(
     ``world`` table of countries, the revenue map is delivered too.
     """
     settings = settings or SalesSettings()
-    raw_lines = check_schema(raw_lines, INVOICE_LINES)
-    stages = Stages(raw_lines.sparkSession, output_dir, settings)
-    analysis = _Analysis(raw_lines, stages, settings)
+    stages = Stages(raw_lines.sparkSession, output_dir, asdict(settings))
+    analysis = _store_base_tables(check_schema(raw_lines, INVOICE_LINES), stages, settings)
     concurrently(
         stages.spark,
         analysis.deliver_recommendations,
@@ -71,35 +70,36 @@ def run_sales_analysis(
     return stages.build_once("sales_ledger", analysis.ledger)
 
 
+@dataclass(frozen=True)
 class _Analysis:
     """The stored base tables of one run, and the branches of work that start from them."""
 
-    def __init__(self, raw_lines: DataFrame, stages: Stages, settings: SalesSettings):
-        self.stages = stages
-        self.settings = settings
-        self.lines = stages.build_once(
-            "lines",
-            lambda: clean_lines(raw_lines, settings.cancelled_invoices, settings.country_aliases),
-        )
-        self.valid_lines = valid_sales(self.lines)
-        self.goods = merchandise(self.valid_lines, settings.fee_codes)
-        stored = stages.build_all(
-            invoices=lambda: invoices.roll_up_invoices(self.lines),
-            products=lambda: products.name_products(self.valid_lines, settings.ties),
-        )
-        self.invoices, self.products = stored["invoices"], stored["products"]
+    stages: Stages
+    settings: SalesSettings
+    lines: DataFrame
+    invoices: DataFrame
+    products: DataFrame
+
+    @property
+    def valid_lines(self) -> DataFrame:
+        return valid_sales(self.lines)
+
+    @property
+    def goods(self) -> DataFrame:
+        return merchandise(self.valid_lines, self.settings.fee_codes)
 
     def deliver_invoice_reports(self, world: DataFrame | None) -> None:
-        every, valid, settings = self.invoices, valid_sales(self.invoices), self.settings
+        every, valid = self.invoices, valid_sales(self.invoices)
+        seed, amounts = self.settings.seed, self.settings.suspicious_amounts
         stored = self.stages.build_all(
             line_profile=lambda: profiling.line_profile(self.lines),
-            line_sample=lambda: profiling.sample_rows(self.lines, seed=settings.seed),
+            line_sample=lambda: profiling.sample_rows(self.lines, seed=seed),
             invoice_key_check=lambda: invoices.invoice_key_check(every),
             split_invoices=lambda: invoices.split_invoices(every),
             invoice_type_summary=lambda: invoices.invoice_type_summary(every),
             largest_cancellations=lambda: invoices.largest_cancellations(every),
             cancellation_matches=lambda: invoices.cancellation_matches(every),
-            suspicious_sales=lambda: invoices.invoices_by_amount(every, settings.suspicious_amounts),
+            suspicious_sales=lambda: invoices.invoices_by_amount(every, amounts),
             line_item_histogram=lambda: customers.line_item_histogram(valid),
             customer_group_summary=lambda: customers.customer_group_summary(valid),
             purchase_frequency=lambda: customers.purchase_frequency(valid),
@@ -173,6 +173,24 @@ class _Analysis:
         return reduce(DataFrame.unionByName, entries)
 
 
+def _store_base_tables(raw_lines: DataFrame, stages: Stages, settings: SalesSettings) -> _Analysis:
+    # The two largest tables depend only on the cleaning rules, and outlast other changes.
+    cleaning = {
+        "cancelled_invoices": settings.cancelled_invoices,
+        "country_aliases": settings.country_aliases,
+    }
+    cleaned = Stages(stages.spark, stages.output_dir, cleaning)
+    lines = cleaned.build_once("lines", lambda: clean_lines(raw_lines, **cleaning))
+    rolled_up = invoices.roll_up_invoices(lines)
+    named = products.name_products(valid_sales(lines), settings.ties)
+    stored = concurrently(
+        stages.spark,
+        lambda: cleaned.build_once("invoices", lambda: rolled_up),
+        lambda: stages.build_once("products", lambda: named),
+    )
+    return _Analysis(stages, settings, lines, *stored)
+
+
 def _entry(stage: str, rows: DataFrame, amount: Column | None = None) -> DataFrame:
     total = F.lit(None) if amount is None else F.sum(amount)
     return rows.agg(

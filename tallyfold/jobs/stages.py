@@ -3,9 +3,8 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -22,12 +21,14 @@ _CONCURRENT_STAGES = 4
 class Stages:
     """The named tables of one job under ``output_dir``, each registered for SQL by its name.
 
-    A finished table is reused only if it was built with equal ``settings``, a dataclass. The
-    input is not compared: use one folder per input. Without ``output_dir``, a new folder under
+    A finished table is reused only if it was built with equal ``settings``. The input is not
+    compared: use one folder per input. Without ``output_dir``, a new folder under
     ``spark.checkpoint.dir`` is used.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, settings: object = None):
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None, settings: Mapping | None = None
+    ):
         self.spark = spark
         self.output_dir = output_dir or new_folder(spark)
         self._tag = "" if settings is None else _fingerprint(settings)
@@ -62,6 +63,6 @@ def _registered(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def _fingerprint(settings: object) -> str:
-    text = json.dumps(asdict(settings), sort_keys=True, default=str)
+def _fingerprint(settings: Mapping) -> str:
+    text = json.dumps(settings, sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:12]

@@ -32,7 +32,9 @@ def frequent_itemsets(
     return _itemsets(spark, data_dir, min_support).drop("support")
 
 
-def itemset_report(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+def itemset_report(
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT
+) -> DataFrame:
     """The frequent combinations as labels, with the twenty for a word cloud marked."""
     return itemsets.itemset_report(_itemsets(spark, data_dir, min_support))
 

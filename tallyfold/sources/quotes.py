@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.bars import BAR_KEY, PRICE_FIELDS
+from tallyfold.tuning import spread
 
 HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
 
@@ -27,14 +28,15 @@ def parse_quotes(downloads: DataFrame) -> DataFrame:
     """One row per line of an answer, with its typed fields and a ``problem`` unless it is a bar.
 
     An answer without the header, such as an error page, gives a single row for its first line.
-    Nothing is trimmed or unquoted, and values are not judged. Empty lines are skipped.
+    Nothing is trimmed or unquoted, zero and negative prices stay, and empty lines are skipped.
     """
     body, line, line_no = F.coalesce("body", F.lit("")), F.col("line"), F.col("line_no")
     lines = F.when(body.rlike(rf"\A{HEADER}(\r?\n|\z)"), F.split(body, r"\r?\n")).otherwise(
         F.array(F.substring_index(body, "\n", 1))
     )
     numbered = (
-        downloads.select("symbol", *DOWNLOAD_ORDER, F.posexplode(lines).alias("line_no", "line"))
+        spread(downloads, "download_id")
+        .select("symbol", *DOWNLOAD_ORDER, F.posexplode(lines).alias("line_no", "line"))
         .withColumn("line_no", line_no + 1)
         .where(line != F.when(line_no == 1, HEADER).otherwise(""))
         .withColumn("fields", F.split(line, ","))

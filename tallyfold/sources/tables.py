@@ -49,9 +49,3 @@ def check_schema(df: DataFrame, schema: str) -> DataFrame:
     if problems:
         raise ValueError(f"The input does not match its schema: {'; '.join(problems)}.")
     return df.select(*declared)
-
-
-def register_tables(**tables: DataFrame) -> None:
-    """Make each DataFrame available to ``spark.sql`` under its keyword."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.checkpoints import cached
+from tallyfold.functions.arrow import distinct_per_batch
 from tallyfold.operators.cleaning import valid_sales
 from tallyfold.operators.countries import revenue_by_country_and_group
 from tallyfold.operators.invoices import INVOICE_KEY, INVOICE_MARKS, roll_up_invoices
 from tallyfold.operators.joins import join_null_safe
 from tallyfold.operators.products import description_counts, leading_descriptions
 from tallyfold.sources.stored_table import StoredTable
-from tallyfold.streaming.files import start_query
+from tallyfold.streaming.files import start_query, state_on_disk
 
 
 def invoice_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -43,16 +44,20 @@ def stream_invoices(
     and counted, which keeps every state row small, however large its invoice grows.
     """
     table = invoice_table(lines.sparkSession, output_dir)
-    new_codes = lines.select(*INVOICE_KEY, *INVOICE_MARKS, "stock_code").dropDuplicates(
-        [*INVOICE_KEY, "stock_code"]
-    )
+    codes = lines.select(*INVOICE_KEY, *INVOICE_MARKS, "stock_code")
+    # Deduplicating a stream has no partial step, so a flood of copies is thinned before it.
+    thinned = codes.mapInArrow(distinct_per_batch, codes.schema)
+    new_codes = thinned.dropDuplicates([*INVOICE_KEY, "stock_code"])
     events = lines.drop("stock_code").unionByName(new_codes, allowMissingColumns=True)
     invoices = roll_up_invoices(events, line_items=F.count("stock_code"))
     writer = invoices.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
-    return start_query(writer.outputMode("update"), table.path, interval)
+    with state_on_disk(lines.sparkSession):
+        return start_query(writer.outputMode("update"), table.path, interval)
 
 
-def stream_revenue(lines: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def stream_revenue(
+    lines: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Publish revenue by country and buyer group after each batch of cleaned ``lines``."""
     table = revenue_table(lines.sparkSession, output_dir)
     totals = revenue_by_country_and_group(valid_sales(lines))

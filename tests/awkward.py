@@ -36,10 +36,10 @@ def invoice_lines():
         "10003": ["MUG + TEA"],
         "10004": [None, None, None, "LOST"],
         "10005": [""],
-        "15056BL": ["CAFÉ", "CAFÉ"],
+        "15056BL": ["CAF\u00c9", "CAFE\u0301"],
         "15056é": ["TEA"],
         "16014": ["\U0001f600 A-B"],
-        "16161": ["Ａ\nB"],
+        "16161": ["\uff21\nB"],
         "m": ["manual"],
         "POST": ["POSTAGE"],
         "": ["BLANK CODE"],
@@ -47,16 +47,17 @@ def invoice_lines():
     }
     customers = [None, None, 1, 2, 3, 2**40, *range(10, 30)]
     countries = ["France"] * 6 + ["EIRE", "Ireland", " france", None, None, "Atlantis"]
-    numbers = [str(1000 + i) for i in range(110)] + [None, None, "", " 1001", "С1002"]
+    numbers = [str(1000 + i) for i in range(110)] + [None, None, "", " 1001", "\u04211002"]
     numbers += ["581483", "C581483", "c1003", "A1004", "C1005", "CC1005", "C", "1005", "1006"]
     rows = []
     for number in numbers:
         buyer = {"customer_id": rng.choice(customers), "country": rng.choice(countries)}
         day = rng.choice([None, *range(70)])
         codes = rng.sample(list(names), rng.randint(1, 6)) + ["10001", "10002"] * rng.randint(0, 1)
+        prices = rng.choices([None, "0", "-1", "2.5", "2.5", "0.333"], k=9)
         sale = [
             (code, rng.choice(names[code]), rng.choice([None, -1, 0, 1, 2, 2, 6]), price)
-            for code, price in zip(codes, rng.choices([None, "0", "-1", "2.5", "2.5", "0.333"], k=9))
+            for code, price in zip(codes, prices)
         ]
         rows += [line(number, *item, day=day, **buyer) for item in sale]
         if rng.random() < 0.25:

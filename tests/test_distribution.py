@@ -95,7 +95,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_data, configure)
     configure({"spark.sql.maxMetadataStringLength": 1000})
     history = plan(prices.price_history(spark, small_data, symbols=["A", "B"]))
     assert "GreaterThanOrEqual(trade_date,2019-01-01)" in history and "In(symbol" in history
-    assert "StringStartsWith(invoice_no,C)" in plan(invoices.cancellation_matches(spark, small_data))
+    cancellations = plan(invoices.cancellation_matches(spark, small_data))
+    assert "StringStartsWith(invoice_no,C)" in cancellations
     for query in (countries.revenue_by_country, invoices.invoice_type_summary):
         text = plan(query(spark, small_data))
         assert "description" not in text and "stock_code" not in text

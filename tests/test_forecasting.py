@@ -16,7 +16,9 @@ from tallyfold.operators.diagnostics import acf, adf_test, pacf, stationary_retu
 from tallyfold.operators.forecasts import forecast_intervals
 from tallyfold.operators.returns import price_series, split_returns
 from tallyfold.plans import forecasts, forecasts_sql
-from tests.support import assert_same_rows, bars, frame, records, sql_table
+from tests.support import assert_same_rows, bars, frame, records, sql_table, tuples
+
+STATIONARY_SERIES = "symbol string, d int, values array<double>"
 
 
 class Series:
@@ -247,8 +249,8 @@ def test_selected_arima_is_consistent_and_beats_the_simple_models(spark, any_dat
 
 def test_arima_search_finds_the_structure_of_long_simulated_series(spark):
     truths = {"AR": ([0.5, -0.4, 0.3], []), "MA": ([], [0.7]), "BOTH": ([0.6], [0.5])}
-    rows = [(name, 0, simulate_arma(*truth, 1500, seed=3).tolist()) for name, truth in truths.items()]
-    series = spark.createDataFrame(rows, "symbol string, d int, values array<double>")
+    rows = [(name, 0, simulate_arma(*truths[name], 1500, seed=3).tolist()) for name in truths]
+    series = spark.createDataFrame(rows, STATIONARY_SERIES)
     for model in records(select_arima(series)):
         fitted = arma_covariance(model["ar"], model["ma"], 6)[0]
         true = arma_covariance(*truths[model["symbol"]], 6)[0]
@@ -257,7 +259,7 @@ def test_arima_search_finds_the_structure_of_long_simulated_series(spark):
 
 
 def test_a_constant_differenced_series_gets_a_model_without_a_mean(spark):
-    series = spark.createDataFrame([("A", 1, [0.1] * 20)], "symbol string, d int, values array<double>")
+    series = spark.createDataFrame([("A", 1, [0.1] * 20)], STATIONARY_SERIES)
     (model,) = records(select_arima(series))
     assert model["mu"] is None and model["sigma2"] > 0 and np.isfinite(model["aicc"])
 

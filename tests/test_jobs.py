@@ -112,13 +112,14 @@ def test_rejected_quotes_are_reported_with_their_download(spark, awkward_data):
     ]
 
 
-def test_downloads_can_be_upserted_in_any_order_twice_or_after_a_stop(spark, awkward_data, tmp_path):
+def test_downloads_are_upserted_in_any_order_twice_or_after_a_stop(spark, awkward_data, tmp_path):
     stored = read_table(spark, awkward_data, "daily_prices")
     downloads = read_table(spark, awkward_data, "quote_downloads")
     before = tuples(upsert_prices(stored, downloads.where("download_id = 3"), str(tmp_path)))
     upsert_prices(stored, downloads, str(tmp_path))
     interrupt_last_write(tmp_path / "prices")
-    assert_same_rows(StoredTable(spark, f"{tmp_path}/prices", BAR_KEY).read().drop("download"), before)
+    after_stop = StoredTable(spark, f"{tmp_path}/prices", BAR_KEY).read()
+    assert_same_rows(after_stop.drop("download"), before)
     for batch in (downloads.where("download_id != 3"), downloads):
         table = upsert_prices(stored, batch, str(tmp_path))
         assert_matches_sql(table, awkward_data, prices_sql.UPSERTED_BARS)
@@ -149,10 +150,10 @@ def test_workbooks_merge_once_in_any_batches_and_after_a_stop(spark, tmp_path):
 
 
 def test_merging_equals_rolling_up_old_and_new_lines_together(spark, data, tmp_path):
-    first_copies = tuples(sql_table(data, "SELECT min(workbook_id) FROM workbooks GROUP BY content"))
+    first_copies = sql_table(data, "SELECT min(workbook_id) FROM workbooks GROUP BY content")
     old = read_table(spark, data, "invoice_lines")
     loaded = lines.workbook_ingest(spark, data)
-    new = loaded.where(loaded.workbook_id.isin([row[0] for row in first_copies]))
+    new = loaded.where(loaded.workbook_id.isin(first_copies[0].to_pylist()))
     old.union(new.select(old.columns)).write.parquet(table_path(str(tmp_path), "invoice_lines"))
     expected = sql_table(str(tmp_path), invoices_sql.INVOICES)
     merged = invoices.invoice_store_merge(spark, data).drop("outcome")

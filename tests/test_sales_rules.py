@@ -73,7 +73,8 @@ def test_tied_names_multiply_lines_unless_the_first_is_taken(cleaned):
 
 def test_a_one_off_buyer_takes_up_a_top_rank(cleaned):
     rows = [line("1", price="100", customer_id=1)]
-    rows += [line(f"{who}{n}", price=str(9 - who), customer_id=who) for who in (2, 3) for n in (0, 1)]
+    rows += [line(number, price="7", customer_id=2) for number in ("2", "3")]
+    rows += [line(number, price="6", customer_id=3) for number in ("4", "5")]
     valid = valid_sales(invoices.roll_up_invoices(cleaned(*rows)))
     top = customers.top_customers(valid, k=2, min_invoices=2)
     assert tuples(top["customer_id", "spend_rank"]) == [(2, 2)]

@@ -34,7 +34,11 @@ def run_and_stop_after_writing(query, *arguments):
     "query, table, sql",
     [
         (streams.stream_invoice_upsert, "invoice_lines", invoices_sql.INVOICES),
-        (streams.stream_country_revenue, "invoice_lines", countries_sql.REVENUE_BY_COUNTRY_AND_GROUP),
+        (
+            streams.stream_country_revenue,
+            "invoice_lines",
+            countries_sql.REVENUE_BY_COUNTRY_AND_GROUP,
+        ),
         (streams.stream_product_names, "invoice_lines", products_sql.PRODUCTS),
         (streams.stream_latest_bands, "daily_prices", prices_sql.LATEST_BANDS),
     ],

@@ -70,7 +70,8 @@ def test_rejected_workbooks_are_reported_and_give_no_lines(spark):
 @pytest.mark.parametrize(
     "title, values",
     [
-        ("InvoiceNo", {12.0: "12", Decimal("1.2E+3"): "1200", 1.5: "1.5", " 007 ": "007", " ": None}),
+        ("InvoiceNo", {12.0: "12", Decimal("1.2E+3"): "1200", 1.5: "1.5", -0.0: "0"}),
+        ("StockCode", {" 007 ": "007", " ": None, 1e30: "1" + "0" * 30}),
         ("Description", {"\tA\n": "\tA\n", "A_x000D_B": "A\rB", "_x005F_x000D_": "_x000D_"}),
         ("Quantity", {-3.0: -3, 1.5: None, "4": None, 2**63 - 1: 2**63 - 1, 2**63: None}),
         ("CustomerID", {7_000_000_001: 7_000_000_001, "guest": None, 1e300: None}),
