@@ -10,6 +10,8 @@ import numpy as np
 # Fits are confined to polynomials whose roots have at least this modulus.
 ROOT_MARGIN = 1.01
 
+# Even at the root margin, a shock has died out after this many steps.
+_MEMORY = 4096
 _MAX_STEPS = 60
 _DIFFERENCE = 1e-7
 _LOGLIK_TOLERANCE = 1e-4
@@ -80,12 +82,9 @@ def _likelihood(
     state enters them linearly and is then integrated out (Ljung and Box, 1979).
     """
     (n, batch), order = values.shape, ar.shape[1]
-    filtered = np.zeros((order + n, 2, batch))
-    filtered[order:, 0], filtered[order, 1] = values, 1
-    feedback = ma.T[::-1].copy()
-    for t in range(n):
-        filtered[order + t] -= np.einsum("jb,jkb->kb", feedback, filtered[t : order + t])
-    series, impulse = filtered.transpose(1, 2, 0).copy()
+    signals = np.zeros((order + n, 2, batch))
+    signals[order:, 0], signals[order, 1] = values, 1
+    series, impulse = _undo_moving_average(signals, ma).transpose(1, 2, 0).copy()
 
     def lagged(rows: np.ndarray) -> np.ndarray:
         return np.lib.stride_tricks.sliding_window_view(rows, n, axis=1)[:, ::-1]
@@ -112,13 +111,27 @@ def _likelihood(
     return -deviance / 2, mu, sigma2
 
 
+def _undo_moving_average(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Invert each model's moving average along the first axis, which starts with zeros."""
+    order = ma.shape[1]
+    if len(signals) > _MEMORY:
+        # Stepping through a long series is slow; with enough padding, dividing spectra is exact.
+        size = 1 << (len(signals) + _MEMORY).bit_length()
+        response = np.fft.rfft(np.column_stack([np.ones(len(ma)), ma]), size)[:, None]
+        return np.fft.irfft(np.fft.rfft(signals.T, size) / response).T[: len(signals)]
+    feedback = ma.T[::-1].copy()
+    for t in range(order, len(signals)):
+        signals[t] -= np.einsum("jb,jkb->kb", feedback, signals[t - order : t])
+    return signals
+
+
 def _state_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     """Stationary covariance of what the past adds to the next values, per unit of noise."""
     transition = np.tile(np.eye(ar.shape[1], k=1), (len(ar), 1, 1))
     transition[:, :, 0] = ar
     covariance = (ar + ma)[:, :, None] * (ar + ma)[:, None, :]
-    # Each pass doubles the past covered; at the root margin, nothing is left after 2 ** 12 steps.
-    for _ in range(12):
+    # Each pass doubles the past covered.
+    for _ in range(_MEMORY.bit_length() - 1):
         covariance = covariance + transition @ covariance @ transition.mT
         transition = transition @ transition
     return covariance

@@ -15,14 +15,14 @@ def line_amount() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
-def _is_ascii_letter(character: Column) -> Column:
-    return character.between("A", "Z") | character.between("a", "z")
+def _starts_with_letter(text: Column) -> Column:
+    """Whether ``text`` starts with an ASCII letter; '[' follows Z, and '{' follows z."""
+    return ((text >= "A") & (text < "[")) | ((text >= "a") & (text < "{"))
 
 
 def invoice_prefix() -> Column:
     """The first character of ``invoice_no`` if it is an ASCII letter, else null."""
-    first = F.substring("invoice_no", 1, 1)
-    return F.when(_is_ascii_letter(first), first)
+    return F.when(_starts_with_letter(F.col("invoice_no")), F.substring("invoice_no", 1, 1))
 
 
 def is_cancellation() -> Column:
@@ -42,7 +42,7 @@ def customer_group(anonymous: str = "Retail", known: str = "Wholesale") -> Colum
 
 def is_variation() -> Column:
     """Whether ``stock_code`` ends in an ASCII letter, which marks a colour or size variation."""
-    return _is_ascii_letter(F.substring("stock_code", -1, 1))
+    return _starts_with_letter(F.substring("stock_code", -1, 1))
 
 
 def product_type() -> Column:

@@ -24,7 +24,7 @@ _FIT = (
 )
 # Models compare by their first field.
 _MODEL = f"struct<aicc double, aic double, bic double, p int, q int, with_mean boolean, {_FIT}>"
-_SYMBOLS_PER_TASK = 2_000
+_FITS_PER_TASK = 10_000
 _VALUES_PER_BATCH = 100_000
 
 
@@ -56,14 +56,13 @@ def select_arima(series: DataFrame, max_p: int = 5, max_q: int = 5) -> DataFrame
     while True:
         state = checkpoint(state)
         settled.append(state.where("size(orders) = 0").select("symbol", "d", "best.*"))
-        searching = state.where("size(orders) > 0")
-        if not (n_symbols := searching.count()):
+        trials = state.withColumn("order", F.explode("orders"))
+        if not (n_fits := trials.count()):
             break
-        # Fitting is heavy on processors and light on bytes, so the task count follows the symbols.
-        tasks = max(min(cores, n_symbols), math.ceil(n_symbols / _SYMBOLS_PER_TASK))
+        # Fitting is heavy on processors and light on bytes, so the task count follows the fits.
+        tasks = max(min(cores, n_fits), math.ceil(n_fits / _FITS_PER_TASK))
         state = (
-            searching.repartition(tasks, "symbol")
-            .withColumn("order", F.explode("orders"))
+            trials.repartition(tasks, "symbol", "order")
             .withColumn("fit", fit)
             .groupBy("symbol", "d")
             .agg(*progress)

@@ -7,13 +7,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.checkpoints import checkpoint
-from tallyfold.operators.joins import join_lookup, join_null_safe
+from tallyfold.operators.joins import join_lookup
 
 
-def support_floor(n_baskets: Column, min_support: float, min_freq: int = 1) -> Column:
-    """The fewest baskets that make a set frequent. Decimal, since 0.025 * 120 > 3 in doubles."""
-    return F.greatest(F.ceil(n_baskets * Decimal(str(min_support))).cast("bigint"), F.lit(min_freq))
+def support_floor(min_support: float | Decimal, min_freq: int = 1) -> Column:
+    """The fewest of ``n_baskets`` that make a set frequent; in doubles, 0.07 * 100 would give 8."""
+    floor = F.ceil(F.col("n_baskets") * Decimal(str(min_support))).cast("bigint")
+    return F.greatest(floor, F.lit(min_freq))
+
+
+def _items() -> Column:
+    return F.sort_array(F.collect_set("description")).alias("items")
 
 
 def invoice_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -21,7 +25,16 @@ def invoice_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Repeats are dropped before the shuffle, so a basket is never larger than the catalogue.
     """
-    return _gather(lines, products, by=())
+    names = products.select("stock_code", "description")
+    named = join_lookup(lines.select("invoice_no", "stock_code"), names, ["stock_code"])
+    return named.groupBy("invoice_no").agg(_items())
+
+
+def with_basket_count(df: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``n_baskets``: the invoice numbers, null included, in the ``by`` group of ``lines``."""
+    numbers = lines.select(*by, "invoice_no").distinct()
+    counts = numbers.groupBy(*by).agg(F.count("*").alias("n_baskets"))
+    return join_lookup(df, counts, by) if by else df.withColumn("n_baskets", counts.scalar())
 
 
 def mining_baskets(
@@ -32,34 +45,23 @@ def mining_baskets(
     by: Sequence[str] = (),
     min_freq: int = 1,
 ) -> DataFrame:
-    """Every basket, cut down to the names that can be frequent, and checkpointed for mining.
+    """The baskets cut down to the names that can be frequent, as input for mining.
 
     A name that is on too few lines is in too few baskets, so leaving it out changes no frequent
     set. That removes most lines before the shuffle, and no basket keeps more names than the mean
-    number of lines per basket divided by ``min_support``. ``by`` names columns, such as the
-    country, whose groups have separate baskets and thresholds.
+    number of lines per basket divided by ``min_support``. A basket left empty has no row, but
+    still counts in ``n_baskets``. ``by`` names columns, such as the country, whose groups have
+    separate baskets and thresholds.
     """
-    floors = (
-        lines.select(*by, "invoice_no")
-        .distinct()
-        .groupBy(*by)
-        .agg(support_floor(F.count("*"), min_support, min_freq).alias("floor"))
-    )
     names = (
         lines.groupBy(*by, "stock_code")
         .agg(F.count("*").alias("n_lines"))
         .join(products.select("stock_code", "description").dropna(), "stock_code")
         .withColumn("n_lines", F.sum("n_lines").over(Window.partitionBy(*by, "description")))
     )
-    names = join_null_safe(names, floors, by) if by else names.withColumn("floor", floors.scalar())
-    return checkpoint(_gather(lines, names.where(F.col("n_lines") >= F.col("floor")), by))
-
-
-def _gather(lines: DataFrame, names: DataFrame, by: Sequence[str]) -> DataFrame:
-    keys = [*by, "stock_code"]
-    named = join_lookup(
-        lines.select(*keys, "invoice_no"), names.select(*keys, "description"), keys, "left"
-    )
-    return named.groupBy(*by, "invoice_no").agg(
-        F.sort_array(F.collect_set("description")).alias("items")
+    candidates = with_basket_count(names, lines, by).where(
+        F.col("n_lines") >= support_floor(min_support, min_freq)
     )
+    keys = [*by, "stock_code"]
+    named = join_lookup(lines.select(*keys, "invoice_no"), candidates, keys)
+    return named.groupBy(*by, "n_baskets", "invoice_no").agg(_items())

@@ -1,4 +1,7 @@
-"""Sets of products that share many baskets. Mining reads its baskets more than once."""
+"""Sets of products that share many baskets.
+
+The input is ``mining_baskets``, or any rows of ``invoice_no``, ``items`` and ``n_baskets``.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -16,7 +19,6 @@ from tallyfold.checkpoints import checkpoint
 from tallyfold.functions.arrow import to_lists, to_matrix
 from tallyfold.functions.bitmaps import count_baskets, item_bitmaps, shared_baskets
 from tallyfold.operators.baskets import support_floor
-from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.ordering import with_position
 from tallyfold.tuning import shard_count
 
@@ -41,13 +43,11 @@ def frequent_itemsets(
     """
     n_baskets = F.col("n_baskets")
     n_shards = shard_count(baskets.sparkSession, n_baskets)
-    floor = support_floor(n_baskets, min_support, min_freq)
+    floor = support_floor(min_support, min_freq)
     group = [*by, "n_baskets"]
     shard = [*group, "shard"]
 
-    sharded = _with_group_size(baskets, by).withColumn(
-        "shard", F.pmod(F.xxhash64("invoice_no"), n_shards)
-    )
+    sharded = baskets.withColumn("shard", F.pmod(F.xxhash64("invoice_no"), n_shards))
     shard_fields = sharded.select(*shard).schema.toDDL()
     bitmaps = checkpoint(
         sharded.groupBy(*shard).applyInArrow(
@@ -85,13 +85,6 @@ def frequent_itemsets(
     )
 
 
-def _with_group_size(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
-    sizes = baskets.groupBy(*by).agg(F.count("*").alias("n_baskets"))
-    if by:
-        return join_lookup(baskets, sizes, by)
-    return baskets.withColumn("n_baskets", sizes.scalar())
-
-
 def _with_keys(result: pa.Table, group: pa.Table, keys: Sequence[str]) -> pa.Table:
     """``result`` with the group's key columns added to every row."""
     for key in keys:
@@ -127,7 +120,7 @@ def _count_unions(sets: pa.Table, bitmaps: pa.Table) -> pa.Table:
 def approx_frequent_pairs(
     baskets: DataFrame, min_support: float = defaults.MIN_SUPPORT, max_error: float = 0.002
 ) -> DataFrame:
-    """Pairs that are often bought together, from one pass that shuffles no basket.
+    """Pairs that are often bought together, from a single pass over the baskets where they lie.
 
     Each batch of baskets reports only the pairs in more than ``max_error`` of it (lossy counting,
     Manku and Motwani, 2002). So ``support`` is never too high and at most ``max_error`` too low,
@@ -142,20 +135,18 @@ def approx_frequent_pairs(
             at_least = math.floor(max_error * len(batch)) + 1
             (common,) = np.nonzero(count_baskets(bitmaps) >= at_least)
             i, j, freq = shared_baskets(bitmaps[common], at_least).T
-            yield pa.record_batch(
-                {"item_a": names.take(common[i]), "item_b": names.take(common[j]), "freq": freq}
-            )
+            pairs = {"item_a": names.take(common[i]), "item_b": names.take(common[j]), "freq": freq}
+            yield from _with_keys(pa.table(pairs), pa.table(batch), ["n_baskets"]).to_batches()
 
-    n_baskets = baskets.count()
-    floor = n_baskets * (Decimal(str(min_support)) - Decimal(str(max_error)))
+    floor = support_floor(Decimal(str(min_support)) - Decimal(str(max_error)))
     return (
         baskets.where(F.size("items") > 1)
-        .select("items")
-        .mapInArrow(common_pairs, "item_a string, item_b string, freq bigint")
-        .groupBy("item_a", "item_b")
+        .select("items", "n_baskets")
+        .mapInArrow(common_pairs, "item_a string, item_b string, freq bigint, n_baskets bigint")
+        .groupBy("item_a", "item_b", "n_baskets")
         .agg(F.sum("freq").alias("freq"))
         .where(F.col("freq") >= floor)
-        .select("item_a", "item_b", (F.col("freq") / n_baskets).alias("support"))
+        .select("item_a", "item_b", (F.col("freq") / F.col("n_baskets")).alias("support"))
     )
 
 

@@ -94,7 +94,7 @@ def basket_suggestions(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """The products that each basket is likely missing, according to the rules."""
-    pruned = _mining_baskets(spark, data_dir, min_support)
+    pruned = checkpoint(_mining_baskets(spark, data_dir, min_support))
     sets = itemsets.frequent_itemsets(pruned, min_support)
     return rules.basket_suggestions(pruned, rules.association_rules(sets, min_confidence))
 

@@ -40,14 +40,19 @@ def start_query(writer: DataStreamWriter, table_dir: str, interval: str | None)
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, so it may outgrow memory.
+def state_settings(spark: SparkSession, on_disk: bool = False) -> Iterator[None]:
+    """Defaults for the stateful queries started in this block; the session's own settings win.
 
-    Whatever the session has set itself is left alone.
+    State gets one partition per core, since each partition costs a commit in every batch. With
+    ``on_disk`` it is kept in RocksDB, where it may outgrow memory. Both are fixed by the first
+    start of a query.
     """
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    wanted = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    if on_disk:
+        wanted |= _STATE_ON_DISK
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+        spark.conf.set(name, wanted[name])
     try:
         yield
     finally:

@@ -17,7 +17,7 @@ from tallyfold.operators.invoices import INVOICE_KEY, INVOICE_MARKS, roll_up_inv
 from tallyfold.operators.joins import join_null_safe
 from tallyfold.operators.products import description_counts, leading_descriptions
 from tallyfold.sources.stored_table import StoredTable
-from tallyfold.streaming.files import start_query, state_on_disk
+from tallyfold.streaming.files import start_query, state_settings
 
 
 def invoice_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -51,7 +51,7 @@ def stream_invoices(
     events = lines.drop("stock_code").unionByName(new_codes, allowMissingColumns=True)
     invoices = roll_up_invoices(events, line_items=F.count("stock_code"))
     writer = invoices.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
-    with state_on_disk(lines.sparkSession):
+    with state_settings(lines.sparkSession, on_disk=True):
         return start_query(writer.outputMode("update"), table.path, interval)
 
 
@@ -62,7 +62,8 @@ def stream_revenue(
     table = revenue_table(lines.sparkSession, output_dir)
     totals = revenue_by_country_and_group(valid_sales(lines))
     writer = totals.writeStream.foreachBatch(lambda current, _: table.replace(current))
-    return start_query(writer.outputMode("complete"), table.path, interval)
+    with state_settings(lines.sparkSession):
+        return start_query(writer.outputMode("complete"), table.path, interval)
 
 
 def stream_products(
@@ -88,4 +89,5 @@ def stream_products(
             table.upsert(leading_descriptions(contenders))
 
     writer = description_counts(valid_sales(lines)).writeStream.foreachBatch(rename)
-    return start_query(writer.outputMode("update"), table.path, interval)
+    with state_settings(lines.sparkSession):
+        return start_query(writer.outputMode("update"), table.path, interval)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfold.operators.baskets import with_basket_count
 from tallyfold.sources.tables import SCHEMAS, table_path
 
 MONDAY = datetime(2023, 1, 2, 9)
@@ -47,6 +48,12 @@ def frame(spark, name, rows):
     return spark.createDataFrame(_arrow_table(name, rows), SCHEMAS[name])
 
 
+def basket_frame(spark, contents):
+    """Lists of items as the input of basket mining."""
+    baskets = spark.createDataFrame(enumerate(contents), "invoice_no string, items array<string>")
+    return with_basket_count(baskets, baskets)
+
+
 def add_file(data_dir, name, rows):
     """Add one Parquet file with these rows to input table ``name``. Needs a running session."""
     folder = Path(table_path(data_dir, name))

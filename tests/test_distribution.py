@@ -12,7 +12,7 @@ from tallyfold.operators.itemsets import frequent_itemsets
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.ordering import top_ranked, with_running_max, with_running_sums
 from tallyfold.plans import countries, forecasts, invoices, prices, products
-from tests.support import tuples
+from tests.support import basket_frame, tuples
 
 
 def plan(df):
@@ -85,7 +85,7 @@ def test_mining_equals_counting_every_subset_at_an_exact_threshold(spark, config
     rng = random.Random(1)
     contents = [sorted(rng.sample("abcdefgh", rng.randint(0, 6))) for _ in range(93)] + [["z"]] * 7
     counts = Counter(s for items in contents for n in range(1, 7) for s in combinations(items, n))
-    baskets = spark.createDataFrame(enumerate(contents), "invoice_no string, items array<string>")
+    baskets = basket_frame(spark, contents)
     assert 0.07 * 100 > 7
     expected = sorted((list(items), n, n / 100) for items, n in counts.items() if n >= 7)
     assert tuples(frequent_itemsets(baskets, 0.07)) == expected

@@ -272,6 +272,18 @@ def test_arma_fit_agrees_with_the_ar1_fit_whatever_shares_its_batch():
     assert found == pytest.approx((phi, mu, sigma2 * 28 / 30), abs=2e-3)
 
 
+def test_the_likelihood_of_a_very_long_series_equals_its_step_by_step_form():
+    x = simulate_arma([], [-0.97], 20_000, seed=1) + 3
+    fit = fit_arma([x], np.array([0]), np.array([1]), np.array([True]))
+    theta, sigma2 = fit["ma"][0][0], fit["sigma2"][0]
+    loglik, error, variance = 0, 0, np.inf
+    for z in x - fit["mu"][0]:
+        error, variance = z - theta * error / variance, 1 + theta**2 - theta**2 / variance
+        loglik -= (np.log(2 * np.pi * sigma2 * variance) + error**2 / (sigma2 * variance)) / 2
+    assert theta == pytest.approx(-0.97, abs=0.01)
+    assert fit["loglik"][0] == pytest.approx(loglik, abs=1e-6)
+
+
 def test_worked_example(spark):
     steps = [(7 * i * i + 13 * i) % 101 - 50 for i in range(1, 61)]
     table = frame(spark, "daily_prices", bars("A", (10000 + np.cumsum(steps)) / 100))

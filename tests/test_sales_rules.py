@@ -9,7 +9,7 @@ from tallyfold.functions.sales import band_index, percent_of, whole_units
 from tallyfold.operators import customers, invoices, products, ratings, rules
 from tallyfold.operators.cleaning import clean_lines, merchandise, valid_sales
 from tallyfold.operators.itemsets import frequent_itemsets
-from tests.support import assert_same_rows, frame, line, tuples
+from tests.support import assert_same_rows, basket_frame, frame, line, tuples
 
 
 @pytest.fixture
@@ -104,7 +104,7 @@ def test_history_of_chosen_customers_uses_names_from_everyone(cleaned):
 
 def test_empty_baskets_count_in_support_and_lift(spark):
     contents = [["a", "b"], ["a", "b"], ["a"], []]
-    baskets = spark.createDataFrame(enumerate(contents), "invoice_no string, items array<string>")
+    baskets = basket_frame(spark, contents)
     found = rules.association_rules(frequent_itemsets(baskets, 0.5), 0.5)
     assert_same_rows(found, [(["a"], "b", 2, 2 / 3, 0.5, 4 / 3), (["b"], "a", 2, 1.0, 0.5, 4 / 3)])
     assert_same_rows(rules.basket_suggestions(baskets, found), [("2", "b", 1, 2 / 3)])
