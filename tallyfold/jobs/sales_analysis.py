@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
@@ -45,6 +45,19 @@ class SalesSettings:
     seed: int = defaults.SEED
 
 
+@dataclass(frozen=True)
+class _BaseTables:
+    """The stored tables that the rest of a run starts from, and the merchandise among the lines."""
+
+    lines: DataFrame
+    goods: DataFrame
+    invoices: DataFrame
+    description_counts: DataFrame
+    code_totals: DataFrame
+    purchases: DataFrame
+    products: DataFrame
+
+
 def run_sales_analysis(
     raw_lines: DataFrame,
     output_dir: str | None,
@@ -53,146 +66,125 @@ def run_sales_analysis(
 ) -> DataFrame:
     """Store every result under ``output_dir`` and return a ledger of rows and amounts by stage.
 
-    The raw lines are read once; everything else is derived from the stored ``lines``,
-    ``invoices`` and ``products``. A rerun builds only the tables that did not finish. With a
-    ``world`` table of countries, the revenue map is delivered too.
+    The raw lines are read once, and nearly all reports come from stored aggregates of them. A
+    rerun builds only the tables that did not finish. With a ``world`` table of countries, the
+    revenue map is delivered too.
     """
     settings = settings or SalesSettings()
     stages = Stages(raw_lines.sparkSession, output_dir, asdict(settings))
-    analysis = _store_base_tables(check_schema(raw_lines, INVOICE_LINES), stages, settings)
-    concurrently(
+    base = _store_base_tables(stages, check_schema(raw_lines, INVOICE_LINES), settings)
+    *_, ledger = concurrently(
         stages.spark,
-        analysis.deliver_recommendations,
-        analysis.deliver_rules,
-        analysis.deliver_product_reports,
-        lambda: analysis.deliver_invoice_reports(world),
+        lambda: stages.build_once("recommendations", lambda: _recommend(base, settings)),
+        lambda: _deliver_rules(stages, base, settings),
+        lambda: _deliver_product_reports(stages, base, settings),
+        lambda: _deliver_invoice_reports(stages, base, settings, world),
+        lambda: stages.build_once("sales_ledger", lambda: _ledger(base, settings)),
     )
-    return stages.build_once("sales_ledger", analysis.ledger)
-
-
-@dataclass(frozen=True)
-class _Analysis:
-    """The stored base tables of one run, and the branches of work that start from them."""
+    return ledger
 
-    stages: Stages
-    settings: SalesSettings
-    lines: DataFrame
-    invoices: DataFrame
-    products: DataFrame
 
-    @property
-    def valid_lines(self) -> DataFrame:
-        return valid_sales(self.lines)
-
-    @property
-    def goods(self) -> DataFrame:
-        return merchandise(self.valid_lines, self.settings.fee_codes)
-
-    def deliver_invoice_reports(self, world: DataFrame | None) -> None:
-        every, valid = self.invoices, valid_sales(self.invoices)
-        seed, amounts = self.settings.seed, self.settings.suspicious_amounts
-        stored = self.stages.build_all(
-            line_profile=lambda: profiling.line_profile(self.lines),
-            line_sample=lambda: profiling.sample_rows(self.lines, seed=seed),
-            invoice_key_check=lambda: invoices.invoice_key_check(every),
-            split_invoices=lambda: invoices.split_invoices(every),
-            invoice_type_summary=lambda: invoices.invoice_type_summary(every),
-            largest_cancellations=lambda: invoices.largest_cancellations(every),
-            cancellation_matches=lambda: invoices.cancellation_matches(every),
-            suspicious_sales=lambda: invoices.invoices_by_amount(every, amounts),
-            line_item_histogram=lambda: customers.line_item_histogram(valid),
-            customer_group_summary=lambda: customers.customer_group_summary(valid),
-            purchase_frequency=lambda: customers.purchase_frequency(valid),
-            purchase_frequency_bands=lambda: customers.purchase_frequency_bands(valid),
-            top_customers=lambda: customers.top_customers(valid),
-            revenue_by_country=lambda: countries.revenue_by_country(self.valid_lines),
-        )
-        if world is not None:
-            revenue = stored["revenue_by_country"]
-            self.stages.build_once("revenue_map", lambda: countries.revenue_map(revenue, world))
-
-    def deliver_product_reports(self) -> None:
-        lines, goods, names, settings = self.valid_lines, self.goods, self.products, self.settings
-        stored = self.stages.build_all(
-            description_conflicts=lambda: products.description_conflicts(lines),
-            product_catalog=lambda: products.product_catalog(names),
-            product_lookup=lambda: products.product_lookup(
-                names, settings.lookup_families, settings.lookup_codes
-            ),
-            product_type_counts=lambda: products.product_type_counts(names),
-            product_type_revenue=lambda: product_sales.product_type_revenue(lines, names),
-            top_products=lambda: product_sales.top_products(lines, names),
-            product_sales=lambda: product_sales.product_sales(goods, names),
-            top_products_by_group=lambda: product_sales.top_products_by_group(goods, names),
-        )
-        sales = stored["product_sales"]
-        self.stages.build_once("revenue_pareto", lambda: product_sales.revenue_pareto(sales))
-
-    def deliver_rules(self) -> None:
-        build_once, settings = self.stages.build_once, self.settings
-
-        def mine() -> DataFrame:
-            pruned = baskets.mining_baskets(self.goods, self.products, settings.min_support)
-            return itemsets.frequent_itemsets(pruned, settings.min_support)
-
-        sets = build_once("frequent_itemsets", mine)
-        build_once("itemset_report", lambda: itemsets.itemset_report(sets))
-        found = build_once(
-            "association_rules", lambda: rules.association_rules(sets, settings.min_confidence)
-        )
-        nodes = build_once("rule_nodes", lambda: rules.rule_nodes(found))
-        build_once("rule_edges", lambda: rules.rule_edges(found, nodes))
-
-    def deliver_recommendations(self) -> None:
-        rated = self._purchases().dropna()
-
-        def recommend() -> DataFrame:
-            factors = fit_factors(rated, self.settings.seed)
-            k = self.settings.n_recommendations
-            return recommendations.named_recommendations(factors, self.products, k)
-
-        self.stages.build_once("recommendations", recommend)
-
-    def _purchases(self) -> DataFrame:
-        return self.stages.build_once("purchases", lambda: ratings.purchases(self.goods))
-
-    def ledger(self) -> DataFrame:
-        named_lines = products.relabel_lines(self.valid_lines, self.products)
-        named_goods = merchandise(named_lines, self.settings.fee_codes)
-        entries = [
-            _entry("lines", self.lines, line_amount()),
-            _entry("invoices", self.invoices, F.col("invoice_amount")),
-            _entry("valid_lines", self.valid_lines, line_amount()),
-            _entry("valid_invoices", valid_sales(self.invoices), F.col("invoice_amount")),
-            _entry("products", self.products),
-            _entry("named_lines", named_lines, line_amount()),
-            _entry("merchandise_lines", named_goods, line_amount()),
-            _entry("baskets", self.goods.select("invoice_no").distinct()),
-            _entry("ratings", ratings.customer_history(self._purchases(), self.products)),
-        ]
-        return reduce(DataFrame.unionByName, entries)
-
-
-def _store_base_tables(raw_lines: DataFrame, stages: Stages, settings: SalesSettings) -> _Analysis:
-    # The two largest tables depend only on the cleaning rules, and outlast other changes.
+def _store_base_tables(stages: Stages, raw: DataFrame, settings: SalesSettings) -> _BaseTables:
+    # These tables depend only on the cleaning rules, so they outlast a change of other settings.
     cleaning = {
         "cancelled_invoices": settings.cancelled_invoices,
         "country_aliases": settings.country_aliases,
     }
-    cleaned = Stages(stages.spark, stages.output_dir, cleaning)
-    lines = cleaned.build_once("lines", lambda: clean_lines(raw_lines, **cleaning))
-    rolled_up = invoices.roll_up_invoices(lines)
-    named = products.name_products(valid_sales(lines), settings.ties)
-    stored = concurrently(
-        stages.spark,
-        lambda: cleaned.build_once("invoices", lambda: rolled_up),
-        lambda: stages.build_once("products", lambda: named),
+    cleaned = Stages(stages.spark, stages.output_dir, {**cleaning, "fee_codes": settings.fee_codes})
+    lines = cleaned.build_once("lines", lambda: clean_lines(raw, **cleaning))
+    valid_lines = valid_sales(lines)
+    goods = merchandise(valid_lines, settings.fee_codes)
+    aggregates = cleaned.build_all(
+        invoices=lambda: invoices.roll_up_invoices(lines),
+        description_counts=lambda: products.description_counts(valid_lines),
+        code_totals=lambda: product_sales.code_totals(valid_lines, by_group=True),
+        purchases=lambda: ratings.purchases(goods),
     )
-    return _Analysis(stages, settings, lines, *stored)
-
-
-def _entry(stage: str, rows: DataFrame, amount: Column | None = None) -> DataFrame:
-    total = F.lit(None) if amount is None else F.sum(amount)
-    return rows.agg(
-        F.lit(stage).alias("stage"), F.count("*").alias("n_rows"), total.cast(MONEY).alias("amount")
+    names = products.leading_descriptions(aggregates["description_counts"], settings.ties)
+    stored_names = stages.build_once("products", lambda: names)
+    return _BaseTables(lines=lines, goods=goods, products=stored_names, **aggregates)
+
+
+def _deliver_invoice_reports(
+    stages: Stages, base: _BaseTables, settings: SalesSettings, world: DataFrame | None
+) -> None:
+    every, valid = base.invoices, valid_sales(base.invoices)
+    stored = stages.build_all(
+        line_profile=lambda: profiling.line_profile(base.lines),
+        line_sample=lambda: profiling.sample_rows(base.lines, seed=settings.seed),
+        invoice_key_check=lambda: invoices.invoice_key_check(every),
+        split_invoices=lambda: invoices.split_invoices(every),
+        invoice_type_summary=lambda: invoices.invoice_type_summary(every),
+        largest_cancellations=lambda: invoices.largest_cancellations(every),
+        cancellation_matches=lambda: invoices.cancellation_matches(every),
+        invoices_by_amount=lambda: invoices.invoices_by_amount(every, settings.suspicious_amounts),
+        line_item_histogram=lambda: customers.line_item_histogram(valid),
+        customer_group_summary=lambda: customers.customer_group_summary(valid),
+        purchase_frequency=lambda: customers.purchase_frequency(valid),
+        purchase_frequency_bands=lambda: customers.purchase_frequency_bands(valid),
+        top_customers=lambda: customers.top_customers(valid),
+        revenue_by_country=lambda: countries.revenue_by_country(valid, "invoice_amount"),
+    )
+    if world is not None:
+        revenue = stored["revenue_by_country"]
+        stages.build_once("revenue_map", lambda: countries.revenue_map(revenue, world))
+
+
+def _deliver_product_reports(stages: Stages, base: _BaseTables, settings: SalesSettings) -> None:
+    names, totals = base.products, base.code_totals
+    goods_totals = merchandise(totals, settings.fee_codes)
+    families, codes = settings.lookup_families, settings.lookup_codes
+    sales = stages.build_all(
+        product_sales=lambda: product_sales.product_sales(goods_totals, names),
+        description_conflicts=lambda: products.description_conflicts(base.description_counts),
+        product_catalog=lambda: products.product_catalog(names),
+        product_lookup=lambda: products.product_lookup(names, families, codes),
+        product_type_counts=lambda: products.product_type_counts(names),
+        product_type_revenue=lambda: product_sales.product_type_revenue(totals, names),
+        top_products=lambda: product_sales.top_products(totals, names),
+        top_products_by_group=lambda: product_sales.top_products_by_group(goods_totals, names),
+    )["product_sales"]
+    stages.build_once("revenue_pareto", lambda: product_sales.revenue_pareto(sales))
+
+
+def _deliver_rules(stages: Stages, base: _BaseTables, settings: SalesSettings) -> None:
+    def mine() -> DataFrame:
+        pruned = baskets.mining_baskets(base.goods, base.products, settings.min_support)
+        return itemsets.frequent_itemsets(pruned, settings.min_support)
+
+    sets = stages.build_once("frequent_itemsets", mine)
+    found = stages.build_all(
+        association_rules=lambda: rules.association_rules(sets, settings.min_confidence),
+        itemset_report=lambda: itemsets.itemset_report(sets),
+    )["association_rules"]
+    nodes = stages.build_once("rule_nodes", lambda: rules.rule_nodes(found))
+    stages.build_once("rule_edges", lambda: rules.rule_edges(found, nodes))
+
+
+def _recommend(base: _BaseTables, settings: SalesSettings) -> DataFrame:
+    factors = fit_factors(base.purchases.dropna(), settings.seed)
+    return recommendations.named_recommendations(factors, base.products, settings.n_recommendations)
+
+
+def _ledger(base: _BaseTables, settings: SalesSettings) -> DataFrame:
+    named = product_sales.named_totals(base.code_totals, base.products)
+    of_lines = F.count("*"), F.sum(line_amount())
+    of_invoices = F.count("*"), F.sum("invoice_amount")
+    of_totals = F.zeroifnull(F.sum("n_lines")), F.sum("sales_amount")
+    rows_only = F.count("*"), F.lit(None).cast(MONEY)
+    entries = {
+        "lines": (base.lines, of_lines),
+        "invoices": (base.invoices, of_invoices),
+        "valid_lines": (base.code_totals, of_totals),
+        "valid_invoices": (valid_sales(base.invoices), of_invoices),
+        "products": (base.products, rows_only),
+        "named_lines": (named, of_totals),
+        "merchandise_lines": (merchandise(named, settings.fee_codes), of_totals),
+        "baskets": (base.goods.select("invoice_no").distinct(), rows_only),
+        "ratings": (ratings.customer_history(base.purchases, base.products), rows_only),
+    }
+    rows = (
+        table.agg(F.lit(stage).alias("stage"), n_rows.alias("n_rows"), amount.alias("amount"))
+        for stage, (table, (n_rows, amount)) in entries.items()
     )
+    return reduce(DataFrame.unionByName, rows)

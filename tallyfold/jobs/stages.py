@@ -32,11 +32,10 @@ class Stages:
         self.spark = spark
         self.output_dir = output_dir or new_folder(spark)
         self._tag = "" if settings is None else _fingerprint(settings)
-        logger.info("Tables are stored under %s", self.output_dir)
 
     def build_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table back; ``build`` is called only if it is not finished."""
-        return _registered(name, self._table(name).build_once(build, self._tag))
+        return self._register(name, self._table(name).build_once(build, self._tag))
 
     def build_all(self, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """``build_once`` for several tables that do not depend on each other."""
@@ -45,11 +44,16 @@ class Stages:
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` in place of any earlier output, and read it back."""
-        return _registered(name, self._table(name).replace(df, self._tag))
+        return self._register(name, self._table(name).replace(df, self._tag))
 
     def _table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_dir}/{name}")
 
+    def _register(self, name: str, df: DataFrame) -> DataFrame:
+        df.createOrReplaceTempView(name)
+        logger.info("Table ready: %s/%s", self.output_dir, name)
+        return df
+
 
 def concurrently(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Run independent tasks side by side, so that one's small Spark jobs leave no cores idle."""
@@ -58,11 +62,6 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def _registered(name: str, df: DataFrame) -> DataFrame:
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def _fingerprint(settings: Mapping) -> str:
     text = json.dumps(settings, sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:12]

@@ -17,9 +17,9 @@ from tallyfold.functions.sales import (
 from tallyfold.operators.joins import join_lookup
 
 
-def revenue_by_country(valid_lines: DataFrame) -> DataFrame:
-    """Revenue per country as typed, null included. Fees and negative quantities count."""
-    return valid_lines.groupBy("country").agg(F.sum(line_amount()).alias("amount"))
+def revenue_by_country(sales: DataFrame, amount: str | None = None) -> DataFrame:
+    """Revenue per country, null included, of valid lines or of the ``amount`` of valid invoices."""
+    return sales.groupBy("country").agg(F.sum(amount or line_amount()).alias("amount"))
 
 
 def revenue_by_country_and_group(valid_lines: DataFrame) -> DataFrame:

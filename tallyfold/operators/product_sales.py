@@ -1,10 +1,10 @@
 """Sales by product, type, family and buyer group.
 
-Lines are summed per stock code first and named afterwards, so descriptions never travel with the
-lines. A code with tied names counts once under each of them.
+The reports start from ``code_totals``, so one pass over the lines can serve them all, and
+descriptions never travel with the lines. A code with tied names counts once under each of them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.checkpoints import checkpoint
@@ -18,31 +18,44 @@ from tallyfold.functions.sales import (
 )
 from tallyfold.operators.ordering import top_ranked, with_running_sums
 
+_MEASURES = ("n_lines", "sales_amount", "sales_quantity", "price_sum", "n_prices")
 
-def _code_totals(lines: DataFrame, *by: str) -> DataFrame:
-    average_price = F.try_divide(F.sum("unit_price").cast("double"), F.count("unit_price"))
-    return lines.groupBy("stock_code", *by).agg(
+
+def code_totals(lines: DataFrame, by_group: bool = False) -> DataFrame:
+    """Additive measures of the lines per stock code, and per ``customer_group`` if asked for."""
+    groups = [customer_group().alias("customer_group")] if by_group else []
+    return lines.groupBy("stock_code", *groups).agg(
+        F.count("*").alias("n_lines"),
         F.sum(line_amount()).alias("sales_amount"),
         F.sum("quantity").alias("sales_quantity"),
-        average_price.alias("avg_price"),
+        F.sum("unit_price").alias("price_sum"),
+        F.count("unit_price").alias("n_prices"),
     )
 
 
-def _product_totals(lines: DataFrame, products: DataFrame, *by: str) -> DataFrame:
-    names = products.select("stock_code", "description")
-    return names.join(_code_totals(lines, *by), "stock_code")
+def named_totals(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """The totals that have a stock code, once under each of its names."""
+    return products.select("stock_code", "description").join(totals, "stock_code")
+
 
+def _per_code(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("stock_code").agg(*(F.sum(name).alias(name) for name in _MEASURES))
 
-def _best_first() -> list:
-    return [F.desc("sales_amount"), "stock_code", "description"]
 
+def _best_first() -> list[Column]:
+    return [F.desc("sales_amount"), F.asc("stock_code"), F.asc("description")]
 
-def product_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+
+def product_sales(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's revenue, units, unweighted mean price and percentage of all revenue."""
-    totals = checkpoint(_product_totals(lines, products))
-    revenue = totals.agg(F.sum("sales_amount")).scalar()
-    return totals.withColumn("_revenue", revenue).select(
-        *totals.columns, percent_of(F.col("sales_amount"), F.col("_revenue")).alias("sales_percent")
+    named = checkpoint(named_totals(_per_code(totals), products))
+    return named.withColumn("revenue", named.agg(F.sum("sales_amount")).scalar()).select(
+        "stock_code",
+        "description",
+        "sales_amount",
+        "sales_quantity",
+        F.try_divide(F.col("price_sum").cast("double"), "n_prices").alias("avg_price"),
+        percent_of(F.col("sales_amount"), F.col("revenue")).alias("sales_percent"),
     )
 
 
@@ -60,42 +73,44 @@ def revenue_pareto(sales: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def top_products(lines: DataFrame, products: DataFrame, n: int = 100) -> DataFrame:
+def top_products(totals: DataFrame, products: DataFrame, n: int = 100) -> DataFrame:
     """Exactly the first ``n`` products by revenue; ties go by code, then description."""
-    totals = _product_totals(lines, products).select("stock_code", "description", "sales_amount")
-    position = F.row_number().over(Window.orderBy(*_best_first()))
-    return totals.orderBy(*_best_first()).limit(n).withColumn("sort_position", position)
+    return (
+        named_totals(_per_code(totals), products)
+        .select("stock_code", "description", "sales_amount")
+        .orderBy(*_best_first())
+        .limit(n)
+        .withColumn("sort_position", F.row_number().over(Window.orderBy(*_best_first())))
+    )
+
 
+def top_products_by_group(totals: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """From totals by group, each group's ``k`` best-selling names, ties included.
 
-def top_products_by_group(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best-selling names per buyer group, ties included. Codes of one name merge."""
-    grouped = lines.withColumn("customer_group", customer_group())
-    totals = (
-        _product_totals(grouped, products, "customer_group")
+    Codes that share a name merge.
+    """
+    by_name = (
+        named_totals(totals, products)
         .groupBy("customer_group", "description")
         .agg(F.sum("sales_amount").alias("sales_amount"))
     )
-    return top_ranked(totals, "sales_amount", k, "amount_rank", by=["customer_group"])
+    return top_ranked(by_name, "sales_amount", k, "amount_rank", by=["customer_group"])
 
 
-def product_type_revenue(lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_type_revenue(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue of regular products and of variations. Fee codes end in a letter, like variations."""
     return (
-        _product_totals(lines, products)
+        named_totals(totals, products)
         .groupBy(product_type().alias("product_type"))
         .agg(F.sum("sales_amount").alias("sales_amount"))
     )
 
 
-def product_family_sales(lines: DataFrame) -> DataFrame:
+def product_family_sales(totals: DataFrame) -> DataFrame:
     """Codes, variations, units and revenue per product family. Each line counts once."""
-    return (
-        _code_totals(lines)
-        .groupBy(product_family().alias("family"))
-        .agg(
-            F.count("*").alias("n_codes"),
-            F.count_if(is_variation()).alias("n_variations"),
-            F.sum("sales_quantity").alias("sales_quantity"),
-            F.sum("sales_amount").alias("sales_amount"),
-        )
+    return totals.groupBy(product_family().alias("family")).agg(
+        F.count_distinct("stock_code").alias("n_codes"),
+        F.count_distinct(F.when(is_variation(), F.col("stock_code"))).alias("n_variations"),
+        F.sum("sales_quantity").alias("sales_quantity"),
+        F.sum("sales_amount").alias("sales_amount"),
     )

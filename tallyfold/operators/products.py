@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.checkpoints import checkpoint
 from tallyfold.functions.sales import product_family, product_type
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.ordering import with_position
@@ -52,20 +51,16 @@ def relabel_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return join_lookup(coded, names, ["stock_code"]).select(*lines.columns)
 
 
-def _ambiguous(counts: DataFrame) -> DataFrame:
+def ambiguous_products(counts: DataFrame) -> DataFrame:
+    """The codes in ``description_counts`` with several non-null descriptions, and how many."""
     spellings = counts.groupBy("stock_code").agg(F.count("description").alias("n_desc"))
     return spellings.where(F.col("n_desc") > 1)
 
 
-def ambiguous_products(lines: DataFrame) -> DataFrame:
-    """Stock codes sold under more than one non-null description; ``n_desc`` is how many."""
-    return _ambiguous(description_counts(lines))
-
-
-def description_conflicts(lines: DataFrame) -> DataFrame:
-    """The competing descriptions of ambiguous codes, numbered with the worst codes first."""
-    counts = checkpoint(description_counts(lines.where(F.col("stock_code").isNotNull())))
-    conflicts = join_lookup(counts, _ambiguous(counts), ["stock_code"])
+def description_conflicts(counts: DataFrame) -> DataFrame:
+    """The ``description_counts`` of ambiguous non-null codes, numbered with the worst first."""
+    coded = counts.where(F.col("stock_code").isNotNull())
+    conflicts = join_lookup(coded, ambiguous_products(coded), ["stock_code"])
     return with_position(
         conflicts.select("stock_code", "description", "n_desc", "n_rows"),
         [F.desc("n_desc"), "stock_code", F.desc("n_rows"), "description"],

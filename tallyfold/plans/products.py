@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold import defaults
+from tallyfold.checkpoints import checkpoint
 from tallyfold.jobs.stages import Stages
 from tallyfold.operators import product_sales as sales
 from tallyfold.operators import products
@@ -24,12 +25,14 @@ def product_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes that were sold under more than one description."""
-    return products.ambiguous_products(inputs.valid_lines(spark, data_dir))
+    counts = products.description_counts(inputs.valid_lines(spark, data_dir))
+    return products.ambiguous_products(counts)
 
 
 def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competing descriptions of ambiguous codes with their frequencies, worst codes first."""
-    return products.description_conflicts(inputs.valid_lines(spark, data_dir))
+    counts = products.description_counts(inputs.valid_lines(spark, data_dir))
+    return products.description_conflicts(checkpoint(counts))
 
 
 def relabel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,25 +69,25 @@ def product_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_family_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchandise sales per product family, which shows a product's variations together."""
-    return sales.product_family_sales(inputs.goods(spark, data_dir))
+    return sales.product_family_sales(sales.code_totals(inputs.goods(spark, data_dir)))
 
 
 def product_type_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of regular products and of variations."""
     lines = inputs.valid_lines(spark, data_dir)
-    return sales.product_type_revenue(lines, name_products(lines))
+    return sales.product_type_revenue(sales.code_totals(lines), name_products(lines))
 
 
 def top_products(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The best-selling stock codes by revenue, fees included."""
     lines = inputs.valid_lines(spark, data_dir)
-    return sales.top_products(lines, name_products(lines), n)
+    return sales.top_products(sales.code_totals(lines), name_products(lines), n)
 
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchandise product's revenue, units, average price and share of all revenue."""
     goods = inputs.goods(spark, data_dir)
-    return sales.product_sales(goods, name_products(goods))
+    return sales.product_sales(sales.code_totals(goods), name_products(goods))
 
 
 def revenue_pareto(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -95,4 +98,5 @@ def revenue_pareto(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
 def top_products_by_group(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best-selling product names for retail and for wholesale buyers."""
     goods = inputs.goods(spark, data_dir)
-    return sales.top_products_by_group(goods, name_products(goods), k)
+    totals = sales.code_totals(goods, by_group=True)
+    return sales.top_products_by_group(totals, name_products(goods), k)

@@ -23,7 +23,7 @@ from tallyfold.plans import (
     recommendations_sql,
     streams,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, sql_table
 
 SQL = {
     lines.sales_analysis_run: lines_sql.SALES_LEDGER,
@@ -127,6 +127,17 @@ def test_result_without_input_rows(spark, empty_data, query):
     assert_matches_sql(query(spark, empty_data), empty_data, SQL[query])
 
 
+def test_the_tables_of_a_sales_analysis_equal_the_queries_of_their_name(
+    spark, awkward_data, tmp_path
+):
+    lines.sales_analysis_run(spark, awkward_data, str(tmp_path))
+    delivered = [query for query in SQL if (tmp_path / name(query)).exists()]
+    assert len(delivered) == 26
+    for query in delivered:
+        expected = sql_table(awkward_data, SQL[query])
+        assert_same_rows(spark.table(name(query)).select(expected.schema.names), expected)
+
+
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name)
 def test_result_beyond_the_size_limits(spark, awkward_data, beyond_limits, query):
     assert assert_matches_sql(query(spark, awkward_data), awkward_data, SQL[query]) > 0
