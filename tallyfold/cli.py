@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -33,8 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in queries.items():
-            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+        summaries = {name: query.__doc__.splitlines()[0] for name, query in queries.items()}
+        sys.stdout.write("".join(f"{name:30} {summary}\n" for name, summary in summaries.items()))
         return
 
     if args.query not in queries:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
+from tallyfold.functions.predicates import is_finite, is_one_of
 from tallyfold.tuning import spread
 
 BAR_KEY = ("symbol", "trade_date")
@@ -26,11 +27,6 @@ PRICE_FIELDS = {
 BAND_COLUMNS = ("typical_price", "mavg", "lower_band", "upper_band", "pct_b")
 
 
-def is_finite(column: str) -> Column:
-    """Whether a double is a real number. Spark orders NaN above infinity."""
-    return (F.col(column) > float("-inf")) & (F.col(column) < float("inf"))
-
-
 def typical_price() -> Column:
     """The mean of high, low and close; null unless all three are finite."""
     usable = is_finite("high_price") & is_finite("low_price") & is_finite("close_price")
@@ -56,7 +52,7 @@ def price_history(
     """The distinct bars from ``start`` up to but excluding ``end``, of ``symbols`` or of all."""
     wanted = (F.col("trade_date") >= start) & (F.col("trade_date") < end)
     if symbols is not None:
-        wanted &= F.col("symbol").isin(*symbols)
+        wanted &= is_one_of("symbol", symbols)
     return distinct_bars(bars.where(wanted))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
+from tallyfold.functions.predicates import is_one_of
 from tallyfold.functions.sales import invoice_prefix, is_valid_sale
 
 
@@ -13,7 +14,7 @@ def flag_cancelled(
     lines: DataFrame, invoice_numbers: Sequence[str] = defaults.CANCELLED_INVOICES
 ) -> DataFrame:
     """Add ``invoice_status``: 'Cancelled' for the listed numbers, else null."""
-    listed = F.col("invoice_no").isin(*invoice_numbers)
+    listed = is_one_of("invoice_no", invoice_numbers)
     return lines.withColumn("invoice_status", F.when(listed, "Cancelled"))
 
 
@@ -44,5 +45,4 @@ def valid_sales(df: DataFrame) -> DataFrame:
 
 def merchandise(df: DataFrame, fee_codes: Sequence[str] = defaults.FEE_CODES) -> DataFrame:
     """The lines or products that have a stock code and are not fees."""
-    code = F.col("stock_code")
-    return df.where(code.isNotNull() & ~code.isin(*fee_codes))
+    return df.where(F.col("stock_code").isNotNull() & ~is_one_of("stock_code", fee_codes))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
+from tallyfold.functions.predicates import is_one_of
 from tallyfold.functions.sales import (
     MONEY,
     band_index,
@@ -91,7 +92,7 @@ def revenue_reconciliation(
         F.when(F.col("invoice_prefix").isNotNull(), "prefixed")
         .when(~is_valid_sale(), "flagged")
         .when(F.col("stock_code").isNull(), "uncoded")
-        .when(F.col("stock_code").isin(*fee_codes), "fee")
+        .when(is_one_of("stock_code", fee_codes), "fee")
         .otherwise("goods")
     )
     parts = (

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.functions.predicates import is_one_of
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.ordering import with_running_sums
 
@@ -12,7 +13,7 @@ from tallyfold.operators.ordering import with_running_sums
 def for_customers(df: DataFrame, customers: Sequence[int] | None) -> DataFrame:
     """The rows of the listed customers, or of all known customers if there is no list."""
     customer = F.col("customer_id")
-    return df.where(customer.isNotNull() if customers is None else customer.isin(*customers))
+    return df.where(customer.isNotNull() if customers is None else is_one_of(customer, customers))
 
 
 def purchases(lines: DataFrame, *by: str) -> DataFrame:

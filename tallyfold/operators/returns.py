@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.operators.bars import BAR_KEY, as_series, is_finite
+from tallyfold.functions.predicates import is_finite
+from tallyfold.operators.bars import BAR_KEY, as_series
 
 
 def in_time_order() -> WindowSpec:

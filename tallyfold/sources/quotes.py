@@ -39,7 +39,8 @@ def parse_quotes(downloads: DataFrame) -> DataFrame:
         .select("symbol", *DOWNLOAD_ORDER, F.posexplode(lines).alias("line_no", "line"))
         .withColumn("line_no", line_no + 1)
         .where(line != F.when(line_no == 1, HEADER).otherwise(""))
-        .withColumn("fields", F.split(line, ","))
+        # Filters do not move past an explode, so they reuse this split instead of repeating it.
+        .withColumn("fields", F.explode(F.array(F.split(line, ","))))
     )
     typed = {name: F.get("fields", i).try_cast(kind) for i, (name, kind, _) in enumerate(FIELDS)}
     well_formed = line.rlike(r"\A" + ",".join(f"({pattern})" for *_, pattern in FIELDS) + r"\z")

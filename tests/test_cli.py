@@ -13,9 +13,10 @@ def test_list_describes_queries_but_not_their_inputs(capsys):
     assert "goods" not in described and "read_table" not in described
 
 
-def test_run_passes_parameters_and_stores_the_result(spark, awkward_data, tmp_path, capsys):
+@pytest.mark.parametrize("choice", ['symbols=["N9", "N1"]', "symbols=N9"])
+def test_run_passes_parameters_and_stores_the_result(spark, awkward_data, tmp_path, capsys, choice):
     where = ["--data", awkward_data, "--output", str(tmp_path)]
-    main(["run", "price_history", *where, "--set", 'symbols=["N9"]', "--set", "start=2019-01-08"])
+    main(["run", "price_history", *where, "--set", choice, "--set", "start=2019-01-08"])
     assert "2019-01-09" in capsys.readouterr().out
     assert StoredTable(spark, f"{tmp_path}/results/price_history").read().count() == 2
 
