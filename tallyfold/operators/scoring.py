@@ -7,6 +7,7 @@ that only against blocks whose longest vector could still beat the customer's k-
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,15 +85,20 @@ def _promising_blocks(
     to_beat = scores.groupBy("customer_id").agg(
         F.when(F.count("*") == k, F.min("score")).alias("to_beat")
     )
+    # A customer short of k products needs every block, and one with a vector of zeros needs none.
+    length_needed = F.when(F.col("to_beat").isNull(), -np.inf).otherwise(
+        F.coalesce(F.try_divide("to_beat", _length() * _ROUNDING_ALLOWANCE), F.lit(np.inf))
+    )
 
-    def could_improve(length: Column) -> Column:
-        ceiling = length * _length() * _ROUNDING_ALLOWANCE
-        return F.col("to_beat").isNull() | (ceiling > F.col("to_beat"))
+    @F.pandas_udf("int")
+    def last_block_above(length: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(np.negative(longest), -length) - 1)
 
     return (
         customers.join(to_beat, "customer_id", "left")
-        .select(*customers.columns, F.posexplode(F.filter(F.lit(longest[1:]), could_improve)))
-        .select(*customers.columns, (F.col("pos") + 1).alias("block"))
+        .withColumn("last_block", F.greatest(last_block_above(length_needed), F.lit(0)))
+        .select(*customers.columns, F.explode(F.sequence(F.lit(0), "last_block")).alias("block"))
+        .where(F.col("block") > 0)
     )
 
 

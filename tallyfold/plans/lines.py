@@ -40,6 +40,11 @@ def clean_line_store(
     return Stages(spark, output_dir).build_once("lines", lambda: inputs.lines(spark, data_dir))
 
 
+def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that count as sales, fees included, with their descriptions as typed."""
+    return inputs.valid_lines(spark, data_dir)
+
+
 def sample_lines(
     spark: SparkSession, data_dir: str, n: int = 10, seed: int = defaults.SEED
 ) -> DataFrame:

@@ -17,6 +17,8 @@ UNION ALL SELECT 'ratings', count(customer_id), NULL
 
 CLEAN_LINES = f"{SALES_INPUTS} SELECT * FROM lines"
 
+VALID_LINES = f"{SALES_INPUTS} SELECT * FROM valid_lines"
+
 TABLE_SHAPE = "SELECT count(*) AS n_rows, 8 AS n_columns FROM invoice_lines"
 
 LINE_PROFILE = """

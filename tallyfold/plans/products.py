@@ -41,6 +41,12 @@ def relabel_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.relabel_lines(lines, name_products(lines))
 
 
+def merchandise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines behind the merchandise reports: no fees, and once per name where names tie."""
+    goods = inputs.goods(spark, data_dir)
+    return products.relabel_lines(goods, name_products(goods))
+
+
 def merchandise_lines_single_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchandise lines with exactly one name per product, so that ties add no revenue."""
     goods = inputs.goods(spark, data_dir)

@@ -62,6 +62,8 @@ FROM conflicts
 
 RELABELLED_LINES = f"{SALES_INPUTS} SELECT * FROM named_lines"
 
+MERCHANDISE_LINES = f"{SALES_INPUTS} SELECT * FROM named_goods"
+
 MERCHANDISE_LINES_SINGLE_NAME = f"""{SALES_INPUTS},
 first_names AS (SELECT stock_code, min(description) AS name FROM products GROUP BY ALL)
 SELECT g.* REPLACE (name AS description)

@@ -1,8 +1,10 @@
 """The cell values on the first tab of an .xlsx file. Spark has no reader for the format."""
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -17,6 +19,8 @@ Cells = dict[int, str | Decimal]
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     ElementTree.ParseError,
     ArithmeticError,
     EOFError,

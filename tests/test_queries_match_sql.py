@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from tallyfold.plans import (
     baskets,
@@ -28,6 +29,7 @@ from tests.support import assert_matches_sql, assert_same_rows, sql_table
 SQL = {
     lines.sales_analysis_run: lines_sql.SALES_LEDGER,
     lines.clean_line_store: lines_sql.CLEAN_LINES,
+    lines.valid_lines: lines_sql.VALID_LINES,
     lines.table_shape: lines_sql.TABLE_SHAPE,
     lines.line_profile: lines_sql.LINE_PROFILE,
     invoices.invoice_store: invoices_sql.INVOICES,
@@ -54,6 +56,7 @@ SQL = {
     products.ambiguous_products: products_sql.AMBIGUOUS_PRODUCTS,
     products.description_conflicts: products_sql.DESCRIPTION_CONFLICTS,
     products.relabel_lines: products_sql.RELABELLED_LINES,
+    products.merchandise_lines: products_sql.MERCHANDISE_LINES,
     products.merchandise_lines_single_name: products_sql.MERCHANDISE_LINES_SINGLE_NAME,
     products.product_catalog: products_sql.PRODUCT_CATALOG,
     products.product_lookup: products_sql.PRODUCT_LOOKUP,
@@ -138,6 +141,12 @@ def test_the_tables_of_a_sales_analysis_equal_the_queries_of_their_name(
         assert_same_rows(spark.table(name(query)).select(expected.schema.names), expected)
 
 
+def test_frequent_sets_at_a_low_support_equal_those_of_fp_growth(spark, data):
+    model = FPGrowth(minSupport=0.015).fit(baskets.invoice_baskets(spark, data))
+    expected = model.freqItemsets.selectExpr("sort_array(items)", "freq")
+    assert_same_rows(baskets.frequent_itemsets(spark, data, min_support=0.015), expected)
+
+
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name)
 def test_result_beyond_the_size_limits(spark, awkward_data, beyond_limits, query):
     assert assert_matches_sql(query(spark, awkward_data), awkward_data, SQL[query]) > 0
