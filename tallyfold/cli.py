@@ -42,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"there is no query {args.query!r}; see the command 'list'")
     query, parameters = queries[args.query], dict(args.set)
     signature = inspect.signature(query)
-    if "output_dir" in signature.parameters:
+    stores_own_tables = "output_dir" in signature.parameters
+    if stores_own_tables:
         parameters["output_dir"] = args.output
     try:
         signature.bind(None, args.data, **parameters)
@@ -53,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyfold").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
     result = query(spark, args.data, **parameters)
-    if args.output:
+    if args.output and not stores_own_tables:
         result = Stages(spark, f"{args.output}/results").replace(args.query, result)
     result.show(args.rows, truncate=60)
 
@@ -66,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     pairs = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
     run.add_argument("query")
     run.add_argument("--data", required=True, help="folder that holds the input tables")
-    run.add_argument("--output", help="folder for the query's tables and its whole result")
+    run.add_argument("--output", help="folder for a job's tables, or for a query's whole result")
     run.add_argument("--set", type=_parameter, help="query parameter, as JSON or text", **pairs)
     run.add_argument("--conf", type=_assignment, help="Spark setting", **pairs)
     run.add_argument("--master", help="Spark master, such as 'local[*]'")

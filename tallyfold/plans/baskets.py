@@ -71,12 +71,13 @@ def basket_rule_network(
 ) -> DataFrame:
     """The directed network of products bought together: one edge per rule, with node ids.
 
-    The nodes behind the ids are stored, and registered for SQL, as ``rule_nodes``.
+    Nodes and edges are stored, and registered for SQL, as ``rule_nodes`` and ``rule_edges``.
     ``thresholds`` are those of ``association_rules``.
     """
     found = checkpoint(association_rules(spark, data_dir, **thresholds))
-    nodes = Stages(spark, output_dir).replace("rule_nodes", rules.rule_nodes(found))
-    return rules.rule_edges(found, nodes)
+    stages = Stages(spark, output_dir)
+    nodes = stages.replace("rule_nodes", rules.rule_nodes(found))
+    return stages.replace("rule_edges", rules.rule_edges(found, nodes))
 
 
 def rule_network_clusters(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import join_null_safe
 
-_FOLDER_NAME = re.compile(r"(\d{9})-(full|delta)(?:-(\w+))?")
+_FOLDER_NAME = re.compile(r"(\d{9})-(full|upsert|append)(?:-(\w+))?")
 
 
 class _Write(NamedTuple):
@@ -24,9 +24,9 @@ class StoredTable:
 
     Every write goes to a new folder and counts only once Spark has put its ``_SUCCESS`` marker
     there, so nothing is overwritten and an unfinished write is simply passed over. A ``full``
-    folder replaces everything before it. A ``delta`` folder replaces the rows that share its
-    ``keys``, or adds rows if the table has no keys. A write can carry a ``tag`` that says what it
-    was built from.
+    folder replaces everything before it, an ``upsert`` folder replaces the rows that share its
+    ``keys``, and an ``append`` folder adds rows to a table without keys. A write can carry a
+    ``tag`` that says what it was built from.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
@@ -55,6 +55,8 @@ class StoredTable:
         full = self.spark.read.parquet(current[0].path)
         if len(current) == 1:
             return full
+        if current[-1].kind == "upsert" and not self.keys:
+            raise ValueError(f"The table in {self.path} holds upserts; give its keys to read it.")
         changes = self.spark.read.schema(full.schema).parquet(*(w.path for w in current[1:]))
         if self.keys and len(current) > 2:
             folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
@@ -75,10 +77,10 @@ class StoredTable:
         return self.read() if self.tag() == tag else self.replace(build(), tag)
 
     def upsert(self, changes: DataFrame, tag: str = "") -> None:
-        """Put ``changes`` in place of all stored rows with the same keys; nulls match.
+        """Put ``changes`` in place of all stored rows with the same keys, or add them if keyless.
 
-        Only the changes are written, until they outweigh the last full folder. Then the table is
-        written in full again, which keeps the total written in proportion to the changes.
+        Null keys match. Only the changes are written, until they outweigh the last full folder.
+        Then the table is written in full again, so the total written stays in proportion to them.
         """
         sizes = [self._finished_bytes[write] for write in self._current()]
         if not sizes:
@@ -86,7 +88,7 @@ class StoredTable:
         elif sum(sizes[1:]) > sizes[0]:
             self.replace(self._apply(self.read(), changes), tag)
         else:
-            self._write(changes, "delta", tag)
+            self._write(changes, "upsert" if self.keys else "append", tag)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         if self.keys:
@@ -113,7 +115,7 @@ class StoredTable:
         return True
 
     def _current(self) -> list[_Write]:
-        """The last finished full write and the finished deltas after it, oldest first."""
+        """The last finished full write and the finished writes after it, oldest first."""
         current = []
         for write in filter(self._is_finished, reversed(self._started())):
             current.append(write)

@@ -21,6 +21,11 @@ def test_run_passes_parameters_and_stores_the_result(spark, awkward_data, tmp_pa
     assert StoredTable(spark, f"{tmp_path}/results/price_history").read().count() == 2
 
 
+def test_the_tables_of_a_job_are_not_stored_twice(spark, awkward_data, tmp_path):
+    main(["run", "clean_line_store", "--data", awkward_data, "--output", str(tmp_path)])
+    assert [path.name for path in tmp_path.iterdir()] == ["lines"]
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [

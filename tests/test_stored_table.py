@@ -51,6 +51,8 @@ def test_small_upserts_write_only_changes_and_replace_all_rows_of_a_key(spark, t
     changed = table.read().where("key IS NULL OR key <= 2")
     assert tuples(changed) == [(None, 31), (None, 32), (1, 12), (2, 20)]
     assert table.read().count() == 5002
+    with pytest.raises(ValueError, match="give its keys"):
+        StoredTable(spark, str(tmp_path)).read()
 
 
 def test_without_keys_rows_are_appended(spark, tmp_path, rows):

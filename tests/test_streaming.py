@@ -53,6 +53,13 @@ def test_a_replayed_batch_is_counted_once(spark, tmp_path, query, table, sql):
         assert_matches_sql(query(spark, source, output), source, sql)
 
 
+def test_invoice_state_is_kept_on_disk_without_changing_the_session(spark, awkward_data, tmp_path):
+    before = spark.conf.getAll
+    streams.stream_invoice_upsert(spark, awkward_data, str(tmp_path))
+    assert list(tmp_path.glob("live_invoices.checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_workbook_lines_are_appended_exactly_once(spark, tmp_path):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
     content = awkward.xlsx([HEADER, [1, "A", "MUG", 2, 45292, 5, 7, "EIRE"]])
