@@ -1,6 +1,6 @@
 """Bringing a stored price table up to date from new downloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.bars import BAR_KEY, distinct_bars
@@ -15,7 +15,7 @@ def upsert_prices(initial_bars: DataFrame, downloads: DataFrame, output_dir: str
     of those ('kept'), took the place of one ('replaced') or is new ('inserted'). Each bar remembers
     its download and yields only to a newer one, so downloads can come in any order, or twice.
     """
-    table = StoredTable(initial_bars.sparkSession, f"{output_dir}/prices", BAR_KEY)
+    table = _price_table(downloads.sparkSession, output_dir)
     fresh = (
         latest_bars(parse_quotes(downloads))
         .withColumn("download", F.struct(*DOWNLOAD_ORDER))
@@ -32,4 +32,13 @@ def upsert_prices(initial_bars: DataFrame, downloads: DataFrame, output_dir: str
     outcome = F.when(F.col("outcome") != "inserted", "replaced").otherwise("inserted")
     changes = fresh.join(before, list(BAR_KEY), "left").where(is_newer)
     table.upsert(changes.withColumn("outcome", outcome).drop("stored_download"))
-    return table.read().drop("download")
+    return stored_prices(table.spark, output_dir)
+
+
+def stored_prices(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The bars, with their ``outcome``, as of the last finished upsert."""
+    return _price_table(spark, output_dir).read().drop("download")
+
+
+def _price_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/prices", BAR_KEY)

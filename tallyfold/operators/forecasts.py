@@ -62,3 +62,20 @@ def forecast_accuracy(predictions: DataFrame) -> DataFrame:
         F.avg(percent).alias("mpe"),
         F.avg(F.abs(percent)).alias("mape"),
     )
+
+
+def forecast_skill(predictions: DataFrame) -> DataFrame:
+    """Per symbol, how the predictions fare against expecting the price to stay where it is.
+
+    ``skill`` is the share of that naive forecast's squared error which the model removes; it is
+    negative if the model does worse. ``direction_hit_rate`` is the share of the days with a move
+    on which the sign was right. Both are null if the price never moved.
+    """
+    actual, predicted = F.col("actual"), F.col("predicted")
+    error_ratio = F.try_divide(F.sum((actual - predicted) ** 2), F.sum(actual**2))
+    right_sign = F.when(actual != 0, (actual * predicted > 0).cast("int"))
+    return predictions.groupBy("symbol").agg(
+        F.count("*").alias("n_test"),
+        (1 - error_ratio).alias("skill"),
+        F.avg(right_sign).alias("direction_hit_rate"),
+    )

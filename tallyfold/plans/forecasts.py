@@ -78,3 +78,8 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AR(1) forecast as in daily use: refit on all earlier returns, then predict one day."""
     return ar1.walk_forward_backtest(inputs.returns(spark, data_dir))
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the daily refitted AR(1) forecast beats expecting no change in price."""
+    return forecasts.forecast_skill(walk_forward_backtest(spark, data_dir))

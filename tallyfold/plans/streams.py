@@ -6,8 +6,10 @@ Called again with the same ``output_dir``, they read only the files that have ar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.checkpoints import new_folder
+from tallyfold.jobs.price_upsert import stored_prices
 from tallyfold.operators.cleaning import clean_lines
-from tallyfold.streaming import bands, sales, uploads
+from tallyfold.plans import inputs
+from tallyfold.streaming import bands, quotes, sales, uploads
 from tallyfold.streaming.files import stream_table
 
 
@@ -58,3 +60,13 @@ def stream_latest_bands(
     folder = output_dir or new_folder(spark)
     bands.stream_bands(stream_table(spark, data_dir, "daily_prices"), folder).awaitTermination()
     return bands.current_bands(spark, folder)
+
+
+def stream_price_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the stored price table current while price-feed answers arrive, in any order."""
+    folder = output_dir or new_folder(spark)
+    downloads = stream_table(spark, data_dir, "quote_downloads")
+    quotes.stream_quotes(inputs.bars(spark, data_dir), downloads, folder).awaitTermination()
+    return stored_prices(spark, folder)

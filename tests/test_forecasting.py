@@ -198,6 +198,18 @@ def test_walk_forward_equals_refitting_every_day(spark, any_data):
     assert_same_rows(forecasts.walk_forward_backtest(spark, any_data), expected)
 
 
+def test_skill_compares_the_backtest_with_a_forecast_of_no_change(spark, awkward_data):
+    backtest, expected = tuples(forecasts.walk_forward_backtest(spark, awkward_data)), []
+    for symbol, rows in itertools.groupby(backtest, lambda row: row[0]):
+        actual, predicted = np.array([row[-2:] for row in rows]).T
+        scores = (None, None)
+        if actual.any():
+            hits = (np.sign(actual) == np.sign(predicted))[actual != 0]
+            scores = (1 - np.mean((actual - predicted) ** 2) / np.mean(actual**2), hits.mean())
+        expected.append((symbol, len(actual), *scores))
+    assert_same_rows(forecasts.forecast_skill(spark, awkward_data), expected)
+
+
 def test_walk_forward_does_not_see_the_day_it_predicts(spark):
     prices = list(100 + np.cumsum(simulate_arma([], [], 59, seed=1)))
     table = frame(spark, "daily_prices", bars("A", [*prices, 1]) + bars("B", [*prices, 900]))

@@ -3,10 +3,9 @@
 import pytest
 
 from tallyfold.jobs.invoice_merge import merge_workbooks
-from tallyfold.jobs.price_upsert import upsert_prices
+from tallyfold.jobs.price_upsert import stored_prices, upsert_prices
 from tallyfold.jobs.sales_analysis import SalesSettings, run_sales_analysis
 from tallyfold.jobs.stages import Stages
-from tallyfold.operators.bars import BAR_KEY
 from tallyfold.operators.invoices import INVOICE_KEY
 from tallyfold.plans import baskets, countries, invoices, invoices_sql, lines, prices, prices_sql
 from tallyfold.sources.stored_table import StoredTable
@@ -118,8 +117,7 @@ def test_downloads_are_upserted_in_any_order_twice_or_after_a_stop(spark, awkwar
     before = tuples(upsert_prices(stored, downloads.where("download_id = 3"), str(tmp_path)))
     upsert_prices(stored, downloads, str(tmp_path))
     interrupt_last_write(tmp_path / "prices")
-    after_stop = StoredTable(spark, f"{tmp_path}/prices", BAR_KEY).read()
-    assert_same_rows(after_stop.drop("download"), before)
+    assert_same_rows(stored_prices(spark, str(tmp_path)), before)
     for batch in (downloads.where("download_id != 3"), downloads):
         table = upsert_prices(stored, batch, str(tmp_path))
         assert_matches_sql(table, awkward_data, prices_sql.UPSERTED_BARS)

@@ -94,6 +94,7 @@ SQL = {
     streams.stream_country_revenue: countries_sql.REVENUE_BY_COUNTRY_AND_GROUP,
     streams.stream_product_names: products_sql.PRODUCTS,
     streams.stream_latest_bands: prices_sql.LATEST_BANDS,
+    streams.stream_price_upsert: prices_sql.UPSERTED_BARS,
 }
 
 # The queries whose plan depends on the size of the data.

@@ -60,6 +60,16 @@ def test_invoice_state_is_kept_on_disk_without_changing_the_session(spark, awkwa
     assert spark.conf.getAll == before
 
 
+def test_a_late_or_replayed_download_does_not_undo_a_newer_one(spark, tmp_path):
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+    add_file(source, "daily_prices", awkward.daily_prices())
+    for part in (2, 1, 0):
+        add_file(source, "quote_downloads", awkward.quote_downloads()[part::3])
+        run_and_stop_after_writing(streams.stream_price_upsert, spark, source, output)
+        table = streams.stream_price_upsert(spark, source, output)
+        assert_matches_sql(table, source, prices_sql.UPSERTED_BARS)
+
+
 def test_workbook_lines_are_appended_exactly_once(spark, tmp_path):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
     content = awkward.xlsx([HEADER, [1, "A", "MUG", 2, 45292, 5, 7, "EIRE"]])
