@@ -1,8 +1,5 @@
 """Intermediate results kept in the cluster's shared folder, where they outlive any executor."""
 
-import atexit
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,19 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else the context's checkpoint folder.
 
-    A local session that has neither gets a temporary folder until the process ends. On a cluster
-    that would not be shared, so the setting is required there.
+    A session that has neither gets a new folder in its warehouse, which every executor can reach
+    as well. That folder lasts until the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    temporary = tempfile.mkdtemp(prefix="tallyfold-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    if not folder:
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+        folder = context.getCheckpointDir()
+        _remove_at_exit(spark, folder)
+    return folder
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -34,7 +28,7 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and cut its lineage."""
+    """Compute ``df`` once into the shared folder and cut its lineage. Partitions are kept."""
     spark = df.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -42,6 +36,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: smaller, and later steps read only their columns.
+
+    The table lasts until the application ends.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark)
+    df.write.parquet(path)
+    _remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Lost blocks are recomputed from lineage."""
@@ -49,3 +55,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)

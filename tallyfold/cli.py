@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,10 @@ from tallyfold.jobs.stages import Stages
 from tallyfold.session import build_session
 
 
-def find_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the query modules in ``tallyfold.plans``, by name."""
+def find_queries(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``modules`` by name; by default those in ``tallyfold.plans``."""
     names = (info.name for info in pkgutil.iter_modules(plans.__path__) if info.name != "inputs")
-    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
+    modules = modules or [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
     return {
         name: query
         for module in modules
@@ -28,9 +29,9 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """List the queries, or run one and print the first rows of its result."""
-    queries = find_queries()
+    queries = find_queries(modules)
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

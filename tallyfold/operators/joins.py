@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tallyfold.checkpoints import checkpoint
 from tallyfold.tuning import setting
 
-# Any key outside the busiest ten thousand holds less than a ten-thousandth of the rows.
-_SALTED_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -32,29 +30,39 @@ def join_lookup(
     hot key split over as many tasks as its rows need. ``how`` is an inner or a left join type.
     """
     lookup = checkpoint(lookup)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= setting(facts.sparkSession, "broadcastBytes"):
+    if fits_broadcast(lookup):
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
     return _join_salted(facts, lookup, keys, how)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure ``df`` and tell whether it is within ``spark.tallyfold.broadcastBytes``."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= setting(df.sparkSession, "broadcastBytes")
+
+
 def _join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     tasks_needed = F.ceil(F.count("*") / setting(facts.sparkSession, "rowsPerSalt"))
     hot_keys = checkpoint(
-        facts.groupBy(*keys)
-        .agg(tasks_needed.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_SALTED_KEYS)
+        facts.groupBy(*keys).agg(tasks_needed.alias("_salts")).where(F.col("_salts") > 1)
     )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(df, salt):
-        marked = join_null_safe(df, F.broadcast(hot_keys), keys, "left")
-        return marked.withColumn("_salt", salt).drop("_salts")
-
     # The input partition also tells exact copies apart, and is the same when a task is retried.
-    left = salted(facts, F.spark_partition_id() % salts)
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    facts = facts.withColumn("_salt", F.spark_partition_id())
+    if fits_broadcast(hot_keys):
+        hot_keys = F.broadcast(hot_keys)
+        facts = join_null_safe(facts, hot_keys, keys, "left")
+    else:
+        # Even telling the rows their key's salts is a skewed join then, so it is salted evenly.
+        most = hot_keys.agg(F.max("_salts")).first()[0] or 1
+        copies = hot_keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
+        facts = facts.withColumn("_salt", F.col("_salt") % most)
+        facts = join_null_safe(facts, copies.hint("merge"), [*keys, "_salt"], "left")
+    salts = F.coalesce("_salts", F.lit(1))
+    left = facts.withColumn("_salt", F.col("_salt") % salts).drop("_salts")
+    right = (
+        join_null_safe(lookup, hot_keys, keys, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop("_salts")
+    )
     return join_null_safe(left, right.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -36,13 +36,14 @@ def shard_count(spark: SparkSession, size: Column) -> Column:
     return F.greatest(for_memory, F.least(cores, F.ceil(size / _SMALLEST_SHARD)), F.lit(1))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, largest_share: int = _LARGEST_SHARE_BYTES) -> DataFrame:
     """Share out, by ``key``, a batch input that is small in bytes but slow to work through.
 
-    Spark sizes tasks by bytes and would leave most cores idle. A large input is left as it is.
+    Spark sizes tasks by bytes and would leave most cores idle. An input of more than
+    ``largest_share`` bytes per core is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size > cores * _LARGEST_SHARE_BYTES:
+    if size > cores * largest_share:
         return df
     return df.repartition(min(cores, size // _SMALLEST_SHARE_BYTES + 2), key)
