@@ -1,11 +1,13 @@
 """The gap-weighted subsequence kernel between words (Lodhi et al., 2002).
 
-Two words are alike if they share subsequences of three characters, counting the word's two ends as
+Two words are alike if they share subsequences of four characters, counting the word's two ends as
 characters. Each character skipped costs a factor of ``DECAY``, so an inserted letter weakens a
 match but does not break it.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,17 @@ import pyarrow.compute as pc
 from tallyfold.llm.arrays import SparseMatrix, mix
 from tallyfold.llm.characters import TEXT_END, code_points
 
-DECAY = 0.7
-MOST_SKIPPED = 2
+LENGTH = 4
+DECAY = 0.8
+MOST_SKIPPED = 1
 # Raising the normalized kernel to a power keeps it a kernel and fades chance resemblance.
 POWER = 2
 
 # A sort key holds the number of a word, a hash of the subsequence, and the characters skipped.
 _WORD_BITS, _HASH_BITS, _SKIP_BITS = 9, 52, 2
 _WORDS_AT_ONCE = 1 << _WORD_BITS
+# An odd number above every code point.
+_BASE = np.uint64(0x110001)
 
 
 class Landmarks:
@@ -71,12 +76,13 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     room = np.flatnonzero(closes)[word] - np.arange(len(points))
     keys = []
     for skipped in range(MOST_SKIPPED + 1):
-        starts = np.flatnonzero(room >= 3 + skipped)
-        outer = points[starts] << 42 | points[starts + 2 + skipped]
+        span = LENGTH + skipped
+        starts = np.flatnonzero(room >= span)
+        under = [points[starts + offset] for offset in range(span)]
         tag = word[starts] << (_HASH_BITS + _SKIP_BITS) | skipped
-        for middle in range(1, 2 + skipped):
-            hashes = mix(outer | points[starts + middle] << 21) >> (64 - _HASH_BITS)
-            keys.append(tag | hashes.view(np.int64) << _SKIP_BITS)
+        for middle in combinations(under[1:-1], LENGTH - 2):
+            code = reduce(lambda code, point: code * _BASE + point, (under[0], *middle, under[-1]))
+            keys.append(tag | (mix(code) >> (64 - _HASH_BITS)).view(np.int64) << _SKIP_BITS)
     keys = np.sort(np.concatenate(keys))
     entries = keys >> _SKIP_BITS
     is_new = np.diff(entries, prepend=-1) != 0

@@ -2,13 +2,13 @@
 
 The kernel of two sentences is the sum of the kernels of their distinct words, approximated through
 Nyström landmarks. A sentence's margin is therefore a sum over its words, and each distinct word is
-compared with the landmarks only once. A text is as toxic as its worst sentence, so that an insult
-is not diluted by a long document.
+compared with the landmarks only once. A text is judged by its few worst sentences, so that insults
+are not diluted by a long document, and one chance resemblance does not condemn it.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.checkpoints import checkpoint, scratch_table
+from tallyfold.checkpoints import checkpoint
+from tallyfold.functions.arrow import to_lists, to_matrix
 from tallyfold.llm import characters
 from tallyfold.llm.arrays import Memo, lists_by_row
 from tallyfold.llm.documents import map_texts
@@ -26,22 +27,31 @@ from tallyfold.llm.training import fit_in_task, labelled_sample, logistic, with_
 
 # Words after which a sentence without punctuation is cut.
 LONGEST_SENTENCE = 24
-# The log odds given to a sentence that lies exactly on the margin.
-_LOG_ODDS_PER_MARGIN = 3.0
+# The sentences of a text that decide its score.
+WORST_SENTENCES = 4
+# How far below the boundary a sentence of a toxic document may lie and still be labelled toxic.
+_BENEFIT_OF_DOUBT = 0.5
+# The log odds given to a text that lies exactly on the margin.
+_LOG_ODDS_PER_MARGIN = 4.0
+# Smoothing of the first suspicion: words added to each document, and clean votes to each word.
+_EXTRA_WORDS, _EXTRA_CLEAN_VOTES = 50, 0.3
+_ROWS_AT_ONCE = 1024
 
 WordScores = Callable[[pa.Array], pa.Array]
 
 
-class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus the weighted kernels of its words with the landmarks."""
+class SentenceModel(NamedTuple):
+    """A sentence's margin is ``bias`` plus the ``word_scores`` of its distinct words."""
 
-    landmarks: Landmarks
-    weights: np.ndarray
+    word_scores: WordScores
     bias: float
 
-    def word_scores(self, words: pa.Array) -> pa.Array:
-        """What each word adds to the margin of a sentence."""
-        return pa.array(self.landmarks.project(words.to_pylist(), self.weights))
+
+class ToxicityModel(NamedTuple):
+    """``pooling`` weighs a text's highest margins, its log number of sentences, and a constant."""
+
+    sentences: SentenceModel
+    pooling: np.ndarray
 
 
 class _Sentences(NamedTuple):
@@ -57,35 +67,30 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    per_class: int = 5000,
+    per_class: int = 4000,
     n_landmarks: int = 512,
-    passes: int = 3,
-    cost: float = 10.0,
+    passes: int = 2,
+    cost: float = 3.0,
 ) -> ToxicityModel:
     """Learn from a sample of at most ``per_class`` toxic and as many clean documents.
 
-    A labelled document may be a single sentence. If it is longer, its label goes to the sentence
-    that looks worst: at first by the words most typical of toxic documents, in later ``passes`` by
-    the model so far (Andrews et al., 2002). Clean sentences that once looked bad are kept as
-    examples. So a fit sees at most ``per_class * (passes + 1)`` short sentences. ``cost`` weighs
-    violations of the margin. See ``labelled_sample`` for odd labels; without any toxic example the
-    model finds everything clean.
+    A labelled document may be a single sentence. If it is longer, its label goes to the sentences
+    that look worst: at first by the words most typical of toxic documents, in later ``passes`` by
+    the model so far (Andrews et al., 2002). So each pass adds at most ``WORST_SENTENCES`` short
+    examples per document. ``cost`` weighs violations of the margin. Equal texts count once. See
+    ``labelled_sample`` for odd labels; without a toxic example the model finds everything clean.
     """
-    sample = scratch_table(labelled_sample(docs, labels, label, per_class))
-    suspects = _suspect_words(sample, n_landmarks * 3 // 4)
-    word_scores = partial(_listed_scores, suspects)
-    model = _all_clean()
-    earlier = []
+    drawn = labelled_sample(docs, labels, label, per_class)
+    sample = checkpoint(drawn.select("label", "text").distinct())
+    suspects = _suspect_words(sample, n_landmarks // 2)
+    model = SentenceModel(partial(_listed_scores, suspects), -1.0)
+    found = []
     for _ in range(passes):
-        worst = map_texts(partial(_worst_sentences, word_scores), "array<string>")
-        examples = checkpoint(sample.select("label", worst.alias("words")))
-        hard_negatives = examples.where(F.col("label") == 0)
-        for clean in earlier:
-            examples = examples.unionByName(clean)
-        earlier.append(hard_negatives)
-        model = fit_in_task(examples, partial(_fit, list(suspects), n_landmarks, cost)) or model
-        word_scores = model.word_scores
-    return model
+        found.append(checkpoint(_with_worst_sentences(sample, model)))
+        fit = partial(_fit_sentences, list(suspects), n_landmarks, cost)
+        model = fit_in_task(reduce(DataFrame.unionByName, found), fit) or model
+    pooling = fit_in_task(_with_worst_sentences(sample, model).drop("sentences"), _fit_pooling)
+    return ToxicityModel(model, _always_clean() if pooling is None else pooling)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,8 +102,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_score(docs, map_texts(partial(_scores, model), "double"))
 
 
-def _all_clean() -> ToxicityModel:
-    return ToxicityModel(Landmarks([]), np.zeros(0), -1.0)
+def _always_clean() -> np.ndarray:
+    return np.append(np.zeros(WORST_SENTENCES + 1), -1)
 
 
 def _sentences(texts: pa.Array) -> _Sentences:
@@ -123,30 +128,47 @@ def _sentences(texts: pa.Array) -> _Sentences:
     return _Sentences(entries >> 32, entries & 0xFFFFFFFF, words.vocabulary, owners)
 
 
-def _sums(sentences: _Sentences, word_scores: WordScores) -> np.ndarray:
-    by_word = word_scores(sentences.vocabulary).to_numpy()
-    return np.bincount(sentences.numbers, by_word[sentences.codes])
+def _judge(
+    sentences: _Sentences, model: SentenceModel, n_texts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's worst sentences in order, and the measures that ``pooling`` weighs.
+
+    A text with too few sentences is filled up with empty ones, whose margin is the bias.
+    """
+    by_word = model.word_scores(sentences.vocabulary).to_numpy()
+    margins = model.bias + np.bincount(sentences.numbers, by_word[sentences.codes]).round(9)
+    places = np.arange(len(margins)) - np.searchsorted(sentences.texts, sentences.texts)
+    worst = np.lexsort((-margins, sentences.texts))[places < WORST_SENTENCES]
+    highest = np.full((n_texts, WORST_SENTENCES), model.bias)
+    highest[sentences.texts[worst], places[places < WORST_SENTENCES]] = margins[worst]
+    size = np.log1p(np.bincount(sentences.texts, minlength=n_texts))
+    return worst, np.column_stack([highest, size, np.ones(n_texts)])
 
 
 def _scores(model: ToxicityModel, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    word_scores = Memo(model.word_scores)
+    remembering = model.sentences._replace(word_scores=Memo(model.sentences.word_scores))
     for texts in slices:
         sentences = _sentences(texts)
-        highest = np.full(len(texts), -np.inf)
-        np.maximum.at(highest, sentences.texts, _sums(sentences, word_scores))
-        yield pa.array(logistic(_LOG_ODDS_PER_MARGIN * (highest + model.bias)))
+        _, measures = _judge(sentences, remembering, len(texts))
+        has_words = np.isin(np.arange(len(texts)), sentences.texts)
+        yield pa.array(logistic(_LOG_ODDS_PER_MARGIN * measures @ model.pooling) * has_words)
 
 
-def _worst_sentences(word_scores: WordScores, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The words of each text's highest-scoring sentence; of equals, the first."""
-    word_scores = Memo(word_scores)
-    for texts in slices:
-        sentences = _sentences(texts)
-        order = np.lexsort((-_sums(sentences, word_scores).round(9), sentences.texts))
-        worst = order[np.diff(sentences.texts, prepend=-1) > 0]
-        chosen = np.isin(sentences.numbers, worst)
-        words = sentences.vocabulary.take(sentences.codes[chosen])
-        yield lists_by_row(sentences.texts[sentences.numbers[chosen]], words, len(texts))
+def _with_worst_sentences(sample: DataFrame, model: SentenceModel) -> DataFrame:
+    """Each document's ``label``, its ``measures``, and the words of its worst ``sentences``."""
+
+    def find(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remembering = model._replace(word_scores=Memo(model.word_scores))
+        for texts in slices:
+            sentences = _sentences(texts)
+            worst, measures = _judge(sentences, remembering, len(texts))
+            words = sentences.vocabulary.take(sentences.codes)
+            chosen = lists_by_row(sentences.numbers, words, len(sentences.texts)).take(worst)
+            by_text = lists_by_row(sentences.texts[worst], chosen, len(texts))
+            yield pa.StructArray.from_arrays([to_lists(measures), by_text], ["measures", "sentences"])
+
+    found = map_texts(find, "struct<measures: array<double>, sentences: array<array<string>>>")
+    return sample.select("label", found.alias("found")).select("label", "found.*")
 
 
 def _distinct_words(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -159,59 +181,92 @@ def _distinct_words(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _suspect_words(sample: DataFrame, limit: int) -> dict[str, float]:
-    """The words whose documents are most surely toxic, with the smoothed log odds of that."""
-    toxic, clean = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    """The words with the highest odds of toxic votes. A short document casts a heavier vote."""
+    vote = 1 / F.sqrt(F.size("words") + _EXTRA_WORDS)
+    toxic, clean = F.sum(F.col("vote") * F.col("label")), F.sum(F.col("vote") * (1 - F.col("label")))
     return dict(
         sample.select("label", map_texts(_distinct_words, "array<string>").alias("words"))
-        .select("label", F.explode("words").alias("word"))
+        .select("label", vote.alias("vote"), F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.log((toxic + 1) / (clean + 1)).alias("log_odds"))
-        .where(F.col("log_odds") > 0)
-        .orderBy(F.desc("log_odds"), F.xxhash64("word"))
+        .agg(F.round(toxic / (clean + _EXTRA_CLEAN_VOTES), 9).alias("odds"))
+        .where(F.col("odds") > 0)
+        .orderBy(F.desc("odds"), F.xxhash64("word"))
         .limit(limit)
         .collect()
     )
 
 
-def _listed_scores(log_odds: dict[str, float], words: pa.Array) -> pa.Array:
-    """Odds instead of their logarithm, so that one sure word outweighs several doubtful ones."""
-    places = pc.index_in(words, pa.array(list(log_odds), pa.string()))
-    return pa.array(np.expm1(list(log_odds.values()))).take(places).fill_null(0.0)
+def _listed_scores(odds: dict[str, float], words: pa.Array) -> pa.Array:
+    """Squared odds, so that one sure word outweighs several doubtful ones."""
+    places = pc.index_in(words, pa.array(list(odds), pa.string()))
+    return pa.array(np.square(list(odds.values()))).take(places).fill_null(0.0)
+
+
+def _kernel_scores(landmarks: Landmarks, weights: np.ndarray, words: pa.Array) -> pa.Array:
+    return pa.array(landmarks.project(words.to_pylist(), weights))
+
 
+def _labelled_sentences(documents: pa.Table) -> list[tuple[int, tuple[str, ...]]]:
+    """All sentences of clean documents; of toxic ones the worst, and others that look toxic."""
+    examples = {
+        (document["label"], tuple(sorted(words)))
+        for batch in documents.to_batches(1000)
+        for document in batch.to_pylist()
+        for place, words in enumerate(document["sentences"])
+        if not document["label"] or place == 0 or document["measures"][place] > -_BENEFIT_OF_DOUBT
+    }
+    return sorted(examples)
 
-def _fit(suspects: list[str], n_landmarks: int, cost: float, examples: pa.Table) -> ToxicityModel:
-    """Landmarks are the suspect words, and the clean words that are mistaken for them most."""
-    rows = sorted({(row["label"], *sorted(row["words"])) for row in examples.to_pylist()})
-    if not any(label and words for label, *words in rows):
-        return _all_clean()
-    mistaken = Counter(word for label, *words in rows if not label for word in words)
+
+def _fit_sentences(
+    suspects: list[str], n_landmarks: int, cost: float, documents: pa.Table
+) -> SentenceModel:
+    """Landmarks are the suspect words, and the commonest words of clean sentences that look bad."""
+    examples = _labelled_sentences(documents)
+    mistaken = Counter(word for label, words in examples if not label for word in words)
     candidates = dict.fromkeys([*suspects, *(word for word, _ in mistaken.most_common())])
     landmarks = Landmarks(list(candidates)[:n_landmarks])
     whitening = landmarks.whitening()
 
-    vocabulary = {word: 0 for _, *words in rows for word in words}
-    mapped = dict(zip(vocabulary, landmarks.project(list(vocabulary), whitening)))
-    features = np.ones((len(rows), whitening.shape[1] + 1))
-    for place, (_, *words) in enumerate(rows):
-        features[place, :-1] = sum(mapped[word] for word in words)
-    solution = _linear_svm(features, np.array([2.0 * row[0] - 1 for row in rows]), cost)
-    return ToxicityModel(landmarks, whitening @ solution[:-1], float(solution[-1]))
+    features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
+    for first in range(0, len(examples), _ROWS_AT_ONCE):
+        sentences = pa.array([words for _, words in examples[first : first + _ROWS_AT_ONCE]])
+        words = sentences.flatten().dictionary_encode()
+        mapped = landmarks.project(words.dictionary.to_pylist(), whitening).astype(np.float32)
+        sums = np.add.reduceat(mapped[words.indices.to_numpy()], sentences.offsets.to_numpy()[:-1])
+        features[first : first + len(sums), :-1] = sums
+    solution = _linear_svm(features, np.array([label for label, _ in examples]), cost)
+    weights, bias = whitening @ solution[:-1], float(solution[-1])
+    return SentenceModel(partial(_kernel_scores, landmarks, weights), bias)
+
 
+def _fit_pooling(documents: pa.Table) -> np.ndarray:
+    labels = documents["label"].to_numpy()
+    if not labels.any():
+        return _always_clean()
+    return _linear_svm(to_matrix(documents["measures"]), labels, cost=1.0)
 
-def _linear_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+
+def _linear_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
     """Minimize the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005)."""
+    signs = 2.0 * labels - 1
+
+    def violations(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (features @ weights.astype(features.dtype)), 0)
 
     def loss(weights: np.ndarray) -> float:
-        violations = np.maximum(1 - signs * (features @ weights), 0)
-        return weights @ weights / cost + violations @ violations
+        return weights @ weights / cost + np.square(violations(weights)).sum()
 
     weights = np.zeros(features.shape[1])
     while True:
-        inside = signs * (features @ weights) < 1
-        support = features[inside]
-        curvature = support.T @ support + np.eye(len(weights)) / cost
-        step = np.linalg.solve(curvature, support.T @ signs[inside]) - weights
+        support = np.flatnonzero(violations(weights))
+        curvature, pull = np.eye(len(weights)) / cost, np.zeros(len(weights))
+        for rows in np.array_split(support, len(support) // _ROWS_AT_ONCE + 1):
+            vectors = features[rows].astype(float)
+            curvature += vectors.T @ vectors
+            pull += signs[rows] @ vectors
+        step = np.linalg.solve(curvature, pull) - weights
         best = min((weights + step / 2**halved for halved in range(12)), key=loss)
-        if loss(best) > loss(weights) * (1 - 1e-6):
+        if loss(best) >= loss(weights) * (1 - 1e-6):
             return best
         weights = best
