@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +36,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_with(df: DataFrame, *aggregates: Column) -> tuple:
+    """``checkpoint(df)``, followed by ``aggregates`` of its rows, taken in the same pass."""
+    observed = df.observe("checkpointed", *aggregates)
+    stored = checkpoint(observed)
+    # An Observation would wait for an event that a busy listener queue is allowed to drop.
+    row = observed._jdf.queryExecution().observedMetrics().get("checkpointed")
+    if row.isEmpty():
+        return stored, *stored.agg(*aggregates).first()
+    return stored, *map(row.get().get, range(len(aggregates)))
+
+
 def scratch_table(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: smaller, and later steps read only their columns.
 

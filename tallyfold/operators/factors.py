@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.checkpoints import checkpoint
+from tallyfold.checkpoints import checkpoint, checkpoint_with
 from tallyfold.operators.joins import join_lookup
-from tallyfold.operators.ordering import with_position
-from tallyfold.tuning import setting
+from tallyfold.operators.ordering import with_running_sums
 
 _SIDES = ("customer_id", "stock_code")
+_ROLES = ("user", "item")
 _MAX_ID = 2**31 - 1
+_RATINGS_PER_BLOCK = 4_000_000
 # Every ALS task keeps a buffer per pair of blocks, which limits how many blocks are of use.
 _MIN_BLOCKS, _MAX_BLOCKS = 8, 1024
 
@@ -28,6 +29,7 @@ class Factors(NamedTuple):
 def fit_factors(
     ratings: DataFrame,
     seed: int = defaults.SEED,
+    blocks: int | None = None,
     *,
     rank: int = defaults.ALS_RANK,
     regularization: float = defaults.ALS_REGULARIZATION,
@@ -36,20 +38,32 @@ def fit_factors(
 ) -> Factors:
     """Fit a vector to every customer and stock code in ``ratings``, which is read twice.
 
-    ``ratings`` has one non-null, unscaled ``quantity`` per pair. Customers and codes are numbered
-    densely, since ALS takes 32-bit ids. Whoever has no positive rating has an optimal vector of
-    zeros and no effect on the others; it is filled in here, as ALS may find its system singular.
+    ``ratings`` has one non-null, unscaled ``quantity`` per pair. Customers and codes are each
+    numbered densely, since ALS takes 32-bit ids. Whoever has no positive rating has an optimal
+    vector of zeros and no effect on the others; it is filled in here, as ALS may find its system
+    singular.
+
+    Each of the ``blocks`` draws its own starting vectors, so like ``seed`` their number is part of
+    the model. By default it follows from the number of ratings alone; pin it to compare fits.
     """
     positives = F.count_if(F.col("quantity") > 0).alias("n_positive")
     entities = ratings.groupingSets([[side] for side in _SIDES], *_SIDES).agg(positives)
-    entities = checkpoint(with_position(entities, _SIDES, "id"))
-    n_entities, n_positive_ends = entities.agg(F.count("*"), F.sum("n_positive")).first()
-    if n_entities > _MAX_ID:
-        raise ValueError(f"ALS cannot number {n_entities} customers and products.")
+    ones = {role: F.col(side).isNotNull().cast("int") for side, role in zip(_SIDES, _ROLES)}
+    is_customer = F.col("customer_id").isNotNull()
+    own_number = F.when(is_customer, F.col("user")).otherwise(F.col("item"))
+    entities, last_id, n_positive_ends = checkpoint_with(
+        with_running_sums(entities, _SIDES, **ones).select(
+            *entities.columns, is_customer.alias("is_customer"), own_number.alias("id")
+        ),
+        F.max("id"),
+        F.sum("n_positive"),
+    )
 
     zeros = F.array_repeat(F.lit(0.0), rank)
     if n_positive_ends:
-        blocks = n_positive_ends // 2 // setting(ratings.sparkSession, "ratingsPerBlock")
+        if last_id > _MAX_ID:
+            raise ValueError(f"ALS cannot number {last_id} customers or products.")
+        by_size = min(max(n_positive_ends // 2 // _RATINGS_PER_BLOCK, _MIN_BLOCKS), _MAX_BLOCKS)
         als = ALS(
             rank=rank,
             regParam=regularization,
@@ -58,9 +72,12 @@ def fit_factors(
             implicitPrefs=True,
             ratingCol="quantity",
             seed=seed,
-        ).setNumBlocks(min(max(blocks, _MIN_BLOCKS), _MAX_BLOCKS))
+        ).setNumBlocks(blocks or by_size)
         model = als.fit(_with_ids(ratings, entities.where(F.col("n_positive") > 0)))
-        fitted = entities.join(model.userFactors.unionByName(model.itemFactors), "id", "left")
+        features = model.userFactors.withColumn("is_customer", F.lit(True)).unionByName(
+            model.itemFactors.withColumn("is_customer", F.lit(False))
+        )
+        fitted = entities.join(features, ["is_customer", "id"], "left")
         vector = F.coalesce(F.col("features").cast("array<double>"), zeros)
         vectors = checkpoint(fitted.withColumn("factors", vector))
     else:
@@ -69,7 +86,7 @@ def fit_factors(
 
 
 def _with_ids(ratings: DataFrame, entities: DataFrame) -> DataFrame:
-    for side, role in zip(_SIDES, ("user", "item")):
+    for side, role in zip(_SIDES, _ROLES):
         ids = entities.select(side, F.col("id").cast("int").alias(role)).dropna()
         ratings = join_lookup(ratings, ids, [side])
     return ratings

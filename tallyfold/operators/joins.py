@@ -1,12 +1,13 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.checkpoints import checkpoint
-from tallyfold.tuning import setting
+from tallyfold.checkpoints import checkpoint_with
+from tallyfold.tuning import setting, shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -29,32 +30,65 @@ def join_lookup(
     broadcast and the facts are not shuffled at all. Otherwise both sides are shuffled, with each
     hot key split over as many tasks as its rows need. ``how`` is an inner or a left join type.
     """
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
+    lookup, size = checkpoint_with(lookup, total_bytes())
+    if size <= setting(lookup.sparkSession, "broadcastBytes"):
         return join_null_safe(facts, F.broadcast(lookup), keys, how)
     return _join_salted(facts, lookup, keys, how)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure ``df`` and tell whether it is within ``spark.tallyfold.broadcastBytes``."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= setting(df.sparkSession, "broadcastBytes")
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join that shares the combinations of a hot ``key`` out over tasks.
+
+    Spark judges skew by a task's input, so it misses a few rows that combine to very many. Such a
+    key is cut into tiles of about ``spark.tallyfold.rowsPerSalt`` combinations, by a hash of the
+    whole row. Both sides are read twice.
+    """
+    tile_rows = setting(left.sparkSession, "rowsPerSalt")
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / math.sqrt(tile_rows)).alias(name))
+
+    grids = parts(left, "_row").join(parts(right, "_column"), key).where("_row * _column > 1")
+    grids, n_hot = checkpoint_with(grids, F.count("*"))
+    if not n_hot:
+        return left.join(right, key)
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(name, F.lit(1)) for name in (own, other))
+        return (
+            join_lookup(side, grids, [key], "left")
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), n_own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .repartition(shuffle_partitions(side.sparkSession), *tile)
+        )
+
+    tile = [key, "_row", "_column"]
+    pairs = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row"), tile)
+    return pairs.drop("_row", "_column")
+
+
+def total_bytes() -> Column:
+    """An aggregate for the size that the rows would have in a broadcast."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))
 
 
 def _join_salted(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    tasks_needed = F.ceil(F.count("*") / setting(facts.sparkSession, "rowsPerSalt"))
-    hot_keys = checkpoint(
-        facts.groupBy(*keys).agg(tasks_needed.alias("_salts")).where(F.col("_salts") > 1)
+    spark = facts.sparkSession
+    tasks_needed = F.ceil(F.count("*") / setting(spark, "rowsPerSalt"))
+    hot_keys, size, most = checkpoint_with(
+        facts.groupBy(*keys).agg(tasks_needed.alias("_salts")).where(F.col("_salts") > 1),
+        total_bytes(),
+        F.max("_salts"),
     )
+    if most is None:
+        return join_null_safe(facts, lookup.hint("merge"), keys, how)
     # The input partition also tells exact copies apart, and is the same when a task is retried.
     facts = facts.withColumn("_salt", F.spark_partition_id())
-    if fits_broadcast(hot_keys):
+    if size <= setting(spark, "broadcastBytes"):
         hot_keys = F.broadcast(hot_keys)
         facts = join_null_safe(facts, hot_keys, keys, "left")
     else:
         # Even telling the rows their key's salts is a skewed join then, so it is salted evenly.
-        most = hot_keys.agg(F.max("_salts")).first()[0] or 1
         copies = hot_keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
         facts = facts.withColumn("_salt", F.col("_salt") % most)
         facts = join_null_safe(facts, copies.hint("merge"), [*keys, "_salt"], "left")

@@ -15,8 +15,6 @@ LIMITS = {
     "shardSize": 65_536,
     # Products that a customer is scored against at a time.
     "productsPerBlock": 16_384,
-    # Ratings in one block of the recommender's factorization.
-    "ratingsPerBlock": 4_000_000,
 }
 
 _SMALLEST_SHARD = 2048
@@ -29,6 +27,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.tallyfold.{name}", str(LIMITS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of tasks after a shuffle, before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shard_count(spark: SparkSession, size: Column) -> Column:
     """Shards for a group of ``size`` members: none too large, and enough to use every core."""
     for_memory = F.ceil(size / setting(spark, "shardSize"))
