@@ -83,7 +83,10 @@ def hold_out_last_day(lines: DataFrame) -> DataFrame:
 
 
 def recommender_holdout(
-    lines: DataFrame, k: int = defaults.RECOMMENDATIONS, seed: int = defaults.SEED
+    lines: DataFrame,
+    k: int = defaults.RECOMMENDATIONS,
+    seed: int = defaults.SEED,
+    blocks: int | None = None,
 ) -> DataFrame:
     """One row on how many last-day purchases the model foresees, against ``k`` best sellers.
 
@@ -91,7 +94,7 @@ def recommender_holdout(
     """
     ratings = training_ratings(hold_out_last_day(lines), "held_out")
     training = ratings.where(~F.col("held_out"))
-    recommended = best_products(fit_factors(training, seed), k)
+    recommended = best_products(fit_factors(training, seed, blocks), k)
     best_sellers = (
         training.groupBy("stock_code")
         .agg(F.count_if(_is_positive()).alias("n_buyers"))

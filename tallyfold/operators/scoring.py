@@ -1,27 +1,30 @@
 """Each customer's exact best-scoring products, without forming all customer-product pairs.
 
 A score is a dot product, so it cannot exceed the product of the two vectors' lengths. Products are
-cut into blocks by falling length. Every customer is scored against the first block, and after
-that only against blocks whose longest vector could still beat the customer's k-th score
-(Teflioudi, Gemulla and Mykytiuk, 2015). A task holds one block and one shard of customers.
+taken by falling length, and a customer stops at the first that could not beat their k-th score
+(Teflioudi, Gemulla and Mykytiuk, 2015). The longest products form one block of fixed size, which is
+broadcast. Only customers who get through all of it are shuffled to the further blocks they need.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.checkpoints import checkpoint
+from tallyfold.checkpoints import checkpoint, checkpoint_with
 from tallyfold.functions.arrow import to_entries, to_matrix
 from tallyfold.operators.factors import Factors
 from tallyfold.operators.joins import join_lookup
-from tallyfold.operators.ordering import with_position
-from tallyfold.tuning import setting, shard_count
+from tallyfold.operators.ordering import with_position, with_running_max
+from tallyfold.tuning import setting, shard_count, shuffle_partitions
 
-_SCORES = "customer_id bigint, stock_code string, position bigint, score double"
-_CUSTOMERS_PER_STEP = 64
+_SCORES = "customer_id bigint, rec_rank int, stock_code string, score double, position bigint"
+_CUSTOMERS_PER_STEP, _PRODUCTS_PER_STEP = 256, 128
 _ROUNDING_ALLOWANCE = 1 + 1e-12
 
 
@@ -30,24 +33,83 @@ def best_products(
 ) -> DataFrame:
     """Each customer's ``k`` best stock codes, or all if fewer, with ``rec_rank`` and ``score``.
 
-    ``excluded`` holds pairs of ``customer_id`` and ``stock_code`` that must not be returned.
+    ``excluded`` holds pairs of ``customer_id`` and ``stock_code`` that must not be returned. Ties
+    go to the longer vector, then to the first code.
     """
-    products = _product_blocks(factors.products)
-    # One number per block of thousands of products.
-    longest = [row[1] for row in sorted(products.groupBy("block").max("length").collect())]
+    products, last_block = checkpoint_with(_product_blocks(factors.products), F.max("block"))
     barred = None if excluded is None else _barred_slots(excluded, products)
 
+    def with_barred(requests: DataFrame) -> DataFrame:
+        if barred is None:
+            return requests
+        return requests.join(barred, ["customer_id", "block"], "left")
+
     customers = factors.customers.select("customer_id", "factors")
-    scores = _score(customers.withColumn("block", F.lit(0)), products, barred, k)
-    if len(longest) > 1:
-        scores = checkpoint(scores)
-        requests = checkpoint(_promising_blocks(customers, scores, longest, k))
-        scores = scores.unionByName(_score(requests, products, barred, k))
+    scores = _score_first_block(with_barred(customers.withColumn("block", F.lit(0))), products, k)
+    if not last_block:
+        return scores.drop("position")
 
+    scores = checkpoint(scores)
+    requests = checkpoint(with_barred(_promising_blocks(customers, scores, products, k)))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "position")
-    return scores.select(
-        "customer_id", F.row_number().over(best_first).alias("rec_rank"), "stock_code", "score"
-    ).where(F.col("rec_rank") <= k)
+    return (
+        scores.unionByName(_score_in_lanes(requests, products, k))
+        .withColumn("rec_rank", F.row_number().over(best_first))
+        .where(F.col("rec_rank") <= k)
+        .drop("position")
+    )
+
+
+class ProductBlock:
+    """One block inside a task. ``pairs_scored`` counts the dot products taken so far."""
+
+    def __init__(self, products: pa.Table):
+        self._products = products.sort_by("position").combine_chunks().to_batches()[0]
+        self._vectors = to_matrix(self._products["vector"]).T.copy()
+        self._lengths = np.linalg.norm(self._vectors, axis=0)
+        self.pairs_scored = 0
+
+    def best_for(self, customers: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best products of the block for each customer, bar their ``barred`` slots."""
+        for start in range(0, len(customers), _CUSTOMERS_PER_STEP):
+            some = customers.slice(start, _CUSTOMERS_PER_STEP)
+            slots, scores = self._search(some, k)
+            rows, places = np.nonzero(scores > -np.inf)
+            yield pa.record_batch(
+                {
+                    "customer_id": some["customer_id"].take(rows),
+                    "rec_rank": (places + 1).astype(np.int32),
+                    "stock_code": self._products["stock_code"].take(slots[rows, places]),
+                    "score": scores[rows, places],
+                    "position": self._products["position"].take(slots[rows, places]),
+                }
+            )
+
+    def _search(self, customers: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
+        tastes = to_matrix(customers["factors"])
+        reach = np.linalg.norm(tastes, axis=1) * _ROUNDING_ALLOWANCE
+        barred = np.zeros((len(tastes), len(self._lengths)), bool)
+        if "barred" in customers.column_names:
+            row, slot = to_entries(customers["barred"])
+            barred[row, np.asarray(slot)] = True
+        slots, best = np.zeros((len(tastes), k), np.int64), np.full((len(tastes), k), -np.inf)
+        for first in range(0, len(self._lengths), _PRODUCTS_PER_STEP):
+            active = np.flatnonzero(reach * self._lengths[first] > best[:, -1])
+            if not len(active):
+                break
+            step = slice(first, first + _PRODUCTS_PER_STEP)
+            # Added term by term, since the last digit of a matrix product depends on its shape.
+            scores = sum(map(np.multiply.outer, tastes[active].T, self._vectors[:, step]))
+            scores[barred[active, step]] = -np.inf
+            self.pairs_scored += scores.size
+            rivals, held = np.hstack([best[active], scores]), slots[active]
+            rows = np.arange(len(active))
+            for place in range(k):
+                top = rivals.argmax(axis=1)
+                slots[active, place] = np.where(top < k, held[rows, top % k], first + top - k)
+                best[active, place] = rivals[rows, top]
+                rivals[rows, top] = -np.inf
+        return slots, best
 
 
 def _length() -> Column:
@@ -57,14 +119,11 @@ def _length() -> Column:
 def _product_blocks(products: DataFrame) -> DataFrame:
     """Products by falling vector length, each with its ``block`` and its ``slot`` in that block."""
     size = setting(products.sparkSession, "productsPerBlock")
-    # A column that both sides of a cogroup share is pruned from one of them, hence the new name.
     vector = F.col("factors").alias("vector")
     measured = products.select("stock_code", vector, _length().alias("length"))
     index = F.col("position") - 1
-    return checkpoint(
-        with_position(measured, [F.desc("length"), "stock_code"], "position").withColumns(
-            {"block": F.floor(index / size).cast("int"), "slot": (index % size).cast("int")}
-        )
+    return with_position(measured, [F.desc("length"), "stock_code"], "position").withColumns(
+        {"block": F.floor(index / size).cast("int"), "slot": (index % size).cast("int")}
     )
 
 
@@ -78,71 +137,74 @@ def _barred_slots(excluded: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _score_first_block(requests: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    first = products.where(F.col("block") == 0).select("stock_code", "position", "vector")
+    shared = products.sparkSession.sparkContext.broadcast(first.toArrow())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if len(shared.value):
+            block = ProductBlock(shared.value)
+            for batch in batches:
+                yield from block.best_for(batch, k)
+
+    return requests.mapInArrow(score, _SCORES)
+
+
 def _promising_blocks(
-    customers: DataFrame, scores: DataFrame, longest: list[float], k: int
+    customers: DataFrame, scores: DataFrame, products: DataFrame, k: int
 ) -> DataFrame:
-    """Each customer once for every block after the first that could improve on ``scores``."""
-    to_beat = scores.groupBy("customer_id").agg(
-        F.when(F.count("*") == k, F.min("score")).alias("to_beat")
-    )
+    """Each customer once for every block after the first that could improve on ``scores``.
+
+    Blocks, by their longest vector, and customers, by the length they need, are sorted into one
+    sequence. A customer needs the blocks that come before them.
+    """
+    to_beat = scores.where(F.col("rec_rank") == k).select("customer_id", "score")
     # A customer short of k products needs every block, and one with a vector of zeros needs none.
-    length_needed = F.when(F.col("to_beat").isNull(), -np.inf).otherwise(
-        F.coalesce(F.try_divide("to_beat", _length() * _ROUNDING_ALLOWANCE), F.lit(np.inf))
+    length_needed = F.when(F.col("score").isNull(), -np.inf).otherwise(
+        F.coalesce(F.try_divide("score", _length() * _ROUNDING_ALLOWANCE), F.lit(np.inf))
     )
-
-    @F.pandas_udf("int")
-    def last_block_above(length: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(np.negative(longest), -length) - 1)
-
+    needs = customers.join(to_beat, "customer_id", "left").withColumn("length", length_needed)
+    longest = products.groupBy("block").agg(F.max("length").alias("length"))
+    sequence = needs.unionByName(longest, allowMissingColumns=True)
     return (
-        customers.join(to_beat, "customer_id", "left")
-        .withColumn("last_block", F.greatest(last_block_above(length_needed), F.lit(0)))
-        .select(*customers.columns, F.explode(F.sequence(F.lit(0), "last_block")).alias("block"))
-        .where(F.col("block") > 0)
+        with_running_max(sequence, [F.desc("length"), "block", "customer_id"], last=F.col("block"))
+        .where(F.col("block").isNull() & (F.col("last") > 0))
+        .select(*customers.columns, F.explode(F.sequence(F.lit(1), "last")).alias("block"))
     )
 
 
-def _score(requests: DataFrame, products: DataFrame, barred: DataFrame | None, k: int) -> DataFrame:
-    """The best ``k`` products for each requested pair of a customer and a block."""
-    demand = requests.groupBy("block").agg(shard_count(requests.sparkSession, F.count("*")))
-    shards = dict(demand.collect())
-    n_shards = F.get(F.lit([shards.get(b, 0) for b in range(max(shards, default=0) + 1)]), "block")
+def _score_in_lanes(requests: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` products for each requested pair of a customer and a block.
 
-    if barred is not None:
-        requests = requests.join(barred, ["customer_id", "block"], "left")
-    customers = requests.withColumn("shard", F.pmod(F.hash("customer_id"), n_shards))
-    copies = products.where(n_shards > 0).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), n_shards - 1))
+    A lane is one copy of a block, followed by any number of customers who stream past it. So no
+    block is copied more often than there are tasks.
+    """
+    spark = requests.sparkSession
+    n_tasks = shuffle_partitions(spark)
+    n_lanes = F.least(shard_count(spark, F.count("*")), F.lit(n_tasks))
+    demand = checkpoint(requests.groupBy("block").agg(n_lanes.alias("n_lanes")))
+    copies = (
+        products.groupBy("block")
+        .agg(F.collect_list(F.struct("stock_code", "position", "vector")).alias("products"))
+        .join(demand, "block")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     )
     return (
-        customers.groupBy("block", "shard")
-        .cogroup(copies.groupBy("block", "shard"))
-        .applyInArrow(lambda shard, block: _best_in_block(shard, block, k), _SCORES)
+        join_lookup(requests, demand, ["block"])
+        .withColumn("lane", F.pmod(F.xxhash64("customer_id"), "n_lanes"))
+        .unionByName(copies, allowMissingColumns=True)
+        .repartition(n_tasks, "block", "lane")
+        .sortWithinPartitions("block", "lane", F.col("products").isNull())
+        .mapInArrow(partial(_follow_lanes, k), _SCORES)
     )
 
 
-def _best_in_block(customers: pa.Table, products: pa.Table, k: int) -> pa.Table:
-    products = products.sort_by("slot")
-    product_vectors = np.ascontiguousarray(to_matrix(products["vector"]).T)
-    slots = np.empty((len(customers), k), np.int64)
-    best = np.empty((len(customers), k))
-    for start in range(0, len(customers), _CUSTOMERS_PER_STEP):
-        some = customers.slice(start, _CUSTOMERS_PER_STEP)
-        rows = np.arange(len(some))
-        scores = to_matrix(some["factors"]) @ product_vectors
-        if "barred" in some.column_names:
-            row, slot = to_entries(some["barred"])
-            scores[row, np.asarray(slot)] = -np.inf
-        for place in range(k):
-            winners = scores.argmax(axis=1)
-            slots[start + rows, place], best[start + rows, place] = winners, scores[rows, winners]
-            scores[rows, winners] = -np.inf
-    found = best > -np.inf
-    return pa.table(
-        {
-            "customer_id": customers["customer_id"].take(np.nonzero(found)[0]),
-            "stock_code": products["stock_code"].take(slots[found]),
-            "position": products["position"].take(slots[found]),
-            "score": best[found],
-        }
-    )
+def _follow_lanes(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block = None
+    for batch in batches:
+        heads = np.flatnonzero(batch["products"].is_valid())
+        for start, end in pairwise(np.union1d(heads, [0, len(batch)]).tolist()):
+            products = batch["products"][start]
+            if products.is_valid:
+                block = ProductBlock(pa.Table.from_struct_array(products.values))
+            yield from block.best_for(batch[start + products.is_valid : end], k)

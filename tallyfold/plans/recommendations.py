@@ -1,4 +1,7 @@
-"""Queries on what known customers bought and what to offer them."""
+"""Queries on what known customers bought and what to offer them.
+
+``seed`` and ``blocks`` are the model parameters of ``fit_factors``.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -44,35 +47,50 @@ def customer_history(
     return ratings.customer_history(ratings.purchases(goods), name_products(goods), customers)
 
 
-def preference_factors(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def preference_factors(
+    spark: SparkSession, data_dir: str, seed: int = SEED, blocks: int | None = None
+) -> DataFrame:
     """Taste vectors for all known customers and their products."""
-    return factor_table(fit_factors(training_ratings(inputs.goods(spark, data_dir)), seed))
+    return factor_table(fit_factors(training_ratings(inputs.goods(spark, data_dir)), seed, blocks))
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, seed: int = SEED, customers: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = SEED,
+    blocks: int | None = None,
+    customers: Sequence[int] | None = None,
 ) -> DataFrame:
     """Five named recommendations for each known customer."""
     goods = inputs.goods(spark, data_dir)
-    factors = fit_factors(training_ratings(goods), seed)
+    factors = fit_factors(training_ratings(goods), seed, blocks)
     return recommendations.named_recommendations(factors, name_products(goods), customers=customers)
 
 
-def unbought_recommendations(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def unbought_recommendations(
+    spark: SparkSession, data_dir: str, seed: int = SEED, blocks: int | None = None
+) -> DataFrame:
     """Five products that each known customer has not bought yet."""
     rated = training_ratings(inputs.goods(spark, data_dir))
-    return recommendations.unbought_recommendations(fit_factors(rated, seed), rated)
+    return recommendations.unbought_recommendations(fit_factors(rated, seed, blocks), rated)
 
 
 def recommendation_review(
-    spark: SparkSession, data_dir: str, seed: int = SEED, customers: Sequence[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = SEED,
+    blocks: int | None = None,
+    customers: Sequence[int] | None = None,
 ) -> DataFrame:
     """Each customer's recommendations beside their purchases; all ratings train regardless."""
     rated = training_ratings(inputs.goods(spark, data_dir))
-    factors = fit_factors(rated, seed)
+    factors = fit_factors(rated, seed, blocks)
     return recommendations.recommendation_review(factors, rated, customers=customers)
 
 
-def recommender_holdout(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def recommender_holdout(
+    spark: SparkSession, data_dir: str, seed: int = SEED, blocks: int | None = None
+) -> DataFrame:
     """Whether the recommender foresees the latest purchases better than a best-seller list."""
-    return recommendations.recommender_holdout(inputs.goods(spark, data_dir), seed=seed)
+    goods = inputs.goods(spark, data_dir)
+    return recommendations.recommender_holdout(goods, seed=seed, blocks=blocks)

@@ -3,6 +3,7 @@
 import functools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyfold.operators.factors import Factors, factor_table, fit_factors
@@ -11,7 +12,7 @@ from tallyfold.operators.recommendations import (
     recommendation_review,
     unbought_recommendations,
 )
-from tallyfold.operators.scoring import best_products
+from tallyfold.operators.scoring import ProductBlock, best_products
 from tallyfold.plans import products_sql, recommendations, recommendations_sql
 from tests.support import assert_same_rows, frame, line, records, sql_table, tuples
 
@@ -169,13 +170,25 @@ def test_without_a_positive_rating_all_scores_are_zero(spark, rows):
     assert tuples(best_products(factors)) == [(1, 1, "a", 0.0)] * len(rows)
 
 
-def test_the_seed_decides_the_fit_and_the_join_strategy_does_not(spark, configure):
+def test_short_vectors_are_skipped_even_within_one_small_block(spark, data):
+    model = fitted(spark, data)
+    vectors = model.y[np.argsort(-np.linalg.norm(model.y, axis=1))]
+    positions = np.arange(len(vectors))
+    products = {"stock_code": positions, "position": positions, "vector": vectors.tolist()}
+    block = ProductBlock(pa.table(products))
+    customers = pa.record_batch({"customer_id": model.customers, "factors": model.x.tolist()})
+    found = pa.Table.from_batches(block.best_for(customers, 5))["score"].to_numpy()
+    assert found == pytest.approx(-np.sort(-model.x @ vectors.T)[:, :5].ravel())
+    assert block.pairs_scored < 0.75 * len(model.x) * len(vectors)
+
+
+def test_seed_and_blocks_decide_the_fit_and_no_size_limit_does(spark, request):
     ratings = spark.createDataFrame([(i % 7, str(i % 11), i % 5) for i in range(50)], RATINGS)
 
-    def vectors(seed):
-        table = factor_table(fit_factors(ratings, seed, iterations=2))
-        return np.array([row[-1] for row in tuples(table)])
+    def recommended(seed, blocks):
+        return tuples(best_products(fit_factors(ratings, seed, blocks, iterations=2)))
 
-    first, other = vectors(1), vectors(2)
-    configure({"spark.tallyfold.broadcastBytes": -1})
-    assert np.allclose(first, vectors(1), atol=1e-5) and not np.allclose(first, other, atol=1e-2)
+    first = recommended(1, 2)
+    assert first != recommended(2, 2) and first != recommended(1, 3)
+    request.getfixturevalue("beyond_limits")
+    assert_same_rows(recommended(1, 2), first, 1e-5)
