@@ -1,7 +1,5 @@
 """Helpers for Arrow data inside tasks."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,10 +20,3 @@ def to_entries(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array
     """Every element of every list, and beside it the number of the list it is in."""
     lengths = np.asarray(pc.list_value_length(lists).fill_null(0))
     return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists)
-
-
-def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch without its repeated rows."""
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()

@@ -3,36 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.sales import line_amount
 from tallyfold.operators.cleaning import clean_lines
-from tallyfold.operators.invoices import INVOICE_KEY, lines_of, roll_up_invoices
-from tallyfold.sources.stored_table import StoredTable
+from tallyfold.operators.invoices import INVOICE_KEY, INVOICE_MARKS, lines_of, roll_up_invoices
+from tallyfold.sources.stored_table import Partitioning, StoredTable
 from tallyfold.sources.workbooks import typed_lines, unpack_workbooks
 
+# Numbers are issued in order, so those that differ only in their last digits share a bucket.
+_BUCKETS, _LAST_DIGITS = 1024, 4
+
 
 def merge_workbooks(old_lines: DataFrame, workbooks: DataFrame, output_dir: str) -> DataFrame:
     """Merge the workbooks not seen before into the table ``invoices``, and return all of it.
 
-    The first run starts the table from the raw ``old_lines``, which later runs must pass again.
-    New workbooks, recognised by a digest of their content, are appended to ``uploads`` as a
-    numbered load. The invoices which that load touches are then rolled up afresh and tagged with
-    its number. Each of the two writes is atomic, and a stop between them shows as unequal numbers,
-    which the next run evens out. ``outcome`` is 'kept', 'updated' or 'inserted'.
+    Only the first run reads the raw ``old_lines``. New workbooks, recognised by a digest of their
+    content, are appended to ``uploads`` as a numbered load, and their totals per invoice and stock
+    code to ``invoice_codes``. The invoices which that load touches are then rolled up afresh from
+    their buckets of those totals. Each write is atomic and tagged with its load, so a stop between
+    them shows as unequal numbers, which the next run evens out. ``outcome`` is 'kept', 'updated'
+    or 'inserted'.
     """
-    spark = old_lines.sparkSession
-    invoices = StoredTable(spark, f"{output_dir}/invoices", INVOICE_KEY)
+    spark, old_totals = old_lines.sparkSession, _code_totals(old_lines, load_no=0)
+    in_buckets = Partitioning("bucket", old_totals.schema)
     uploads = StoredTable(spark, f"{output_dir}/uploads")
-    old_lines = old_lines.withColumn("uploaded", F.lit(False))
+    totals = StoredTable(spark, f"{output_dir}/invoice_codes", partitioning=in_buckets)
+    invoices = StoredTable(spark, f"{output_dir}/invoices", INVOICE_KEY)
+    if not totals.exists():
+        totals.replace(old_totals, tag="0")
     if not invoices.exists():
-        invoices.replace(_roll_up(clean_lines(old_lines)), tag="0")
+        invoices.replace(_roll_up(totals.read()), totals.tag())
 
     _append_unseen(uploads, workbooks)
-    if _last_load(uploads) > _last_load(invoices):
-        records = uploads.read()
-        pending = records.where(F.col("load_no") > _last_load(invoices))
-        new_lines = typed_lines(records).withColumn("uploaded", F.lit(True))
-        lines = clean_lines(old_lines.unionByName(new_lines.select(*old_lines.columns)))
-        changed = _roll_up(lines_of(lines, clean_lines(typed_lines(pending))))
-        invoices.upsert(changed, tag=uploads.tag())
+    if _last_load(uploads) > _last_load(totals):
+        pending = uploads.read().where(F.col("load_no") > _last_load(totals))
+        totals.upsert(_code_totals(typed_lines(pending), _last_load(uploads)), uploads.tag())
+    if _last_load(totals) > _last_load(invoices):
+        touched = totals.read().where(F.col("load_no") > _last_load(invoices))
+        changed = _roll_up(lines_of(totals.read(partitions_of=touched), touched))
+        invoices.upsert(changed, totals.tag())
     return invoices.read()
 
 
@@ -54,10 +62,25 @@ def _append_unseen(uploads: StoredTable, workbooks: DataFrame) -> None:
         uploads.upsert(records.withColumn("load_no", F.lit(load_no)), tag=str(load_no))
 
 
-def _roll_up(lines: DataFrame) -> DataFrame:
+def _code_totals(raw_lines: DataFrame, load_no: int) -> DataFrame:
+    leading_digits = F.left("invoice_no", F.length("invoice_no") - _LAST_DIGITS)
+    return (
+        clean_lines(raw_lines)
+        .groupBy(*INVOICE_KEY, *INVOICE_MARKS, "stock_code")
+        .agg(
+            F.max("invoice_date").alias("invoice_date"),
+            F.sum("quantity").alias("quantity"),
+            F.sum(line_amount()).alias("amount"),
+        )
+        .withColumn("load_no", F.lit(load_no))
+        .withColumn("bucket", F.pmod(F.hash(leading_digits), F.lit(_BUCKETS)))
+    )
+
+
+def _roll_up(totals: DataFrame) -> DataFrame:
     outcome = (
-        F.when(F.bool_and("uploaded"), "inserted")
-        .when(F.bool_or("uploaded"), "updated")
+        F.when(F.min("load_no") > 0, "inserted")
+        .when(F.max("load_no") > 0, "updated")
         .otherwise("kept")
     )
-    return roll_up_invoices(lines, outcome=outcome)
+    return roll_up_invoices(totals, invoice_amount=F.sum("amount"), outcome=outcome)

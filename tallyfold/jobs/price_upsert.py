@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.checkpoints import cached
 from tallyfold.operators.bars import BAR_KEY, distinct_bars
 from tallyfold.sources.quotes import DOWNLOAD_ORDER, latest_bars, parse_quotes
-from tallyfold.sources.stored_table import StoredTable
+from tallyfold.sources.stored_table import Partitioning, StoredTable
+from tallyfold.sources.tables import DAILY_PRICES
+
+_DOWNLOAD = "struct<fetched_at: timestamp_ntz, download_id: bigint>"
+_SCHEMA = f"{DAILY_PRICES}, download {_DOWNLOAD}, outcome string, month int"
+_BY_MONTH = Partitioning("month", _SCHEMA)
 
 
 def upsert_prices(initial_bars: DataFrame, downloads: DataFrame, output_dir: str) -> DataFrame:
@@ -13,32 +19,32 @@ def upsert_prices(initial_bars: DataFrame, downloads: DataFrame, output_dir: str
 
     The first run starts the table from ``initial_bars``; ``outcome`` tells whether a bar is one
     of those ('kept'), took the place of one ('replaced') or is new ('inserted'). Each bar remembers
-    its download and yields only to a newer one, so downloads can come in any order, or twice.
+    its download and yields only to a newer one, so downloads can come in any order, or twice. The
+    table is partitioned by month, and only the months that were downloaded are read.
     """
-    table = _price_table(downloads.sparkSession, output_dir)
-    fresh = (
-        latest_bars(parse_quotes(downloads))
-        .withColumn("download", F.struct(*DOWNLOAD_ORDER))
-        .drop(*DOWNLOAD_ORDER)
-    )
-    unchanged = {
-        "download": F.lit(None).cast(fresh.schema["download"].dataType),
-        "outcome": F.lit("kept"),
-    }
-    stored = table.build_once(lambda: distinct_bars(initial_bars).withColumns(unchanged))
-
-    before = stored.select(*BAR_KEY, F.col("download").alias("stored_download"), "outcome")
+    table = price_table(downloads.sparkSession, output_dir)
+    month = F.year("trade_date") * 100 + F.month("trade_date")
+    if not table.exists():
+        kept = {"download": F.lit(None).cast(_DOWNLOAD), "outcome": F.lit("kept"), "month": month}
+        table.replace(distinct_bars(initial_bars).withColumns(kept))
+
+    origin = {"download": F.struct(*DOWNLOAD_ORDER), "month": month}
     is_newer = F.col("stored_download").isNull() | (F.col("download") > F.col("stored_download"))
     outcome = F.when(F.col("outcome") != "inserted", "replaced").otherwise("inserted")
-    changes = fresh.join(before, list(BAR_KEY), "left").where(is_newer)
-    table.upsert(changes.withColumn("outcome", outcome).drop("stored_download"))
+    with cached(latest_bars(parse_quotes(downloads)).withColumns(origin)) as fresh:
+        before = table.read(partitions_of=fresh).select(
+            *BAR_KEY, F.col("download").alias("stored_download"), "outcome"
+        )
+        changes = fresh.join(before, list(BAR_KEY), "left").where(is_newer).drop(*DOWNLOAD_ORDER)
+        table.upsert(changes.withColumn("outcome", outcome).drop("stored_download"))
     return stored_prices(table.spark, output_dir)
 
 
 def stored_prices(spark: SparkSession, output_dir: str) -> DataFrame:
     """The bars, with their ``outcome``, as of the last finished upsert."""
-    return _price_table(spark, output_dir).read().drop("download")
+    return price_table(spark, output_dir).read().drop("download", "month")
 
 
-def _price_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/prices", BAR_KEY)
+def price_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The table that ``upsert_prices`` maintains. ``month`` is a number such as 202101."""
+    return StoredTable(spark, f"{output_dir}/prices", [*BAR_KEY, "month"], _BY_MONTH)

@@ -21,9 +21,9 @@ _CONCURRENT_STAGES = 4
 class Stages:
     """The named tables of one job under ``output_dir``, each registered for SQL by its name.
 
-    A finished table is reused only if it was built with equal ``settings``. The input is not
-    compared: use one folder per input. Without ``output_dir``, a new folder under
-    ``spark.checkpoint.dir`` is used.
+    A finished table is reused only if it was built with equal ``settings``, which should name the
+    input. ``spark.read.parquet`` finds the current rows of a table at ``output_dir/name``. Without
+    ``output_dir``, a new folder under ``spark.checkpoint.dir`` is used.
     """
 
     def __init__(
@@ -47,7 +47,7 @@ class Stages:
         return self._register(name, self._table(name).replace(df, self._tag))
 
     def _table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/{name}")
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", keep_previous=False)
 
     def _register(self, name: str, df: DataFrame) -> DataFrame:
         df.createOrReplaceTempView(name)

@@ -27,29 +27,38 @@ def stream_workbook_ingest(
 
 
 def stream_invoice_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the invoice table current, updating an invoice whenever more of its lines arrive."""
-    folder = output_dir or new_folder(spark)
-    sales.stream_invoices(_lines(spark, data_dir), folder).awaitTermination()
+    folder, lines = output_dir or new_folder(spark), _lines(spark, data_dir)
+    sales.stream_invoices(lines, folder, state_partitions=state_partitions).awaitTermination()
     return sales.invoice_table(spark, folder).read()
 
 
 def stream_country_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep running revenue totals per country and buyer group."""
-    folder = output_dir or new_folder(spark)
-    sales.stream_revenue(_lines(spark, data_dir), folder).awaitTermination()
+    folder, lines = output_dir or new_folder(spark), _lines(spark, data_dir)
+    sales.stream_revenue(lines, folder, state_partitions=state_partitions).awaitTermination()
     return sales.revenue_table(spark, folder).read()
 
 
 def stream_product_names(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the product table current, renaming a product when another description leads."""
-    folder = output_dir or new_folder(spark)
-    sales.stream_products(_lines(spark, data_dir), folder).awaitTermination()
+    folder, lines = output_dir or new_folder(spark), _lines(spark, data_dir)
+    sales.stream_products(lines, folder, state_partitions=state_partitions).awaitTermination()
     return sales.product_table(spark, folder).read()
 
 

@@ -6,10 +6,26 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfold.operators.joins import join_null_safe
 
-_FOLDER_NAME = re.compile(r"(\d{9})-(full|upsert|append)(?:-(\w+))?")
+_FOLDER_NAME = re.compile(r"stored_as=(\d{9})-(full|upsert|append)(?:-(\w+))?")
+# Readers of Parquet pass over a folder whose name starts with an underscore.
+_RETIRED = "_retired"
+
+# The folders that this process wrote, and so the only ones it may remove.
+_own_folders: set[str] = set()
+
+
+class Partitioning(NamedTuple):
+    """The ``column`` that splits each write into subfolders, and the table's ``schema``.
+
+    The schema is declared because a partitioned write of no rows leaves no file to tell it.
+    """
+
+    column: str
+    schema: StructType | str
 
 
 class _Write(NamedTuple):
@@ -27,15 +43,28 @@ class StoredTable:
     folder replaces everything before it, an ``upsert`` folder replaces the rows that share its
     ``keys``, and an ``append`` folder adds rows to a table without keys. A write can carry a
     ``tag`` that says what it was built from.
+
+    Replaced folders are removed if this process wrote them, and otherwise kept in ``_retired``.
+    With ``keep_previous`` that happens one replacement later, so that running readers can finish.
+    Without it, and without upserts, ``path`` is a plain Parquet table with the further column
+    ``stored_as``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        partitioning: Partitioning | None = None,
+        keep_previous: bool = True,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self.partitioning = partitioning
+        self.keep_previous = keep_previous
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_writes: list[_Write] = []
         self._finished_bytes: dict[_Write, int] = {}
 
     def exists(self) -> bool:
@@ -47,30 +76,40 @@ class StoredTable:
         current = self._current()
         return current[-1].tag if current else None
 
-    def read(self) -> DataFrame:
-        """The rows as of the last finished write."""
+    def read(self, partitions_of: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last finished write, or only the partitions of some given rows."""
         current = self._current()
         if not current:
             raise FileNotFoundError(f"No finished table in {self.path}.")
-        full = self.spark.read.parquet(current[0].path)
+        reader, wanted = self.spark.read, F.lit(True)
+        if self.partitioning:
+            reader = reader.schema(self.partitioning.schema)
+        if partitions_of is not None:
+            column = self.partitioning.column
+            wanted = F.col(column).isin(partitions_of.agg(F.collect_set(column)).first()[0])
+        full = reader.parquet(current[0].path).where(wanted)
         if len(current) == 1:
             return full
         if current[-1].kind == "upsert" and not self.keys:
             raise ValueError(f"The table in {self.path} holds upserts; give its keys to read it.")
-        changes = self.spark.read.schema(full.schema).parquet(*(w.path for w in current[1:]))
+        reader = self.spark.read.schema(full.schema).option("basePath", self.path)
+        changes = reader.parquet(*(write.path for write in current[1:])).where(wanted)
+        if self.keys:
+            full = join_null_safe(full, changes.select(*self.keys), self.keys, "left_anti")
         if self.keys and len(current) > 2:
-            folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(folder.desc()))
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("stored_as")))
             changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return self._apply(full, changes)
+        return full.unionByName(changes.drop("stored_as"))
 
     def replace(self, df: DataFrame, tag: str = "") -> DataFrame:
         """Make ``df`` the whole table, and return it as read back."""
-        superseded = self._current()
-        path = self._write(df, "full", tag)
-        if superseded:
-            self._remove_own_writes(before=superseded[0])
-        return self.spark.read.schema(df.schema).parquet(path)
+        previous = self._current()
+        write = self._write(df, "full", tag)
+        oldest_kept = previous[0] if previous and self.keep_previous else write
+        for older in self._started():
+            if older < oldest_kept:
+                self._retire(older)
+        return self._read_back(write, df)
 
     def build_once(self, build: Callable[[], DataFrame], tag: str = "") -> DataFrame:
         """Read the table if it is finished and has this tag; otherwise build and store it."""
@@ -79,21 +118,19 @@ class StoredTable:
     def upsert(self, changes: DataFrame, tag: str = "") -> None:
         """Put ``changes`` in place of all stored rows with the same keys, or add them if keyless.
 
-        Null keys match. Only the changes are written, until they outweigh the last full folder.
-        Then the table is written in full again, so the total written stays in proportion to them.
+        Null keys match, and no rows leave no trace. Only the changes are written, until they
+        outweigh the last full folder. Then the table is written in full again, so the total
+        written stays in proportion to them.
         """
-        sizes = [self._finished_bytes[write] for write in self._current()]
-        if not sizes:
+        if not self.exists():
             self.replace(changes, tag)
-        elif sum(sizes[1:]) > sizes[0]:
-            self.replace(self._apply(self.read(), changes), tag)
-        else:
-            self._write(changes, "upsert" if self.keys else "append", tag)
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        if self.keys:
-            rows = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return rows.unionByName(changes)
+            return
+        write = self._write(changes, "upsert" if self.keys else "append", tag)
+        full_bytes, *change_bytes = map(self._finished_bytes.get, self._current())
+        if self._read_back(write, changes).isEmpty():
+            self._retire(write)
+        elif sum(change_bytes) > full_bytes:
+            self.replace(self.read(), tag)
 
     def _started(self) -> list[_Write]:
         """All writes, finished or not, oldest first."""
@@ -123,20 +160,30 @@ class StoredTable:
                 return current[::-1]
         return []
 
-    def _write(self, df: DataFrame, kind: str, tag: str) -> str:
+    def _write(self, df: DataFrame, kind: str, tag: str) -> _Write:
         number = max((write.number for write in self._started()), default=0) + 1
-        name = f"{number:09d}-{kind}" + (f"-{tag}" if tag else "")
+        name = f"stored_as={number:09d}-{kind}" + (f"-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits and underscores, got {tag!r}.")
         write = _Write(number, kind, tag, f"{self.path}/{name}")
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(write.path)
-        self._own_writes.append(write)
-        return write.path
-
-    def _remove_own_writes(self, before: _Write) -> None:
-        """Free this object's older folders. The version just superseded stays for its readers."""
-        while self._own_writes and self._own_writes[0] < before:
-            write = self._own_writes.pop(0)
-            self._finished_bytes.pop(write, None)
-            self._files.delete(self._hadoop_path(write.path), True)
+        writer = df.write
+        if self.partitioning:
+            column = self.partitioning.column
+            writer = df.hint("rebalance", column).write.partitionBy(column)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(write.path)
+        _own_folders.add(write.path)
+        return write
+
+    def _read_back(self, write: _Write, written: DataFrame) -> DataFrame:
+        return self.spark.read.schema(written.schema).parquet(write.path)
+
+    def _retire(self, write: _Write) -> None:
+        folder = self._hadoop_path(write.path)
+        self._finished_bytes.pop(write, None)
+        if write.path in _own_folders:
+            _own_folders.remove(write.path)
+            self._files.delete(folder, True)
+        else:
+            retired = self._hadoop_path(self.path, _RETIRED)
+            self._files.mkdirs(retired)
+            self._files.rename(folder, self._hadoop_path(retired, folder.getName()))

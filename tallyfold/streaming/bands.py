@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold import defaults
+from tallyfold.checkpoints import cached
 from tallyfold.operators.bars import BAND_COLUMNS, distinct_bars, typical_prices, with_bands
 from tallyfold.sources.stored_table import StoredTable
 from tallyfold.streaming.files import start_query
@@ -29,13 +30,13 @@ def stream_bands(
     """
     table = _band_table(bars.sparkSession, output_dir)
 
-    def publish(prices: DataFrame, _: int) -> None:
+    def merged(prices: DataFrame) -> DataFrame:
         if table.exists():
             affected = table.read().join(prices.select("symbol").distinct(), "symbol", "left_semi")
             prices = affected.select("symbol", F.inline("recent")).unionByName(prices)
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
         newest = distinct_bars(prices).withColumn("age", age).where(F.col("age") <= n)
-        table.upsert(
+        return (
             with_bands(newest, n, k)
             .groupBy("symbol")
             .agg(
@@ -45,6 +46,10 @@ def stream_bands(
             .select("symbol", "latest.*", "recent")
         )
 
+    def publish(batch: DataFrame, _: int) -> None:
+        with cached(batch) as prices:
+            table.upsert(merged(prices))
+
     return start_query(typical_prices(bars).writeStream.foreachBatch(publish), table.path, interval)
 
 

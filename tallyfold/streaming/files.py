@@ -40,21 +40,27 @@ def start_query(writer: DataStreamWriter, table_dir: str, interval: str | None)
 
 
 @contextmanager
-def state_settings(spark: SparkSession, on_disk: bool = False) -> Iterator[None]:
-    """Defaults for the stateful queries started in this block; the session's own settings win.
+def state_settings(
+    spark: SparkSession, partitions: int | None, on_disk: bool = True
+) -> Iterator[None]:
+    """Settings for the stateful queries started in this block, fixed by a query's first start.
 
-    State gets one partition per core, since each partition costs a commit in every batch. With
-    ``on_disk`` it is kept in RocksDB, where it may outgrow memory. Both are fixed by the first
-    start of a query.
+    State is split into ``partitions``, by default ``spark.sql.shuffle.partitions``. With
+    ``on_disk`` it is kept in RocksDB, where it may outgrow memory, unless the session names
+    another store.
     """
-    wanted = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    if on_disk:
-        wanted |= _STATE_ON_DISK
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
+    stores = _STATE_ON_DISK if on_disk else {}
+    wanted = {name: value for name, value in stores.items() if spark.conf.get(name, None) is None}
+    if partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = partitions
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

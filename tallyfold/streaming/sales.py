@@ -3,6 +3,7 @@
 Totals live in Spark's state store, without a watermark because no line is ever too late. Each
 batch writes whole values instead of increments, so one that is replayed after a stop changes
 nothing. Read the results with ``invoice_table``, ``revenue_table`` and ``product_table``.
+Choose ``state_partitions`` for the size that the state will reach; it cannot be changed later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.checkpoints import cached
-from tallyfold.functions.arrow import distinct_per_batch
 from tallyfold.operators.cleaning import valid_sales
 from tallyfold.operators.countries import revenue_by_country_and_group
 from tallyfold.operators.invoices import INVOICE_KEY, INVOICE_MARKS, roll_up_invoices
@@ -36,38 +36,42 @@ def product_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def stream_invoices(
-    lines: DataFrame, output_dir: str, interval: str | None = None
+    lines: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert the invoices that each batch of cleaned ``lines`` adds to or opens.
 
-    A stream cannot count distinct values. Instead each stock code is let through once per invoice
-    and counted, which keeps every state row small, however large its invoice grows.
+    A stream cannot count distinct values, so an invoice's state holds the set of its stock codes.
+    Repeats are dropped before the shuffle, and the set is never larger than the catalogue.
     """
     table = invoice_table(lines.sparkSession, output_dir)
-    codes = lines.select(*INVOICE_KEY, *INVOICE_MARKS, "stock_code")
-    # Deduplicating a stream has no partial step, so a flood of copies is thinned before it.
-    thinned = codes.mapInArrow(distinct_per_batch, codes.schema)
-    new_codes = thinned.dropDuplicates([*INVOICE_KEY, "stock_code"])
-    events = lines.drop("stock_code").unionByName(new_codes, allowMissingColumns=True)
-    invoices = roll_up_invoices(events, line_items=F.count("stock_code"))
+    invoices = roll_up_invoices(lines, line_items=F.size(F.collect_set("stock_code")).cast("long"))
     writer = invoices.writeStream.foreachBatch(lambda changed, _: table.upsert(changed))
-    with state_settings(lines.sparkSession, on_disk=True):
+    with state_settings(lines.sparkSession, state_partitions):
         return start_query(writer.outputMode("update"), table.path, interval)
 
 
 def stream_revenue(
-    lines: DataFrame, output_dir: str, interval: str | None = None
+    lines: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish revenue by country and buyer group after each batch of cleaned ``lines``."""
     table = revenue_table(lines.sparkSession, output_dir)
     totals = revenue_by_country_and_group(valid_sales(lines))
     writer = totals.writeStream.foreachBatch(lambda current, _: table.replace(current))
-    with state_settings(lines.sparkSession):
+    with state_settings(lines.sparkSession, state_partitions, on_disk=False):
         return start_query(writer.outputMode("complete"), table.path, interval)
 
 
 def stream_products(
-    lines: DataFrame, output_dir: str, interval: str | None = None
+    lines: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Rename the products whose descriptions each batch of cleaned ``lines`` has added to.
 
@@ -89,5 +93,5 @@ def stream_products(
             table.upsert(leading_descriptions(contenders))
 
     writer = description_counts(valid_sales(lines)).writeStream.foreachBatch(rename)
-    with state_settings(lines.sparkSession):
+    with state_settings(lines.sparkSession, state_partitions):
         return start_query(writer.outputMode("update"), table.path, interval)

@@ -1,11 +1,11 @@
 """Stored tables show only finished writes, and the shared folder comes from the session."""
 
-from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfold.checkpoints import new_folder, shared_folder
+from tallyfold.checkpoints import checkpoint_with, new_folder, shared_folder
 from tallyfold.sources.stored_table import StoredTable
 from tests.support import tuples
 
@@ -62,14 +62,27 @@ def test_without_keys_rows_are_appended(spark, tmp_path, rows):
     assert tuples(table.read()) == [(1, 1)] * 5
 
 
-def test_a_writer_frees_its_own_old_folders_and_nothing_else(spark, tmp_path, rows):
+def test_an_upsert_of_no_rows_leaves_no_folder(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), ["key"])
+    table.upsert(rows((1, 1)))
+    table.upsert(rows())
+    assert [path.name for path in tmp_path.iterdir()] == ["stored_as=000000001-full"]
+
+
+def test_only_folders_of_this_process_are_removed(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("kept")
-    StoredTable(spark, str(tmp_path)).replace(rows((0, 0)))
-    table = StoredTable(spark, str(tmp_path))
+    rows((0, 0)).write.parquet(f"{tmp_path}/stored_as=000000001-full")
     for value in range(1, 5):
-        table.replace(rows((0, value)))
-    names = sorted(path.name for path in tmp_path.iterdir())
-    assert names == ["000000001-full", "000000004-full", "000000005-full", "notes.txt"]
+        StoredTable(spark, str(tmp_path)).replace(rows((0, value)))
+    names = sorted(path.name.removeprefix("stored_as=") for path in tmp_path.iterdir())
+    assert names == ["000000004-full", "000000005-full", "_retired", "notes.txt"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/_retired/stored_as=000000001-full")) == [(0, 0)]
+
+
+def test_aggregates_come_with_a_checkpoint_even_of_no_rows(spark):
+    for df, expected in ((spark.range(5), [5, 4]), (spark.range(5).where("false"), [0, None])):
+        stored, *found = checkpoint_with(df.distinct(), F.count("*"), F.max("id"))
+        assert found == expected and stored.count() == expected[0]
 
 
 def test_new_folders_lie_in_the_configured_checkpoint_folder(spark):
@@ -77,7 +90,8 @@ def test_new_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert new_folder(spark) != new_folder(spark)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_setting_the_shared_folder_lies_in_the_warehouse():
+    session, chosen = MagicMock(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"}), [None]
+    session.sparkContext.setCheckpointDir = chosen.append
+    session.sparkContext.getCheckpointDir = lambda: chosen[-1]
+    assert shared_folder(session) == "hdfs:///warehouse/checkpoints"

@@ -8,11 +8,13 @@ from pyspark.errors import StreamingQueryException
 from tallyfold.operators.cleaning import clean_lines
 from tallyfold.plans import countries_sql, invoices_sql, lines, prices_sql, products_sql, streams
 from tallyfold.sources.stored_table import StoredTable
+from tallyfold.sources.tables import read_table
 from tallyfold.sources.workbooks import HEADER
 from tallyfold.streaming import sales
 from tallyfold.streaming.files import stream_table
 from tallyfold.streaming.uploads import report_table
 from tests import awkward
+from tests.events import logged_tasks, rows_scanned
 from tests.support import add_file, assert_matches_sql, assert_same_rows, bars, line, tuples
 
 
@@ -53,10 +55,16 @@ def test_a_replayed_batch_is_counted_once(spark, tmp_path, query, table, sql):
         assert_matches_sql(query(spark, source, output), source, sql)
 
 
-def test_invoice_state_is_kept_on_disk_without_changing_the_session(spark, awkward_data, tmp_path):
+@pytest.mark.parametrize("query", [streams.stream_invoice_upsert, streams.stream_product_names])
+def test_lines_are_scanned_once_into_the_chosen_state_partitions_on_disk(
+    spark, small_data, tmp_path, query
+):
     before = spark.conf.getAll
-    streams.stream_invoice_upsert(spark, awkward_data, str(tmp_path))
-    assert list(tmp_path.glob("live_invoices.checkpoint/state/**/*.changelog"))
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        query(spark, small_data, str(tmp_path), state_partitions=3)
+    changelogs = tmp_path.glob("*.checkpoint/state/0/*/*.changelog")
+    assert {path.parent.name for path in changelogs} == {"0", "1", "2"}
+    assert rows_scanned(tasks) == read_table(spark, small_data, "invoice_lines").count()
     assert spark.conf.getAll == before
 
 
@@ -118,6 +126,6 @@ def test_a_running_stream_publishes_after_every_batch(spark, awkward_data, tmp_p
         query.processAllAvailable()
         table = sales.revenue_table(spark, str(tmp_path)).read()
         assert_matches_sql(table, awkward_data, countries_sql.REVENUE_BY_COUNTRY_AND_GROUP)
-        assert (tmp_path / "live_revenue" / "000000003-full").exists()
+        assert (tmp_path / "live_revenue" / "stored_as=000000003-full").exists()
     finally:
         query.stop()
