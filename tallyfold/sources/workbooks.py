@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfold.sources.xlsx import Cells, first_sheet
+from tallyfold.sources.xlsx import Cells, Unreadable, first_sheet
 from tallyfold.tuning import spread
 
 # The titles that row 1 must hold once each, in the order of the invoice line schema.
@@ -40,7 +40,8 @@ _RECORD = pa.schema(
         "is_number": pa.list_(pa.bool_()),
     }
 )
-_RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_BATCH = 5000
+_WAITING_BYTES = 8 * 1024 * 1024
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -66,32 +67,60 @@ def unpack_workbooks(workbooks: DataFrame, with_lines: bool = True) -> DataFrame
         for batch in batches:
             labels = batch.drop_columns(["content"])
             for index, content in enumerate(batch["content"]):
-                records = _records(first_sheet(content.as_py() or b""), with_lines)
-                unpacked = pa.RecordBatch.from_pylist(records, _RECORD)
-                repeated = labels.take(np.full(len(records), index))
-                table = pa.table(repeated.columns + unpacked.columns, kept.names + _RECORD.names)
-                yield from table.to_batches(_RECORDS_PER_BATCH)
+                for records in workbook_records(content.as_py() or b"", with_lines):
+                    repeated = labels.take(np.full(len(records), index))
+                    columns = repeated.columns + records.columns
+                    yield pa.record_batch(columns, kept.names + _RECORD.names)
 
     schema = StructType([*kept, *from_arrow_schema(_RECORD)])
     return spread(workbooks, "workbook_id").mapInArrow(unpack, schema)
 
 
-def _records(rows: dict[int, Cells] | None, with_lines: bool) -> list[dict]:
-    if rows is None:
-        return [{"status": "unreadable"}]
-    titles = rows.pop(1, {})
-    mentions = Counter(titles.values())
-    status = "ok" if all(mentions[title] == 1 for title in HEADER) else "bad_header"
-    records = [{"status": status, "n_rows": len(rows), "n_columns": len(titles)}]
-    if status == "ok" and with_lines:
-        column_of = {title: column for column, title in titles.items()}
-        for number, cells in rows.items():
-            values = [cells.get(column_of[title]) for title in HEADER]
-            if any(value is not None for value in values):
-                is_number = [isinstance(value, Decimal) for value in values]
-                texts = [_as_text(value) for value in values]
-                records.append({"sheet_row": number, "cells": texts, "is_number": is_number})
-    return records
+def workbook_records(content: bytes, with_lines: bool = True) -> Iterator[pa.RecordBatch]:
+    """The records of one file, in memory that does not grow with its rows.
+
+    No line may leave before the whole file has proved readable. A small sheet waits in memory
+    until then, and a large one is parsed a second time.
+    """
+    waiting, size = [], 0
+    try:
+        for batch in _batches(content, with_lines):
+            size += batch.nbytes
+            waiting = [*waiting, batch] if size <= _WAITING_BYTES else []
+    except Unreadable:
+        waiting = [pa.RecordBatch.from_pylist([{"status": "unreadable"}], _RECORD)]
+    yield from waiting or _batches(content, with_lines)
+
+
+def _batches(content: bytes, with_lines: bool) -> Iterator[pa.RecordBatch]:
+    records, size = [], 0
+    for record in _records(first_sheet(content), with_lines):
+        if len(records) == _RECORDS_PER_BATCH or size > _WAITING_BYTES:
+            yield pa.RecordBatch.from_pylist(records, _RECORD)
+            records, size = [], 0
+        records.append(record)
+        size += sum(map(len, filter(None, record.get("cells", ()))))
+    yield pa.RecordBatch.from_pylist(records, _RECORD)
+
+
+def _records(rows: Iterator[tuple[int, Cells]], with_lines: bool) -> Iterator[dict]:
+    """A record per line, and last of all the one for the workbook."""
+    report, columns = {"status": "bad_header", "n_rows": 0, "n_columns": 0}, []
+    for number, cells in rows:
+        if number == 1:
+            report["n_columns"], mentions = len(cells), Counter(cells.values())
+            if not report["n_rows"] and all(mentions[title] == 1 for title in HEADER):
+                report["status"] = "ok"
+                column_of = {title: column for column, title in cells.items()}
+                columns = [column_of[title] for title in HEADER if with_lines]
+            continue
+        report["n_rows"] += 1
+        values = [cells.get(column) for column in columns]
+        if any(value is not None for value in values):
+            is_number = [isinstance(value, Decimal) for value in values]
+            texts = [_as_text(value) for value in values]
+            yield {"sheet_row": number, "cells": texts, "is_number": is_number}
+    yield report
 
 
 def _as_text(value: str | Decimal | None) -> str | None:

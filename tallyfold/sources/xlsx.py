@@ -30,13 +30,21 @@ _DAMAGE = (
     ValueError,
 )
 _LAST_ROW = 1_048_576
+_READ_BYTES = 64 * 1024
 _NUMBER = re.compile(r"\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d{1,3})?\s*", re.ASCII)
 # Control characters, and underscores that would look like this escape, are written as _xHHHH_.
 _ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def first_sheet(content: bytes) -> dict[int, Cells] | None:
-    """The non-blank rows of the first tab by row number, or None if the file cannot be read."""
+class Unreadable(Exception):
+    """The content is no workbook, or a damaged one."""
+
+
+def first_sheet(content: bytes) -> Iterator[tuple[int, Cells]]:
+    """The non-blank rows of the first tab with their numbers, as they are parsed.
+
+    Raises ``Unreadable`` where the damage is, which may be after the last row.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             (workbook,) = _linked_parts(archive, "", "officeDocument").values()
@@ -45,12 +53,12 @@ def first_sheet(content: bytes) -> dict[int, Cells] | None:
             shared = [
                 _trimmed(_text(item))
                 for part in _linked_parts(archive, workbook, "sharedStrings").values()
-                for item in _elements(archive, part, "si")
+                for item in _children(archive, part, "{*}sst")
             ]
             sheet = _linked_parts(archive, workbook, "sheet")[link]
-            return dict(_rows(_elements(archive, sheet, "row"), shared))
-    except _DAMAGE:
-        return None
+            yield from _rows(_children(archive, sheet, "*/{*}sheetData"), shared)
+    except _DAMAGE as damage:
+        raise Unreadable(str(damage)) from damage
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
@@ -64,14 +72,19 @@ def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, s
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements of one name, so that a large sheet is never held as XML."""
-    suffix = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Element]:
+    """Stream the children of the element at ``path``, forgetting each once it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_READ_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
 
 
 def _text(item: Element) -> str:
@@ -85,11 +98,12 @@ def _text(item: Element) -> str:
 
 def _rows(rows: Iterator[Element], shared: list[str | None]) -> Iterator[tuple[int, Cells]]:
     """Rows and cells may omit their address, and then follow the one before."""
-    number = 0
+    number, seen = 0, bytearray(_LAST_ROW + 1)
     for row in rows:
         number, column, cells = int(row.get("r", number + 1)), 0, {}
-        if not 1 <= number <= _LAST_ROW:
-            raise ValueError(f"A sheet has no row {number}.")
+        if not 1 <= number <= _LAST_ROW or seen[number]:
+            raise ValueError(f"Row {number} is outside the sheet or given twice.")
+        seen[number] = True
         namespace = row.tag.removesuffix("row")
         value_tag = f"{namespace}v"
         for cell in row.findall(f"{namespace}c"):

@@ -1,9 +1,12 @@
 """Reading spreadsheets. The workbooks and their damage are made up for the tests."""
 
 import random
+import tracemalloc
+from contextlib import suppress
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from tallyfold.plans import lines
@@ -14,8 +17,9 @@ from tallyfold.sources.workbooks import (
     read_workbook_files,
     typed_lines,
     unpack_workbooks,
+    workbook_records,
 )
-from tallyfold.sources.xlsx import first_sheet
+from tallyfold.sources.xlsx import Unreadable, first_sheet
 from tests.awkward import uploads, xlsx
 from tests.support import assert_same_rows, frame, records, sql_table, tuples
 
@@ -114,16 +118,42 @@ def test_shared_text_runs_formulas_and_missing_addresses():
         '<row><c t="e"><v>#N/A</v></c></row>'
     )
     expected = {1: {1: "RED MUG", 3: "TRUE"}, 5: {27: "text", 28: 2}, 6: {1: "#N/A"}}
-    assert first_sheet(xlsx(rows, shared)) == expected
+    assert dict(first_sheet(xlsx(rows, shared))) == expected
 
 
 def test_a_corrupted_byte_gives_the_same_cells_or_none():
     whole, rng = xlsx([HEADER, ROW]), random.Random(1)
-    intact = first_sheet(whole)
+    intact = list(first_sheet(whole))
     for position in range(len(whole)):
         damaged = bytearray(whole)
         damaged[position] ^= rng.randrange(1, 256)
-        assert first_sheet(bytes(damaged)) in (None, intact)
+        with suppress(Unreadable):
+            assert list(first_sheet(bytes(damaged))) == intact
+
+
+def long_sheet(n_rows, ending=""):
+    titles = "".join(f'<c t="str"><v>{title}</v></c>' for title in HEADER)
+    row = '<row><c t="s"><v>0</v></c></row>'
+    return xlsx(f"<row>{titles}</row>{row * n_rows}{ending}", f"<si><t>{'9' * 500}</t></si>")
+
+
+def test_a_long_sheet_is_read_whole_in_bounded_memory():
+    content, n_records, most_arrow_bytes = long_sheet(200_000), 0, 0
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    for batch in workbook_records(content):
+        n_records += len(batch)
+        most_arrow_bytes = max(most_arrow_bytes, pa.total_allocated_bytes() - before)
+    _, most_python_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_records == 200_001
+    assert most_python_bytes + most_arrow_bytes < 40 * 1024 * 1024
+
+
+@pytest.mark.parametrize("ending", ["<row><c>", '<row r="2"/>'])
+def test_a_long_sheet_damaged_at_its_end_gives_no_lines(ending):
+    (batch,) = workbook_records(long_sheet(30_000, ending))
+    assert batch["status"].to_pylist() == ["unreadable"]
 
 
 def test_a_folder_of_files_is_read_like_the_table(spark, tmp_path):
