@@ -30,7 +30,7 @@ from tallyfold.sources.tables import INVOICE_LINES, check_schema
 
 @dataclass(frozen=True)
 class SalesSettings:
-    """The parameters of a sales analysis; ``tallyfold.defaults`` explains each."""
+    """The parameters of a sales analysis; see ``tallyfold.defaults`` and ``fit_factors``."""
 
     cancelled_invoices: Sequence[str] = defaults.CANCELLED_INVOICES
     country_aliases: Mapping[str, str] = field(default_factory=defaults.COUNTRY_ALIASES.copy)
@@ -43,6 +43,7 @@ class SalesSettings:
     min_confidence: float = defaults.MIN_CONFIDENCE
     n_recommendations: int = defaults.RECOMMENDATIONS
     seed: int = defaults.SEED
+    als_blocks: int | None = None
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,7 @@ class _BaseTables:
     description_counts: DataFrame
     code_totals: DataFrame
     purchases: DataFrame
+    basket_count: DataFrame
     products: DataFrame
 
 
@@ -99,6 +101,7 @@ def _store_base_tables(stages: Stages, raw: DataFrame, settings: SalesSettings)
         description_counts=lambda: products.description_counts(valid_lines),
         code_totals=lambda: product_sales.code_totals(valid_lines, by_group=True),
         purchases=lambda: ratings.purchases(goods),
+        basket_count=lambda: baskets.basket_count(goods),
     )
     names = products.leading_descriptions(aggregates["description_counts"], settings.ties)
     stored_names = stages.build_once("products", lambda: names)
@@ -149,7 +152,11 @@ def _deliver_product_reports(stages: Stages, base: _BaseTables, settings: SalesS
 
 def _deliver_rules(stages: Stages, base: _BaseTables, settings: SalesSettings) -> None:
     def mine() -> DataFrame:
-        pruned = baskets.mining_baskets(base.goods, base.products, settings.min_support)
+        spellings = merchandise(base.description_counts, settings.fee_codes)
+        counts = baskets.LineCounts(spellings, base.basket_count)
+        pruned = baskets.mining_baskets(
+            base.goods, settings.min_support, ties=settings.ties, counts=counts
+        )
         return itemsets.frequent_itemsets(pruned, settings.min_support)
 
     sets = stages.build_once("frequent_itemsets", mine)
@@ -162,7 +169,7 @@ def _deliver_rules(stages: Stages, base: _BaseTables, settings: SalesSettings) -
 
 
 def _recommend(base: _BaseTables, settings: SalesSettings) -> DataFrame:
-    factors = fit_factors(base.purchases.dropna(), settings.seed)
+    factors = fit_factors(base.purchases.dropna(), settings.seed, settings.als_blocks)
     return recommendations.named_recommendations(factors, base.products, settings.n_recommendations)
 
 
@@ -171,7 +178,8 @@ def _ledger(base: _BaseTables, settings: SalesSettings) -> DataFrame:
     of_lines = F.count("*"), F.sum(line_amount())
     of_invoices = F.count("*"), F.sum("invoice_amount")
     of_totals = F.zeroifnull(F.sum("n_lines")), F.sum("sales_amount")
-    rows_only = F.count("*"), F.lit(None).cast(MONEY)
+    no_amount = F.lit(None).cast(MONEY)
+    rows_only = F.count("*"), no_amount
     entries = {
         "lines": (base.lines, of_lines),
         "invoices": (base.invoices, of_invoices),
@@ -180,7 +188,7 @@ def _ledger(base: _BaseTables, settings: SalesSettings) -> DataFrame:
         "products": (base.products, rows_only),
         "named_lines": (named, of_totals),
         "merchandise_lines": (merchandise(named, settings.fee_codes), of_totals),
-        "baskets": (base.goods.select("invoice_no").distinct(), rows_only),
+        "baskets": (base.basket_count, (F.sum("n_baskets"), no_amount)),
         "ratings": (ratings.customer_history(base.purchases, base.products), rows_only),
     }
     rows = (

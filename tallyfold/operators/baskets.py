@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
+from tallyfold.checkpoints import checkpoint
 from tallyfold.operators.joins import join_lookup
+from tallyfold.operators.products import Ties, leading_descriptions
 
 
 def support_floor(min_support: float | Decimal, min_freq: int = 1) -> Column:
@@ -30,38 +33,65 @@ def invoice_baskets(lines: DataFrame, products: DataFrame) -> DataFrame:
     return named.groupBy("invoice_no").agg(_items())
 
 
-def with_basket_count(df: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_baskets``: the invoice numbers, null included, in the ``by`` group of ``lines``."""
-    numbers = lines.select(*by, "invoice_no").distinct()
-    counts = numbers.groupBy(*by).agg(F.count("*").alias("n_baskets"))
-    return join_lookup(df, counts, by) if by else df.withColumn("n_baskets", counts.scalar())
+class LineCounts(NamedTuple):
+    """Per group: ``n_rows`` by stock code and description, and ``n_baskets``."""
+
+    descriptions: DataFrame
+    baskets: DataFrame
+
+
+def basket_count(lines: DataFrame) -> DataFrame:
+    """One row with ``n_baskets``: the invoice numbers of ``lines``, null included."""
+    return lines.select("invoice_no").distinct().agg(F.count("*").alias("n_baskets"))
+
+
+def count_lines(lines: DataFrame, by: Sequence[str] = ()) -> LineCounts:
+    """Both counts for every ``by`` group, from one pass over ``lines``."""
+    spelling = [*by, "stock_code", "description"]
+    is_basket = F.col("is_basket")
+    counts = checkpoint(
+        lines.groupingSets([spelling, [*by, "invoice_no"]], *spelling, "invoice_no")
+        .agg((F.grouping("invoice_no") == 0).alias("is_basket"), F.count("*").alias("n_rows"))
+        .groupBy(*spelling, is_basket)
+        .agg(F.sum(F.when(is_basket, 1).otherwise(F.col("n_rows"))).alias("n_rows"))
+    )
+    return LineCounts(
+        counts.where(~is_basket).select(*spelling, "n_rows"),
+        counts.where(is_basket).select(*by, F.col("n_rows").alias("n_baskets")),
+    )
 
 
 def mining_baskets(
     lines: DataFrame,
-    products: DataFrame,
     min_support: float = defaults.MIN_SUPPORT,
     *,
     by: Sequence[str] = (),
     min_freq: int = 1,
+    ties: Ties = "keep",
+    counts: LineCounts | None = None,
 ) -> DataFrame:
-    """The baskets cut down to the names that can be frequent, as input for mining.
+    """The baskets cut down to the product names that can be frequent, as input for mining.
 
     A name that is on too few lines is in too few baskets, so leaving it out changes no frequent
     set. That removes most lines before the shuffle, and no basket keeps more names than the mean
     number of lines per basket divided by ``min_support``. A basket left empty has no row, but
     still counts in ``n_baskets``. ``by`` names columns, such as the country, whose groups have
-    separate baskets and thresholds.
+    separate baskets and thresholds. ``lines`` is read twice, or once if its ``counts`` are given.
     """
+    counts = counts or count_lines(lines, by)
+    n_rows, keys = F.sum("n_rows").alias("n_rows"), [*by, "stock_code"]
+    spellings = counts.descriptions.groupBy("stock_code", "description").agg(n_rows)
+    products = leading_descriptions(spellings, ties).drop("n_rows").dropna()
     names = (
-        lines.groupBy(*by, "stock_code")
-        .agg(F.count("*").alias("n_lines"))
-        .join(products.select("stock_code", "description").dropna(), "stock_code")
-        .withColumn("n_lines", F.sum("n_lines").over(Window.partitionBy(*by, "description")))
-    )
-    candidates = with_basket_count(names, lines, by).where(
-        F.col("n_lines") >= support_floor(min_support, min_freq)
+        counts.descriptions.groupBy(*keys)
+        .agg(n_rows)
+        .join(products, "stock_code")
+        .withColumn("n_rows", F.sum("n_rows").over(Window.partitionBy(*by, "description")))
     )
-    keys = [*by, "stock_code"]
+    if by:
+        names = join_lookup(names, counts.baskets, by)
+    else:
+        names = names.withColumn("n_baskets", F.zeroifnull(counts.baskets.scalar()))
+    candidates = names.where(F.col("n_rows") >= support_floor(min_support, min_freq))
     named = join_lookup(lines.select(*keys, "invoice_no"), candidates, keys)
     return named.groupBy(*by, "n_baskets", "invoice_no").agg(_items())

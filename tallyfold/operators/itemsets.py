@@ -6,8 +6,9 @@ The input is ``mining_baskets``, or any rows of ``invoice_no``, ``items`` and ``
 import math
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.checkpoints import checkpoint
-from tallyfold.functions.arrow import to_lists, to_matrix
+from tallyfold.checkpoints import checkpoint, checkpoint_with
 from tallyfold.functions.bitmaps import count_baskets, item_bitmaps, shared_baskets
 from tallyfold.operators.baskets import support_floor
+from tallyfold.operators.joins import join_null_safe, total_bytes
 from tallyfold.operators.ordering import with_position
-from tallyfold.tuning import shard_count
+from tallyfold.tuning import setting, shard_count
+
+_SHARD = pa.schema(
+    {"names": pa.list_(pa.string()), "freq": pa.list_(pa.int64()), "bitmaps": pa.binary()}
+)
+_SMALLEST_PASS_BYTES = 2048
+
+
+class _Sets(NamedTuple):
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
 
 
 def frequent_itemsets(
@@ -36,83 +48,100 @@ def frequent_itemsets(
     Returns sorted ``items``, their ``freq`` and their ``support``.
 
     Sets are found one size at a time by distributed counting (Agrawal and Shafer, 1996). A group
-    is cut into shards of bounded size, and each shard into one bitmap per item. Every shard then
-    receives the frequent sets of one size and counts the next size, and Spark adds up the counts.
-    Only counts leave a task, never the combinations within a basket. MLlib's FP-Growth would
-    instead gather all baskets that hold a best seller into one task's memory.
+    is cut into shards of bounded size, each stored once as a row with one bitmap per item. The
+    frequent sets of one size are broadcast to the shards, which count the next size where they
+    lie, and only the counts are shuffled. Sets too many for one broadcast take several passes.
+    MLlib's FP-Growth would instead gather all baskets that hold a best seller into one task.
     """
-    n_baskets = F.col("n_baskets")
-    n_shards = shard_count(baskets.sparkSession, n_baskets)
+    spark, n_baskets = baskets.sparkSession, F.col("n_baskets")
+    n_shards = shard_count(spark, n_baskets)
     floor = support_floor(min_support, min_freq)
     group = [*by, "n_baskets"]
-    shard = [*group, "shard"]
-
-    sharded = baskets.withColumn("shard", F.pmod(F.xxhash64("invoice_no"), n_shards))
-    shard_fields = sharded.select(*shard).schema.toDDL()
-    bitmaps = checkpoint(
-        sharded.groupBy(*shard).applyInArrow(
-            lambda rows: _with_keys(_bitmap_rows(rows), rows, shard),
-            f"{shard_fields}, item string, freq bigint, bits array<bigint>",
+    group_fields = baskets.select(*group).schema.toDDL()
+
+    shards = checkpoint(
+        baskets.withColumn("shard", F.pmod(F.xxhash64("invoice_no"), n_shards))
+        .groupBy(*group, "shard")
+        .applyInArrow(
+            lambda rows: _with_keys(_shard_row(rows), rows, group),
+            f"{group_fields}, names array<string>, freq array<bigint>, bitmaps binary",
         )
     )
 
-    # A group's only shard sees the final counts and need not report the infrequent ones.
-    shard_floor = F.when(n_shards == 1, floor).otherwise(1).alias("floor")
-    every_shard = F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard")
+    def frequent(counts: DataFrame) -> _Sets:
+        totals = counts.groupBy(*group, "items").agg(F.sum("freq").alias("freq"))
+        kept = totals.where(F.col("freq") >= floor)
+        return _Sets(*checkpoint_with(kept, F.count("*"), total_bytes()))
 
-    def count_next_size(sets: DataFrame) -> DataFrame:
+    def count_unions(sets: DataFrame) -> DataFrame:
+        packed = sets.groupBy(*group).agg(F.sort_array(F.collect_list("items")).alias("sets"))
+        # A group's only shard sees the final counts and need not report the infrequent ones.
+        shard_floor = F.when(n_shards == 1, floor).otherwise(1)
         return (
-            sets.select(*group, every_shard, shard_floor, "items")
-            .groupBy(*shard)
-            .cogroup(bitmaps.groupBy(*shard))
-            .applyInArrow(
-                lambda sets, bits: _with_keys(_count_unions(sets, bits), sets, shard),
-                f"{shard_fields}, items array<string>, freq bigint",
+            join_null_safe(shards, F.broadcast(packed), group)
+            .withColumn("floor", shard_floor)
+            .mapInArrow(
+                partial(_count_in_shards, group),
+                f"{group_fields}, items array<string>, freq bigint",
             )
         )
 
-    def frequent(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy(*group, "items").agg(F.sum("freq").alias("freq"))
-        return checkpoint(totals.where(F.col("freq") >= floor))
-
-    size, levels = 1, [frequent(bitmaps.withColumn("items", F.array("item")))]
-    # A frequent set of size + 1 items has that many frequent subsets of this size.
-    while size != max_size and len(levels[-1].take(size + 1)) > size:
-        levels.append(frequent(count_next_size(levels[-1])))
-        size += 1
-    return reduce(DataFrame.unionByName, levels).select(
+    def next_size(level: _Sets) -> _Sets:
+        share = max(setting(spark, "broadcastBytes"), _SMALLEST_PASS_BYTES)
+        passes = math.ceil(level.n_bytes / share)
+        turn = F.pmod(F.xxhash64(*group, F.slice("items", 1, F.size("items") - 1)), F.lit(passes))
+        parts = [frequent(count_unions(level.rows.where(turn == n))) for n in range(passes)]
+        rows, n_rows, n_bytes = zip(*parts)
+        return _Sets(reduce(DataFrame.unionByName, rows), sum(n_rows), sum(n_bytes))
+
+    singles = shards.select(*group, F.inline(F.arrays_zip("names", "freq")))
+    levels = [frequent(singles.withColumn("items", F.array("names")))]
+    # A frequent set of n + 1 items has that many frequent subsets of n.
+    while len(levels) != max_size and levels[-1].n_rows > len(levels):
+        levels.append(next_size(levels[-1]))
+    return reduce(DataFrame.unionByName, (level.rows for level in levels)).select(
         *by, "items", "freq", (F.col("freq") / n_baskets).alias("support")
     )
 
 
 def _with_keys(result: pa.Table, group: pa.Table, keys: Sequence[str]) -> pa.Table:
-    """``result`` with the group's key columns added to every row."""
-    for key in keys:
-        result = result.append_column(key, group[key].take(np.zeros(len(result), np.int64)))
+    """``result`` with the group's key columns put before every row."""
+    for key in reversed(keys):
+        result = result.add_column(0, key, group[key].take(np.zeros(len(result), np.int64)))
     return result
 
 
-def _bitmap_rows(baskets: pa.Table) -> pa.Table:
-    """One row per item of a shard, with its number of baskets and its bitmap."""
+def _shard_row(baskets: pa.Table) -> pa.Table:
+    """One row with a shard's items, the number of baskets that hold each, and all their bitmaps."""
     names, bitmaps = item_bitmaps(baskets["items"])
-    bits = to_lists(bitmaps.view(np.int64))
-    return pa.table({"item": names, "freq": count_baskets(bitmaps), "bits": bits})
+    row = {"names": names.to_pylist(), "freq": count_baskets(bitmaps), "bitmaps": bitmaps.tobytes()}
+    return pa.Table.from_pylist([row], _SHARD)
+
+
+def _count_in_shards(
+    keys: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            shard = pa.table(batch.slice(row, 1))
+            yield from _with_keys(_count_unions(shard), shard, keys).to_batches()
 
 
-def _count_unions(sets: pa.Table, bitmaps: pa.Table) -> pa.Table:
-    """A shard's count of each union of two ``sets`` that differ only in their last item."""
+def _count_unions(shard: pa.Table) -> pa.Table:
+    """A shard's count of each union of two of its ``sets`` that differ only in their last item."""
+    (row,) = shard.to_pylist()
+    bitmaps = np.frombuffer(row["bitmaps"], np.uint64).reshape(len(row["names"]) or 1, -1)
+    bits = dict(zip(row["names"], bitmaps))
+    present = (items for items in row["sets"] if bits.keys() >= set(items))
     unions, counts = [], []
-    if len(sets) and len(bitmaps):
-        bits = dict(zip(bitmaps["item"].to_pylist(), to_matrix(bitmaps["bits"]).view(np.uint64)))
-        present = sorted(items for items in sets["items"].to_pylist() if bits.keys() >= set(items))
-        for stem, siblings in groupby(present, lambda items: items[:-1]):
-            endings = [items[-1] for items in siblings]
-            holders = np.stack([bits[name] for name in endings])
-            for name in stem:
-                holders &= bits[name]
-            for i, j, count in shared_baskets(holders, sets["floor"][0].as_py()).tolist():
-                unions.append([*stem, endings[i], endings[j]])
-                counts.append(count)
+    for stem, siblings in groupby(present, lambda items: items[:-1]):
+        endings = [items[-1] for items in siblings]
+        holders = np.stack([bits[name] for name in endings])
+        for name in stem:
+            holders &= bits[name]
+        for i, j, count in shared_baskets(holders, row["floor"]).tolist():
+            unions.append([*stem, endings[i], endings[j]])
+            counts.append(count)
     schema = pa.schema({"items": pa.list_(pa.string()), "freq": pa.int64()})
     return pa.table([unions, counts], schema=schema)
 
@@ -142,7 +171,7 @@ def approx_frequent_pairs(
     return (
         baskets.where(F.size("items") > 1)
         .select("items", "n_baskets")
-        .mapInArrow(common_pairs, "item_a string, item_b string, freq bigint, n_baskets bigint")
+        .mapInArrow(common_pairs, "n_baskets bigint, item_a string, item_b string, freq bigint")
         .groupBy("item_a", "item_b", "n_baskets")
         .agg(F.sum("freq").alias("freq"))
         .where(F.col("freq") >= floor)

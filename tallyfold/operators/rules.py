@@ -50,14 +50,13 @@ def association_rules(
 
 def country_pair_rules(
     lines: DataFrame,
-    products: DataFrame,
     min_support: float = defaults.MIN_SUPPORT,
     min_confidence: float = defaults.MIN_CONFIDENCE,
     min_freq: int = 5,
 ) -> DataFrame:
     """Product-to-product rules within each country; ``min_freq`` guards the small markets."""
     by = ["country"]
-    baskets = mining_baskets(lines, products, min_support, by=by, min_freq=min_freq)
+    baskets = mining_baskets(lines, min_support, by=by, min_freq=min_freq)
     itemsets = frequent_itemsets(baskets, min_support, by=by, min_freq=min_freq, max_size=2)
     return association_rules(itemsets, min_confidence, by=by).select(
         "country", F.get("antecedent", 0).alias("antecedent"), "consequent", "freq", "confidence"

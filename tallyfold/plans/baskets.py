@@ -11,8 +11,7 @@ from tallyfold.plans import inputs
 
 
 def _mining_baskets(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:
-    goods = inputs.goods(spark, data_dir)
-    return baskets.mining_baskets(goods, name_products(goods), min_support)
+    return baskets.mining_baskets(inputs.goods(spark, data_dir), min_support)
 
 
 def _itemsets(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:
@@ -42,7 +41,7 @@ def itemset_report(
 def approx_frequent_pairs(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, max_error: float = 0.002
 ) -> DataFrame:
-    """A one-pass estimate of the pairs that are often bought together."""
+    """An estimate of the pairs that are often bought together, from one pass over the baskets."""
     pruned = _mining_baskets(spark, data_dir, min_support)
     return itemsets.approx_frequent_pairs(pruned, min_support, max_error)
 
@@ -107,5 +106,4 @@ def country_pair_rules(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Product-to-product rules for each country, so that the home market hides no other."""
-    goods = inputs.goods(spark, data_dir)
-    return rules.country_pair_rules(goods, name_products(goods), min_support, min_confidence)
+    return rules.country_pair_rules(inputs.goods(spark, data_dir), min_support, min_confidence)

@@ -8,10 +8,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyfold.operators.baskets import with_basket_count
 from tallyfold.sources.tables import SCHEMAS, table_path
 
 MONDAY = datetime(2023, 1, 2, 9)
@@ -51,7 +51,7 @@ def frame(spark, name, rows):
 def basket_frame(spark, contents):
     """Lists of items as the input of basket mining."""
     baskets = spark.createDataFrame(enumerate(contents), "invoice_no string, items array<string>")
-    return with_basket_count(baskets, baskets)
+    return baskets.withColumn("n_baskets", F.lit(len(contents)).cast("long"))
 
 
 def add_file(data_dir, name, rows):
