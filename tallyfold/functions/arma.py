@@ -1,38 +1,61 @@
 """Exact Gaussian maximum likelihood for ARMA models of given orders, a batch of series at a time.
 
 The model is z(t) = sum of ar(i) * z(t-i) + e(t) + sum of ma(j) * e(t-j), with z = value - mu.
+Every array has one row per fit, whose shape follows from that fit's own series and order, and rows
+never mix. So a fit comes out the same to the last digit, whatever is fitted beside it.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Fits are confined to polynomials whose roots have at least this modulus.
 ROOT_MARGIN = 1.01
 
 # Even at the root margin, a shock has died out after this many steps.
 _MEMORY = 4096
-_MAX_STEPS = 60
+# A search that is still going after so many steps is reported as not converged.
+_PATIENCE = 5000
 _DIFFERENCE = 1e-7
 _LOGLIK_TOLERANCE = 1e-4
+_CHUNK, _PADDING, _VALUES_PER_BATCH = 32, 256, 100_000
 
 
 def fit_arma(
     series: Sequence[np.ndarray], p: np.ndarray, q: np.ndarray, with_mean: np.ndarray
-) -> dict[str, Sequence]:
+) -> list[dict]:
     """Fit one model per series. ``loglik`` is NaN where a series leaves no noise to model.
 
-    ``on_margin`` marks fits that ran into ``ROOT_MARGIN`` instead of finding a maximum inside.
+    ``on_margin`` marks fits that ran into ``ROOT_MARGIN`` instead of finding a maximum inside, and
+    ``converged`` is false if the search gave up.
     """
+    by_shape, fits = defaultdict(list), [None] * len(series)
+    for row, values in enumerate(series):
+        by_shape[len(values) + -len(values) % _PADDING, max(p[row], q[row], 1)].append(row)
+    for (length, _), alike in by_shape.items():
+        batch_size = _VALUES_PER_BATCH // length + 1
+        for rows in (alike[at : at + batch_size] for at in range(0, len(alike), batch_size)):
+            some = [series[row] for row in rows]
+            batch = _fit_alike(some, length, p[rows], q[rows], with_mean[rows])
+            for row, fields in zip(rows, zip(*batch.values())):
+                fits[row] = dict(zip(batch, fields))
+    return fits
+
+
+def _fit_alike(
+    series: Sequence[np.ndarray], length: int, p: np.ndarray, q: np.ndarray, with_mean: np.ndarray
+) -> dict[str, Sequence]:
     lengths = np.array([len(values) for values in series])
     centre = np.array([values.mean() for values in series]) * with_mean
-    padded = np.zeros((lengths.max(), len(series)))
-    for column, values in enumerate(series):
-        padded[: len(values), column] = values - centre[column]
+    padded = np.zeros((len(series), length))
+    for row, values in enumerate(series):
+        padded[row, : len(values)] = values - centre[row]
     free = np.arange(max(p.max(), q.max(), 1)) < np.column_stack([p, q])[:, :, None]
 
     def evaluate(rows: np.ndarray, angles: np.ndarray) -> tuple[np.ndarray, ...]:
-        return _likelihood(padded[:, rows], lengths[rows], with_mean[rows], *_coefficients(angles))
+        return _likelihood(padded[rows], lengths[rows], with_mean[rows], *_coefficients(angles))
 
     def loss(rows: np.ndarray, angles: np.ndarray) -> np.ndarray:
         return -evaluate(rows, angles.reshape(len(rows), *free.shape[1:]))[0] / lengths[rows]
@@ -48,19 +71,20 @@ def fit_arma(
 
         flat = (len(series), -1)
         tolerance = _LOGLIK_TOLERANCE / lengths
-        angles = _minimize(loss, start.reshape(flat), free.reshape(flat), tolerance)
+        angles, converged = _minimize(loss, start.reshape(flat), free.reshape(flat), tolerance)
         angles = angles.reshape(free.shape)
         loglik, mu, sigma2 = evaluate(np.arange(len(series)), angles)
 
     ar, ma = _coefficients(angles)
     noiseless = with_mean & np.array([values.min() == values.max() for values in series])
     return {
-        "ar": [row[:order] for row, order in zip(ar, p)],
-        "ma": [row[:order] for row, order in zip(ma, q)],
+        "ar": [row[:order] for row, order in zip(ar.tolist(), p)],
+        "ma": [row[:order] for row, order in zip(ma.tolist(), q)],
         "mu": np.where(with_mean, centre + mu, np.nan),
         "sigma2": sigma2,
         "loglik": np.where(np.isfinite(loglik) & ~noiseless, loglik, np.nan),
         "on_margin": (np.abs(np.sin(angles)) > 0.999).any(axis=(1, 2)),
+        "converged": converged,
     }
 
 
@@ -76,26 +100,25 @@ def _coefficients(angles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _likelihood(
     values: np.ndarray, lengths: np.ndarray, with_mean: np.ndarray, ar: np.ndarray, ma: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log-likelihood, mean and noise variance of each column, the last two at their optimum.
+    """Log-likelihood, mean and noise variance of each row, the last two at their optimum.
 
     Residuals are computed as if everything before the series were zero. The unknown starting
     state enters them linearly and is then integrated out (Ljung and Box, 1979).
     """
-    (n, batch), order = values.shape, ar.shape[1]
-    signals = np.zeros((order + n, 2, batch))
-    signals[order:, 0], signals[order, 1] = values, 1
-    series, impulse = _undo_moving_average(signals, ma).transpose(1, 2, 0).copy()
-
-    def lagged(rows: np.ndarray) -> np.ndarray:
-        return np.lib.stride_tricks.sliding_window_view(rows, n, axis=1)[:, ::-1]
+    (batch, n), order = values.shape, ar.shape[1]
+    signals = np.zeros((batch, 2, n))
+    signals[:, 0], signals[:, 1, 0] = values, 1
+    undone = np.zeros((batch, 2, order + n))
+    undone[:, :, order:] = _undo_moving_average(signals, ma)
+    lagged = sliding_window_view(undone, n, axis=2)[:, :, ::-1]
 
     # Rows: the residuals of the series, of a unit mean, and of each element of the starting state.
     residuals = np.empty((batch, order + 2, n))
-    polynomial = np.column_stack([np.ones(batch), -ar])
-    residuals[:, 0] = np.einsum("bj,bjt->bt", polynomial, lagged(series))
-    residuals[:, 1] = np.einsum("bj,bjt->bt", polynomial, lagged(impulse)).cumsum(axis=1)
-    residuals[:, 2:] = lagged(impulse)[:, :order]
-    residuals *= np.arange(n) < lengths[:, None, None]
+    residuals[:, :2], residuals[:, 2:] = lagged[:, :, 0], lagged[:, 1, :order]
+    for lag in range(order):
+        residuals[:, :2] -= ar[:, lag, None, None] * lagged[:, :, lag + 1]
+    residuals[:, 1] = residuals[:, 1].cumsum(axis=1)
+    np.copyto(residuals, 0, where=np.arange(n) >= lengths[:, None, None])
     overlap = residuals[:, 2:] @ residuals.mT
 
     # Squares of the corrected residuals keep their precision even when a fit is nearly perfect.
@@ -112,17 +135,24 @@ def _likelihood(
 
 
 def _undo_moving_average(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Invert each model's moving average along the first axis, which starts with zeros."""
-    order = ma.shape[1]
-    if len(signals) > _MEMORY:
-        # Stepping through a long series is slow; with enough padding, dividing spectra is exact.
-        size = 1 << (len(signals) + _MEMORY).bit_length()
-        response = np.fft.rfft(np.column_stack([np.ones(len(ma)), ma]), size)[:, None]
-        return np.fft.irfft(np.fft.rfft(signals.T, size) / response).T[: len(signals)]
-    feedback = ma.T[::-1].copy()
-    for t in range(order, len(signals)):
-        signals[t] -= np.einsum("jb,jkb->kb", feedback, signals[t - order : t])
-    return signals
+    """Invert each model's moving average along the last axis, a chunk of time per step."""
+    (batch, n_signals, n), order = signals.shape, ma.shape[1]
+    response = np.zeros((batch, 2 * _CHUNK + order))
+    response[:, _CHUNK] = 1
+    for t in range(_CHUNK, 2 * _CHUNK):
+        response[:, t + 1 : t + 1 + order] -= ma * response[:, t, None]
+    inverse = sliding_window_view(response, _CHUNK, axis=1)[:, _CHUNK:0:-1].copy()
+    # What each of a chunk's last values still adds to the next chunk.
+    overhang = np.zeros((batch, order, _CHUNK))
+    for place in range(order):
+        overhang[:, place, : place + 1] = ma[:, order - 1 - place :]
+    carried = overhang @ inverse
+
+    chunks = signals.reshape(batch, n_signals * n // _CHUNK, _CHUNK)
+    undone = (chunks @ inverse).reshape(signals.shape)
+    for t in range(_CHUNK, n, _CHUNK):
+        undone[:, :, t : t + _CHUNK] -= undone[:, :, t - order : t] @ carried
+    return undone
 
 
 def _state_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
@@ -142,8 +172,8 @@ def _minimize(
     start: np.ndarray,
     free: np.ndarray,
     tolerance: np.ndarray,
-) -> np.ndarray:
-    """Quasi-Newton (BFGS) descent of many problems in step; each row drops out as it converges."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Quasi-Newton (BFGS) descent of many problems in step, and whether each has converged."""
 
     def probe(rows: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         row, axis = np.nonzero(free[rows])
@@ -156,10 +186,11 @@ def _minimize(
     point, identity = start.copy(), np.eye(start.shape[1])
     value, slope = probe(np.arange(len(point)), point)
     curvature, stride = np.tile(identity, (len(point), 1, 1)), np.ones(len(point))
-    for _ in range(_MAX_STEPS):
-        move = -np.einsum("bij,bj->bi", curvature, slope)
+    for _ in range(_PATIENCE):
+        move = -(curvature @ slope[:, :, None])[:, :, 0]
         move *= (stride / np.maximum(1, 2 * np.abs(move).max(axis=1)))[:, None]
-        (rows,) = np.nonzero(-(move * slope).sum(axis=1) > tolerance)
+        descending = -(move * slope).sum(axis=1) > tolerance
+        (rows,) = np.nonzero(descending)
         if not len(rows):
             break
         new_value, new_slope = probe(rows, point[rows] + move[rows])
@@ -172,4 +203,4 @@ def _minimize(
         shear = identity - weight * (step @ turn)
         curvature[rows] = shear @ curvature[rows] @ shear.mT + weight * (step @ step.mT)
         point[rows], value[rows], slope[rows] = point[rows] + move[rows], new_value, new_slope
-    return point
+    return point, ~descending

@@ -1,38 +1,43 @@
 """Stepwise choice of a non-seasonal ARIMA order per symbol (Hyndman and Khandakar, 2008).
 
-The search is a loop of Spark jobs over all symbols at once. Each pass turns the orders worth
-trying into rows, fits them across the cluster, and keeps each symbol's best by AICc. A symbol
-leaves the loop once every neighbour of its best order has been tried.
+The search is a loop of Spark jobs over all symbols at once, without a shuffle. Each pass fits the
+orders worth trying where their series lies, and keeps each symbol's best by AICc. A symbol leaves
+the loop once every neighbour of its best order has been tried.
 """
 
-import math
 from functools import reduce
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from tallyfold.checkpoints import checkpoint
+from tallyfold.checkpoints import checkpoint_with
 from tallyfold.functions.arma import fit_arma
+from tallyfold.functions.arrow import to_entries
 
 # The orders that every search starts with, as (p, q, with_mean).
 FIRST_ORDERS = ((2, 2, True), (0, 0, True), (1, 0, True), (0, 1, True), (0, 0, False))
 
 _FIT = (
-    "ar array<double>, ma array<double>, mu double, sigma2 double, loglik double, on_margin boolean"
+    "ar array<double>, ma array<double>, mu double, sigma2 double, loglik double, "
+    "on_margin boolean, converged boolean"
 )
 # Models compare by their first field.
-_MODEL = f"struct<aicc double, aic double, bic double, p int, q int, with_mean boolean, {_FIT}>"
-_FITS_PER_TASK = 10_000
-_VALUES_PER_BATCH = 100_000
+_MODEL = (
+    "struct<aicc double, aic double, bic double, "
+    f"terms struct<p int, q int, with_mean boolean>, fit struct<{_FIT}>>"
+)
 
 
 def select_arima(series: DataFrame, max_p: int = 5, max_q: int = 5) -> DataFrame:
     """The best model for each row of ``stationary_returns``: order, coefficients and criteria.
 
-    ``mu`` is null where the mean is left out, as it always is after differencing twice. A model
-    with several terms is rejected if it runs into a unit root, where terms tend to cancel.
+    ``mu`` is null where the mean is left out, as it always is after differencing twice. A fit that
+    did not converge is rejected, as is one with several terms that runs into a unit root, where
+    terms tend to cancel. A symbol's model does not depend on the other rows or on the partitions.
     """
     first = (_order(F.lit(p), F.lit(q), (F.col("d") < 2) & mean) for p, q, mean in FIRST_ORDERS)
     state = series.select(
@@ -43,33 +48,24 @@ def select_arima(series: DataFrame, max_p: int = 5, max_q: int = 5) -> DataFrame
         _admissible(F.array(*first), max_p, max_q).alias("orders"),
     ).withColumn("tried", F.slice("orders", 1, 0))
 
-    fit = F.pandas_udf(_fit_orders, _FIT)("values", "order.p", "order.q", "order.with_mean")
-    progress = [
-        F.first("values").alias("values"),
-        F.min(F.least("best", _acceptable_model())).alias("best"),
-        F.first(F.concat("tried", "orders")).alias("tried"),
-    ]
-    untried = F.array_except(_admissible(_neighbours(F.col("best")), max_p, max_q), "tried")
-    cores = series.sparkSession.sparkContext.defaultParallelism
-
-    settled = []
-    while True:
-        state = checkpoint(state)
+    fit_type = to_arrow_type(StructType.fromDDL(_FIT))
+
+    @F.arrow_udf(f"array<struct<{_FIT}>>")
+    def fit_orders(values: pa.Array, orders: pa.Array) -> pa.Array:
+        return _fit_orders(values, orders, fit_type)
+
+    models = F.zip_with("orders", fit_orders("values", "orders"), _acceptable_model)
+    progress = {"best": F.least("best", F.array_min(models)), "tried": F.concat("tried", "orders")}
+    untried = F.array_except(_admissible(_neighbours(F.col("best.terms")), max_p, max_q), "tried")
+
+    settled, n_open = [], None
+    while n_open != 0:
+        state, n_open = checkpoint_with(state, F.count_if(F.size("orders") > 0))
         settled.append(state.where("size(orders) = 0").select("symbol", "d", "best.*"))
-        trials = state.withColumn("order", F.explode("orders"))
-        if not (n_fits := trials.count()):
-            break
-        # Fitting is heavy on processors and light on bytes, so the task count follows the fits.
-        tasks = max(min(cores, n_fits), math.ceil(n_fits / _FITS_PER_TASK))
-        state = (
-            trials.repartition(tasks, "symbol", "order")
-            .withColumn("fit", fit)
-            .groupBy("symbol", "d")
-            .agg(*progress)
-            .withColumn("orders", untried)
-        )
+        state = state.where("size(orders) > 0").withColumns(progress).withColumn("orders", untried)
+    estimates = (f"fit.{name}" for name in ("ar", "ma", "mu", "sigma2", "loglik"))
     return reduce(DataFrame.unionByName, settled).select(
-        "symbol", "p", "d", "q", "ar", "ma", "mu", "sigma2", "loglik", "aicc", "aic", "bic"
+        "symbol", "terms.p", "d", "terms.q", *estimates, "aicc", "aic", "bic"
     )
 
 
@@ -102,27 +98,25 @@ def _admissible(orders: Column, max_p: int, max_q: int) -> Column:
     return F.filter(F.array_distinct(orders), is_admissible)
 
 
-def _acceptable_model() -> Column:
-    """A row's ``order`` and ``fit`` with their information criteria; null for a rejected fit."""
-    m, k = F.size("values").cast("double"), _n_parameters(F.col("order"))
-    deviance = -2 * F.col("fit.loglik")
+def _acceptable_model(order: Column, fit: Column) -> Column:
+    """An order and its fit with their information criteria; null for a rejected fit."""
+    m, k = F.size("values").cast("double"), _n_parameters(order)
+    deviance = -2 * fit["loglik"]
     model = F.struct(
         (deviance + 2 * k * m / (m - k - 1)).alias("aicc"),
         (deviance + 2 * k).alias("aic"),
         (deviance + k * F.log(m)).alias("bic"),
-        "order.*",
-        "fit.*",
+        order.alias("terms"),
+        fit.alias("fit"),
     )
-    is_simple = F.col("order.p") + F.col("order.q") < 2
-    return F.when(deviance.isNotNull() & (is_simple | ~F.col("fit.on_margin")), model)
-
-
-def _fit_orders(values: pd.Series, p: pd.Series, q: pd.Series, mean: pd.Series) -> pd.DataFrame:
-    """Fit the rows in batches of similar length, which waste little on padding."""
-    lengths = values.map(len).sort_values(kind="stable")
-    batches = lengths.groupby(lengths.cumsum() // _VALUES_PER_BATCH).groups.values()
-    fits = [
-        pd.DataFrame(fit_arma(*(np.asarray(column[rows]) for column in (values, p, q, mean))), rows)
-        for rows in batches
-    ]
-    return pd.concat(fits).sort_index()
+    is_sound = (order["p"] + order["q"] < 2) | ~fit["on_margin"]
+    return F.when(deviance.isNotNull() & fit["converged"] & is_sound, model)
+
+
+def _fit_orders(values: pa.ListArray, orders: pa.ListArray, fit_type: pa.DataType) -> pa.ListArray:
+    """For each series, one fit per order in its list."""
+    rows, terms = to_entries(orders)
+    series = [values[row].values.to_numpy() for row in rows]
+    fits = fit_arma(series, *(field.to_numpy(zero_copy_only=False) for field in terms.flatten()))
+    offsets = pc.subtract(orders.offsets, orders.offsets[0])
+    return pa.ListArray.from_arrays(offsets, pa.array(fits, fit_type, from_pandas=True))
