@@ -1,6 +1,8 @@
 """Predicates that are not tied to one kind of table."""
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,9 +11,19 @@ from pyspark.sql import functions as F
 def is_one_of(column: Column | str, values: Iterable | str | int) -> Column:
     """Whether the column is among ``values``. Lone text counts as one value, not as its letters."""
     column = F.col(column) if isinstance(column, str) else column
-    return column.isin([values] if isinstance(values, (str, int)) else list(values))
+    return column.isin(_listed(values))
+
+
+def starts_with_any(column: str, prefixes: Iterable | str | int) -> Column:
+    """Whether the column starts with one of ``prefixes``."""
+    tests = (F.col(column).startswith(str(prefix)) for prefix in _listed(prefixes))
+    return reduce(operator.or_, tests, F.lit(False))
 
 
 def is_finite(column: str) -> Column:
     """Whether a double is a real number. Spark orders NaN above infinity."""
     return (F.col(column) > float("-inf")) & (F.col(column) < float("inf"))
+
+
+def _listed(values: Iterable | str | int) -> list:
+    return [values] if isinstance(values, (str, int)) else list(values)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
+from tallyfold.checkpoints import cached
 from tallyfold.jobs.stages import Stages
 from tallyfold.operators.ar1 import ar1_fit
 from tallyfold.operators.arima import select_arima
 from tallyfold.operators.bars import price_history, recent_price_chart
-from tallyfold.operators.diagnostics import acf, adf_test, pacf, stationary_returns
+from tallyfold.operators.diagnostics import acf, adf_test, autocovariances, pacf, stationary_returns
 from tallyfold.operators.forecasts import forecast_accuracy, forecast_intervals, holdout_predictions
 from tallyfold.operators.returns import price_series, split_returns
 from tallyfold.sources.tables import DAILY_PRICES, check_schema
@@ -44,24 +45,26 @@ def run_price_analysis(
         "study_bars",
         lambda: price_history(stored_bars, settings.start, settings.end, settings.symbols),
     )
-    series = price_series(bars)
-    returns = split_returns(series, settings.train_share)
+    # Cached, the returns stay partitioned by symbol, and no later step shuffles them again.
+    returns = split_returns(price_series(bars), settings.train_share)
+    covariances = autocovariances(returns)
 
     def forecast() -> DataFrame:
         fits = stages.build_once("ar1_fits", lambda: ar1_fit(returns))
         stages.build_once("forecasts", lambda: forecast_intervals(fits, settings.forecast_steps))
         predictions = stages.build_once("predictions", lambda: holdout_predictions(fits, returns))
         accuracy = stages.build_once("accuracy", lambda: forecast_accuracy(predictions))
-        return _summary(series, fits, accuracy)
+        return _summary(returns, fits, accuracy)
 
-    return stages.build_all(
-        arima_models=lambda: select_arima(stationary_returns(returns)),
-        price_summary=forecast,
-        price_chart=lambda: recent_price_chart(bars),
-        price_acf=lambda: acf(series),
-        price_pacf=lambda: pacf(series),
-        unit_root_tests=lambda: adf_test(series),
-    )["price_summary"]
+    with cached(returns), cached(covariances):
+        return stages.build_all(
+            arima_models=lambda: select_arima(stationary_returns(returns)),
+            price_summary=forecast,
+            price_chart=lambda: recent_price_chart(bars),
+            price_acf=lambda: acf(covariances),
+            price_pacf=lambda: pacf(covariances),
+            unit_root_tests=lambda: adf_test(returns),
+        )["price_summary"]
 
 
 def _summary(series: DataFrame, fits: DataFrame, accuracy: DataFrame) -> DataFrame:

@@ -43,6 +43,17 @@ def as_series(bars: DataFrame) -> DataFrame:
     return spread(distinct_bars(bars), "symbol")
 
 
+def select_bars(
+    bars: DataFrame, symbols: Sequence[str] | None, start: date | None, end: date | None
+) -> DataFrame:
+    """The bars of ``symbols`` from ``start`` up to but excluding ``end``. None sets no limit."""
+    if symbols is not None:
+        bars = bars.where(is_one_of("symbol", symbols))
+    if start is not None:
+        bars = bars.where(F.col("trade_date") >= start)
+    return bars if end is None else bars.where(F.col("trade_date") < end)
+
+
 def price_history(
     bars: DataFrame,
     start: date = defaults.STUDY_START,
@@ -50,10 +61,7 @@ def price_history(
     symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """The distinct bars from ``start`` up to but excluding ``end``, of ``symbols`` or of all."""
-    wanted = (F.col("trade_date") >= start) & (F.col("trade_date") < end)
-    if symbols is not None:
-        wanted &= is_one_of("symbol", symbols)
-    return distinct_bars(bars.where(wanted))
+    return distinct_bars(select_bars(bars, symbols, start, end))
 
 
 def price_fields(bars: DataFrame, fields: Sequence[str] = tuple(PRICE_FIELDS)) -> DataFrame:

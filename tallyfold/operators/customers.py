@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.checkpoints import checkpoint
 from tallyfold.functions.sales import band_index, customer_group
 from tallyfold.operators.ordering import top_ranked
 
@@ -88,9 +87,11 @@ def approx_invoice_quantiles(
 
     The sketch works on doubles, so each estimate is traced back to the exact amount it came from.
     """
-    amounts = checkpoint(
-        with_customer_group(invoices).select("customer_group", "invoice_amount").dropna()
-    ).withColumn("estimate", F.col("invoice_amount").cast("double"))
+    amounts = (
+        with_customer_group(invoices)
+        .where(F.col("invoice_amount").isNotNull())
+        .withColumn("estimate", F.col("invoice_amount").cast("double"))
+    )
     shares = [percentile / 100 for percentile in percentiles]
     estimates = (
         amounts.groupBy("customer_group")

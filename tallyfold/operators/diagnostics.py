@@ -35,7 +35,11 @@ def _varying_series(df: DataFrame, value: str, min_length: int = 2) -> DataFrame
     )
 
 
-def _autocovariances(series: DataFrame, max_lag: int | None) -> DataFrame:
+def autocovariances(series: DataFrame, max_lag: int | None = None) -> DataFrame:
+    """Each symbol's ``covariances`` of price levels by lag, by default to 10 * log10(length).
+
+    ``bound`` is the size beyond which a correlation is significant. Constant series give no rows.
+    """
     n = F.col("n")
     last_lag = F.least(n - 1, F.floor(10 * F.log10(n)) if max_lag is None else F.lit(max_lag))
     return (
@@ -49,26 +53,17 @@ def _autocovariances(series: DataFrame, max_lag: int | None) -> DataFrame:
     )
 
 
-def acf(series: DataFrame, max_lag: int | None = None) -> DataFrame:
-    """Autocorrelations of price levels from lag 0, by default to 10 * log10(length).
+def acf(covariances: DataFrame) -> DataFrame:
+    """Autocorrelations from lag 0, out of ``autocovariances``."""
+    by_lag = F.col("covariances")
+    correlations = F.transform(by_lag, lambda c: F.try_divide(c, F.get(by_lag, 0)))
+    return covariances.select("symbol", F.posexplode(correlations).alias("lag", "acf"), "bound")
 
-    ``bound`` is the size beyond which one is significant. Constant series give no rows.
-    """
-    covariances = F.col("covariances")
-    correlations = F.transform(covariances, lambda c: F.try_divide(c, F.get(covariances, 0)))
-    return _autocovariances(series, max_lag).select(
-        "symbol", F.posexplode(correlations).alias("lag", "acf"), "bound"
-    )
 
-
-def pacf(series: DataFrame, max_lag: int | None = None) -> DataFrame:
-    """Partial autocorrelations of price levels, from lag 1 and otherwise like ``acf``."""
-    partials = partial_autocorrelations(F.col("covariances"))
-    return (
-        _autocovariances(series, max_lag)
-        .select("symbol", F.posexplode(partials).alias("lag", "pacf"), "bound")
-        .withColumn("lag", F.col("lag") + 1)
-    )
+def pacf(covariances: DataFrame) -> DataFrame:
+    """Partial autocorrelations from lag 1, out of ``autocovariances``."""
+    partials = F.posexplode(partial_autocorrelations(F.col("covariances"))).alias("lag", "pacf")
+    return covariances.select("symbol", partials, "bound").withColumn("lag", F.col("lag") + 1)
 
 
 def _test_unit_roots(prices: pd.Series, lags: pd.Series) -> pd.DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfold import defaults
 from tallyfold.functions.sales import is_cancellation, line_amount
-from tallyfold.operators.joins import join_lookup
+from tallyfold.operators.joins import join_lookup, join_many_to_many
 from tallyfold.operators.ordering import top_ranked, with_running_max
 
 # One number can span several customers or countries, so all three identify an invoice.
@@ -80,18 +80,36 @@ def largest_cancellations(invoices: DataFrame, k: int = 10) -> DataFrame:
     return top_ranked(cancellations, "invoice_amount", k, "amount_rank", lowest_first=True)
 
 
+def cancellation_numbers(lines: DataFrame) -> DataFrame:
+    """Each ``invoice_no`` that a cancellation has or repeats after its C."""
+    numbers = F.explode(F.array("invoice_no", _repeated_number())).alias("invoice_no")
+    return lines.where(is_cancellation()).select(numbers).distinct()
+
+
 def cancellation_matches(invoices: DataFrame) -> DataFrame:
-    """Each cancellation beside every invoice that has an amount and the number after its C."""
+    """Each cancellation beside every invoice that has an amount and the number after its C.
+
+    ``invoices`` is read several times, so pass a stored table.
+    """
+    whole = F.struct(*INVOICE_KEY, "invoice_date", "invoice_amount")
     cancellations = invoices.where(is_cancellation()).select(
-        F.col("invoice_no").alias("cancel_no"),
-        F.col("invoice_date").alias("cancel_date"),
-        F.col("invoice_amount").alias("cancel_amount"),
+        _repeated_number().alias("invoice_no"), whole.alias("cancel")
     )
     originals = invoices.where(F.col("invoice_amount").isNotNull()).select(
-        "invoice_no", "invoice_date", "invoice_amount"
+        "invoice_no", whole.alias("original")
     )
-    # Both sides are shuffled afresh for this join, which lets Spark split a hot number.
-    return cancellations.join(originals, F.substr("cancel_no", F.lit(2)) == F.col("invoice_no"))
+    return join_many_to_many(cancellations, originals, "invoice_no").select(
+        F.col("cancel.invoice_no").alias("cancel_no"),
+        F.col("cancel.invoice_date").alias("cancel_date"),
+        F.col("cancel.invoice_amount").alias("cancel_amount"),
+        "invoice_no",
+        "original.invoice_date",
+        "original.invoice_amount",
+    )
+
+
+def _repeated_number() -> Column:
+    return F.substr("invoice_no", F.lit(2))
 
 
 def invoices_by_amount(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.checkpoints import checkpoint
-from tallyfold.operators.joins import join_lookup, join_null_safe
+from tallyfold.operators.joins import join_null_safe
 
 Order = Sequence[Column | str]
 
@@ -64,17 +64,18 @@ def top_ranked(
     """Rows whose non-null ``value`` ranks at most ``k`` in their ``by`` group; ties share a rank.
 
     Only the first ``k`` values of a group are ranked, and the rows are then matched to them, so
-    any number of tied rows stays spread over the cluster.
+    any number of tied rows stays spread over the cluster. ``df`` is used twice, so ``value`` must
+    be exact, not a sum of doubles.
     """
-    rows = checkpoint(df.where(F.col(value).isNotNull()))
+    rows = df.where(F.col(value).isNotNull())
     order = F.asc(value) if lowest_first else F.desc(value)
-    contenders = rows.select(*by, value) if by else rows.select(value).orderBy(order).limit(k)
+    # Sorting by every column leaves both uses of the rows one shuffle, which Spark then runs once.
+    contenders = rows if by else rows.orderBy(order, *rows.columns).limit(k)
     ranks = (
-        contenders.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(order)))
+        contenders.select(*by, value)
+        .withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(order)))
         .where(F.col(name) <= k)
         .groupBy(*by, value)
         .agg(F.min(name).cast("bigint").alias(name))
     )
-    if by:
-        return join_lookup(rows, ranks, [*by, value])
-    return join_null_safe(rows, F.broadcast(ranks), [value])
+    return join_null_safe(rows, ranks if by else F.broadcast(ranks), [*by, value])

@@ -7,7 +7,6 @@ descriptions never travel with the lines. A code with tied names counts once und
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.checkpoints import checkpoint
 from tallyfold.functions.sales import (
     customer_group,
     is_variation,
@@ -46,21 +45,36 @@ def _best_first() -> list[Column]:
     return [F.desc("sales_amount"), F.asc("stock_code"), F.asc("description")]
 
 
+def _with_percent(named: DataFrame) -> DataFrame:
+    # Adding up every measure leaves the total and the rows one shuffle, which Spark then runs once.
+    sums = [F.sum(name).alias(name) for name in _MEASURES if name in named.columns]
+    return (
+        named.withColumn("total", named.agg(F.struct(*sums)).scalar())
+        .withColumn("sales_percent", percent_of(F.col("sales_amount"), F.col("total.sales_amount")))
+        .drop("total")
+    )
+
+
 def product_sales(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's revenue, units, unweighted mean price and percentage of all revenue."""
-    named = checkpoint(named_totals(_per_code(totals), products))
-    return named.withColumn("revenue", named.agg(F.sum("sales_amount")).scalar()).select(
+    return _with_percent(named_totals(_per_code(totals).drop("n_lines"), products)).select(
         "stock_code",
         "description",
         "sales_amount",
         "sales_quantity",
         F.try_divide(F.col("price_sum").cast("double"), "n_prices").alias("avg_price"),
-        percent_of(F.col("sales_amount"), F.col("revenue")).alias("sales_percent"),
+        "sales_percent",
     )
 
 
+def revenue_shares(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Of ``product_sales``, only the revenue and its percentage."""
+    amounts = _per_code(totals).select("stock_code", "sales_amount")
+    return _with_percent(named_totals(amounts, products))
+
+
 def revenue_pareto(sales: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` best rows of ``product_sales``, ties included, with running revenue and share.
+    """The ``k`` best rows of ``revenue_shares``, ties included, with running revenue and share.
 
     ``cum_percent`` adds up the rounded percentages, so it agrees with the column beside it.
     """

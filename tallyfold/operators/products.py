@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.functions.predicates import is_one_of
+from tallyfold.functions.predicates import is_one_of, starts_with_any
 from tallyfold.functions.sales import product_family, product_type
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.ordering import with_position
@@ -82,7 +82,9 @@ def product_lookup(
     """Products in one of ``families`` or with one of ``codes``; ``matched_by`` says which."""
     in_family = is_one_of(product_family(), families)
     matched_by = F.when(in_family, "family").otherwise("code").alias("matched_by")
-    found = products.where(in_family | is_one_of("stock_code", codes))
+    # Unlike the exact test, a test of how a code starts reaches the Parquet scan.
+    may_match = starts_with_any("stock_code", families) | starts_with_any("stock_code", codes)
+    found = products.where(may_match & (in_family | is_one_of("stock_code", codes)))
     return found.select("stock_code", "description", matched_by)
 
 

@@ -36,6 +36,7 @@ def split_returns(series: DataFrame, train_share: float = defaults.TRAIN_SHARE)
     n_train = F.count("*").over(Window.partitionBy("symbol")) * Decimal(str(train_share))
     return log_returns(series).select(
         *BAR_KEY,
+        "adjusted_price",
         row_index.cast("bigint").alias("row_index"),
         "log_return",
         F.when(row_index <= n_train, "train").otherwise("test").alias("split"),

@@ -10,6 +10,9 @@ from tallyfold.sources.tables import read_table
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of valid invoices by country."""
+    if inputs.is_stored(spark, data_dir, "invoices"):
+        invoices = inputs.valid_invoices(spark, data_dir)
+        return countries.revenue_by_country(invoices, "invoice_amount")
     return countries.revenue_by_country(inputs.valid_lines(spark, data_dir))
 
 

@@ -1,4 +1,7 @@
-"""Queries that diagnose, model and forecast every symbol's series."""
+"""Queries that diagnose, model and forecast every symbol's series.
+
+``selection`` may hold ``symbols``, ``start`` and ``end`` (excluded), which reach the Parquet scan.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,68 +21,71 @@ def price_analysis_run(
     return run_price_analysis(inputs.bars(spark, data_dir), output_dir, PriceSettings(**settings))
 
 
-def price_acf(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_acf(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Autocorrelations of adjusted price levels, with their significance bound."""
-    return diagnostics.acf(inputs.series(spark, data_dir))
+    series = inputs.series(spark, data_dir, **selection)
+    return diagnostics.acf(diagnostics.autocovariances(series))
 
 
-def price_pacf(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_pacf(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Partial autocorrelations of adjusted price levels, with their significance bound."""
-    return diagnostics.pacf(inputs.series(spark, data_dir))
+    series = inputs.series(spark, data_dir, **selection)
+    return diagnostics.pacf(diagnostics.autocovariances(series))
 
 
-def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def adf_test(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The augmented Dickey-Fuller test of adjusted prices for a unit root."""
-    return diagnostics.adf_test(inputs.series(spark, data_dir))
+    return diagnostics.adf_test(inputs.series(spark, data_dir, **selection))
 
 
-def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_returns(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Daily percentage log returns of adjusted prices."""
-    return returns.log_returns(inputs.series(spark, data_dir))
+    return returns.log_returns(inputs.series(spark, data_dir, **selection))
 
 
-def return_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_split(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The returns split in time: the first 90% for training, the rest for testing."""
-    return inputs.returns(spark, data_dir)
+    return inputs.returns(spark, data_dir, **selection)
 
 
-def differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def differencing_order(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """How often the training returns must be differenced to pass the KPSS test."""
-    return diagnostics.stationary_returns(inputs.returns(spark, data_dir)).drop("values")
+    split = inputs.returns(spark, data_dir, **selection)
+    return diagnostics.stationary_returns(split).drop("values")
 
 
-def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def arima_order_selection(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """An automatically selected and fitted ARIMA model of the training returns."""
-    stationary = diagnostics.stationary_returns(inputs.returns(spark, data_dir))
+    stationary = diagnostics.stationary_returns(inputs.returns(spark, data_dir, **selection))
     return select_arima(stationary).drop("aic", "bic")
 
 
-def ar1_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar1_fit(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """An AR(1) model with a mean, fitted to the training returns by exact likelihood."""
-    return ar1.ar1_fit(inputs.returns(spark, data_dir))
+    return ar1.ar1_fit(inputs.returns(spark, data_dir, **selection))
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_predictions(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The whole test span predicted from the end of training, beside the actual returns."""
-    split = inputs.returns(spark, data_dir)
+    split = inputs.returns(spark, data_dir, **selection)
     return forecasts.holdout_predictions(ar1.ar1_fit(split), split)
 
 
-def return_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_forecast_accuracy(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The holdout accuracy of the AR(1) forecast of daily returns."""
-    return forecasts.forecast_accuracy(holdout_predictions(spark, data_dir))
+    return forecasts.forecast_accuracy(holdout_predictions(spark, data_dir, **selection))
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_intervals(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Returns forecast fifteen steps past the end of training, with 80% and 95% intervals."""
-    return forecasts.forecast_intervals(ar1_fit(spark, data_dir))
+    return forecasts.forecast_intervals(ar1_fit(spark, data_dir, **selection))
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The AR(1) forecast as in daily use: refit on all earlier returns, then predict one day."""
-    return ar1.walk_forward_backtest(inputs.returns(spark, data_dir))
+    return ar1.walk_forward_backtest(inputs.returns(spark, data_dir, **selection))
 
 
-def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_skill(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Whether the daily refitted AR(1) forecast beats expecting no change in price."""
-    return forecasts.forecast_skill(walk_forward_backtest(spark, data_dir))
+    return forecasts.forecast_skill(walk_forward_backtest(spark, data_dir, **selection))

@@ -1,16 +1,33 @@
-"""The prepared inputs that the queries start from, under the default business rules."""
+"""The prepared inputs that the queries start from, under the default business rules.
+
+``data_dir`` may also be the output folder of the line, invoice and product stores or of a sales
+analysis. Where there are no raw lines, the queries start from the tables stored there.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.operators.bars import select_bars
 from tallyfold.operators.cleaning import clean_lines, merchandise, valid_sales
-from tallyfold.operators.invoices import roll_up_invoices
+from tallyfold.operators.invoices import INVOICE_KEY, roll_up_invoices
 from tallyfold.operators.products import name_products
 from tallyfold.operators.returns import price_series, split_returns
-from tallyfold.sources.tables import read_table
+from tallyfold.sources.stored_table import StoredTable
+from tallyfold.sources.tables import has_table, read_table
+
+
+def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` offers the stored table ``name`` in place of raw lines."""
+    has_raw_lines = has_table(spark, data_dir, "invoice_lines")
+    return not has_raw_lines and StoredTable(spark, f"{data_dir}/{name}").exists()
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All invoice lines, cleaned."""
+    if is_stored(spark, data_dir, "lines"):
+        return StoredTable(spark, f"{data_dir}/lines").read()
     return clean_lines(read_table(spark, data_dir, "invoice_lines"))
 
 
@@ -26,6 +43,8 @@ def goods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All invoices, cancellations included."""
+    if is_stored(spark, data_dir, "invoices"):
+        return StoredTable(spark, f"{data_dir}/invoices", INVOICE_KEY).read().drop("outcome")
     return roll_up_invoices(lines(spark, data_dir))
 
 
@@ -36,19 +55,27 @@ def valid_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock codes of valid lines with their names, ties kept."""
+    if is_stored(spark, data_dir, "products"):
+        return StoredTable(spark, f"{data_dir}/products").read()
     return name_products(valid_lines(spark, data_dir))
 
 
-def bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored price bars, repeats included."""
-    return read_table(spark, data_dir, "daily_prices")
+def bars(
+    spark: SparkSession,
+    data_dir: str,
+    symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """The stored price bars, repeats included. See ``select_bars``."""
+    return select_bars(read_table(spark, data_dir, "daily_prices"), symbols, start, end)
 
 
-def series(spark: SparkSession, data_dir: str) -> DataFrame:
+def series(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Each symbol's usable adjusted prices."""
-    return price_series(bars(spark, data_dir))
+    return price_series(bars(spark, data_dir, **selection))
 
 
-def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Each symbol's log returns, split into training and test."""
-    return split_returns(series(spark, data_dir))
+    return split_returns(series(spark, data_dir, **selection)).drop("adjusted_price")

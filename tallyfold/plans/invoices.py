@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold import defaults
-from tallyfold.checkpoints import new_folder
+from tallyfold.checkpoints import checkpoint, new_folder
 from tallyfold.jobs.invoice_merge import merge_workbooks
 from tallyfold.jobs.stages import Stages
 from tallyfold.operators import invoices
@@ -17,7 +17,7 @@ from tallyfold.sources.tables import read_table
 
 def invoice_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines rolled up to invoices once, and register them for SQL as ``invoices``."""
-    stages = Stages(spark, output_dir)
+    stages = Stages(spark, output_dir, {"input": data_dir})
     return stages.build_once("invoices", lambda: inputs.invoices(spark, data_dir))
 
 
@@ -38,6 +38,8 @@ def invoice_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices whose number is spread over several customers or countries."""
+    if inputs.is_stored(spark, data_dir, "invoices"):
+        return invoices.split_invoices(inputs.invoices(spark, data_dir))
     # The numbers are found first, so that only their lines go through the full roll-up.
     lines = inputs.lines(spark, data_dir)
     numbers = invoices.shared_numbers(invoices.roll_up_invoices(lines))
@@ -57,13 +59,21 @@ def largest_cancellations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 def cancellation_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations beside the invoices whose number they repeat."""
-    return invoices.cancellation_matches(inputs.invoices(spark, data_dir))
+    if inputs.is_stored(spark, data_dir, "invoices"):
+        return invoices.cancellation_matches(inputs.invoices(spark, data_dir))
+    # The numbers are found first, so that only their lines go through the roll-up.
+    lines = inputs.lines(spark, data_dir)
+    involved = join_lookup(lines, invoices.cancellation_numbers(lines), ["invoice_no"], "left_semi")
+    rolled_up = invoices.roll_up_invoices(involved).drop("line_items", "item_quantity")
+    return invoices.cancellation_matches(checkpoint(rolled_up))
 
 
 def invoices_by_amount(
     spark: SparkSession, data_dir: str, amounts: Sequence[str] = defaults.SUSPICIOUS_AMOUNTS
 ) -> DataFrame:
     """Invoices looked up by absolute amount, which puts sales beside their reversals."""
+    if inputs.is_stored(spark, data_dir, "invoices"):
+        return invoices.invoices_by_amount(inputs.invoices(spark, data_dir), amounts)
     # The invoices are found first, so that only their lines go through the full roll-up.
     lines = inputs.lines(spark, data_dir)
     found = invoices.invoices_by_amount(invoices.roll_up_invoices(lines), amounts)

@@ -13,14 +13,20 @@ from tallyfold.sources.workbooks import load_report, unpack_workbooks
 
 
 def sales_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    with_map: bool = False,
+    **settings,
 ) -> DataFrame:
     """Run the whole sales analysis and return a ledger of its stages.
 
-    ``settings`` are fields of ``SalesSettings``.
+    ``settings`` are fields of ``SalesSettings``. ``with_map`` also delivers the revenue map, for
+    which ``world_countries`` is read.
     """
     raw_lines = read_table(spark, data_dir, "invoice_lines")
-    return run_sales_analysis(raw_lines, output_dir, SalesSettings(**settings))
+    world = read_table(spark, data_dir, "world_countries") if with_map else None
+    return run_sales_analysis(raw_lines, output_dir, SalesSettings(**settings), world)
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +43,8 @@ def clean_line_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the cleaned lines once, and register them for SQL as ``lines``."""
-    return Stages(spark, output_dir).build_once("lines", lambda: inputs.lines(spark, data_dir))
+    stages = Stages(spark, output_dir, {"input": data_dir})
+    return stages.build_once("lines", lambda: inputs.lines(spark, data_dir))
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Queries that load, store and chart daily price bars."""
+"""Queries that load, store and chart daily price bars.
+
+``selection`` may hold ``symbols``, ``start`` and ``end`` (excluded), which reach the Parquet scan.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -44,16 +47,16 @@ def price_history(
     return bars.price_history(inputs.bars(spark, data_dir), start, end, symbols)
 
 
-def price_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_fields(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """The bars as six long series per symbol: open, high, low, close, volume and adjusted."""
-    return bars.price_fields(inputs.bars(spark, data_dir))
+    return bars.price_fields(inputs.bars(spark, data_dir, **selection))
 
 
-def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def bollinger_bands(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Twenty-day Bollinger bands over the whole history of every symbol."""
-    return bars.bollinger_bands(inputs.bars(spark, data_dir))
+    return bars.bollinger_bands(inputs.bars(spark, data_dir, **selection))
 
 
-def recent_price_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_price_chart(spark: SparkSession, data_dir: str, **selection) -> DataFrame:
     """Each symbol's last six calendar months of bars, with Bollinger bands."""
-    return bars.recent_price_chart(inputs.bars(spark, data_dir))
+    return bars.recent_price_chart(inputs.bars(spark, data_dir, **selection))

@@ -98,7 +98,9 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_pareto(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """How much of all merchandise revenue the top products bring, cumulatively."""
-    return sales.revenue_pareto(product_sales(spark, data_dir), k)
+    goods = inputs.goods(spark, data_dir)
+    shares = sales.revenue_shares(sales.code_totals(goods), name_products(goods))
+    return sales.revenue_pareto(shares, k)
 
 
 def top_products_by_group(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

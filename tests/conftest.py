@@ -26,14 +26,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_tables(scale):
+    folder = os.path.join(os.environ.get("TEST_DATA_DIR", ""), scale)
+    if "TEST_DATA_DIR" not in os.environ or not os.path.isdir(folder):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

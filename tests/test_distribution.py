@@ -7,11 +7,23 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold import checkpoints
 from tallyfold.operators.components import connected_components
+from tallyfold.operators.invoices import cancellation_numbers
 from tallyfold.operators.itemsets import frequent_itemsets
-from tallyfold.operators.joins import join_lookup
+from tallyfold.operators.joins import join_lookup, join_many_to_many
 from tallyfold.operators.ordering import top_ranked, with_running_max, with_running_sums
-from tallyfold.plans import countries, forecasts, invoices, prices, products
+from tallyfold.plans import (
+    baskets,
+    countries,
+    customers,
+    forecasts,
+    inputs,
+    invoices,
+    prices,
+    products,
+)
+from tests.events import logged_tasks, rows_scanned
 from tests.support import basket_frame, tuples
 
 
@@ -79,23 +91,75 @@ def test_components_of_a_long_chain_a_random_graph_and_a_loop(spark):
     assert tuples(found) == sorted((node, min(nodes)) for node, nodes in reach.items())
 
 
-@pytest.mark.parametrize("shard_size", [3, 1000])
-def test_mining_equals_counting_every_subset_at_an_exact_threshold(spark, configure, shard_size):
-    configure({"spark.tallyfold.shardSize": shard_size})
+@pytest.mark.parametrize("limit", [3, 1_000_000])
+def test_mining_equals_counting_every_subset_at_an_exact_threshold(spark, configure, limit):
+    configure({"spark.tallyfold.shardSize": limit, "spark.tallyfold.broadcastBytes": limit})
     rng = random.Random(1)
     contents = [sorted(rng.sample("abcdefgh", rng.randint(0, 6))) for _ in range(93)] + [["z"]] * 7
     counts = Counter(s for items in contents for n in range(1, 7) for s in combinations(items, n))
-    baskets = basket_frame(spark, contents)
     assert 0.07 * 100 > 7
     expected = sorted((list(items), n, n / 100) for items, n in counts.items() if n >= 7)
-    assert tuples(frequent_itemsets(baskets, 0.07)) == expected
+    assert tuples(frequent_itemsets(basket_frame(spark, contents), 0.07)) == expected
+
+
+def test_mining_scans_twice_and_shuffles_nothing_per_shard(spark, data, configure, tmp_path):
+    def mine(shard_size):
+        configure({"spark.tallyfold.shardSize": shard_size})
+        with logged_tasks(spark, tmp_path / str(shard_size)) as tasks:
+            found = tuples(baskets.frequent_itemsets(spark, data))
+        return found, tasks
+
+    (expected, few_shards), (found, many_shards) = mine(1000), mine(16)
+    assert found == expected
+    assert rows_scanned(many_shards) == 2 * inputs.lines(spark, data).count()
+    for measure in ("rows_shuffled", "bytes_shuffled"):
+        few, many = ([getattr(task, measure) for task in run] for run in (few_shards, many_shards))
+        assert max(many) < 1.5 * max(few) and sum(many) < 1.5 * sum(few)
+
+
+@pytest.mark.parametrize(
+    "query, scans",
+    [
+        (customers.top_customers, 1),
+        (customers.approx_invoice_quantiles, 1),
+        (invoices.largest_cancellations, 1),
+        (products.product_sales, 2),
+        (products.top_products_by_group, 2),
+    ],
+)
+def test_reports_reuse_their_shuffle_instead_of_a_checkpoint(
+    spark, small_data, monkeypatch, tmp_path, query, scans
+):
+    monkeypatch.setattr(checkpoints, "shared_folder", None)
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        assert query(spark, small_data).collect()
+    assert rows_scanned(tasks) == scans * inputs.lines(spark, small_data).count()
+
+
+def test_a_many_to_many_join_spreads_the_combinations_of_a_hot_key(spark, configure):
+    configure({"spark.tallyfold.rowsPerSalt": 400})
+    key = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key")
+    left, right = (spark.range(300).select(key, F.col("id").alias(name)) for name in "ab")
+    rows = tuples(join_many_to_many(left, right, "key").select("*", F.spark_partition_id()))
+    assert [row[:3] for row in rows] == tuples(left.join(right, "key"))
+    assert max(Counter(row[3] for row in rows).values()) < len(rows) / 3
+
+
+@pytest.mark.parametrize("query", [forecasts.adf_test, forecasts.ar1_fit, prices.bollinger_bands])
+def test_a_choice_of_symbols_and_days_reaches_the_scan(spark, awkward_data, configure, query):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    result = query(spark, awkward_data, symbols=["FLAT", "?"], start="2019-01-02", end="2019-03-01")
+    pushed = "In(symbol", "GreaterThanOrEqual(trade_date,2019-01-02", "LessThan(trade_date,2019-03"
+    assert all(condition in plan(result) for condition in pushed)
+    assert {row[0] for row in tuples(result)} == {"FLAT"}
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, small_data, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     history = plan(prices.price_history(spark, small_data, symbols=["A", "B"]))
     assert "GreaterThanOrEqual(trade_date,2019-01-01)" in history and "In(symbol" in history
-    cancellations = plan(invoices.cancellation_matches(spark, small_data))
+    assert "StringStartsWith(stock_code,15056)" in plan(products.product_lookup(spark, small_data))
+    cancellations = plan(cancellation_numbers(inputs.lines(spark, small_data)))
     assert "StringStartsWith(invoice_no,C)" in cancellations
     for query in (countries.revenue_by_country, invoices.invoice_type_summary):
         text = plan(query(spark, small_data))

@@ -7,12 +7,13 @@ from datetime import date
 import numpy as np
 import pytest
 
+from tallyfold.functions import arma
 from tallyfold.functions.arma import fit_arma
 from tallyfold.functions.unit_root import adf_p_value
 from tallyfold.operators.ar1 import ar1_fit, walk_forward_backtest
 from tallyfold.operators.arima import select_arima
 from tallyfold.operators.bars import bollinger_bands
-from tallyfold.operators.diagnostics import acf, adf_test, pacf, stationary_returns
+from tallyfold.operators.diagnostics import acf, adf_test, autocovariances, pacf, stationary_returns
 from tallyfold.operators.forecasts import forecast_intervals
 from tallyfold.operators.returns import price_series, split_returns
 from tallyfold.plans import forecasts, forecasts_sql
@@ -278,22 +279,49 @@ def test_a_constant_differenced_series_gets_a_model_without_a_mean(spark):
 
 def test_arma_fit_agrees_with_the_ar1_fit_whatever_shares_its_batch():
     short, long = simulate_arma([0.4], [], 30, seed=1) + 5, simulate_arma([], [0.3], 200, seed=2)
-    fit = fit_arma([short, long], np.array([1, 2]), np.array([0, 3]), np.array([True, False]))
+    fit, _ = fit_arma([short, long], np.array([1, 2]), np.array([0, 3]), np.array([True, False]))
     phi, mu, sigma2 = brute_force_ar1(short)
-    found = (fit["ar"][0][0], fit["mu"][0], fit["sigma2"][0])
+    found = (fit["ar"][0], fit["mu"], fit["sigma2"])
     assert found == pytest.approx((phi, mu, sigma2 * 28 / 30), abs=2e-3)
 
 
+def test_a_fit_is_the_same_to_the_last_digit_alone_and_among_others():
+    lengths, orders = (40, 200, 450, 470), ((3, 3), (2, 3), (0, 1), (5, 2))
+    series = [simulate_arma([0.2], [], n, seed=n) for n in lengths for _ in orders]
+    p, q = np.array(orders * len(lengths)).T
+    with_mean = np.ones(len(series), bool)
+    together = fit_arma(series, p, q, with_mean)
+    assert all(fit["converged"] for fit in together)
+    for row, fit in enumerate(together):
+        assert fit_arma([series[row]], p[[row]], q[[row]], with_mean[[row]]) == [fit]
+
+
+def test_a_symbols_model_depends_on_neither_the_others_nor_the_tasks(spark):
+    truth = [0.5, -0.4, 0.3], [0.4]
+    rows = [(str(n), 0, simulate_arma(*truth, n, seed=n).tolist()) for n in (90, 300, 310)]
+    series = spark.createDataFrame(rows, STATIONARY_SERIES)
+    together = tuples(select_arima(series.coalesce(1)))
+    assert tuples(select_arima(series)) == together
+    assert tuples(select_arima(series.where("symbol = '300'"))) == together[:1]
+
+
+def test_a_fit_that_has_not_converged_is_never_chosen(spark, monkeypatch):
+    monkeypatch.setattr(arma, "_PATIENCE", 1)
+    rows = [("A", 0, simulate_arma([0.8], [], 300, seed=1).tolist())]
+    (model,) = records(select_arima(spark.createDataFrame(rows, STATIONARY_SERIES)))
+    assert (model["p"], model["q"]) == (0, 0)
+
+
 def test_the_likelihood_of_a_very_long_series_equals_its_step_by_step_form():
     x = simulate_arma([], [-0.97], 20_000, seed=1) + 3
-    fit = fit_arma([x], np.array([0]), np.array([1]), np.array([True]))
-    theta, sigma2 = fit["ma"][0][0], fit["sigma2"][0]
+    (fit,) = fit_arma([x], np.array([0]), np.array([1]), np.array([True]))
+    theta, sigma2 = fit["ma"][0], fit["sigma2"]
     loglik, error, variance = 0, 0, np.inf
-    for z in x - fit["mu"][0]:
+    for z in x - fit["mu"]:
         error, variance = z - theta * error / variance, 1 + theta**2 - theta**2 / variance
         loglik -= (np.log(2 * np.pi * sigma2 * variance) + error**2 / (sigma2 * variance)) / 2
     assert theta == pytest.approx(-0.97, abs=0.01)
-    assert fit["loglik"][0] == pytest.approx(loglik, abs=1e-6)
+    assert fit["loglik"] == pytest.approx(loglik, abs=1e-6)
 
 
 def test_worked_example(spark):
@@ -307,8 +335,9 @@ def test_worked_example(spark):
 
     bands = bollinger_bands(table).where("trade_date = '2019-01-20'")
     check(bands.select("mavg", "lower_band", "pct_b"), [(99.139, 98.634465, 0.391980)])
-    check(acf(series, 2).select("lag", "acf"), [(0, 1.0), (1, 0.904422), (2, 0.837616)])
-    check(pacf(series, 3).select("lag", "pacf"), [(1, 0.904422), (2, 0.107884), (3, 0.054347)])
+    two_lags, three_lags = autocovariances(series, 2), autocovariances(series, 3)
+    check(acf(two_lags).select("lag", "acf"), [(0, 1.0), (1, 0.904422), (2, 0.837616)])
+    check(pacf(three_lags).select("lag", "pacf"), [(1, 0.904422), (2, 0.107884), (3, 0.054347)])
     check(adf_test(series).select("lag_order", "statistic"), [(3, -1.106296)])
     check(stationary_returns(split_returns(series)).select("d"), [(0,)])
     check(fits.select("n_train", "phi", "mu", "sigma2"), [(53, -0.238435, -0.034260, 0.076580)])

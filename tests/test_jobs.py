@@ -3,16 +3,35 @@
 import pytest
 
 from tallyfold.jobs.invoice_merge import merge_workbooks
-from tallyfold.jobs.price_upsert import stored_prices, upsert_prices
-from tallyfold.jobs.sales_analysis import SalesSettings, run_sales_analysis
+from tallyfold.jobs.price_upsert import price_table, stored_prices, upsert_prices
+from tallyfold.jobs.sales_analysis import SalesSettings
 from tallyfold.jobs.stages import Stages
 from tallyfold.operators.invoices import INVOICE_KEY
-from tallyfold.plans import baskets, countries, invoices, invoices_sql, lines, prices, prices_sql
+from tallyfold.plans import (
+    baskets,
+    countries,
+    customers,
+    invoices,
+    invoices_sql,
+    lines,
+    prices,
+    prices_sql,
+    products,
+)
 from tallyfold.sources.stored_table import StoredTable
 from tallyfold.sources.tables import read_table, table_path
 from tallyfold.sources.workbooks import HEADER
 from tests.awkward import uploads, xlsx
-from tests.support import assert_matches_sql, assert_same_rows, frame, line, sql_table, tuples
+from tests.events import logged_tasks, rows_scanned
+from tests.support import (
+    MONDAY,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    line,
+    sql_table,
+    tuples,
+)
 
 
 def finished_writes(folder):
@@ -26,10 +45,8 @@ def interrupt_last_write(table_folder):
 
 def test_sales_analysis_delivers_everything_and_resumes(spark, awkward_data, tmp_path):
     def run():
-        raw_lines = read_table(spark, awkward_data, "invoice_lines")
-        world = read_table(spark, awkward_data, "world_countries")
-        settings = SalesSettings(ties="first", min_support=0.2, n_recommendations=2)
-        ledger = run_sales_analysis(raw_lines, str(tmp_path), settings, world)
+        settings = {"ties": "first", "min_support": 0.2, "n_recommendations": 2, "with_map": True}
+        ledger = lines.sales_analysis_run(spark, awkward_data, str(tmp_path), **settings)
         return {stage: totals for stage, *totals in tuples(ledger)}
 
     ledger, before = run(), finished_writes(tmp_path)
@@ -76,6 +93,64 @@ def test_a_store_is_built_once_unless_unfinished(spark, awkward_data, tmp_path,
     assert tuples(spark.table(table)) == first
 
 
+def test_a_replaced_store_shows_plain_readers_only_its_current_rows(
+    spark, awkward_data, small_data, tmp_path
+):
+    for data_dir in (small_data, small_data, awkward_data):
+        current = tuples(products.product_store(spark, data_dir, str(tmp_path)))
+    assert tuples(spark.read.parquet(f"{tmp_path}/products").drop("stored_as")) == current
+    assert tuples(spark.table("products")) == current
+    assert len(list((tmp_path / "products").iterdir())) == 1
+
+
+def test_a_store_is_rebuilt_for_another_input(spark, awkward_data, small_data, tmp_path):
+    for data_dir in (awkward_data, small_data):
+        stored = lines.clean_line_store(spark, data_dir, str(tmp_path))
+        assert stored.count() == read_table(spark, data_dir, "invoice_lines").count()
+
+
+@pytest.mark.parametrize(
+    "store, report",
+    [
+        (invoices.invoice_store, countries.revenue_by_country),
+        (invoices.invoice_store, customers.top_customers),
+        (invoices.invoice_store, invoices.split_invoices),
+        (invoices.invoice_store, invoices.cancellation_matches),
+        (invoices.invoice_store, invoices.invoices_by_amount),
+        (products.product_store, products.product_catalog),
+        (lines.clean_line_store, products.product_sales),
+    ],
+)
+def test_reports_run_on_a_store_without_the_raw_lines(spark, awkward_data, tmp_path, store, report):
+    store(spark, awkward_data, str(tmp_path))
+    assert_same_rows(report(spark, str(tmp_path)), report(spark, awkward_data))
+
+
+def test_a_small_download_reads_only_its_month_and_a_rerun_writes_nothing(spark, data, tmp_path):
+    stored = read_table(spark, data, "daily_prices")
+    body = "Date,Open,High,Low,Close,Adj Close,Volume\n2020-03-02,1,1,1,1,1,5"
+    download = frame(spark, "quote_downloads", [(1, "NEW", MONDAY, body)])
+    upsert_prices(stored, download, str(tmp_path))
+    writes = finished_writes(tmp_path)
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        upsert_prices(stored, download, str(tmp_path))
+    assert 0 < rows_scanned(tasks) < stored.count() / 10
+    assert finished_writes(tmp_path) == writes
+    march = price_table(spark, str(tmp_path)).read(partitions_of=spark.sql("SELECT 202003 month"))
+    assert "PartitionFilters: []" not in march._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_later_merge_reads_no_raw_lines_and_only_the_touched_buckets(spark, tmp_path):
+    old = frame(spark, "invoice_lines", [line(str(number)) for number in range(0, 200_000, 100)])
+    merge_workbooks(old, frame(spark, "workbooks", []), str(tmp_path))
+    late = uploads(xlsx([HEADER, [150_000, "A", "X", 2, 45292, 5, 7, "France"]]))
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        merged = merge_workbooks(old.limit(0), frame(spark, "workbooks", late), str(tmp_path))
+    assert 0 < rows_scanned(tasks) < 300
+    changed = merged.where("outcome != 'kept'").select("invoice_no", "line_items", "invoice_amount")
+    assert tuples(changed) == [("150000", 2, 11)]
+
+
 def test_an_input_with_another_schema_is_refused(spark, tmp_path):
     wrong = frame(spark, "invoice_lines", [line()]).drop("country")
     wrong = wrong.withColumn("quantity", wrong.quantity.cast("double"))
