@@ -128,7 +128,7 @@ def _encode(
         fields = [pa.ListArray.from_arrays(first_tokens, tokens.field("id"))]
         if "offsets" in names:
             places = np.append(0, np.cumsum(pc.utf8_length(chunks).to_numpy()))
-            in_text = places[:-1] - np.repeat(places[first_chunks], np.diff(first_chunks))
+            in_text = places[:-1] - np.repeat(places[first_chunks[:-1]], np.diff(first_chunks))
             shift = pa.array(in_text, pa.int32()).take(by_chunk.value_parent_indices())
             bounds = [pc.add(tokens.field(bound), shift) for bound in ("start", "end")]
             spans = pa.StructArray.from_arrays(bounds, ["start", "end"])

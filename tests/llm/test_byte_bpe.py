@@ -62,7 +62,8 @@ def test_decoding_joins_split_characters_and_marks_broken_ones(spark, vocabulary
 
 
 def test_only_empty_texts_and_no_texts(spark, vocabulary):
-    assert encode_texts(documents(spark, [None]), vocabulary, True, True).first()[2:] == ([], [], b"")
+    encoded = encode_texts(documents(spark, [None]), vocabulary, round_trip=True)
+    assert encoded.first()[2:] == ([], [], b"")
     assert encode_texts(documents(spark, []), vocabulary).isEmpty()
 
 
