@@ -88,9 +88,11 @@ def _tree(gradient: np.ndarray, curvature: np.ndarray, depth: int, ridge: float)
     total, mass = gradient.sum(), curvature.sum()
     best, best_gain = None, total**2 / (mass + ridge)
     for axis in range(gradient.ndim if depth else 0):
-        others = tuple(other for other in range(gradient.ndim) if other != axis)
-        left, left_mass = (np.cumsum(part.sum(others))[:-1] for part in (gradient, curvature))
-        gains = left**2 / (left_mass + ridge) + (total - left) ** 2 / (mass - left_mass + ridge)
+        sums = np.stack([part.swapaxes(0, axis) for part in (gradient, curvature)])
+        sums = sums.reshape(2, gradient.shape[axis], -1)
+        # An interaction may show in neither feature alone, so a first cut is judged with the next.
+        before = (sums if depth > 1 else sums.sum(axis=2, keepdims=True)).cumsum(1).cumsum(2)
+        gains = (_best_gain(before, ridge) + _best_gain(before[:, -1:] - before, ridge))[:-1]
         if gains.max(initial=0) > best_gain:
             # Cuts through empty bins gain the same; the middle one leaves room on both sides.
             equal = np.flatnonzero(gains == gains.max())
@@ -100,3 +102,9 @@ def _tree(gradient: np.ndarray, curvature: np.ndarray, depth: int, ridge: float)
     axis, cut = best
     halves = zip(np.split(gradient, [cut], axis), np.split(curvature, [cut], axis))
     return np.concatenate([_tree(*half, depth - 1, ridge) for half in halves], axis)
+
+
+def _best_gain(running: np.ndarray, ridge: float) -> np.ndarray:
+    """For each row of running sums of gradient and curvature, the gain with at most one cut."""
+    sides = running, running[:, :, -1:] - running
+    return sum(gradient**2 / (curvature + ridge) for gradient, curvature in sides).max(axis=1)
