@@ -29,8 +29,13 @@ _WORDS_AT_ONCE = 1 << _WORD_BITS
 _BASE = np.uint64(0x110001)
 
 
+def with_ends(words: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """The words as the kernel takes them, with a space at either end. A stem lacks the second."""
+    return pc.binary_join_element_wise(" ", words, " ", "")
+
+
 class Landmarks:
-    """Words that all others are compared with, indexed by their subsequences."""
+    """Strings that all others are compared with, indexed by their subsequences."""
 
     def __init__(self, words: Sequence[str]):
         self.words = list(words)
@@ -70,7 +75,7 @@ def _in_parts(words: Sequence[str]) -> Iterator[tuple[int, Sequence[str]]]:
 
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's vector of unit length, as entries of word, subsequence hash and weight."""
-    points = code_points(f" {word} " for word in words).astype(np.uint64)
+    points = code_points(words).astype(np.uint64)
     closes = points == TEXT_END
     word = np.cumsum(closes) - closes
     room = np.flatnonzero(closes)[word] - np.arange(len(points))

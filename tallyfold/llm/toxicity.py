@@ -1,12 +1,11 @@
 """Toxicity by a support vector machine on sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the kernels of their distinct words, approximated through
-Nyström landmarks. A sentence's margin is therefore a sum over its words, and each distinct word is
-compared with the landmarks only once. A text is judged by its few worst sentences, so that insults
-are not diluted by a long document, and one chance resemblance does not condemn it.
+A sentence is as toxic as its worst word, so harmless words neither excuse an insult nor add up to
+one. The machine learns from the worst word of each labelled sentence (Andrews et al., 2002), with
+the kernel approximated through Nyström landmarks. A text is judged by its few worst sentences, so
+that insults are not diluted by a long document, and one chance resemblance does not condemn it.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,8 +21,8 @@ from tallyfold.functions.arrow import to_lists, to_matrix
 from tallyfold.llm import characters
 from tallyfold.llm.arrays import Memo, lists_by_row
 from tallyfold.llm.documents import map_texts
-from tallyfold.llm.string_kernel import Landmarks
-from tallyfold.llm.training import fit_in_task, labelled_sample, logistic, with_score
+from tallyfold.llm.string_kernel import Landmarks, with_ends
+from tallyfold.llm.training import fit_in_task, labelled_sample, linear_svm, logistic, with_score
 
 # Words after which a sentence without punctuation is cut.
 LONGEST_SENTENCE = 24
@@ -33,15 +32,18 @@ WORST_SENTENCES = 4
 _BENEFIT_OF_DOUBT = 0.5
 # The log odds given to a text that lies exactly on the margin.
 _LOG_ODDS_PER_MARGIN = 4.0
-# Smoothing of the first suspicion: words added to each document, and clean votes to each word.
+# Smoothing of the first suspicion: words added to each document, and clean votes to each stem.
 _EXTRA_WORDS, _EXTRA_CLEAN_VOTES = 50, 0.3
+# Odds that a stem does not reach through a few wrongly labelled documents.
+_SURE_ODDS = 1.5
+_SHORTEST_STEM = len(" abc")
 _ROWS_AT_ONCE = 1024
 
 WordScores = Callable[[pa.Array], pa.Array]
 
 
 class SentenceModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus the ``word_scores`` of its distinct words."""
+    """A sentence's margin is ``bias`` plus the highest of its ``word_scores``."""
 
     word_scores: WordScores
     bias: float
@@ -55,11 +57,12 @@ class ToxicityModel(NamedTuple):
 
 
 class _Sentences(NamedTuple):
-    """The distinct words of each sentence as entries, and the text that each sentence is in."""
+    """Each word's sentence and place in ``vocabulary``, and each sentence's first word and text."""
 
     numbers: np.ndarray
     codes: np.ndarray
     vocabulary: pa.Array
+    firsts: np.ndarray
     texts: np.ndarray
 
 
@@ -75,20 +78,26 @@ def train_toxicity_model(
     """Learn from a sample of at most ``per_class`` toxic and as many clean documents.
 
     A labelled document may be a single sentence. If it is longer, its label goes to the sentences
-    that look worst: at first by the words most typical of toxic documents, in later ``passes`` by
-    the model so far (Andrews et al., 2002). So each pass adds at most ``WORST_SENTENCES`` short
-    examples per document. ``cost`` weighs violations of the margin. Equal texts count once. See
-    ``labelled_sample`` for odd labels; without a toxic example the model finds everything clean.
+    that look worst: at first by the word stems most typical of toxic documents, in later
+    ``passes`` by the model so far. So each pass adds at most ``WORST_SENTENCES`` examples per
+    document, and a toxic label on a text with nothing suspect in it adds none. ``cost`` weighs
+    violations of the margin. Equal texts count once. See ``labelled_sample`` for odd labels;
+    without a toxic example the model finds everything clean.
     """
     drawn = labelled_sample(docs, labels, label, per_class)
     sample = checkpoint(drawn.select("label", "text").distinct())
-    suspects = _suspect_words(sample, n_landmarks // 2)
-    model = SentenceModel(partial(_listed_scores, suspects), -1.0)
+    suspects = _suspect_stems(sample, n_landmarks // 2)
+    model = SentenceModel(partial(_suspicion, suspects), -1 - _BENEFIT_OF_DOUBT)
     found = []
     for _ in range(passes):
-        found.append(checkpoint(_with_worst_sentences(sample, model)))
+        found.append(checkpoint(_labelled_sentences(sample, model)))
+        examples = (
+            reduce(DataFrame.unionByName, found)
+            .groupBy("label", "word")
+            .agg(F.count("*").alias("n_sentences"), F.max("margin").alias("margin"))
+        )
         fit = partial(_fit_sentences, list(suspects), n_landmarks, cost)
-        model = fit_in_task(reduce(DataFrame.unionByName, found), fit) or model
+        model = fit_in_task(examples, fit) or model
     pooling = fit_in_task(_with_worst_sentences(sample, model).drop("sentences"), _fit_pooling)
     return ToxicityModel(model, _always_clean() if pooling is None else pooling)
 
@@ -97,7 +106,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 and ``predicted`` to each row, judging by its whole text alone.
 
     Case and signs inside a word are ignored, and single letters with spaces between them are read
-    as one word. A text that is null or has no letter scores 0.
+    as one word. A text that is null or has no letter scores 0. Repeated rows score alike.
     """
     return with_score(docs, map_texts(partial(_scores, model), "double"))
 
@@ -122,53 +131,60 @@ def _sentences(texts: pa.Array) -> _Sentences:
     opens = np.diff(words.segments(closes_text | (points == characters.NEWLINE)), prepend=-1) > 0
     places = np.arange(len(opens))
     opens = (places - np.maximum.accumulate(places * opens)) % LONGEST_SENTENCE == 0
-    entries = np.sort((np.cumsum(opens) - 1) << 32 | words.codes)
-    entries = entries[np.diff(entries, prepend=-1) > 0]
     owners = words.segments(closes_text)[opens]
-    return _Sentences(entries >> 32, entries & 0xFFFFFFFF, words.vocabulary, owners)
+    return _Sentences(np.cumsum(opens) - 1, words.codes, words.vocabulary, places[opens], owners)
 
 
 def _judge(
     sentences: _Sentences, model: SentenceModel, n_texts: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's worst sentences in order, and the measures that ``pooling`` weighs.
+) -> tuple[np.ndarray, pa.ListArray]:
+    """Each text's measures for ``pooling``, and the worst word and margin of its worst sentences.
 
-    A text with too few sentences is filled up with empty ones, whose margin is the bias.
+    Margins beyond 1 and -1 count as those, and missing sentences as -1.
     """
-    by_word = model.word_scores(sentences.vocabulary).to_numpy()
-    margins = model.bias + np.bincount(sentences.numbers, by_word[sentences.codes]).round(9)
-    places = np.arange(len(margins)) - np.searchsorted(sentences.texts, sentences.texts)
-    worst = np.lexsort((-margins, sentences.texts))[places < WORST_SENTENCES]
-    highest = np.full((n_texts, WORST_SENTENCES), model.bias)
-    highest[sentences.texts[worst], places[places < WORST_SENTENCES]] = margins[worst]
+    by_word = model.word_scores(sentences.vocabulary).to_numpy().round(9)[sentences.codes]
+    peaks = np.maximum.reduceat(by_word, sentences.firsts)
+    places = np.arange(len(peaks)) - np.searchsorted(sentences.texts, sentences.texts)
+    worst = np.lexsort((-peaks, sentences.texts))[places < WORST_SENTENCES]
+    owners, margins = sentences.texts[worst], model.bias + peaks[worst]
+    highest = np.full((n_texts, WORST_SENTENCES), -1.0)
+    highest[owners, places[places < WORST_SENTENCES]] = margins.clip(-1, 1)
     size = np.log1p(np.bincount(sentences.texts, minlength=n_texts))
-    return worst, np.column_stack([highest, size, np.ones(n_texts)])
+
+    at_peak = np.flatnonzero(by_word == peaks[sentences.numbers])
+    codes = sentences.codes[at_peak[np.searchsorted(at_peak, sentences.firsts[worst])]]
+    fields = sentences.vocabulary.take(codes), margins
+    listed = lists_by_row(owners, pa.StructArray.from_arrays(fields, ["word", "margin"]), n_texts)
+    return np.column_stack([highest, size, np.ones(n_texts)]), listed
+
+
+def _verdicts(model: SentenceModel, slices: Iterator[pa.Array]) -> Iterator[tuple]:
+    remembering = model._replace(word_scores=Memo(model.word_scores))
+    return (_judge(_sentences(texts), remembering, len(texts)) for texts in slices)
 
 
 def _scores(model: ToxicityModel, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    remembering = model.sentences._replace(word_scores=Memo(model.sentences.word_scores))
-    for texts in slices:
-        sentences = _sentences(texts)
-        _, measures = _judge(sentences, remembering, len(texts))
-        has_words = np.isin(np.arange(len(texts)), sentences.texts)
+    for measures, worst in _verdicts(model.sentences, slices):
+        has_words = worst.value_lengths().to_numpy() > 0
         yield pa.array(logistic(_LOG_ODDS_PER_MARGIN * measures @ model.pooling) * has_words)
 
 
 def _with_worst_sentences(sample: DataFrame, model: SentenceModel) -> DataFrame:
-    """Each document's ``label``, its ``measures``, and the words of its worst ``sentences``."""
-
     def find(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        remembering = model._replace(word_scores=Memo(model.word_scores))
-        for texts in slices:
-            sentences = _sentences(texts)
-            worst, measures = _judge(sentences, remembering, len(texts))
-            words = sentences.vocabulary.take(sentences.codes)
-            chosen = lists_by_row(sentences.numbers, words, len(sentences.texts)).take(worst)
-            by_text = lists_by_row(sentences.texts[worst], chosen, len(texts))
-            yield pa.StructArray.from_arrays([to_lists(measures), by_text], ["measures", "sentences"])
+        for measures, worst in _verdicts(model, slices):
+            yield pa.StructArray.from_arrays([to_lists(measures), worst], ["measures", "sentences"])
 
-    found = map_texts(find, "struct<measures: array<double>, sentences: array<array<string>>>")
-    return sample.select("label", found.alias("found")).select("label", "found.*")
+    kind = "struct<measures: array<double>, sentences: array<struct<word: string, margin: double>>>"
+    return sample.select("label", map_texts(find, kind).alias("found")).select("label", "found.*")
+
+
+def _labelled_sentences(sample: DataFrame, model: SentenceModel) -> DataFrame:
+    """The worst sentences of clean documents, and those of toxic ones that look toxic."""
+    return (
+        _with_worst_sentences(sample, model)
+        .select("label", F.inline("sentences"))
+        .where((F.col("label") == 0) | (F.col("margin") > -_BENEFIT_OF_DOUBT))
+    )
 
 
 def _distinct_words(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -176,97 +192,82 @@ def _distinct_words(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sentences = _sentences(texts)
         entries = np.sort(sentences.texts[sentences.numbers] << 32 | sentences.codes)
         entries = entries[np.diff(entries, prepend=-1) > 0]
-        words = sentences.vocabulary.take(entries & 0xFFFFFFFF)
+        words = with_ends(sentences.vocabulary).take(entries & 0xFFFFFFFF)
         yield lists_by_row(entries >> 32, words, len(texts))
 
 
-def _suspect_words(sample: DataFrame, limit: int) -> dict[str, float]:
-    """The words with the highest odds of toxic votes. A short document casts a heavier vote."""
-    vote = 1 / F.sqrt(F.size("words") + _EXTRA_WORDS)
-    toxic, clean = F.sum(F.col("vote") * F.col("label")), F.sum(F.col("vote") * (1 - F.col("label")))
+def _suspect_stems(sample: DataFrame, limit: int) -> dict[str, float]:
+    """The word beginnings with the highest odds of toxic votes; short documents vote louder.
+
+    Of the beginnings of the very same words, only the longest is listed.
+    """
+    vote, label = 1 / F.sqrt(F.size("words") + _EXTRA_WORDS), F.col("label")
+    toxic, clean = F.sum(F.col("vote") * label), F.sum(F.col("vote") * (1 - label))
+    lengths = F.sequence(F.lit(_SHORTEST_STEM), F.length("word"))
     return dict(
         sample.select("label", map_texts(_distinct_words, "array<string>").alias("words"))
         .select("label", vote.alias("vote"), F.explode("words").alias("word"))
-        .groupBy("word")
+        .where(F.length("word") >= _SHORTEST_STEM)
+        .groupBy("label", "word")
+        .agg(F.sum("vote").alias("vote"))
+        .withColumn("length", F.explode(lengths))
+        .groupBy(F.left("word", "length").alias("stem"))
         .agg(F.round(toxic / (clean + _EXTRA_CLEAN_VOTES), 9).alias("odds"))
         .where(F.col("odds") > 0)
-        .orderBy(F.desc("odds"), F.xxhash64("word"))
+        .groupBy(F.left("stem", F.lit(_SHORTEST_STEM)), "odds")
+        .agg(F.max("stem").alias("stem"))
+        .select("stem", "odds")
+        .orderBy(F.desc("odds"), F.xxhash64("stem"))
         .limit(limit)
         .collect()
     )
 
 
-def _listed_scores(odds: dict[str, float], words: pa.Array) -> pa.Array:
-    """Squared odds, so that one sure word outweighs several doubtful ones."""
-    places = pc.index_in(words, pa.array(list(odds), pa.string()))
-    return pa.array(np.square(list(odds.values()))).take(places).fill_null(0.0)
+def _suspicion(odds: dict[str, float], words: pa.Array) -> pa.Array:
+    """The odds of each word's worst stem, scaled so that 1 is enough to label a sentence."""
+    stems, padded = pa.array(list(odds), pa.string()), with_ends(words)
+    values = np.array([*odds.values(), 0])
+    scores = np.zeros(len(words))
+    for length in set(map(len, odds)):
+        places = pc.index_in(pc.utf8_slice_codeunits(padded, 0, length), stems).fill_null(-1)
+        scores = np.maximum(scores, values[places.to_numpy()] / min(_SURE_ODDS, values.max() / 2))
+    return pa.array(scores)
 
 
 def _kernel_scores(landmarks: Landmarks, weights: np.ndarray, words: pa.Array) -> pa.Array:
-    return pa.array(landmarks.project(words.to_pylist(), weights))
+    return pa.array(landmarks.project(with_ends(words).to_pylist(), weights))
 
 
-def _labelled_sentences(documents: pa.Table) -> list[tuple[int, tuple[str, ...]]]:
-    """All sentences of clean documents; of toxic ones the worst, and others that look toxic."""
-    examples = {
-        (document["label"], tuple(sorted(words)))
-        for batch in documents.to_batches(1000)
-        for document in batch.to_pylist()
-        for place, words in enumerate(document["sentences"])
-        if not document["label"] or place == 0 or document["measures"][place] > -_BENEFIT_OF_DOUBT
-    }
-    return sorted(examples)
+def _with_disguises(examples: pa.Table) -> Iterator[tuple[str, int, float]]:
+    """Word, label and weight of each example. A toxic one counts again with a sign put into it."""
+    columns = with_ends(examples["word"]), examples["label"], examples["n_sentences"]
+    for word, label, weight in zip(*(column.to_pylist() for column in columns)):
+        yield word, label, weight
+        gaps = range(2, len(word) - 1) if label else ()
+        yield from ((f"{word[:gap]}*{word[gap:]}", label, weight / len(gaps)) for gap in gaps)
 
 
 def _fit_sentences(
-    suspects: list[str], n_landmarks: int, cost: float, documents: pa.Table
+    suspects: list[str], n_landmarks: int, cost: float, examples: pa.Table
 ) -> SentenceModel:
-    """Landmarks are the suspect words, and the commonest words of clean sentences that look bad."""
-    examples = _labelled_sentences(documents)
-    mistaken = Counter(word for label, words in examples if not label for word in words)
-    candidates = dict.fromkeys([*suspects, *(word for word, _ in mistaken.most_common())])
-    landmarks = Landmarks(list(candidates)[:n_landmarks])
+    """Landmarks are the suspect stems, and the words of clean sentences that looked worst."""
+    order = [(name, "descending") for name in ("margin", "n_sentences", "word", "label")]
+    words, labels, weights = zip(*_with_disguises(examples.sort_by(order)))
+    mistaken = (word for word, label in zip(words, labels) if not label)
+    landmarks = Landmarks(list(dict.fromkeys([*suspects, *mistaken]))[:n_landmarks])
     whitening = landmarks.whitening()
 
-    features = np.ones((len(examples), whitening.shape[1] + 1), np.float32)
-    for first in range(0, len(examples), _ROWS_AT_ONCE):
-        sentences = pa.array([words for _, words in examples[first : first + _ROWS_AT_ONCE]])
-        words = sentences.flatten().dictionary_encode()
-        mapped = landmarks.project(words.dictionary.to_pylist(), whitening).astype(np.float32)
-        sums = np.add.reduceat(mapped[words.indices.to_numpy()], sentences.offsets.to_numpy()[:-1])
-        features[first : first + len(sums), :-1] = sums
-    solution = _linear_svm(features, np.array([label for label, _ in examples]), cost)
-    weights, bias = whitening @ solution[:-1], float(solution[-1])
-    return SentenceModel(partial(_kernel_scores, landmarks, weights), bias)
+    features = np.ones((len(words), whitening.shape[1] + 1), np.float32)
+    for first in range(0, len(words), _ROWS_AT_ONCE):
+        rows = slice(first, first + _ROWS_AT_ONCE)
+        features[rows, :-1] = landmarks.project(words[rows], whitening)
+    solution = linear_svm(features, np.array(labels), cost * np.array(weights))
+    word_scores = partial(_kernel_scores, landmarks, whitening @ solution[:-1])
+    return SentenceModel(word_scores, float(solution[-1]))
 
 
 def _fit_pooling(documents: pa.Table) -> np.ndarray:
     labels = documents["label"].to_numpy()
     if not labels.any():
         return _always_clean()
-    return _linear_svm(to_matrix(documents["measures"]), labels, cost=1.0)
-
-
-def _linear_svm(features: np.ndarray, labels: np.ndarray, cost: float) -> np.ndarray:
-    """Minimize the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005)."""
-    signs = 2.0 * labels - 1
-
-    def violations(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (features @ weights.astype(features.dtype)), 0)
-
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights / cost + np.square(violations(weights)).sum()
-
-    weights = np.zeros(features.shape[1])
-    while True:
-        support = np.flatnonzero(violations(weights))
-        curvature, pull = np.eye(len(weights)) / cost, np.zeros(len(weights))
-        for rows in np.array_split(support, len(support) // _ROWS_AT_ONCE + 1):
-            vectors = features[rows].astype(float)
-            curvature += vectors.T @ vectors
-            pull += signs[rows] @ vectors
-        step = np.linalg.solve(curvature, pull) - weights
-        best = min((weights + step / 2**halved for halved in range(12)), key=loss)
-        if loss(best) >= loss(weights) * (1 - 1e-6):
-            return best
-        weights = best
+    return linear_svm(to_matrix(documents["measures"]), labels, np.ones(len(labels)))

@@ -13,6 +13,7 @@ from tallyfold.llm.documents import whole_text
 
 Model = TypeVar("Model")
 _LOTS = 1 << 62
+_ROWS_AT_ONCE = 1024
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -63,6 +64,32 @@ def fit_in_task(examples: DataFrame, fit: Callable[[pa.Table], Model]) -> Model
     return cloudpickle.loads(result[0].model) if result else None
 
 
+def linear_svm(features: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Minimize the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005)."""
+    signs = 2.0 * labels - 1
+
+    def violations(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signs * (features @ weights.astype(features.dtype)), 0)
+
+    def loss(weights: np.ndarray) -> float:
+        return weights @ weights + costs @ np.square(violations(weights))
+
+    weights = np.zeros(features.shape[1])
+    while True:
+        support = np.flatnonzero(violations(weights))
+        curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for rows in np.array_split(support, len(support) // _ROWS_AT_ONCE + 1):
+            scale = np.sqrt(costs[rows])
+            vectors = features[rows] * scale[:, None]
+            curvature += vectors.T @ vectors
+            pull += (signs[rows] * scale) @ vectors
+        step = np.linalg.solve(curvature, pull) - weights
+        best = min((weights + step / 2**halved for halved in range(12)), key=loss)
+        if loss(best) >= loss(weights) * (1 - 1e-6):
+            return best
+        weights = best
+
+
 def logistic(logits: np.ndarray) -> np.ndarray:
     """Map log odds to the range from 0 to 1, without overflow."""
     return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -56,8 +56,8 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
     listed = ["banana", "bananna", "nanana", "é😀ab", "ab", "a", *words(20, 1)]
     vectors = list(map(vector, listed))
     cosines = np.array([[sum(a[key] * b[key] for key in a) for b in vectors] for a in vectors])
-    landmarks = string_kernel.Landmarks(listed)
-    mapped = landmarks.project(listed, landmarks.whitening())
+    landmarks = string_kernel.Landmarks(string_kernel.with_ends(pa.array(listed)).to_pylist())
+    mapped = landmarks.project(landmarks.words, landmarks.whitening())
     assert mapped @ mapped.T == pytest.approx(cosines**string_kernel.POWER, abs=1e-7)
 
 
@@ -103,7 +103,8 @@ def test_odd_and_repeated_rows_and_clashing_columns(spark, models, label):
     rows = [*enumerate(ODD_TEXTS), (None, "no id")] * 2
     docs = table(spark, rows, DOCUMENTS).withColumns({"score": F.lit("x"), "label": F.lit("y")})
     found = score(docs, model).collect()
-    assert len(found) == len(rows) and len({(row.doc_id, round(row.score, 9)) for row in found}) == 9
+    assert len(found) == len(rows)
+    assert len({(row.doc_id, round(row.score, 9)) for row in found}) == 9
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in found)
     assert score(documents(spark, [None]), model).first().score == pytest.approx(found[1].score)
     assert score(documents(spark, []), model).isEmpty()
