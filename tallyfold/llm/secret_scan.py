@@ -166,7 +166,8 @@ def _pattern_spans(text: Column, rule: PatternRule) -> Column:
 
 def _entropy_spans(text: Column, rule: EntropyRule, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"^(?:{pattern})$" for pattern in allow_list) or "^$"
-    return F.filter(
-        find_matches(text, f"[{rule.alphabet}]{{{rule.window},}}"),
-        lambda at: ~at.value.rlike(allowed) & (peak_entropy(at.value, rule.window) >= rule.min_bits),
-    )
+
+    def is_secret(run: Column) -> Column:
+        return ~run.value.rlike(allowed) & (peak_entropy(run.value, rule.window) >= rule.min_bits)
+
+    return F.filter(find_matches(text, f"[{rule.alphabet}]{{{rule.window},}}"), is_secret)

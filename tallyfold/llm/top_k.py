@@ -8,18 +8,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfold.checkpoints import scratch_table
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
 _QUERIES_AT_ONCE = 256
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 
 # The same search by brute force, for DuckDB, with every hundredth vector as a query.
 TOP_TEN_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
@@ -74,7 +76,7 @@ def top_k_inner_products(
     return (
         left.groupBy("group", "shard")
         .cogroup(right.groupBy("group", "shard"))
-        .applyInArrow(partial(_search_cell, k, block_rows), "query_id long, vec_id long, score long")
+        .applyInArrow(partial(_search_cell, k, block_rows), from_arrow_schema(_FOUND))
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -118,7 +120,7 @@ class BlockIndex:
             best_ids[winners] = np.take_along_axis(ids, kept, axis=1)
         found = best_scores > _NO_SCORE
         owners = query_ids[np.nonzero(found)[0]]
-        return pa.table([owners, best_ids[found], best_scores[found]], ["query_id", "vec_id", "score"])
+        return pa.table([owners, best_ids[found], best_scores[found]], schema=_FOUND)
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def _dealt(rows: DataFrame, own: str, key: Column, n_own: int, other: str, n_oth
 
 def _search_cell(k: int, block_rows: int, queries: pa.Table, vectors: pa.Table) -> pa.Table:
     if not len(queries) or not len(vectors):
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.zeros(0, np.int64)))
+        return _FOUND.empty_table()
     sides = queries["vector"], vectors["vector"]
     width = max(pc.max(pc.list_value_length(lists)).as_py() for lists in sides)
     asked, stored = (_padded(lists, width) for lists in sides)

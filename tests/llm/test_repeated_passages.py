@@ -55,7 +55,7 @@ def cleaned(spark):
         f"😀😀 second\n{line.upper()}\nshort line",
         "\n".join(["between", " ".join(words(30, "twice"))] * 2),
         " ".join(words(200_000, "long")) + "\n" + line,
-        *(" ".join(words(7 * i, i) + passage + words(90, -i - 1)) for i, passage in enumerate(pasted)),
+        *(" ".join(words(7 * i, i) + each + words(90, -i - 1)) for i, each in enumerate(pasted)),
     ]
     own = " ".join(words(80, "own"))
     rows = [*enumerate(texts), (100, own), (100, own), (None, line)]
@@ -77,7 +77,8 @@ def test_later_copies_of_a_line_go_but_short_lines_stay(cleaned):
     assert after[10].text.startswith(before[10][: len(before[10]) // 2])
     assert after[10].duplicate_of == 10 and len(after[10].text.split()) <= 32
     assert after[11].text == before[11].split("\n")[0] + "\n"
-    assert all(row.removed_chars == len(before[i] or "") - len(row.text or "") for i, row in after.items())
+    for doc_id, row in after.items():
+        assert row.removed_chars == len(before[doc_id] or "") - len(row.text or "")
 
 
 def test_no_long_passage_is_left_twice_wherever_it_was_pasted(cleaned):

@@ -36,7 +36,8 @@ def plain_records(pages, min_revisit_bytes=0):
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, min_revisit_bytes):
     nested = format_record(FIELDS, b"a record inside a page").decode()
     pages = [(i, f"http://a.example/{i}", html) for i, html in enumerate([*ODD_TEXTS, nested] * 2)]
-    pages += [(-5, None, "x"), (None, "é \r\nPage-ID: 1", "x"), pages[7], (99, "", "y" * 17_000_000)]
+    pages += [(-5, None, "x"), (None, "é \r\nPage-ID: 1", "x"), pages[7]]
+    pages.append((99, "", "y" * 17_000_000))
     frame = table(spark, pages, PAGES).withColumns({"payload": F.lit(1), "content": F.lit(2)})
     write_warc(frame, f"{tmp_path}/out", min_revisit_bytes)
     rows = read_warc(spark, f"{tmp_path}/out").collect()
@@ -105,4 +106,5 @@ def test_no_pages_give_no_records_and_a_folder_is_never_overwritten(spark, tmp_p
 
 def test_the_query_lists_every_page(spark, small_data):
     pages = read_corpus_table(spark, small_data, "pages").collect()
-    assert sorted(queries.warc_round_trip(spark, small_data).collect()) == list(plain_records(pages))
+    found = queries.warc_round_trip(spark, small_data).collect()
+    assert sorted(found) == list(plain_records(pages))
