@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.checkpoints import checkpoint
+from tallyfold.operators.joins import join_lookup
 
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
@@ -32,7 +33,8 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     """Point each link past its parent, at that parent's own least parent."""
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select(
+    # Nearly all links of a large component come to share one parent.
+    return join_lookup(links, above, ["parent"], "left").select(
         "node", F.coalesce("least", "parent").alias("parent")
     )
 
