@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.checkpoints import scratch_table
+from tallyfold.checkpoints import checkpoint_with, scratch_table
 from tallyfold.llm import characters
 from tallyfold.llm.arrays import Memo, SparseMatrix
 from tallyfold.llm.documents import map_texts, small_batches, whole_text, with_fields
@@ -34,14 +34,18 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    docs: DataFrame, longest_ngram: int = 4, min_frequency: float = 1e-5
+    docs: DataFrame,
+    longest_ngram: int = 4,
+    min_frequency: float = 1e-5,
+    max_entries: int = 20_000_000,
 ) -> LanguageModel:
     """Count words and their character n-grams in every ``text`` that has a ``lang``.
 
     A word is a run of letters in lower case; its n-grams include a space at either end. A language
     keeps what makes up ``min_frequency`` of a level, which is at most ``1 / min_frequency``
-    features however large the corpus. Repeated rows count each time. Without any labelled letter
-    the model has no languages.
+    features however large the corpus. Every task gets a copy of the model, so one that has more
+    than ``max_entries`` over all languages is refused with a ValueError. Repeated rows count each
+    time. Without any labelled letter the model has no languages.
     """
     counts = scratch_table(
         docs.where(F.col("lang").isNotNull())
@@ -59,12 +63,15 @@ def train_language_model(
     totals = counts.groupBy("lang", "level").agg(F.sum("n").alias("total"))
     frequency = F.col("n") / F.col("total")
     gain = F.log(frequency * UNSEEN_PENALTY / min_frequency)
-    kept = (
+    kept, n_entries = checkpoint_with(
         join_lookup(counts, totals, ["lang", "level"])
         .where(frequency >= min_frequency)
-        .select("lang", "level", "feature", gain.alias("gain"))
-        .toArrow()
+        .select("lang", "level", "feature", gain.alias("gain")),
+        F.count("*"),
     )
+    if n_entries > max_entries:
+        raise ValueError(f"The model would have {n_entries} entries; raise min_frequency.")
+    kept = kept.toArrow()
     languages = pc.unique(kept["lang"]).sort()
     levels = {}
     for level in (WORD_LEVEL, *range(longest_ngram, 0, -1)):

@@ -87,6 +87,11 @@ def test_ties_and_empty_tables(spark):
     assert identify_language(documents(spark, []), twins).isEmpty()
 
 
+def test_a_model_too_large_to_send_to_tasks_is_refused(spark):
+    with pytest.raises(ValueError, match="raise min_frequency"):
+        train_language_model(table(spark, TRAINING, LABELLED), max_entries=100)
+
+
 def test_held_out_accuracy(spark, data):
     joined = queries.language_id(spark, data).join(read_documents(spark, data), "doc_id")
     hits = [row.lang == row.lang_pred for row in joined.where("held_out").collect()]
