@@ -180,6 +180,7 @@ def _possible_starts(texts: DataFrame, items: DataFrame, rule: LeakRule) -> Data
 
 
 def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each distinct window of a document, with the earliest of its starts."""
     start, size = F.col("start"), F.col("size")
     return (
         join_lookup(texts, starts, IDENTITY)
@@ -188,6 +189,8 @@ def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence("first", "last")))
         .where((start >= 0) & (start + size <= F.size("words")))
         .select(*IDENTITY, "start", "size", F.slice("words", start + 1, size).alias("words"))
+        .groupBy(*IDENTITY, "size", "words")
+        .agg(F.min("start").alias("start"))
     )
 
 

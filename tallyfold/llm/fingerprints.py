@@ -26,7 +26,7 @@ def simhash_of_group(hashes: Column) -> Column:
 
 
 def simhash_of_array(hashes: Column) -> Column:
-    """The fingerprint of an array of hashes."""
+    """The fingerprint of an array of hashes; 0 for a null or empty one."""
 
     def count(counters: Column, value: Column) -> Column:
         def add(counter: Column, bit: Column) -> Column:
@@ -35,12 +35,14 @@ def simhash_of_array(hashes: Column) -> Column:
 
         return F.transform(counters, add)
 
-    return F.aggregate(
+    fingerprint = F.aggregate(
         hashes,
         F.array_repeat(F.lit(0).cast("long"), _HALF),
         count,
         lambda counters: _majority([counters[bit] for bit in range(_HALF)], F.size(hashes)),
     )
+    # Were it nullable, a join on it would have Spark compute it again in an early null test.
+    return F.coalesce(fingerprint, F.lit(0))
 
 
 def hamming_distance(left: str, right: str) -> Column:
