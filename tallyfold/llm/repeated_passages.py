@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.checkpoints import scratch_table
 from tallyfold.llm.documents import IDENTITY, attach, identity, whole_text
+from tallyfold.llm.grouping import with_group_totals
 from tallyfold.llm.linking import link_in_tiles
 from tallyfold.llm.paragraphs import SCHEMA, RepeatRule, cut_paragraphs, jaccard_matrix
 from tallyfold.llm.spans import let, merge_spans, replace_spans, span_texts
@@ -42,21 +43,20 @@ def find_repeats(
     firsts = members.groupBy("component").agg(F.min("place").alias("first"))
     near = join_lookup(members, firsts, ["component"]).select(
         F.col("node").alias("digest"),
-        F.col("first.doc_id").alias("first_id"),
-        (F.col("place") == F.col("first")).alias("leads"),
+        "first.doc_id",
+        (F.col("place") != F.col("first")).alias("follows"),
     )
     # A paragraph with a near copy gets an extra row here, so it counts as repeated too.
-    repeated = (
-        paragraphs.select("digest", F.col("doc_id").alias("first_id"), F.lit(True).alias("leads"))
-        .unionByName(near)
-        .groupBy("digest")
-        .agg(F.min("first_id").alias("first_id"), F.min("leads").alias("leads"), F.count("*"))
-        .where(F.col("count(1)") > 1)
-        .drop("count(1)")
+    occurrences = with_group_totals(
+        paragraphs.drop("bands").unionByName(near, allowMissingColumns=True),
+        "digest",
+        n_rows=F.count("*"),
+        first_id=F.min("doc_id"),
+        n_follows=F.count_if("follows"),
     )
-    is_first = F.col("leads") & (F.col("doc_id") == F.col("first_id")) & ~F.col("again")
-    return join_lookup(paragraphs.drop("bands"), repeated, ["digest"]).select(
-        *IDENTITY, "start", "end", "first_id", is_first.alias("is_first")
+    leads = (F.col("n_follows") == 0) & (F.col("doc_id") == F.col("first_id"))
+    return occurrences.where((F.col("n_rows") > 1) & F.col("follows").isNull()).select(
+        *IDENTITY, "start", "end", "first_id", (leads & ~F.col("again")).alias("is_first")
     )
 
 
@@ -91,22 +91,19 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 
 def _colliding(paragraphs: DataFrame) -> DataFrame:
     """Each distinct paragraph (``node``) that shares ``buckets`` with a different one."""
-    place = F.struct(*IDENTITY, "start", "end").alias("place")
-    entries = paragraphs.select("digest", place, F.explode("bands").alias("bucket"))
-    mixed = (
-        entries.groupBy("bucket")
-        .agg((F.min(F.hash("digest")) < F.max(F.hash("digest"))).alias("is_mixed"))
-        .where("is_mixed")
-        .select("bucket")
+    # Half a digest is enough to propose a candidate, and keeps the largest shuffle narrow.
+    lines = paragraphs.where(F.size("bands") > 0).withColumn("line", F.xxhash64("digest"))
+    entries = lines.select("line", F.explode("bands").alias("bucket"))
+    collisions = (
+        with_group_totals(entries, "bucket", least=F.min("line"), greatest=F.max("line"))
+        .where(F.col("least") < F.col("greatest"))
+        .groupBy("line")
+        .agg(F.collect_set("bucket").alias("buckets"), F.count("*").alias("n_entries"))
     )
     return (
-        join_lookup(entries, mixed, ["bucket"])
-        .groupBy(F.col("digest").alias("node"))
-        .agg(
-            F.min("place").alias("place"),
-            F.collect_set("bucket").alias("buckets"),
-            F.count("*").alias("n_entries"),
-        )
+        join_lookup(lines, collisions, ["line"])
+        .groupBy(F.col("digest").alias("node"), "buckets", "n_entries")
+        .agg(F.min(F.struct(*IDENTITY, "start", "end")).alias("place"))
     )
 
 
