@@ -21,7 +21,7 @@ def ingest_workbooks(workbooks: DataFrame, output_dir: str | None) -> DataFrame:
     The status of every workbook goes to ``workbook_report``. A finished load is not repeated.
     """
     workbooks = check_schema(workbooks, WORKBOOKS).drop("uploaded_at")
-    stages = Stages(workbooks.sparkSession, output_dir)
+    stages = Stages(workbooks.sparkSession, output_dir, source=workbooks)
     with cached(unpack_workbooks(workbooks)) as records:
         report = stages.build_once("workbook_report", lambda: load_report(records))
         lines = stages.build_once("workbook_lines", lambda: clean_lines(typed_lines(records)))

@@ -40,7 +40,7 @@ def run_price_analysis(
     """
     settings = settings or PriceSettings()
     stored_bars = check_schema(stored_bars, DAILY_PRICES)
-    stages = Stages(stored_bars.sparkSession, output_dir, asdict(settings))
+    stages = Stages(stored_bars.sparkSession, output_dir, asdict(settings), stored_bars)
     bars = stages.build_once(
         "study_bars",
         lambda: price_history(stored_bars, settings.start, settings.end, settings.symbols),

@@ -73,7 +73,7 @@ def run_sales_analysis(
     revenue map is delivered too.
     """
     settings = settings or SalesSettings()
-    stages = Stages(raw_lines.sparkSession, output_dir, asdict(settings))
+    stages = Stages(raw_lines.sparkSession, output_dir, asdict(settings), raw_lines)
     base = _store_base_tables(stages, check_schema(raw_lines, INVOICE_LINES), settings)
     *_, ledger = concurrently(
         stages.spark,
@@ -92,7 +92,8 @@ def _store_base_tables(stages: Stages, raw: DataFrame, settings: SalesSettings)
         "cancelled_invoices": settings.cancelled_invoices,
         "country_aliases": settings.country_aliases,
     }
-    cleaned = Stages(stages.spark, stages.output_dir, {**cleaning, "fee_codes": settings.fee_codes})
+    all_rules = {**cleaning, "fee_codes": settings.fee_codes}
+    cleaned = Stages(stages.spark, stages.output_dir, all_rules, raw)
     lines = cleaned.build_once("lines", lambda: clean_lines(raw, **cleaning))
     valid_lines = valid_sales(lines)
     goods = merchandise(valid_lines, settings.fee_codes)

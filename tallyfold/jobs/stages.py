@@ -21,17 +21,21 @@ _CONCURRENT_STAGES = 4
 class Stages:
     """The named tables of one job under ``output_dir``, each registered for SQL by its name.
 
-    A finished table is reused only if it was built with equal ``settings``, which should name the
-    input. ``spark.read.parquet`` finds the current rows of a table at ``output_dir/name``. Without
-    ``output_dir``, a new folder under ``spark.checkpoint.dir`` is used.
+    A finished table is reused only if it was built with equal ``settings`` from a ``source`` with
+    the same file names. ``spark.read.parquet`` finds its current rows at ``output_dir/name``.
+    Without ``output_dir``, a new folder under ``spark.checkpoint.dir`` is used.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str | None, settings: Mapping | None = None
+        self,
+        spark: SparkSession,
+        output_dir: str | None,
+        settings: Mapping | None = None,
+        source: DataFrame | None = None,
     ):
         self.spark = spark
         self.output_dir = output_dir or new_folder(spark)
-        self._tag = "" if settings is None else _fingerprint(settings)
+        self._tag = _fingerprint(settings, source)
 
     def build_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table back; ``build`` is called only if it is not finished."""
@@ -62,6 +66,9 @@ def concurrently(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
-def _fingerprint(settings: Mapping) -> str:
-    text = json.dumps(settings, sort_keys=True, default=str)
+def _fingerprint(settings: Mapping | None, source: DataFrame | None) -> str:
+    if settings is None and source is None:
+        return ""
+    files = [] if source is None else sorted(source.inputFiles())
+    text = json.dumps([settings, files], sort_keys=True, default=str)
     return hashlib.sha256(text.encode()).hexdigest()[:12]

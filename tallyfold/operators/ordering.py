@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.checkpoints import checkpoint
+from tallyfold.checkpoints import checkpoint_with
 from tallyfold.operators.joins import join_null_safe
 
 Order = Sequence[Column | str]
@@ -35,7 +35,12 @@ def _with_running(
 ) -> DataFrame:
     """Cut the order into slices, run within each, and carry in the total of earlier slices."""
     # Range bounds come from a sample; the checkpoint gives both readers below the same slices.
-    rows = checkpoint(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    sliced = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    rows, last_slice = checkpoint_with(sliced, F.max("_slice"))
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: aggregate(value).over(so_far) for name, value in values.items()}
+    if not last_slice:
+        return rows.withColumns(running).drop("_slice")
 
     # One row per shuffle partition, which bounds this window and the broadcast.
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -44,11 +49,7 @@ def _with_running(
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
         .withColumns({name: aggregate(F.col(name)).over(earlier) for name in values})
     )
-
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: combine(F.col(name), aggregate(value).over(so_far)) for name, value in values.items()
-    }
+    totals = {name: combine(F.col(name), value) for name, value in running.items()}
     return rows.join(F.broadcast(carried), "_slice").withColumns(totals).drop("_slice")
 
 

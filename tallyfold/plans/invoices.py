@@ -17,8 +17,8 @@ from tallyfold.sources.tables import read_table
 
 def invoice_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines rolled up to invoices once, and register them for SQL as ``invoices``."""
-    stages = Stages(spark, output_dir, {"input": data_dir})
-    return stages.build_once("invoices", lambda: inputs.invoices(spark, data_dir))
+    rolled_up = inputs.invoices(spark, data_dir)
+    return Stages(spark, output_dir, source=rolled_up).build_once("invoices", lambda: rolled_up)
 
 
 def invoice_store_merge(

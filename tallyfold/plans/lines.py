@@ -43,8 +43,8 @@ def clean_line_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the cleaned lines once, and register them for SQL as ``lines``."""
-    stages = Stages(spark, output_dir, {"input": data_dir})
-    return stages.build_once("lines", lambda: inputs.lines(spark, data_dir))
+    lines = inputs.lines(spark, data_dir)
+    return Stages(spark, output_dir, source=lines).build_once("lines", lambda: lines)
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
