@@ -81,8 +81,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     The stages are stored under ``output_dir``, where a second run resumes after the last finished
     one. By default they go to a new folder under ``spark.checkpoint.dir``.
     """
-    stored = Stages(spark, output_dir, {"input": sf_dir})
     docs = read_documents(spark, sf_dir)
+    stored = Stages(spark, output_dir, source=docs)
     for name, stage in STAGES:
         docs = stored.build_once(name, partial(stage, spark, docs, sf_dir))
     return docs

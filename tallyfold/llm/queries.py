@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without the passages that repeat earlier ones."""
     return remove_repeats(read_documents(spark, data_dir)).select(
-        "doc_id", "text", "removed_chars", "removed_spans", "duplicate_of"
+        "doc_id", "text", "removed_chars", "removed_spans", "duplicate_of", "shares_passage"
     )
 
 

@@ -22,11 +22,13 @@ def find_repeats(
 ) -> DataFrame:
     """Every occurrence of a paragraph that is repeated, exactly or nearly.
 
-    Returns ``doc_id``, ``text_hash``, ``start`` and ``end`` in code points, ``first_id`` and
-    ``is_first``. Paragraphs linked by any chain of similar pairs form a cluster. Its first is the
-    earliest in the document with the least id, and ``first_id`` is that document. See the module
-    ``paragraphs`` for how texts are cut. Rows without an id take no part, and repeated rows are
-    one document: they repeat its results, but are no copies of each other.
+    Returns ``doc_id``, ``text_hash``, ``start`` and ``end`` in code points, ``first_id``,
+    ``is_first`` and ``is_shared``. Paragraphs linked by any chain of similar pairs form a cluster.
+    Its first is the earliest in the document with the least id, and ``first_id`` is that document.
+    A document has some paragraph that ``is_shared`` if one of its clusters reaches another.
+
+    See the module ``paragraphs`` for how texts are cut. Rows without an id take no part, and
+    repeated rows are one document: they repeat its results, but are no copies of each other.
     """
     if not rule.shingle_words <= rule.min_words <= rule.passage_words:
         raise ValueError("Expected shingle_words <= min_words <= passage_words.")
@@ -40,23 +42,31 @@ def find_repeats(
             connected_components(links, "node", "parent"), "node"
         )
     )
-    firsts = members.groupBy("component").agg(F.min("place").alias("first"))
+    firsts = members.groupBy("component").agg(
+        F.min("place").alias("first"), F.max("place.doc_id").alias("last_id")
+    )
     near = join_lookup(members, firsts, ["component"]).select(
         F.col("node").alias("digest"),
-        "first.doc_id",
+        F.explode(F.array("first.doc_id", "last_id")).alias("doc_id"),
         (F.col("place") != F.col("first")).alias("follows"),
     )
-    # A paragraph with a near copy gets an extra row here, so it counts as repeated too.
+    # A paragraph with a near copy gets extra rows for the first and last id of its cluster.
     occurrences = with_group_totals(
         paragraphs.drop("bands").unionByName(near, allowMissingColumns=True),
         "digest",
         n_rows=F.count("*"),
         first_id=F.min("doc_id"),
+        last_id=F.max("doc_id"),
         n_follows=F.count_if("follows"),
     )
     leads = (F.col("n_follows") == 0) & (F.col("doc_id") == F.col("first_id"))
     return occurrences.where((F.col("n_rows") > 1) & F.col("follows").isNull()).select(
-        *IDENTITY, "start", "end", "first_id", (leads & ~F.col("again")).alias("is_first")
+        *IDENTITY,
+        "start",
+        "end",
+        "first_id",
+        (leads & ~F.col("again")).alias("is_first"),
+        (F.col("first_id") < F.col("last_id")).alias("is_shared"),
     )
 
 
@@ -65,14 +75,20 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 
     Every row stays and gains ``removed_spans`` of the original text, ``removed_chars``, and
     ``duplicate_of``: the least id of a document that keeps what this one lost. Rows that lose
-    nothing, among them null and empty texts, keep their text and have a null there. Of a passage
-    pasted into other text, up to ``passage_words - min_words`` words at either end may remain.
+    nothing, among them null and empty texts, keep their text and have a null there.
+    ``shares_passage`` marks all documents that had a paragraph in common with another, whether they
+    keep it or not. Of a passage pasted into other text, up to ``passage_words - min_words`` words
+    at either end may remain.
     """
+    goes = ~F.col("is_first")
     removals = (
         find_repeats(docs, rule)
-        .where(~F.col("is_first"))
         .groupBy(*IDENTITY)
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.min("first_id").alias("of"))
+        .agg(
+            F.collect_set(F.when(goes, F.struct("start", "end"))).alias("spans"),
+            F.min(F.when(goes, F.col("first_id"))).alias("of"),
+            F.bool_or("is_shared").alias("is_shared"),
+        )
         .withColumn("spans", merge_spans(F.col("spans")))
     )
     spans = F.coalesce("spans", F.array())
@@ -81,10 +97,11 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         docs,
         removals,
         {
-            "text": F.when(F.col("spans").isNull(), F.col("text")).otherwise(cleaned),
+            "text": F.when(F.col("of").isNull(), F.col("text")).otherwise(cleaned),
             "removed_spans": spans,
             "removed_chars": F.aggregate(spans, F.lit(0), lambda n, at: n + at.end - at.start),
             "duplicate_of": F.col("of"),
+            "shares_passage": F.col("is_shared").eqNullSafe(True),
         },
     )
 

@@ -89,6 +89,6 @@ def test_empty_tables_and_a_plan_without_python(spark):
 
 def test_a_very_long_text_in_which_every_window_is_a_candidate(spark):
     benchmark = table(spark, [(1, "a " * 8), (2, prose(30, "item"))], BENCHMARK)
-    docs = documents(spark, ["b " + "a " * 500_000, f"{prose(30, 'item')}\n" * 5000])
+    docs = documents(spark, ["a " * 500_000, f"{prose(30, 'item')}\n" * 5000])
     found = find_leaks(docs, benchmark).select("doc_id", "item_id", "start", "similarity")
-    assert sorted(found.collect()) == [(0, 1, 1, 1.0), (1, 2, 0, 1.0)]
+    assert sorted(found.collect()) == [(0, 1, 0, 1.0), (1, 2, 0, 1.0)]

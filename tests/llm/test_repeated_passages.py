@@ -40,8 +40,8 @@ def test_clusters_of_lines_equal_those_of_all_pairs(spark):
     sizes = Counter(firsts.values())
     only_lines = RepeatRule(passage_words=1000, recall=0.999999, max_hashes=120)
     found = find_repeats(documents(spark, map(" ".join, lines)), only_lines, tile_rows=16)
-    assert sorted(found.select("doc_id", "first_id", "is_first").collect()) == [
-        (doc_id, first, doc_id == first) for doc_id, first in firsts.items() if sizes[first] > 1
+    assert sorted(found.select("doc_id", "first_id", "is_first", "is_shared").collect()) == [
+        (i, first, i == first, True) for i, first in firsts.items() if sizes[first] > 1
     ]
 
 
@@ -68,7 +68,7 @@ def cleaned(spark):
 def test_odd_rows_first_copies_and_repeated_rows_keep_their_text(cleaned):
     before, after = cleaned
     for doc_id in [*range(9), 100, None]:
-        assert after[doc_id][1:] == (before[doc_id], 1, 2, [], 0, None)
+        assert after[doc_id][1:] == (before[doc_id], 1, 2, [], 0, None, doc_id == 8)
 
 
 def test_later_copies_of_a_line_go_but_short_lines_stay(cleaned):
@@ -91,5 +91,10 @@ def test_no_long_passage_is_left_twice_wherever_it_was_pasted(cleaned):
     assert max(left.values()) == 1
 
 
+def test_both_holders_of_a_passage_are_marked_but_not_a_text_that_repeats_itself(cleaned):
+    marked = {doc_id for doc_id, row in cleaned[1].items() if row.shares_passage}
+    assert marked == {8, 9, 11, *range(12, 32)}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
