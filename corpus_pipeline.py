@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyfold.jobs.stages import Stages
 from tallyfold.llm.byte_bpe import encode_texts
 from tallyfold.llm.decontamination import drop_contaminated
-from tallyfold.llm.documents import whole_text
+from tallyfold.llm.documents import prefer_small_batches, whole_text
 from tallyfold.llm.inputs import read_corpus_table, read_documents, read_vocabulary
 from tallyfold.llm.language import keep_identified, train_language_model
 from tallyfold.llm.near_duplicates import drop_near_duplicates
@@ -27,6 +27,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     any other. Null and empty texts go, as do those without letters or in an unknown script. If no
     row names a language there is nothing to judge by, and all texts with a letter stay.
     """
+    prefer_small_batches(spark)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
@@ -60,6 +61,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays. A null or empty text has no tokens.
     """
+    prefer_small_batches(spark)
     encoded = encode_texts(docs, read_vocabulary(), offsets=False, round_trip=True)
     round_trips = F.col("decoded_bytes") == whole_text().cast("binary")
     measures = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}

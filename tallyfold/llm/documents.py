@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import join_lookup
@@ -15,7 +15,17 @@ from tallyfold.operators.joins import join_lookup
 IDENTITY = ("doc_id", "text_hash")
 
 # Text that a task works on at a time. Its arrays take some 30 times as much memory.
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few slices at a time, unless the session sets its own batch size.
+
+    The JVM and the worker each hold copies of a batch outside the heap. Results do not change.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * _SLICE_BYTES)
 
 
 def whole_text(name: str = "text") -> Column:

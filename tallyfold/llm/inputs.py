@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.llm.byte_bpe import Vocabulary, load_ranks
+from tallyfold.llm.documents import prefer_small_batches
 from tallyfold.sources.tables import table_path
 from tallyfold.tuning import spread
 
@@ -20,6 +21,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table, shared out over the cores if it is too small for Spark to do so."""
+    prefer_small_batches(spark)
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id", _SMALLEST_SPLIT_BYTES)
 
 
