@@ -1,6 +1,7 @@
 """Reading the text of document rows, and putting results beside them."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -71,18 +72,35 @@ def slices(sizes: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of ``text``."""
-    for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"])):
-            yield batch[rows]
+    with _returning_memory():
+        for batch in batches:
+            for rows in slices(pc.binary_length(batch["text"])):
+                yield batch[rows]
 
 
 def map_texts(compute: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], kind: str) -> Column:
     """A column of type ``kind`` that ``compute`` derives from a task's texts, slice by slice."""
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from compute(
-            texts[rows] for texts in batches for rows in slices(pc.binary_length(texts))
-        )
+        with _returning_memory():
+            yield from compute(
+                texts[rows] for texts in batches for rows in slices(pc.binary_length(texts))
+            )
 
     # Marked so only to keep the optimizer from running it a second time for a filter on it.
     return F.arrow_udf(over_texts, kind).asNondeterministic()(whole_text())
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator, and give what a task has freed back to the system.
+
+    Workers are reused, and would otherwise keep the peak of each allocator for good.
+    """
+    own_pool, shared_pool = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared_pool)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own_pool)
+        shared_pool.release_unused()
