@@ -196,7 +196,7 @@ def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
 
 def _within_radius(windows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """Each window and the shingles it ``held``, with every item of its size within the radius."""
-    flip = F.explode(ball_flips(rule.blocks, rule.max_distance))
+    flip = F.explode(F.lit(ball_flips(rule.blocks, rule.max_distance)))
     index = (
         items.withColumn("key", F.explode(segment_keys(F.col("item_print"), rule.blocks)))
         .withColumn("flip", flip)

@@ -62,16 +62,15 @@ def segment_keys(fingerprint: Column, segments: int) -> Column:
     return F.array(*keys)
 
 
-def ball_flips(segments: int, max_distance: int) -> Column:
-    """An array of the bit masks that lead from a segment key to every key in its Hamming ball.
+def ball_flips(segments: int, max_distance: int) -> list[int]:
+    """The bit masks that lead from a segment key to every key in its Hamming ball.
 
     Fingerprints within ``max_distance`` differ in at most ``max_distance // segments`` bits of some
     segment, so a ball of that radius around each key misses none of them.
     """
     bits = [1 << bit for bit in range(_segment_width(segments))]
     sizes = range(max_distance // segments + 1)
-    flips = [sum(chosen) for size in sizes for chosen in combinations(bits, size)]
-    return F.lit(flips).cast("array<long>")
+    return [sum(chosen) for size in sizes for chosen in combinations(bits, size)]
 
 
 def _segment_width(segments: int) -> int:

@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.checkpoints import checkpoint, scratch_table
+from tallyfold.checkpoints import checkpoint_with, scratch_table
 from tallyfold.llm.documents import whole_text
 from tallyfold.llm.fingerprints import ball_flips, segment_keys, simhash_of_group
 from tallyfold.llm.linking import link_in_tiles
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import join_lookup
 
+_KEYS_PER_TASK = 500_000
+
 
 def simhash_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """One row per ``doc_id`` with the 64-bit ``fingerprint`` of its whole text.
@@ -49,10 +51,14 @@ def hamming_components(
     probes the Hamming ball around them; what it meets there is checked over all 64 bits. The
     result is exact whatever ``segments`` and ``tile_rows`` are. ``prints`` is read twice.
     """
-    distinct = checkpoint(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    distinct, n_distinct = checkpoint_with(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")),
+        F.count("*"),
     )
-    members = distinct.select(
+    # Spark would size these tasks by the fingerprints, not by the many keys that each turns into.
+    flips = ball_flips(segments, max_distance)
+    n_tasks = n_distinct * segments * len(flips) // _KEYS_PER_TASK + 1
+    members = distinct.repartition(n_tasks, "node").select(
         F.explode(segment_keys(F.col("fingerprint"), segments)).alias("bucket"),
         "node",
         F.col("fingerprint").alias("item"),
@@ -61,7 +67,7 @@ def hamming_components(
     neighbour = F.col("bucket").bitwiseXOR(F.col("flip"))
     # Of two keys in each other's ball, it is enough that the greater finds the lesser.
     probes = (
-        members.withColumn("flip", F.explode(ball_flips(segments, max_distance)))
+        members.withColumn("flip", F.explode(F.lit(flips)))
         .where(neighbour <= F.col("bucket"))
         .select(neighbour.alias("bucket"), "node", "item", F.lit(True).alias("is_probe"))
     )
