@@ -1,9 +1,10 @@
 """Cutting texts into paragraphs, and their digests and MinHash bands (Broder, 1997).
 
 Lines are paragraphs. But a passage is often pasted into the middle of a line, where no comparison
-of lines would find it. So a text also has floating paragraphs, whose places depend on its words
-alone: each stretch of ``passage_words`` holds one, which begins at the stretch's least shingle hash
-(Schleimer et al., 2003). Any two copies of so long a passage therefore share a paragraph.
+of lines would find it. So a text also has seeds, a few words whose place depends on content alone:
+each stretch of ``min_words`` holds one, which begins at the stretch's least shingle hash (Schleimer
+et al., 2003). An edit spoils several shingles, so under the default rule two similar passages have
+such a stretch in common, and so a seed. With the words around it, a seed is a floating paragraph.
 """
 
 import math
@@ -22,7 +23,7 @@ from tallyfold.llm.documents import IDENTITY, small_batches
 
 SCHEMA = (
     "doc_id long, text_hash long, start int, end int, digest binary, again boolean, "
-    "bands array<long>"
+    "bands array<long>, lead int"
 )
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -32,8 +33,9 @@ class RepeatRule(NamedTuple):
 
     Paragraphs of ``min_words`` or more repeat each other if their sets of shingles have a Jaccard
     similarity of ``min_similarity``. Bands of at most ``max_hashes`` in all find a pair right at
-    that similarity with a chance of ``recall``, and closer pairs more surely. A verbatim passage of
-    ``passage_words`` is always found.
+    that similarity with a chance of ``recall``, and closer pairs more surely. Passages of
+    ``passage_words`` are held to the same similarity wherever they lie, and a verbatim one is
+    always found.
     """
 
     shingle_words: int = 5
@@ -43,6 +45,16 @@ class RepeatRule(NamedTuple):
     recall: float = 0.99
     max_hashes: int = 40
 
+    @property
+    def seed_words(self) -> int:
+        """The length of a seed: enough that it seldom recurs by chance."""
+        return min(2 * self.shingle_words, self.min_words)
+
+    @property
+    def passage_shingles(self) -> int:
+        """The number of shingles in the shortest passage."""
+        return self.passage_words - self.shingle_words + 1
+
     def banding(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the most selective that reach the recall."""
         for rows in range(self.max_hashes, 0, -1):
@@ -60,7 +72,7 @@ def cut_paragraphs(
 
     Words lie between ASCII white space and are compared in lower case. ``digest`` has 128 bits,
     and ``again`` tells that it occurred earlier in the same text. Floating paragraphs have no
-    bands: they are so short that one changed word within would take them below the similarity.
+    bands. Their seed follows ``lead`` words, and its hash is the second half of their digest.
     """
     for batch in small_batches(batches):
         points = characters.code_points(batch["text"].to_pylist())
@@ -74,9 +86,15 @@ def cut_paragraphs(
         sums = np.zeros((2, len(shingles) + 1), np.uint64)
         np.cumsum([shingles, mix(shingles)], axis=1, out=sums[:, 1:])
 
-        def described(firsts, lengths, bands, kind: int) -> pa.RecordBatch:
+        def described(firsts, lengths, bands, seeds=None) -> pa.RecordBatch:
             after = firsts + lengths - rule.shingle_words + 1
-            digests = (sums[:, after] - sums[:, firsts] + np.uint64(kind)).T.copy()
+            digests = (sums[:, after] - sums[:, firsts]).T.copy()
+            lead = pa.nulls(len(firsts), pa.int32())
+            if seeds is not None:
+                lead = pa.array(seeds - firsts, pa.int32())
+                seed_ends = seeds + rule.seed_words - rule.shingle_words + 1
+                digests[:, 0] += mix((seeds - firsts).astype(np.uint64))
+                digests[:, 1] = sums[1, seed_ends] - sums[1, seeds]
             again = np.ones(len(firsts), bool)
             in_text = digests[:, 0] + texts[firsts].astype(np.uint64)
             again[np.unique(in_text, return_index=True)[1]] = False
@@ -89,6 +107,7 @@ def cut_paragraphs(
                     "digest": fixed.cast(pa.binary()),
                     "again": again,
                     "bands": to_lists(bands),
+                    "lead": lead,
                 }
             )
 
@@ -96,9 +115,10 @@ def cut_paragraphs(
         lengths = np.bincount(words.segments(closes_text | (points == characters.NEWLINE)))
         firsts = (np.cumsum(lengths) - lengths)[lengths >= rule.min_words]
         lengths = lengths[lengths >= rule.min_words]
-        yield described(firsts, lengths, _bands(shingles, firsts, lengths, rule), kind=0)
-        anchors = _anchors(shingles, texts, rule)
-        yield described(anchors, rule.min_words, np.zeros((len(anchors), 0), np.int64), kind=1)
+        yield described(firsts, lengths, _bands(shingles, firsts, lengths, rule))
+        seeds = _seeds(hashes, shingles, texts, rule)
+        no_bands = np.zeros((len(seeds), 0), np.int64)
+        yield described(*_surroundings(seeds, texts, rule), no_bands, seeds)
 
 
 def jaccard_matrix(sets: pa.ListArray, columns_at_once: int = 4096) -> np.ndarray:
@@ -133,16 +153,40 @@ def _bands(
     return keys.view(np.int64)
 
 
-def _anchors(shingles: np.ndarray, texts: np.ndarray, rule: RepeatRule) -> np.ndarray:
-    """The first words of the floating paragraphs."""
-    n_stretches = max(len(texts) - rule.passage_words + 1, 0)
+def _seeds(
+    hashes: np.ndarray, shingles: np.ndarray, texts: np.ndarray, rule: RepeatRule
+) -> np.ndarray:
+    """The first words of the seeds, in the texts that are long enough to hold a passage.
+
+    A stretch prefers the seeds in which the fewest words repeat the one before. One word over and
+    over would link texts that have nothing else in common.
+    """
+    n_stretches = max(len(texts) - rule.min_words + 1, 0)
     within_text = texts[:n_stretches] == texts[len(texts) - n_stretches :]
-    choices = rule.passage_words - rule.min_words + 1
-    least = shingles & ~_LOW_HALF | np.arange(len(shingles), dtype=np.uint64)
+    choices = rule.min_words - rule.seed_words + 1
+    places = np.arange(len(shingles))
+    repeats = np.cumsum(hashes == np.roll(hashes, 1), dtype=np.uint64)
+    in_seed = repeats.take(places + rule.seed_words - 1, mode="clip") - repeats
+    least = (in_seed << 56 | shingles >> 8) & ~_LOW_HALF | places.astype(np.uint64)
     covered = 1
     while covered < choices:
         step = min(covered, choices - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    anchors = (least[:n_stretches][within_text] & _LOW_HALF).astype(np.int64)
-    return anchors[np.diff(anchors, prepend=-1) > 0]
+    seeds = (least[:n_stretches][within_text] & _LOW_HALF).astype(np.int64)
+    # In a stretch of one word all seeds are equal, so neighbouring stretches agree on one.
+    run_starts = np.maximum.accumulate(np.where(hashes == np.roll(hashes, 1), 0, places))
+    is_tie = in_seed[seeds] == rule.seed_words - 1
+    seeds += is_tie * ((run_starts[seeds] - seeds) % choices)
+    seeds = np.unique(seeds[np.diff(seeds, prepend=-1) != 0])
+    return seeds[np.bincount(texts)[texts[seeds]] >= rule.passage_words]
+
+
+def _surroundings(
+    seeds: np.ndarray, texts: np.ndarray, rule: RepeatRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """First word and length of each seed's paragraph: a passage beyond its stretch, either way."""
+    reach = rule.min_words - rule.seed_words + rule.passage_words
+    low, high = (np.searchsorted(texts, texts[seeds], side) for side in ("left", "right"))
+    firsts = np.maximum(seeds - reach, low)
+    return firsts, np.minimum(seeds + rule.seed_words + reach, high) - firsts

@@ -4,17 +4,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfold.checkpoints import scratch_table
 from tallyfold.llm.documents import IDENTITY, attach, identity, whole_text
 from tallyfold.llm.grouping import with_group_totals
 from tallyfold.llm.linking import link_in_tiles
+from tallyfold.llm.near_passages import MATCHES, match_passages
 from tallyfold.llm.paragraphs import SCHEMA, RepeatRule, cut_paragraphs, jaccard_matrix
 from tallyfold.llm.spans import let, merge_spans, replace_spans, span_texts
 from tallyfold.operators.components import connected_components
 from tallyfold.operators.joins import join_lookup
+from tallyfold.tuning import shuffle_partitions
 
 
 def find_repeats(
@@ -26,6 +29,8 @@ def find_repeats(
     ``is_first`` and ``is_shared``. Paragraphs linked by any chain of similar pairs form a cluster.
     Its first is the earliest in the document with the least id, and ``first_id`` is that document.
     A document has some paragraph that ``is_shared`` if one of its clusters reaches another.
+    Similar passages within or across lines are listed pair by pair, with the earlier one as the
+    first, so their rows may overlap.
 
     See the module ``paragraphs`` for how texts are cut. Rows without an id take no part, and
     repeated rows are one document: they repeat its results, but are no copies of each other.
@@ -34,8 +39,10 @@ def find_repeats(
         raise ValueError("Expected shingle_words <= min_words <= passage_words.")
     texts = docs.where(F.col("doc_id").isNotNull()).select(*identity(), whole_text().alias("text"))
     paragraphs = scratch_table(texts.mapInArrow(partial(cut_paragraphs, rule), SCHEMA))
+    lines = paragraphs.where(F.col("lead").isNull())
+    floating = _with_repeated_seeds(paragraphs.where(F.col("lead").isNotNull()))
 
-    candidates = _able_to_match(_with_shingles(_colliding(paragraphs), texts, rule), rule)
+    candidates = _able_to_match(_with_shingles(_colliding(lines), texts, rule), rule)
     links = scratch_table(_similar_links(candidates, rule, tile_rows))
     members = scratch_table(
         candidates.select("node", "place").join(
@@ -50,9 +57,11 @@ def find_repeats(
         F.explode(F.array("first.doc_id", "last_id")).alias("doc_id"),
         (F.col("place") != F.col("first")).alias("follows"),
     )
+    columns = [*IDENTITY, "start", "end", "digest", "again"]
+    exact = lines.select(columns).union(floating.select(columns))
     # A paragraph with a near copy gets extra rows for the first and last id of its cluster.
     occurrences = with_group_totals(
-        paragraphs.drop("bands").unionByName(near, allowMissingColumns=True),
+        exact.unionByName(near, allowMissingColumns=True),
         "digest",
         n_rows=F.count("*"),
         first_id=F.min("doc_id"),
@@ -60,7 +69,7 @@ def find_repeats(
         n_follows=F.count_if("follows"),
     )
     leads = (F.col("n_follows") == 0) & (F.col("doc_id") == F.col("first_id"))
-    return occurrences.where((F.col("n_rows") > 1) & F.col("follows").isNull()).select(
+    repeats = occurrences.where((F.col("n_rows") > 1) & F.col("follows").isNull()).select(
         *IDENTITY,
         "start",
         "end",
@@ -68,6 +77,7 @@ def find_repeats(
         (leads & ~F.col("again")).alias("is_first"),
         (F.col("first_id") < F.col("last_id")).alias("is_shared"),
     )
+    return repeats.unionByName(_near_passages(_excerpts(floating, texts), rule, tile_rows))
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -77,8 +87,8 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     ``duplicate_of``: the least id of a document that keeps what this one lost. Rows that lose
     nothing, among them null and empty texts, keep their text and have a null there.
     ``shares_passage`` marks all documents that had a paragraph in common with another, whether they
-    keep it or not. Of a passage pasted into other text, up to ``passage_words - min_words`` words
-    at either end may remain.
+    keep it or not. A passage pasted into other text goes from its first shared shingle to its last.
+    Parts of a long one may remain where the edits lie so close that they are not similar.
     """
     goes = ~F.col("is_first")
     removals = (
@@ -106,10 +116,85 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     )
 
 
-def _colliding(paragraphs: DataFrame) -> DataFrame:
+def _with_repeated_seeds(floating: DataFrame) -> DataFrame:
+    """The floating paragraphs whose ``seed`` recurs, and whether it ``varies`` in surroundings.
+
+    Seeds that lie in the same documents have the same ``circle``.
+    """
+    halves = {"seed": F.substring("digest", 9, 8), "digest": F.substring("digest", 1, 8)}
+    totals = with_group_totals(
+        floating.drop("bands").withColumns(halves),
+        "seed",
+        n_rows=F.count("*"),
+        least=F.min(F.xxhash64("digest")),
+        greatest=F.max(F.xxhash64("digest")),
+        circle=F.sum(F.hash(*IDENTITY)),
+    )
+    return scratch_table(
+        totals.where(F.col("n_rows") > 1)
+        .withColumn("digest", F.concat("digest", "seed"))
+        .withColumn("varies", F.col("least") < F.col("greatest"))
+        .drop("n_rows", "least", "greatest")
+    )
+
+
+def _excerpts(floating: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` around the ``seeds`` that vary, from the first holder of each paragraph.
+
+    The paragraphs of a circle that overlap make one excerpt, so a near copy travels in one piece.
+    """
+    place = F.struct(*IDENTITY, "start", "end", "lead", "seed", "circle")
+    along = Window.partitionBy(*IDENTITY, "circle").orderBy("start", "end")
+    wanted = scratch_table(
+        floating.where("varies")
+        .groupBy("digest")
+        .agg(F.min(place).alias("place"))
+        .select("place.*")
+        .repartition(*IDENTITY)
+        .withColumn("opens", F.col("start") > F.lag("end").over(along))
+        .withColumn("excerpt", F.count_if("opens").over(along))
+        .groupBy(*IDENTITY, "circle", "excerpt")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.collect_list(F.struct("start", "end", "lead", "seed")).alias("seeds"),
+        )
+        .groupBy(*IDENTITY)
+        .agg(F.collect_list(F.struct("circle", "start", "end", "seeds")).alias("excerpts"))
+    )
+    fetched = F.zip_with(
+        "excerpts",
+        span_texts(F.col("text"), F.col("excerpts")),
+        lambda excerpt, text: excerpt.withField("text", text),
+    )
+    return scratch_table(join_lookup(texts, wanted, IDENTITY).select(*IDENTITY, F.inline(fetched)))
+
+
+def _near_passages(excerpts: DataFrame, rule: RepeatRule, tile_rows: int) -> DataFrame:
+    """The similar passages in each circle. A large one is cut into parts; any two make a tile."""
+    large = (
+        excerpts.groupBy("circle")
+        .agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+        .where(F.col("parts") > 1)
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    own, other = F.pmod(F.xxhash64(*IDENTITY, "start"), parts), F.col("other")
+    return scratch_table(
+        join_lookup(excerpts, large, ["circle"], "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .where((own != other) | (parts == 1))
+        .withColumn("tile", F.least(own, other) * parts + F.greatest(own, other))
+        .drop("parts", "other", "end")
+        .repartition(shuffle_partitions(excerpts.sparkSession), "circle", "tile")
+        .sortWithinPartitions("circle", "tile")
+        .mapInArrow(partial(match_passages, rule), from_arrow_schema(MATCHES))
+    )
+
+
+def _colliding(lines: DataFrame) -> DataFrame:
     """Each distinct paragraph (``node``) that shares ``buckets`` with a different one."""
     # Half a digest is enough to propose a candidate, and keeps the largest shuffle narrow.
-    lines = paragraphs.where(F.size("bands") > 0).withColumn("line", F.xxhash64("digest"))
+    lines = lines.withColumn("line", F.xxhash64("digest"))
     entries = lines.select("line", F.explode("bands").alias("bucket"))
     collisions = (
         with_group_totals(entries, "bucket", least=F.min("line"), greatest=F.max("line"))

@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfold.llm.paragraphs import RepeatRule
+from tallyfold.llm.paragraphs import RepeatRule, cut_paragraphs
 from tallyfold.llm.repeated_passages import find_repeats, remove_repeats
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, least_linked, table, words
 
@@ -98,3 +99,51 @@ def test_both_holders_of_a_passage_are_marked_but_not_a_text_that_repeats_itself
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_edited_passages_go_whole_from_the_middle_of_a_line_or_wrapped(spark):
+    # Passages and their edits are made up for the test.
+    edits = [
+        (60, lambda p: p[:30] + ["edit"] + p[31:]),
+        (52, lambda p: p[:26] + ["edit"] + p[27:]),
+        (100, lambda p: p[:33] + ["edit"] + p[34:66] + ["edit"] + p[67:]),
+        (50, lambda p: p[:25] + ["edit"] + p[25:]),
+        (51, lambda p: p[:25] + p[26:]),
+        (60, lambda p: p[30:] + p[:30]),
+        (60, lambda p: p[:15] + ["edit"] + p[16:45] + ["edit"] + p[46:]),
+    ]
+    texts, expected = [], []
+    for case, (length, edit) in enumerate(edits * 10):
+        passage = words(length, f"edited {case}")
+        a, b = (set(shingles(each, 5)) for each in (passage, edit(passage)))
+        is_similar = len(a & b) / len(a | b) >= 0.8
+        for is_copy, each in enumerate([passage, edit(passage)]):
+            around = [f"w{len(texts)}x{at}" for at in range(150)]
+            listed, width = around[:case] + each + around[case:], [9, 1000][case % 2]
+            lines = (" ".join(listed[at : at + width]) for at in range(0, len(listed), width))
+            texts.append("\n".join(lines))
+            goes = is_copy and is_similar
+            expected.append((around, 2 * case, True) if goes else (listed, None, is_similar))
+    rows = sorted(remove_repeats(documents(spark, texts)).collect())
+    assert [(row.text.split(), row.duplicate_of, row.shares_passage) for row in rows] == expected
+    assert sum(shared for *_, shared in expected) == 120
+
+
+def test_one_word_over_and_over_has_few_seeds_but_one_in_every_stretch():
+    batch = pa.record_batch({"doc_id": [0], "text_hash": [0], "text": ["a " * 100]})
+    rows = [row for cut in cut_paragraphs(RepeatRule(), [batch]) for row in cut.to_pylist()]
+    seeds = [row["start"] // 2 + row["lead"] for row in rows if row["lead"] is not None]
+    assert seeds == [0, 16, 32, 48, 64, 80]
+
+
+def test_near_copies_meet_in_a_crowd_that_shares_their_seeds_and_within_a_text(spark):
+    # Passages and their edits are made up for the test.
+    head, tail, own = words(28, "head"), words(28, "tail"), words(60, "own")
+    middles = [head, tail] * 10 + [head + [edit] + tail for edit in ("one", "two")]
+    middles.append(own + own[:30] + ["edit"] + own[31:])
+    texts = [" ".join(each + [f"w{i}x{at}" for at in range(40)]) for i, each in enumerate(middles)]
+    docs = documents(spark, texts)
+    found = find_repeats(docs.union(docs), tile_rows=3).where("is_shared OR NOT is_first").collect()
+    assert {
+        (row.doc_id, len(texts[row.doc_id][row.start : row.end].split()), *row[4:]) for row in found
+    } == {(20, 57, 20, True, True), (21, 57, 20, False, True), (22, 60, 22, False, False)}
