@@ -42,11 +42,12 @@ PATTERN_RULES = (
     PatternRule("hex", "[0-9a-f]{16,}"),
 )
 
-# Each threshold lies a little below what random characters of the class reach in such a window.
+# Each threshold is what about 999 in 1,000 windows of random characters of the class reach.
 ENTROPY_RULES = (
-    EntropyRule("entropy_hex", "0-9a-fA-F", window=20, min_bits=3.0),
-    EntropyRule("entropy_upper", "A-Z0-9", window=20, min_bits=3.5),
-    EntropyRule("entropy_mixed", "A-Za-z0-9+/_-", window=24, min_bits=4.1),
+    EntropyRule("entropy_hex", "0-9a-fA-F", window=20, min_bits=2.7),
+    EntropyRule("entropy_upper", "A-Z0-9", window=20, min_bits=3.2),
+    EntropyRule("entropy_lower", "a-z0-9", window=20, min_bits=3.2),
+    EntropyRule("entropy_mixed", "A-Za-z0-9+/_-", window=20, min_bits=3.48),
 )
 
 # Runs that look random but are harmless. A pattern must match the whole run.
