@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents, with built-in DataFrame functions only.
 
-A window is as many consecutive words of a document as an item has. It leaks the item if
+A window is as many consecutive words of a document as an item has, or the whole of a shorter
+document. It leaks the item if
 
 1. the SimHash fingerprints of their words are within a Hamming radius, and
 2. it holds enough of the item's shingles, each weighted by its rarity in the benchmark.
@@ -57,14 +58,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         F.lit(0).cast("long"),
         lambda total, same: total + same.weight * F.size(F.array_intersect(same.shingles, "held")),
     )
-    best = F.min(F.struct((-F.col("similarity")).alias("loss"), "distance", "start"))
+    best = F.min(F.struct((-F.col("similarity")).alias("loss"), "distance", "start", "size"))
     return (
         join_lookup(candidates, items.select("item", "item_id", "total", "by_weight"), ["item"])
         .withColumn("similarity", found / F.col("total"))
-        .groupBy(*IDENTITY, "item", "item_id", "size")
+        .groupBy(*IDENTITY, "item", "item_id")
         .agg(best.alias("best"), F.max("similarity").alias("similarity"))
         .where(F.col("similarity") >= rule.min_similarity)
-        .select(*IDENTITY, "item_id", "best.start", "size", "best.distance", "similarity")
+        .select(*IDENTITY, "item_id", "best.start", "best.size", "best.distance", "similarity")
     )
 
 
@@ -187,7 +188,7 @@ def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
         .select(*IDENTITY, _word_hashes().alias("words"), "runs")
         .select(*IDENTITY, "words", F.inline("runs"))
         .withColumn("start", F.explode(F.sequence("first", "last")))
-        .where((start >= 0) & (start + size <= F.size("words")))
+        .where((start == 0) | ((start > 0) & (start + size <= F.size("words"))))
         .select(*IDENTITY, "start", "size", F.slice("words", start + 1, size).alias("words"))
         .groupBy(*IDENTITY, "size", "words")
         .agg(F.min("start").alias("start"))
@@ -195,7 +196,10 @@ def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each window and the shingles it ``held``, with every item of its size within the radius."""
+    """Each window and the shingles it ``held``, with every item within the radius.
+
+    A window meets the items of the size it was cut for, and leaves with its own ``size``.
+    """
     flip = F.explode(F.lit(ball_flips(rule.blocks, rule.max_distance)))
     index = (
         items.withColumn("key", F.explode(segment_keys(F.col("item_print"), rule.blocks)))
@@ -206,6 +210,7 @@ def _within_radius(windows: DataFrame, items: DataFrame, rule: LeakRule) -> Data
         *IDENTITY,
         "start",
         "size",
+        F.size("words").alias("n_words"),
         _shingles(rule).alias("held"),
         simhash_of_array(F.col("words")).alias("window_print"),
     ).withColumn("key", F.explode(segment_keys(F.col("window_print"), rule.blocks)))
@@ -213,6 +218,6 @@ def _within_radius(windows: DataFrame, items: DataFrame, rule: LeakRule) -> Data
         join_lookup(keyed, index, ["size", "key"])
         .where(hamming_distance("window_print", "item_print") <= rule.max_distance)
         .withColumn("distance", hamming_distance("window_print", "item_print"))
-        .select(*IDENTITY, "start", "size", "held", "item", "distance")
+        .select(*IDENTITY, "start", F.col("n_words").alias("size"), "held", "item", "distance")
         .distinct()
     )

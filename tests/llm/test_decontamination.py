@@ -30,7 +30,7 @@ def plain_leaks(texts, items, rule):
     for doc_id, listed in enumerate(re.findall(r"\w+", text.lower()) for text in texts):
         for item_id, item in enumerate(items):
             passed = []
-            for start in range(len(listed) - len(item) + 1):
+            for start in range(max(len(listed) - len(item), 0) + 1):
                 window = listed[start : start + len(item)]
                 distance = (fingerprint(window) != fingerprint(item)).sum()
                 held = sum(map(weight.get, shingles(item) & shingles(window)))
@@ -39,7 +39,7 @@ def plain_leaks(texts, items, rule):
                     passed.append((-similarity, distance, start))
             if passed:
                 loss, distance, start = min(passed)
-                yield doc_id, item_id, start, len(item), distance, -loss
+                yield doc_id, item_id, start, min(len(item), len(listed)), distance, -loss
 
 
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(2, 0.4, 7, 4)], ids=["default", "loose"])
@@ -92,3 +92,13 @@ def test_a_very_long_text_in_which_every_window_is_a_candidate(spark):
     docs = documents(spark, ["a " * 500_000, f"{prose(30, 'item')}\n" * 5000])
     found = find_leaks(docs, benchmark).select("doc_id", "item_id", "start", "similarity")
     assert sorted(found.collect()) == [(0, 1, 0, 1.0), (1, 2, 0, 1.0)]
+
+
+def test_a_document_shorter_than_the_item_is_its_own_window(spark):
+    item = words(40, "item")
+    texts = [" ".join(part) for part in (item[1:], item[:-1], item[2:-2], item[:20], item[:3])]
+    benchmark = table(spark, [(0, " ".join(item))], BENCHMARK)
+    found = sorted(find_leaks(documents(spark, texts), benchmark).drop("text_hash").collect())
+    assert found == list(plain_leaks(texts, [item], LeakRule()))
+    measures = [(row.doc_id, row.size, row.similarity) for row in found]
+    assert measures == [(0, 39, 35 / 36), (1, 39, 35 / 36), (2, 36, 32 / 36)]
