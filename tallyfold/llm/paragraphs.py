@@ -5,6 +5,8 @@ of lines would find it. So a text also has seeds, a few words whose place depend
 each stretch of ``min_words`` holds one, which begins at the stretch's least shingle hash (Schleimer
 et al., 2003). An edit spoils several shingles, so under the default rule two similar passages have
 such a stretch in common, and so a seed. With the words around it, a seed is a floating paragraph.
+
+A text too short to hold a passage is a paragraph as a whole, however few words it has.
 """
 
 import math
@@ -82,13 +84,20 @@ def cut_paragraphs(
         lowered = pc.utf8_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered), np.uint64)[words.codes]
         shingles = shingle_hashes(hashes, rule.shingle_words)
+        sizes = np.bincount(texts)
+        openings = np.cumsum(sizes) - sizes
+        # A text with fewer words than a shingle is its own only shingle.
+        for size in range(1, rule.shingle_words):
+            tiny = openings[sizes == size]
+            own = hashes[(tiny[:, None] + np.arange(size)).ravel()]
+            shingles[tiny] = shingle_hashes(own, size)[::size]
         # A digest adds up two independent hashes of the shingles, so a difference of sums gives it.
         sums = np.zeros((2, len(shingles) + 1), np.uint64)
         np.cumsum([shingles, mix(shingles)], axis=1, out=sums[:, 1:])
 
-        def described(firsts, lengths, bands, seeds=None) -> pa.RecordBatch:
-            after = firsts + lengths - rule.shingle_words + 1
-            digests = (sums[:, after] - sums[:, firsts]).T.copy()
+        def described(firsts, lengths, bands, seeds=None, kind: int = 0) -> pa.RecordBatch:
+            after = firsts + np.maximum(lengths - rule.shingle_words + 1, 1)
+            digests = (sums[:, after] - sums[:, firsts] + np.uint64(kind)).T.copy()
             lead = pa.nulls(len(firsts), pa.int32())
             if seeds is not None:
                 lead = pa.array(seeds - firsts, pa.int32())
@@ -115,7 +124,15 @@ def cut_paragraphs(
         lengths = np.bincount(words.segments(closes_text | (points == characters.NEWLINE)))
         firsts = (np.cumsum(lengths) - lengths)[lengths >= rule.min_words]
         lengths = lengths[lengths >= rule.min_words]
+        longest = np.zeros_like(sizes)
+        np.maximum.at(longest, texts[firsts], lengths)
+        whole = (longest < sizes) & (sizes < rule.passage_words)
+        banded = whole & (longest == 0) & (sizes >= rule.shingle_words)
+        firsts, lengths = np.append(firsts, openings[banded]), np.append(lengths, sizes[banded])
         yield described(firsts, lengths, _bands(shingles, firsts, lengths, rule))
+        # These match only equal texts, lest one be taken for a near copy of its own long line.
+        exact = whole & ~banded
+        yield described(openings[exact], sizes[exact], np.zeros((exact.sum(), 0), np.int64), kind=1)
         seeds = _seeds(hashes, shingles, texts, rule)
         no_bands = np.zeros((len(seeds), 0), np.int64)
         yield described(*_surroundings(seeds, texts, rule), no_bands, seeds)

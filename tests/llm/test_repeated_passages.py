@@ -147,3 +147,13 @@ def test_near_copies_meet_in_a_crowd_that_shares_their_seeds_and_within_a_text(s
     assert {
         (row.doc_id, len(texts[row.doc_id][row.start : row.end].split()), *row[4:]) for row in found
     } == {(20, 57, 20, True, True), (21, 57, 20, False, True), (22, 60, 22, False, False)}
+
+
+def test_later_copies_of_a_short_text_of_short_lines_go(spark):
+    shapes = [(12, 13, 12), (3, 30), (4, 4), (2,)]
+    texts = ["\n".join(" ".join(words(n, (s, at))) for at, n in enumerate(s)) for s in shapes]
+    rows = sorted(remove_repeats(documents(spark, [*texts, *texts, f"{texts[0]} more"])).collect())
+    assert [(row.text, row.duplicate_of, row.shares_passage) for row in rows] == [
+        *((text, None, True) for text in texts),
+        *(("", first, True) for first in (0, 1, 2, 3, 0)),
+    ]
