@@ -5,21 +5,24 @@ advance, but taken from the shingles that two surroundings share.
 """
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import groupby, product
+from collections.abc import Iterator
+from itertools import groupby, pairwise, product
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyfold.llm.documents import small_batches
+from tallyfold.functions.arrow import to_entries
+from tallyfold.llm.documents import IDENTITY
+from tallyfold.llm.excerpts import read_words, whole_tiles
 from tallyfold.llm.paragraphs import RepeatRule
+from tallyfold.llm.passage_bounds import Surroundings
 
 MATCHES = pa.schema(
     {
+        "circle": pa.int64(),
         "doc_id": pa.int64(),
         "text_hash": pa.int64(),
         "start": pa.int32(),
@@ -29,110 +32,122 @@ MATCHES = pa.schema(
         "is_shared": pa.bool_(),
     }
 )
-_WORD = re.compile(r"[^ \t-\r]+")
+_RUN = re.compile(b"\x01+")
 
 Bounds = tuple[int, int]
 
 
 class _Place(NamedTuple):
-    """A seed ``at`` a shingle of an excerpt, with surroundings from ``low`` to before ``high``."""
+    """A seed ``at`` a shingle of an excerpt, with surroundings from ``low`` to before ``high``.
 
-    document: tuple[int, int]
+    The excerpts of a batch share ``shingles`` and ``words``. Adding ``shift`` to the bounds of a
+    word gives those in its document, where the excerpt begins at ``origin``.
+    """
+
+    doc_id: int
+    text_hash: int
     origin: int
+    is_probe: int
+    is_member: int
+    shift: int
     at: int
     low: int
     high: int
     shingles: list[int]
-    words: list[Bounds]
+    words: np.ndarray
 
 
 def match_passages(rule: RepeatRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``MATCHES`` for excerpts with their ``seeds``, sorted by ``circle`` and ``tile``."""
-    excerpts = (row for batch in small_batches(batches) for row in batch.to_pylist())
-    found = []
-    for _, tile in groupby(excerpts, itemgetter("circle", "tile")):
-        found += {row for places in _by_seed(tile, rule) for row in _matches(places, rule)}
-        if len(found) >= 10_000:
+    """Rows of ``MATCHES`` for excerpts with their ``seeds``, sorted by ``circle`` and ``tile``.
+
+    In a tile, each excerpt that ``is_probe`` is compared with each that ``is_member``. If a seed
+    of it finds no passage of another document, it also gets a row with its ``start`` but no end.
+    """
+    for excerpts in whole_tiles(batches):
+        found = []
+        for (circle, _), seeds in groupby(_by_seed(excerpts, rule), itemgetter(0)):
+            found += {(circle, *row) for _, places in seeds for row in _matches(places, rule)}
+        if found:
             yield pa.record_batch(list(zip(*found)), schema=MATCHES)
-            found = []
-    if found:
-        yield pa.record_batch(list(zip(*found)), schema=MATCHES)
-
-
-def _by_seed(excerpts: Iterable[dict], rule: RepeatRule) -> Iterator[list[_Place]]:
-    """The places of each seed, the earliest first. Excerpts of repeated rows count once."""
-    places = defaultdict(list)
-    for row in {(row["doc_id"], row["text_hash"], row["start"]): row for row in excerpts}.values():
-        document, origin = (row["doc_id"], row["text_hash"]), row["start"]
-        words = [word.span() for word in _WORD.finditer(row["text"])]
-        lowered = row["text"].lower().encode().split()
-        shingles = list(map(hash, zip(*(lowered[n:] for n in range(rule.shingle_words)))))
-        for seed in row["seeds"]:
-            low, after = (bisect_left(words, (seed[side] - origin,)) for side in ("start", "end"))
-            high = after - rule.shingle_words + 1
-            place = _Place(document, origin, low + seed["lead"], low, high, shingles, words)
-            places[seed["seed"]].append(place)
-    return map(sorted, places.values())
+
+
+def _by_seed(excerpts: pa.Table, rule: RepeatRule) -> Iterator[tuple[list[int], list[_Place]]]:
+    """Circle and tile with the places of each of its seeds, the earliest first."""
+    hashes, words, openings = read_words(excerpts["text"], rule.shingle_words)
+    # Equal shingles become one small integer object, which sets handle fastest.
+    coded = pa.array(hashes).dictionary_encode()
+    shingles = np.arange(len(coded.dictionary)).astype(object).take(coded.indices).tolist()
+    owners, seeds = to_entries(excerpts["seeds"])
+    start, end, lead = (pc.struct_field(seeds, n).to_numpy() for n in ("start", "end", "lead"))
+    shift = (excerpts["start"].to_numpy() - openings)[owners]
+    low, after = np.searchsorted(words[0], [start - shift, end - shift])
+    held = (excerpts[n].to_numpy()[owners] for n in (*IDENTITY, "start", "is_probe", "is_member"))
+    places = np.column_stack([*held, shift, low + lead, low, after - rule.shingle_words + 1])
+
+    codes = pc.struct_field(seeds, "seed").combine_chunks().dictionary_encode().indices
+    keys = np.column_stack([*(excerpts[n].to_numpy()[owners] for n in ("circle", "tile")), codes])
+    order = np.lexsort([low + lead, *keys.T[::-1]])
+    keys, places = keys[order], places[order]
+    changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+    for first, last in pairwise([0, *changes.tolist(), len(keys)]):
+        rows = places[first:last].tolist()
+        yield keys[first, :2].tolist(), [_Place(*row, shingles, words) for row in rows]
 
 
 def _matches(places: list[_Place], rule: RepeatRule) -> Iterator[tuple]:
-    """Each place with the earliest that is similar, and with one of another document if any is."""
+    """Each probe with the earliest that is similar, and with one of another document if any is."""
 
     def located(place: _Place, bounds: Bounds) -> tuple:
-        start, end = place.words[bounds[0]][0], place.words[bounds[1] + rule.shingle_words - 2][1]
-        return *place.document, place.origin + start, place.origin + end
-
-    partners, settled = _partners(places, rule), set()
-    for own in reversed(range(len(places))):
+        start = place.words.item(0, bounds[0])
+        end = place.words.item(1, bounds[1] + rule.shingle_words - 2)
+        return place.doc_id, place.text_hash, place.shift + start, place.shift + end
+
+    members = [number for number, place in enumerate(places) if place.is_member]
+    extents = [(place.at, place.low, place.high) for place in places]
+    surroundings, settled = Surroundings(places[0].shingles, extents, members, rule), set()
+    for own, place in reversed(list(enumerate(places))):
+        if not place.is_probe:
+            continue
         is_matched = False
-        for other in partners[own]:
+        for other in surroundings.partners(own):
             if other > own and own in settled:
                 break
             first, later = places[min(own, other)], places[max(own, other)]
-            is_shared = first.document[0] != later.document[0]
+            is_shared = first.doc_id != later.doc_id
             if other == own or (is_matched and not is_shared):
                 continue
             if pair := _similar_passages(first, later, rule):
                 is_matched = True
-                yield *located(first, pair[0]), first.document[0], True, is_shared
-                yield *located(later, pair[1]), first.document[0], False, is_shared
+                yield *located(first, pair[0]), first.doc_id, True, is_shared
+                yield *located(later, pair[1]), first.doc_id, False, is_shared
                 if is_shared:
-                    settled.add(other)
+                    settled |= {own, other}
                     break
-
-
-def _partners(places: list[_Place], rule: RepeatRule) -> list[Iterable[int]]:
-    """For each place, at least those whose surroundings share enough to hold a similar passage."""
-    if len(places) <= 3:
-        return [range(len(places))] * len(places)
-    owners = np.repeat(np.arange(len(places)), [place.high - place.low for place in places])
-    shingles = np.concatenate([place.shingles[place.low : place.high] for place in places])
-    _, codes, totals = np.unique(shingles, return_inverse=True, return_counts=True)
-    recurs = totals[codes] > 1
-    counts = np.zeros((len(places), (totals > 1).sum()), np.float32)
-    np.add.at(counts, (owners[recurs], (np.cumsum(totals > 1) - 1)[codes[recurs]]), 1)
-    held = counts @ np.sign(counts).T
-    needed = 2 * rule.passage_shingles * rule.min_similarity / (1 + rule.min_similarity)
-    return list(map(np.flatnonzero, np.minimum(held, held.T) >= int(needed)))
+        if own not in settled:
+            yield place.doc_id, place.text_hash, place.origin, None, None, None, None
 
 
 def _similar_passages(a: _Place, b: _Place, rule: RepeatRule) -> tuple[Bounds, Bounds] | None:
     """The longest similar passages around a seed at ``a`` and later at ``b``, in shingles."""
-    back, ahead = 0, 0
     most_back, most_ahead = min(a.at - a.low, b.at - b.low), min(a.high - a.at, b.high - b.at)
-    while back < most_back and a.shingles[a.at - back - 1] == b.shingles[b.at - back - 1]:
-        back += 1
-    while ahead < most_ahead and a.shingles[a.at + ahead] == b.shingles[b.at + ahead]:
-        ahead += 1
+    aligned = (place.shingles[place.at - most_back : place.at + most_ahead] for place in (a, b))
+    agree = np.equal(*aligned).tobytes() + b"\0"
+    back = most_back - 1 - agree.rfind(0, 0, most_back)
+    ahead = agree.find(0, most_back) - most_back
+
+    verbatim = (a.at - back, a.at + ahead), (b.at - back, b.at + ahead)
+    is_verbatim = back + ahead >= rule.passage_shingles
 
     apart = [(a, b)]
-    if a.shingles is b.shingles and b.low < a.high:
+    if b.low < a.high:
         # Surroundings that overlap would resemble each other merely for that.
         cuts = (cut for cut in (b.at - back, a.at + ahead) if a.at < cut <= b.at)
         apart = [(a._replace(high=min(a.high, n)), b._replace(low=max(b.low, n))) for n in cuts]
+    if is_verbatim:
+        apart = [(first, later) for first, later in apart if later.high - later.low >= back + ahead]
     found = [pair for sides in apart if (pair := _longest_similar(*sides, rule))]
-    if back + ahead >= rule.passage_shingles:
-        found.append(((a.at - back, a.at + ahead), (b.at - back, b.at + ahead)))
+    if is_verbatim:
+        found.append(verbatim)
     return max(found, key=lambda pair: pair[1][1] - pair[1][0], default=None)
 
 
@@ -159,10 +174,17 @@ def _passages(own: _Place, other: _Place, rule: RepeatRule) -> list[tuple[int, i
     """
     theirs = set(other.shingles[other.low : other.high])
     held = bytes(map(theirs.__contains__, own.shingles[own.low : own.high]))
-    runs, at = [run.span() for run in re.finditer(b"\x01+", held)], own.at - own.low
+    at, shortest, min_similarity = own.at - own.low, rule.passage_shingles, rule.min_similarity
+    starts, ends, n_held = [], [], 0
+    for start, end in map(re.Match.span, _RUN.finditer(held)):
+        if start <= at:
+            starts.append((own.low + start, n_held))
+        n_held += end - start
+        if end > at:
+            ends.append((own.low + end, n_held))
     found = []
-    for start, end in product([s for s, _ in runs if s <= at], [e for _, e in runs if e > at]):
-        size, n_held = max(end - start, rule.passage_shingles), held.count(1, start, end)
-        if n_held / size >= rule.min_similarity:
-            found.append((size, n_held, own.low + start, own.low + end))
+    for (start, held_before), (end, held_until) in product(starts, ends):
+        size, n_held = max(end - start, shortest), held_until - held_before
+        if n_held / size >= min_similarity:
+            found.append((size, n_held, start, end))
     return sorted(found, reverse=True)

@@ -57,6 +57,16 @@ class RepeatRule(NamedTuple):
         """The number of shingles in the shortest passage."""
         return self.passage_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """So many shingles of a passage, or more, also lie in one that is similar."""
+        return int(2 * self.passage_shingles * self.min_similarity / (1 + self.min_similarity))
+
+    @property
+    def reach(self) -> int:
+        """The words on either side of a seed that make up its surroundings."""
+        return self.min_words - self.seed_words + self.passage_words
+
     def banding(self) -> tuple[int, int]:
         """The number of bands and of hashes in each: the most selective that reach the recall."""
         for rows in range(self.max_hashes, 0, -1):
@@ -203,7 +213,6 @@ def _surroundings(
     seeds: np.ndarray, texts: np.ndarray, rule: RepeatRule
 ) -> tuple[np.ndarray, np.ndarray]:
     """First word and length of each seed's paragraph: a passage beyond its stretch, either way."""
-    reach = rule.min_words - rule.seed_words + rule.passage_words
     low, high = (np.searchsorted(texts, texts[seeds], side) for side in ("left", "right"))
-    firsts = np.maximum(seeds - reach, low)
-    return firsts, np.minimum(seeds + rule.seed_words + reach, high) - firsts
+    firsts = np.maximum(seeds - rule.reach, low)
+    return firsts, np.minimum(seeds + rule.seed_words + rule.reach, high) - firsts

@@ -6,18 +6,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyfold.checkpoints import scratch_table
+from tallyfold.checkpoints import checkpoint_with, scratch_table
 from tallyfold.llm.documents import IDENTITY, attach, identity, whole_text
 from tallyfold.llm.grouping import with_group_totals
 from tallyfold.llm.linking import link_in_tiles
-from tallyfold.llm.near_passages import MATCHES, match_passages
 from tallyfold.llm.paragraphs import SCHEMA, RepeatRule, cut_paragraphs, jaccard_matrix
+from tallyfold.llm.passage_search import near_passages
 from tallyfold.llm.spans import let, merge_spans, replace_spans, span_texts
 from tallyfold.operators.components import connected_components
-from tallyfold.operators.joins import join_lookup
-from tallyfold.tuning import shuffle_partitions
+from tallyfold.operators.joins import join_lookup, total_bytes
+from tallyfold.tuning import setting
 
 
 def find_repeats(
@@ -77,7 +76,7 @@ def find_repeats(
         (leads & ~F.col("again")).alias("is_first"),
         (F.col("first_id") < F.col("last_id")).alias("is_shared"),
     )
-    return repeats.unionByName(_near_passages(_excerpts(floating, texts), rule, tile_rows))
+    return repeats.unionByName(near_passages(_excerpts(floating, texts), rule, tile_rows))
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -167,28 +166,17 @@ def _excerpts(floating: DataFrame, texts: DataFrame) -> DataFrame:
         span_texts(F.col("text"), F.col("excerpts")),
         lambda excerpt, text: excerpt.withField("text", text),
     )
-    return scratch_table(join_lookup(texts, wanted, IDENTITY).select(*IDENTITY, F.inline(fetched)))
+    # The seeds weigh too much to be broadcast, so the texts that hold them are shuffled instead.
+    held = _holders(texts, wanted).join(wanted.hint("merge"), list(IDENTITY))
+    return scratch_table(held.select(*IDENTITY, F.inline(fetched)))
 
 
-def _near_passages(excerpts: DataFrame, rule: RepeatRule, tile_rows: int) -> DataFrame:
-    """The similar passages in each circle. A large one is cut into parts; any two make a tile."""
-    large = (
-        excerpts.groupBy("circle")
-        .agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
-        .where(F.col("parts") > 1)
-    )
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64(*IDENTITY, "start"), parts), F.col("other")
-    return scratch_table(
-        join_lookup(excerpts, large, ["circle"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .where((own != other) | (parts == 1))
-        .withColumn("tile", F.least(own, other) * parts + F.greatest(own, other))
-        .drop("parts", "other", "end")
-        .repartition(shuffle_partitions(excerpts.sparkSession), "circle", "tile")
-        .sortWithinPartitions("circle", "tile")
-        .mapInArrow(partial(match_passages, rule), from_arrow_schema(MATCHES))
-    )
+def _holders(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each ``wanted`` text once. The others are left out as long as the ids fit a broadcast."""
+    ids, size = checkpoint_with(wanted.select("doc_id"), total_bytes())
+    if size <= setting(texts.sparkSession, "broadcastBytes"):
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    return texts.dropDuplicates(IDENTITY)
 
 
 def _colliding(lines: DataFrame) -> DataFrame:

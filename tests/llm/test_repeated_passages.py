@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.paragraphs import RepeatRule, cut_paragraphs
 from tallyfold.llm.repeated_passages import find_repeats, remove_repeats
+from tests.events import logged_tasks
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, least_linked, table, words
 
 
@@ -157,3 +158,40 @@ def test_later_copies_of_a_short_text_of_short_lines_go(spark):
         *((text, None, True) for text in texts),
         *(("", first, True) for first in (0, 1, 2, 3, 0)),
     ]
+
+
+def crowd(size):
+    """Made-up texts around one line of boilerplate; every fiftieth nearly repeats its neighbour."""
+    line = words(30, "boilerplate")
+    for i in range(size):
+        source = i - (i % 50 == 1)
+        own = [f"w{source}x{at}" for at in range(30)]
+        yield " ".join([f"first{i}", *line, *own[:20], f"edit{i}", *own[20:], f"last{i}"])
+
+
+def test_a_crowd_around_boilerplate_is_shuffled_in_proportion_to_its_size(spark, tmp_path):
+    shuffled = []
+    for size in (200, 800):
+        with logged_tasks(spark, tmp_path / str(size)) as tasks:
+            found = find_repeats(documents(spark, crowd(size)), tile_rows=8).collect()
+        assert {(row.doc_id, row.first_id, row.is_first) for row in found} == {
+            (first + n, first, n == 0) for first in range(0, size, 50) for n in (0, 1)
+        }
+        shuffled.append(sum(task.bytes_shuffled for task in tasks))
+    assert shuffled[1] < 5 * shuffled[0]
+
+
+def test_a_split_crowd_of_near_copies_keeps_every_match_of_a_single_tile(spark):
+    # Passages and their edits are made up for the test.
+    rng, passages = random.Random(2), [words(70, "copied")]
+    for edit in range(90):
+        passage = list(rng.choice([passages[0], rng.choice(passages)]))
+        for at in rng.sample(range(60), rng.randint(1, 3)):
+            passage[at : at + 1] = [f"edit{edit}"] * rng.randint(0, 2)
+        passages.append(passage)
+    rng.shuffle(passages)
+    docs = documents(spark, map("\n".join, passages))
+    whole, split = (set(find_repeats(docs, tile_rows=n).collect()) for n in (512, 4))
+    assert {row for row in whole if not row.is_first} <= split
+    assert {row.doc_id for row in whole} == {row.doc_id for row in split}
+    assert 30 < len({row.doc_id for row in split}) < len(passages)
