@@ -17,14 +17,15 @@ def merge_workbooks(old_lines: DataFrame, workbooks: DataFrame, output_dir: str)
     """Merge the workbooks not seen before into the table ``invoices``, and return all of it.
 
     Only the first run reads the raw ``old_lines``. New workbooks, recognised by a digest of their
-    content, are appended to ``uploads`` as a numbered load, and their totals per invoice and stock
-    code to ``invoice_codes``. The invoices which that load touches are then rolled up afresh from
-    their buckets of those totals. Each write is atomic and tagged with its load, so a stop between
-    them shows as unequal numbers, which the next run evens out. ``outcome`` is 'kept', 'updated'
-    or 'inserted'.
+    content, are appended to ``uploads`` as a numbered load, and each invoice's totals and set of
+    stock codes to ``invoice_codes``. The invoices which that load touches are then rolled up afresh
+    from their buckets of those totals. Each write is atomic and tagged with its load, so a stop
+    between them shows as unequal numbers, which the next run evens out. ``outcome`` is 'kept',
+    'updated' or 'inserted'.
     """
     spark, old_totals = old_lines.sparkSession, _code_totals(old_lines, load_no=0)
-    in_buckets = Partitioning("bucket", old_totals.schema)
+    # Earlier versions stored one row per ``stock_code``. Their tables can still be merged into.
+    in_buckets = Partitioning("bucket", f"stock_code string, {old_totals.schema.toDDL()}")
     uploads = StoredTable(spark, f"{output_dir}/uploads")
     totals = StoredTable(spark, f"{output_dir}/invoice_codes", partitioning=in_buckets)
     invoices = StoredTable(spark, f"{output_dir}/invoices", INVOICE_KEY)
@@ -63,11 +64,13 @@ def _append_unseen(uploads: StoredTable, workbooks: DataFrame) -> None:
 
 
 def _code_totals(raw_lines: DataFrame, load_no: int) -> DataFrame:
+    """One row per invoice. Repeats go before the shuffle, so no set outgrows the catalogue."""
     leading_digits = F.left("invoice_no", F.length("invoice_no") - _LAST_DIGITS)
     return (
         clean_lines(raw_lines)
-        .groupBy(*INVOICE_KEY, *INVOICE_MARKS, "stock_code")
+        .groupBy(*INVOICE_KEY, *INVOICE_MARKS)
         .agg(
+            F.collect_set("stock_code").alias("stock_codes"),
             F.max("invoice_date").alias("invoice_date"),
             F.sum("quantity").alias("quantity"),
             F.sum(line_amount()).alias("amount"),
@@ -83,4 +86,10 @@ def _roll_up(totals: DataFrame) -> DataFrame:
         .when(F.max("load_no") > 0, "updated")
         .otherwise("kept")
     )
-    return roll_up_invoices(totals, invoice_amount=F.sum("amount"), outcome=outcome)
+    codes = F.flatten(F.collect_list(F.coalesce("stock_codes", F.array("stock_code"))))
+    return roll_up_invoices(
+        totals,
+        line_items=F.size(F.array_compact(F.array_distinct(codes))).cast("bigint"),
+        invoice_amount=F.sum("amount"),
+        outcome=outcome,
+    )

@@ -1,6 +1,7 @@
 """Stored jobs deliver their tables, resume after a stop, and can be repeated."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold.jobs.invoice_merge import merge_workbooks
 from tallyfold.jobs.price_upsert import price_table, stored_prices, upsert_prices
@@ -18,7 +19,7 @@ from tallyfold.plans import (
     prices_sql,
     products,
 )
-from tallyfold.sources.stored_table import StoredTable
+from tallyfold.sources.stored_table import Partitioning, StoredTable
 from tallyfold.sources.tables import read_table, table_path
 from tallyfold.sources.workbooks import HEADER
 from tests.awkward import uploads, xlsx
@@ -151,6 +152,27 @@ def test_a_later_merge_reads_no_raw_lines_and_only_the_touched_buckets(spark, tm
     assert tuples(changed) == [("150000", 2, 11)]
 
 
+def test_a_merge_shuffles_invoices_and_not_their_lines(spark, tmp_path):
+    codes = F.explode(F.sequence(F.lit(1), F.lit(500)).cast("array<string>"))
+    old = frame(spark, "invoice_lines", [line("1"), line("2")]).withColumn("stock_code", codes)
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        merged = merge_workbooks(old, frame(spark, "workbooks", []), str(tmp_path))
+    assert sum(task.rows_shuffled for task in tasks) < 50
+    assert tuples(merged.select("invoice_no", "line_items")) == [("1", 500), ("2", 500)]
+
+
+def test_a_store_with_a_row_per_stock_code_can_still_be_merged_into(spark, tmp_path):
+    old = frame(spark, "invoice_lines", [line("1")]).withColumn("stock_code", F.lit("B"))
+    merge_workbooks(old, frame(spark, "workbooks", []), str(tmp_path))
+    sets = StoredTable(spark, f"{tmp_path}/invoice_codes").read()
+    by_code = sets.withColumn("stock_code", F.explode("stock_codes")).drop("stock_codes")
+    in_buckets = Partitioning("bucket", by_code.schema)
+    StoredTable(spark, f"{tmp_path}/invoice_codes", partitioning=in_buckets).replace(by_code, "0")
+    late = uploads(xlsx([HEADER, [1, "A", "X", 2, 45292, 5, 7, "France"]]))
+    merged = merge_workbooks(old.limit(0), frame(spark, "workbooks", late), str(tmp_path))
+    assert tuples(merged.select("line_items", "invoice_amount", "outcome")) == [(2, 11, "updated")]
+
+
 def test_an_input_with_another_schema_is_refused(spark, tmp_path):
     wrong = frame(spark, "invoice_lines", [line()]).drop("country")
     wrong = wrong.withColumn("quantity", wrong.quantity.cast("double"))
