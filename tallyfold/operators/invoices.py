@@ -22,10 +22,12 @@ def roll_up_invoices(lines: DataFrame, **aggregates: Column) -> DataFrame:
 
     An invoice has its latest line date, its number of distinct stock codes, and its summed
     quantity and amount. ``aggregates`` adds further measures or replaces one of these by name.
+
+    A task shuffles one row per invoice, with its set of codes, which the catalogue bounds.
     """
     measures = {
         "invoice_date": F.max("invoice_date"),
-        "line_items": F.count_distinct("stock_code"),
+        "line_items": F.size(F.collect_set("stock_code")).cast("bigint"),
         "item_quantity": F.sum("quantity"),
         "invoice_amount": F.sum(line_amount()),
         **aggregates,

@@ -61,13 +61,17 @@ def best_products(
 
 
 class ProductBlock:
-    """One block inside a task. ``pairs_scored`` counts the dot products taken so far."""
+    """One block inside a task. ``pairs_scored`` counts the dot products taken so far.
+
+    A matrix product tells which customers could gain from a step. Only their pairs are scored to
+    the last digit and ranked; ``pairs_ranked`` counts those.
+    """
 
     def __init__(self, products: pa.Table):
         self._products = products.sort_by("position").combine_chunks().to_batches()[0]
         self._vectors = to_matrix(self._products["vector"]).T.copy()
         self._lengths = np.linalg.norm(self._vectors, axis=0)
-        self.pairs_scored = 0
+        self.pairs_scored = self.pairs_ranked = 0
 
     def best_for(self, customers: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """The ``k`` best products of the block for each customer, bar their ``barred`` slots."""
@@ -98,10 +102,16 @@ class ProductBlock:
             if not len(active):
                 break
             step = slice(first, first + _PRODUCTS_PER_STEP)
+            estimates = tastes[active] @ self._vectors[:, step]
+            self.pairs_scored += estimates.size
+            error = (_ROUNDING_ALLOWANCE - 1) * reach[active] * self._lengths[first]
+            active = active[estimates.max(axis=1) + error > best[active, -1]]
+            if not len(active):
+                continue
             # Added term by term, since the last digit of a matrix product depends on its shape.
             scores = sum(map(np.multiply.outer, tastes[active].T, self._vectors[:, step]))
             scores[barred[active, step]] = -np.inf
-            self.pairs_scored += scores.size
+            self.pairs_ranked += scores.size
             rivals, held = np.hstack([best[active], scores]), slots[active]
             rows = np.arange(len(active))
             for place in range(k):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold import checkpoints
+from tallyfold.operators.cleaning import clean_lines
 from tallyfold.operators.components import connected_components
-from tallyfold.operators.invoices import cancellation_numbers
+from tallyfold.operators.invoices import cancellation_numbers, roll_up_invoices
 from tallyfold.operators.itemsets import frequent_itemsets
 from tallyfold.operators.joins import join_lookup, join_many_to_many
 from tallyfold.operators.ordering import top_ranked, with_running_max, with_running_sums
@@ -24,7 +25,7 @@ from tallyfold.plans import (
     products,
 )
 from tests.events import logged_tasks, rows_scanned
-from tests.support import basket_frame, tuples
+from tests.support import basket_frame, frame, line, tuples
 
 
 def plan(df):
@@ -182,3 +183,12 @@ def test_plans_stay_in_the_jvm_with_few_shuffles(spark, small_data, query, shuff
     text = plan(query(spark, small_data))
     assert text.count("Exchange") == shuffles
     assert not any(word in text for word in ("Python", "Arrow", "SinglePartition"))
+
+
+def test_a_roll_up_shuffles_invoices_and_not_their_lines(spark, tmp_path):
+    codes = F.explode(F.sequence(F.lit(1), F.lit(500)).cast("array<string>"))
+    raw = frame(spark, "invoice_lines", [line("1"), line("1"), line("2")])
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        rolled_up = roll_up_invoices(clean_lines(raw.withColumn("stock_code", codes)))
+        assert tuples(rolled_up.select("invoice_no", "line_items")) == [("1", 500), ("2", 500)]
+    assert sum(task.rows_shuffled for task in tasks) < 50

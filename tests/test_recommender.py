@@ -192,3 +192,17 @@ def test_seed_and_blocks_decide_the_fit_and_no_size_limit_does(spark, request):
     assert first != recommended(2, 2) and first != recommended(1, 3)
     request.getfixturevalue("beyond_limits")
     assert_same_rows(recommended(1, 2), first, 1e-5)
+
+
+def test_only_customers_who_can_gain_from_a_step_are_ranked_again():
+    rng = np.random.default_rng(1)
+    tastes, vectors = rng.normal(size=(50, 10)), rng.normal(size=(12_800, 10))
+    vectors *= np.linspace(1, 0.99, len(vectors))[:, None] / np.hypot.reduce(vectors.T)[:, None]
+    codes = np.arange(len(vectors))
+    products = {"stock_code": codes, "position": codes, "vector": vectors.tolist()}
+    block = ProductBlock(pa.table(products))
+    customers = pa.record_batch({"customer_id": range(50), "factors": tastes.tolist()})
+    (best,) = block.best_for(customers, 5)
+    expected = np.argsort(-tastes @ vectors.T)[:, :5]
+    assert best["stock_code"].to_pylist() == expected.ravel().tolist()
+    assert block.pairs_ranked < 0.25 * block.pairs_scored
