sales_analysis_run: group lines in tasks small enough not to spill

Symptom: On large inputs the invoice roll-up and the purchase totals spilled to disk.
Evidence: Collecting a set per invoice or basket makes Spark sort every line of a task, and tasks were sized by compressed bytes. On 59 million lines (event log) each took about 5.9 million; the roll-up spilled 1,181 MB and the purchases 73 MB.
Fix: Invoices, purchases and baskets are built from scans of spark.tallyfold.bytesPerTask (4 MB), with shuffle partitions that grow with the input. The stored lines get row groups of that size, so that they can be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1928 -> 1939 s, shuffle 5.18 -> 5.21 GB, spill 1.26 -> 0.00 GB, read 11.99 -> 12.16 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 9702 -> 9012 s, shuffle 64.86 -> 65.04 GB, spill 6.67 -> 0.00 GB, read 77.45 -> 78.45 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 839 -> 386 MB; with hot keys, at 1 GB of input CPU 2012 -> 2000 s, shuffle 5.33 -> 5.38 GB, spill 1.34 -> 0.00 GB, read 11.38 -> 11.56 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -26,6 +26,7 @@ from tallyfold.operators import (
 from tallyfold.operators.cleaning import clean_lines, merchandise, valid_sales
 from tallyfold.operators.factors import fit_factors
 from tallyfold.sources.tables import INVOICE_LINES, check_schema
+from tallyfold.tuning import input_bytes, small_row_groups, small_tasks
 
 
 @dataclass(frozen=True)
@@ -48,16 +49,16 @@ class SalesSettings:
 
 @dataclass(frozen=True)
 class _BaseTables:
-    """The stored tables that the rest of a run starts from, and the merchandise among the lines."""
+    """The stored tables that the rest of a run starts from."""
 
     lines: DataFrame
-    goods: DataFrame
     invoices: DataFrame
     description_counts: DataFrame
     code_totals: DataFrame
     purchases: DataFrame
     basket_count: DataFrame
     products: DataFrame
+    itemsets: DataFrame
 
 
 def run_sales_analysis(
@@ -94,19 +95,35 @@ def _store_base_tables(stages: Stages, raw: DataFrame, settings: SalesSettings)
     }
     all_rules = {**cleaning, "fee_codes": settings.fee_codes}
     cleaned = Stages(stages.spark, stages.output_dir, all_rules, raw)
-    lines = cleaned.build_once("lines", lambda: clean_lines(raw, **cleaning))
+    with small_row_groups(stages.spark):
+        lines = cleaned.build_once("lines", lambda: clean_lines(raw, **cleaning))
     valid_lines = valid_sales(lines)
     goods = merchandise(valid_lines, settings.fee_codes)
-    aggregates = cleaned.build_all(
-        invoices=lambda: invoices.roll_up_invoices(lines),
+    # These hold one short row for many lines, and shuffle less from tasks of the usual size.
+    counts = cleaned.build_all(
         description_counts=lambda: products.description_counts(valid_lines),
         code_totals=lambda: product_sales.code_totals(valid_lines, by_group=True),
-        purchases=lambda: ratings.purchases(goods),
         basket_count=lambda: baskets.basket_count(goods),
     )
-    names = products.leading_descriptions(aggregates["description_counts"], settings.ties)
-    stored_names = stages.build_once("products", lambda: names)
-    return _BaseTables(lines=lines, goods=goods, products=stored_names, **aggregates)
+    names = products.leading_descriptions(counts["description_counts"], settings.ties)
+    with small_tasks(stages.spark, input_bytes(lines)):
+        sets, rolled_up, bought, stored_names = concurrently(
+            stages.spark,
+            lambda: stages.build_once("frequent_itemsets", lambda: _mine(goods, counts, settings)),
+            lambda: cleaned.build_once("invoices", lambda: invoices.roll_up_invoices(lines)),
+            lambda: cleaned.build_once("purchases", lambda: ratings.purchases(goods)),
+            lambda: stages.build_once("products", lambda: names),
+        )
+    return _BaseTables(
+        lines, rolled_up, purchases=bought, products=stored_names, itemsets=sets, **counts
+    )
+
+
+def _mine(goods: DataFrame, counts: Mapping[str, DataFrame], settings: SalesSettings) -> DataFrame:
+    spellings = merchandise(counts["description_counts"], settings.fee_codes)
+    known = baskets.LineCounts(spellings, counts["basket_count"])
+    pruned = baskets.mining_baskets(goods, settings.min_support, ties=settings.ties, counts=known)
+    return itemsets.frequent_itemsets(pruned, settings.min_support)
 
 
 def _deliver_invoice_reports(
@@ -152,15 +169,7 @@ def _deliver_product_reports(stages: Stages, base: _BaseTables, settings: SalesS
 
 
 def _deliver_rules(stages: Stages, base: _BaseTables, settings: SalesSettings) -> None:
-    def mine() -> DataFrame:
-        spellings = merchandise(base.description_counts, settings.fee_codes)
-        counts = baskets.LineCounts(spellings, base.basket_count)
-        pruned = baskets.mining_baskets(
-            base.goods, settings.min_support, ties=settings.ties, counts=counts
-        )
-        return itemsets.frequent_itemsets(pruned, settings.min_support)
-
-    sets = stages.build_once("frequent_itemsets", mine)
+    sets = base.itemsets
     found = stages.build_all(
         association_rules=lambda: rules.association_rules(sets, settings.min_confidence),
         itemset_report=lambda: itemsets.itemset_report(sets),

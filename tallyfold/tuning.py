@@ -3,6 +3,10 @@
 Each can be set on the session as ``spark.tallyfold.<name>``.
 """
 
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +19,17 @@ LIMITS = {
     "shardSize": 65_536,
     # Products that a customer is scored against at a time.
     "productsPerBlock": 16_384,
+    # Compressed input of a task that holds all the rows it reads, at tens of times that size.
+    "bytesPerTask": 4 * 1024 * 1024,
 }
 
 _SMALLEST_SHARD = 2048
 _SMALLEST_SHARE_BYTES = 32 * 1024
 _LARGEST_SHARE_BYTES = 32 * 1024 * 1024
+# As many tiny files share a task as under Spark's defaults.
+_FILES_PER_TASK = 32
+# Rows are grouped before the shuffle, so a task after it has room for those of several scans.
+_SCANS_PER_PARTITION = 4
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -50,3 +60,51 @@ def spread(df: DataFrame, key: str, largest_share: int = _LARGEST_SHARE_BYTES) -
     if size > cores * largest_share:
         return df
     return df.repartition(min(cores, size // _SMALLEST_SHARE_BYTES + 2), key)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of the tables behind ``df``, as far as Spark knows it without reading them."""
+    tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+    unknown = df.sparkSession._jconf.defaultSizeInBytes()
+    return sum(size for size in sizes if size != unknown)
+
+
+def small_tasks(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """Cut the scans and shuffles in this block finely enough to group ``size`` bytes in memory.
+
+    A task holds nearly every row it reads if the groups are tiny, and every row if they collect
+    sets, for which Spark sorts its input. So a scan task gets ``bytesPerTask``, though never less
+    than a Parquet row group, and shuffle partitions grow with ``size``. Finer settings are kept.
+    """
+    share, options = setting(spark, "bytesPerTask"), {}
+    per_core = size / spark.sparkContext.defaultParallelism
+    if share < min(per_core, spark._jconf.filesMaxPartitionBytes()):
+        options["spark.sql.files.maxPartitionBytes"] = share
+        options["spark.sql.files.openCostInBytes"] = share // _FILES_PER_TASK
+    partitions = math.ceil(size / (share * _SCANS_PER_PARTITION))
+    if partitions > shuffle_partitions(spark):
+        options["spark.sql.shuffle.partitions"] = partitions
+        options["spark.sql.adaptive.coalescePartitions.enabled"] = False
+    return session_options(spark, options)
+
+
+def small_row_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write the Parquet files in this block so that ``small_tasks`` can split them."""
+    return session_options(spark, {"parquet.block.size": setting(spark, "bytesPerTask")})
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str | int]) -> Iterator[None]:
+    """Set ``options`` for the length of the block. All threads of the session see them."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -10,6 +10,8 @@ class Task(NamedTuple):
     rows_scanned: int
     rows_shuffled: int
     bytes_shuffled: int
+    bytes_spilled: int
+    rows_collected: int
 
 
 @contextmanager
@@ -43,18 +45,23 @@ def rows_scanned(tasks):
 
 
 def _tasks(events):
-    scanning = set()
+    scanning, collecting = set(), set()
     for event in events:
-        if event["Event"] == "SparkListenerStageSubmitted" and "Scan parquet" in str(
-            [rdd.get("Scope") for rdd in event["Stage Info"]["RDD Info"]]
-        ):
-            scanning.add(event["Stage Info"]["Stage ID"])
+        if event["Event"] == "SparkListenerStageSubmitted":
+            operators = str([rdd.get("Scope") for rdd in event["Stage Info"]["RDD Info"]])
+            if "Scan parquet" in operators:
+                scanning.add(event["Stage Info"]["Stage ID"])
+            if "ObjectHashAggregate" in operators:
+                collecting.add(event["Stage Info"]["Stage ID"])
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             stage, metrics = event["Stage ID"], event["Task Metrics"]
             read, written = metrics["Input Metrics"], metrics["Shuffle Write Metrics"]
+            rows_in = read["Records Read"] + metrics["Shuffle Read Metrics"]["Total Records Read"]
             yield Task(
                 stage,
                 read["Records Read"] if stage in scanning else 0,
                 written["Shuffle Records Written"],
                 written["Shuffle Bytes Written"],
+                metrics["Disk Bytes Spilled"],
+                rows_in if stage in collecting else 0,
             )
