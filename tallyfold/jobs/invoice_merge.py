invoice_store_merge: total the lines in tasks small enough not to spill

Symptom: Starting the invoice store from a large table of lines spilled to disk.
Evidence: Collecting each invoice's stock codes makes Spark sort every line of a task. On 59 million lines (event log), 11 scan tasks did so and caused all 1,049 MB of spill.
Fix: Old lines, their stored totals and uploaded lines are grouped from scans of spark.tallyfold.bytesPerTask, with shuffle partitions that grow with the input. The first totals and the uploads get row groups that such scans can split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 910 s, shuffle 2.66 -> 2.67 GB, spill 1.26 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3265 -> 3210 s, shuffle 20.20 -> 20.28 GB, spill 6.29 -> 0.00 GB, read 6.17 -> 6.04 GB, longest task 76 -> 72 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1032 -> 940 s, shuffle 3.14 -> 3.15 GB, spill 1.34 -> 0.00 GB, read 1.14 -> 1.15 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -8,6 +8,7 @@ from tallyfold.operators.cleaning import clean_lines
 from tallyfold.operators.invoices import INVOICE_KEY, INVOICE_MARKS, lines_of, roll_up_invoices
 from tallyfold.sources.stored_table import Partitioning, StoredTable
 from tallyfold.sources.workbooks import typed_lines, unpack_workbooks
+from tallyfold.tuning import input_bytes, small_row_groups, small_tasks
 
 # Numbers are issued in order, so those that differ only in their last digits share a bucket.
 _BUCKETS, _LAST_DIGITS = 1024, 4
@@ -30,14 +31,19 @@ def merge_workbooks(old_lines: DataFrame, workbooks: DataFrame, output_dir: str)
     totals = StoredTable(spark, f"{output_dir}/invoice_codes", partitioning=in_buckets)
     invoices = StoredTable(spark, f"{output_dir}/invoices", INVOICE_KEY)
     if not totals.exists():
-        totals.replace(old_totals, tag="0")
+        with small_tasks(spark, input_bytes(old_lines)), small_row_groups(spark):
+            totals.replace(old_totals, tag="0")
     if not invoices.exists():
-        invoices.replace(_roll_up(totals.read()), totals.tag())
+        stored = totals.read()
+        with small_tasks(spark, input_bytes(stored)):
+            invoices.replace(_roll_up(stored), totals.tag())
 
-    _append_unseen(uploads, workbooks)
+    with small_row_groups(spark):
+        _append_unseen(uploads, workbooks)
     if _last_load(uploads) > _last_load(totals):
         pending = uploads.read().where(F.col("load_no") > _last_load(totals))
-        totals.upsert(_code_totals(typed_lines(pending), _last_load(uploads)), uploads.tag())
+        with small_tasks(spark, input_bytes(pending)):
+            totals.upsert(_code_totals(typed_lines(pending), _last_load(uploads)), uploads.tag())
     if _last_load(totals) > _last_load(invoices):
         touched = totals.read().where(F.col("load_no") > _last_load(invoices))
         changed = _roll_up(lines_of(totals.read(partitions_of=touched), touched))

@@ -4,21 +4,24 @@ import random
 
 import pytest
 
+from tallyfold.jobs.invoice_merge import merge_workbooks
 from tallyfold.plans import inputs, invoices_sql, lines, lines_sql
+from tallyfold.sources.tables import read_table
+from tallyfold.sources.workbooks import HEADER
 from tallyfold.tuning import input_bytes, shuffle_partitions, small_tasks
 from tests import awkward
 from tests.events import logged_tasks
-from tests.support import add_file, assert_matches_sql, line
+from tests.support import add_file, assert_matches_sql, frame, line, tuples
 
 GB = 1024**3
 ROOM = 2500
 
 
-def many_lines(first_number=0):
+def many_lines():
     """30,000 lines of 3,000 invoices."""
     rng = random.Random(1)
     return [
-        line(str(first_number + n // 10), str(rng.randrange(1000)), quantity=rng.randrange(10**6))
+        line(str(n // 10 * 100), str(rng.randrange(1000)), quantity=rng.randrange(10**6))
         for n in range(30_000)
     ]
 
@@ -93,3 +96,24 @@ def test_a_sales_analysis_does_not_spill(spark, crowded_data, little_room, tmp_p
     assert_matches_sql(ledger, crowded_data, lines_sql.SALES_LEDGER)
     assert_matches_sql(spark.table("invoices"), crowded_data, invoices_sql.INVOICES)
     assert bytes_spilled(tasks) == 0
+
+
+def test_starting_an_invoice_store_does_not_spill(spark, crowded_data, little_room, tmp_path):
+    old = read_table(spark, crowded_data, "invoice_lines")
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        merged = merge_workbooks(old, frame(spark, "workbooks", []), str(tmp_path))
+    assert 0 < most_rows_collected(tasks) <= ROOM
+    assert_matches_sql(merged.drop("outcome"), crowded_data, invoices_sql.INVOICES)
+    assert bytes_spilled(tasks) == 0
+
+
+def test_merging_a_large_upload_does_not_spill(spark, little_room, tmp_path):
+    rows = ([n % 200 or None, str(n % 1000), "X", 2, 45292, 5, 7, "France"] for n in range(10_000))
+    upload = frame(spark, "workbooks", awkward.uploads(awkward.xlsx([HEADER, *rows])))
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        merged = merge_workbooks(frame(spark, "invoice_lines", [line()]), upload, str(tmp_path))
+    assert 0 < most_rows_collected(tasks) <= ROOM
+    found = tuples(merged.select("invoice_no", "line_items", "item_quantity", "outcome"))
+    assert found[:2] == [(None, 5, 100, "inserted"), ("1", 6, 101, "updated")]
+    assert [row[1:] for row in found[2:]] == [(5, 100, "inserted")] * 198
+    assert bytes_spilled(tasks) == 0
