stream_invoice_upsert: work off a backlog in tasks that do not spill

Symptom: A batch with many lines spilled to disk before it reached the state store.
Evidence: Collecting each invoice's stock codes makes Spark sort every line of a task. On 59 million lines (event log), 11 scan tasks did so and caused all 900 MB of spill.
Fix: Batches are scanned in tasks of spark.tallyfold.bytesPerTask, and a new stream's default state partitions grow with the files that have arrived. So that more partitions take no more memory, the write buffer of on-disk state is 8 MB instead of 64. The state's layout is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 510 -> 543 s, shuffle 0.76 -> 0.77 GB, spill 1.26 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1902 -> 1758 s, shuffle 5.32 -> 5.37 GB, spill 6.06 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 588 -> 579 s, shuffle 0.92 -> 0.93 GB, spill 1.34 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -10,7 +10,8 @@ from tallyfold.jobs.price_upsert import stored_prices
 from tallyfold.operators.cleaning import clean_lines
 from tallyfold.plans import inputs
 from tallyfold.streaming import bands, quotes, sales, uploads
-from tallyfold.streaming.files import stream_table
+from tallyfold.streaming.files import arrived_bytes, stream_table
+from tallyfold.tuning import small_tasks
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,9 @@ def stream_invoice_upsert(
 ) -> DataFrame:
     """Keep the invoice table current, updating an invoice whenever more of its lines arrive."""
     folder, lines = output_dir or new_folder(spark), _lines(spark, data_dir)
-    sales.stream_invoices(lines, folder, state_partitions=state_partitions).awaitTermination()
+    # Each batch's scan is split by this session's options, so they must last as long as the stream.
+    with small_tasks(spark, arrived_bytes(spark, data_dir, "invoice_lines")):
+        sales.stream_invoices(lines, folder, state_partitions=state_partitions).awaitTermination()
     return sales.invoice_table(spark, folder).read()
 
 

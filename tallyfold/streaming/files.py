@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyfold.sources.tables import SCHEMAS, table_path
+from tallyfold.sources.tables import SCHEMAS, has_table, table_path
+from tallyfold.tuning import session_options
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -15,6 +16,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each partition keeps a write buffer in memory between batches, by default of 64 MB.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
 }
 
 
@@ -29,6 +32,14 @@ def stream_table(
     return reader.parquet(pattern)
 
 
+def arrived_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of the files that an input table has so far."""
+    if not has_table(spark, data_dir, name):
+        return 0
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def start_query(writer: DataStreamWriter, table_dir: str, interval: str | None) -> StreamingQuery:
     """Start a query that keeps its progress and state beside its table, and resumes from there.
 
@@ -53,14 +64,5 @@ def state_settings(
     wanted = {name: value for name, value in stores.items() if spark.conf.get(name, None) is None}
     if partitions is not None:
         wanted["spark.sql.shuffle.partitions"] = partitions
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
+    with session_options(spark, wanted):
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -5,9 +5,12 @@ import random
 import pytest
 
 from tallyfold.jobs.invoice_merge import merge_workbooks
-from tallyfold.plans import inputs, invoices_sql, lines, lines_sql
+from tallyfold.operators.cleaning import clean_lines
+from tallyfold.plans import inputs, invoices_sql, lines, lines_sql, streams
 from tallyfold.sources.tables import read_table
 from tallyfold.sources.workbooks import HEADER
+from tallyfold.streaming.files import stream_table
+from tallyfold.streaming.sales import stream_invoices
 from tallyfold.tuning import input_bytes, shuffle_partitions, small_tasks
 from tests import awkward
 from tests.events import logged_tasks
@@ -117,3 +120,30 @@ def test_merging_a_large_upload_does_not_spill(spark, little_room, tmp_path):
     assert found[:2] == [(None, 5, 100, "inserted"), ("1", 6, 101, "updated")]
     assert [row[1:] for row in found[2:]] == [(5, 100, "inserted")] * 198
     assert bytes_spilled(tasks) == 0
+
+
+def test_a_stream_works_off_a_backlog_without_spilling(spark, crowded_data, little_room, tmp_path):
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        table = streams.stream_invoice_upsert(spark, crowded_data, str(tmp_path))
+    assert 0 < most_rows_collected(tasks) <= ROOM
+    assert_matches_sql(table, crowded_data, invoices_sql.INVOICES)
+    assert bytes_spilled(tasks) == 0
+
+
+def test_a_stream_keeps_its_chosen_state_partitions_as_its_input_grows(spark, configure, tmp_path):
+    configure({"spark.tallyfold.bytesPerTask": 2048})
+    source, output = str(tmp_path / "in"), tmp_path / "out"
+    for partitions in (2, None):
+        add_file(source, "invoice_lines", many_lines() + awkward.invoice_lines())
+        table = streams.stream_invoice_upsert(spark, source, str(output), partitions)
+    assert_matches_sql(table, source, invoices_sql.INVOICES)
+    changelogs = output.glob("*.checkpoint/state/0/*/*.changelog")
+    assert {path.parent.name for path in changelogs} == {"0", "1"}
+
+
+def test_a_state_partition_keeps_little_of_its_invoices_in_memory(spark, tmp_path):
+    add_file(tmp_path, "invoice_lines", [line(str(number)) for number in range(250_000)])
+    stream = clean_lines(stream_table(spark, str(tmp_path), "invoice_lines"))
+    query = stream_invoices(stream, str(tmp_path / "out"), state_partitions=1)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].memoryUsedBytes < 32 * 1024**2
